@@ -28,14 +28,14 @@ def cluster_vectors(frame: DataFrame, vector: str, clusters: int, seed: int = 0)
     if not seeds:
         return frame.withColumns({"cluster_no": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
     centres = _seed_centres(np.array([row[0] for row in seeds]), clusters, np.random.default_rng(seed))
-    means, _ = _lloyd_pass(frame, vector, centres, centres)
+    means = _cluster_means(frame, vector, centres)
     for _ in range(_MAX_PASSES):
-        moved_centres = means.round(_CENTRE_DECIMALS)
-        moved_means, unsettled = _lloyd_pass(frame, vector, moved_centres, centres)
-        if unsettled <= _UNSETTLED_SHARE or np.isnan(moved_means).any():
+        moved = means.round(_CENTRE_DECIMALS)
+        would_change = (_nearest(vector, moved)["number"] != _nearest(vector, centres)["number"]).cast("int")
+        if frame.agg(F.avg(would_change)).first()[0] <= _UNSETTLED_SHARE:
             break
-        centres, means = moved_centres, moved_means
-    assigned = frame.withColumn("cluster_no", _nearest(vector, centres))
+        centres, means = _with_all_clusters_used(frame, vector, moved)
+    assigned = frame.withColumn("cluster_no", _nearest(vector, centres)["number"])
     own_mean = F.get(_matrix(means), "cluster_no")
     return assigned.withColumn("distance", F.sqrt(_squared_distance(vector, own_mean)))
 
@@ -49,24 +49,30 @@ def _squared_distance(vector: str, centre: Column) -> Column:
 
 
 def _nearest(vector: str, centres: np.ndarray) -> Column:
+    """The squared ``distance`` to the nearest centre, and its ``number``."""
+
     def scored(centre: Column, number: Column) -> Column:
         return F.struct(_squared_distance(vector, centre).alias("distance"), number.alias("number"))
 
-    return F.array_min(F.transform(_matrix(centres), scored))["number"]
+    return F.array_min(F.transform(_matrix(centres), scored))
 
 
-def _lloyd_pass(frame: DataFrame, vector: str, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, float]:
-    """The clusters' means under ``centres`` (NaN if empty), and the share of rows placed elsewhere ``before``."""
-    assigned = frame.select(vector, _nearest(vector, centres).alias("now"), _nearest(vector, before).alias("was"))
-    cells = (
-        assigned.select("now", "was", F.posexplode(vector).alias("axis", "value"))
-        .groupBy("now", "axis")
-        .agg(F.avg("value"), F.count_if(F.col("now") != F.col("was")), F.count("*"))
-    )
-    cluster_nos, axes, averages, moved, sizes = zip(*cells.collect())
+def _cluster_means(frame: DataFrame, vector: str, centres: np.ndarray) -> np.ndarray:
+    """The mean of the vectors nearest to each centre; NaN where there is none."""
+    assigned = frame.select(vector, _nearest(vector, centres)["number"].alias("cluster_no"))
+    entries = assigned.select("cluster_no", F.posexplode(vector).alias("axis", "value"))
+    cluster_nos, axes, averages = zip(*entries.groupBy("cluster_no", "axis").avg("value").collect())
     means = np.full(centres.shape, np.nan)
     means[cluster_nos, axes] = averages
-    return means, sum(moved) / sum(sizes)
+    return means
+
+
+def _with_all_clusters_used(frame: DataFrame, vector: str, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move each centre that attracts no vector to the worst-served vector. Returns centres and cluster means."""
+    while np.isnan(means := _cluster_means(frame, vector, centres)).any():
+        worst_served = frame.orderBy(_nearest(vector, centres)["distance"].desc(), vector).first()[vector]
+        centres = np.vstack([np.delete(centres, np.isnan(means[:, 0]).argmax(), axis=0), worst_served])
+    return centres, means
 
 
 def _seed_centres(vectors: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:

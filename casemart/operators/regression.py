@@ -31,18 +31,18 @@ class LinearModel:
 def least_squares(frame: DataFrame, target: str, features: Sequence[str], ridge: float = 0.0) -> LinearModel:
     """Fit ``target`` on non-null ``features`` and an intercept. ``ridge`` pulls slopes with little data toward 0."""
     columns = [*features, target]
-    upper = np.triu_indices(len(columns))
-    rows, means, moments = frame.agg(
-        F.count("*"),
-        F.array(*[F.avg(column) for column in columns]),
-        F.array(*[F.covar_pop(columns[i], columns[j]) for i, j in zip(*upper)]),
-    ).first()
-    if not rows:
+    moments = (
+        frame.select(*columns, F.posexplode(F.array(*columns)).alias("index", "value"))
+        .groupBy("index")
+        .agg(F.count("*"), F.avg("value"), F.array(*[F.covar_pop("value", column) for column in columns]))
+        .collect()
+    )
+    if not moments:
         return LinearModel(0.0, dict.fromkeys(features, 0.0), 0)
 
-    covariance = np.zeros((len(columns), len(columns)))
-    covariance[upper] = moments
-    spreads, directions = np.linalg.eigh(covariance[:-1, :-1], UPLO="U")
+    _, counts, means, covariance = (np.array(part) for part in zip(*sorted(moments)))
+    rows = int(counts[0])
+    spreads, directions = np.linalg.eigh(covariance[:-1, :-1])
     real = spreads > max(spreads.max() * _RELATIVE_NOISE, _ABSOLUTE_NOISE)
     slopes = directions[:, real] @ (covariance[:-1, -1] @ directions[:, real] / (spreads[real] + ridge / rows))
     return LinearModel(float(means[-1] - slopes @ means[:-1]), dict(zip(features, slopes.tolist())), rows)

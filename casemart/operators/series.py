@@ -20,6 +20,11 @@ def dated_reports(observations: DataFrame) -> DataFrame:
     return at_sites(observations).where(F.col("report_date").isNotNull()).select("*", report_day())
 
 
+def counted_reports(observations: DataFrame) -> DataFrame:
+    """The ``dated_reports`` that have a confirmed count."""
+    return dated_reports(observations).where(F.col("confirmed").isNotNull())
+
+
 def latest_per_day(reports: DataFrame, *extras: Column) -> DataFrame:
     """Per site and day, the ``uuid`` and counts of the report with the highest uuid, plus aggregates ``extras``."""
     latest = [F.max_by(count, "uuid").alias(count) for count in COUNTS]
@@ -28,12 +33,12 @@ def latest_per_day(reports: DataFrame, *extras: Column) -> DataFrame:
 
 def daily_readings(observations: DataFrame) -> DataFrame:
     """A site's reading of a day is its latest report of that day that has a confirmed count."""
-    return latest_per_day(_counted_reports(observations))
+    return latest_per_day(counted_reports(observations))
 
 
 def last_reading_day(observations: DataFrame) -> Column:
     """The day of the last reading of any site, as a scalar subquery."""
-    return _counted_reports(observations).select(F.max("report_day")).scalar()
+    return counted_reports(observations).select(F.max("report_day")).scalar()
 
 
 def site_timeline() -> WindowSpec:
@@ -96,7 +101,3 @@ def seven_day_sums(increments: DataFrame) -> DataFrame:
         for name in ("cases", "deaths")
     ]
     return carry_forward(daily, ["country"], "report_day").select("country", "report_day", *sums)
-
-
-def _counted_reports(observations: DataFrame) -> DataFrame:
-    return dated_reports(observations).where(F.col("confirmed").isNotNull())
