@@ -14,7 +14,12 @@ def definition_file(query: Callable) -> Path:
     return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
 
 
-def sql_for(query: Callable) -> str:
-    """A self-contained DuckDB statement of ``query`` over views named after the lake's tables."""
+def with_shared_terms(statement: str) -> str:
+    """Make a statement that uses the shared terms self-contained, given views named after the lake's tables."""
     terms = Path(__file__).with_suffix(".sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{definition_file(query).read_text(encoding='utf-8')})"
+    return f"{terms}SELECT * FROM (\n{statement})"
+
+
+def sql_for(query: Callable) -> str:
+    """The self-contained statement of ``query``."""
+    return with_shared_terms(definition_file(query).read_text(encoding="utf-8"))

@@ -154,7 +154,9 @@ facts AS (
     WHERE origin = 'snapshot'
 ),
 merged_facts AS (
-    SELECT * FROM keyed_reports WHERE origin = 'merged' AND country IN (SELECT country FROM countries)
+    SELECT k.*, continent, population_2020
+    FROM keyed_reports k JOIN countries USING (country)
+    WHERE origin = 'merged'
 ),
 fact_totals AS (
     SELECT *

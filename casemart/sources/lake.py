@@ -25,8 +25,9 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. A missing table is an error."""
-        reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
-        return reader.parquet(self.path(name))
+        if name not in TABLES:
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name)).selectExpr(*TABLES[name].names)
 
     def stream(self, name: str, **options: object) -> DataFrame:
         """A declared table as a stream of the files that it holds and that are added to it."""
@@ -34,7 +35,8 @@ class Lake:
         if filesystem.is_file(self.spark, path):
             # A file stream takes folders and patterns only, so a lone file is named by a pattern.
             path = f"{self.root}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
+        reader = self.spark.readStream.schema(TABLES[name]).options(**options)
+        return reader.parquet(path).selectExpr(*TABLES[name].names)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite the table with an unpartitioned snapshot of ``rows``, and return it as stored."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from casemart.sources import filesystem
 from casemart.sources.literals import no_rows
 
 
@@ -27,11 +28,12 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, location: str, **settings) -> "Warehouse":
         """The warehouse in a folder, under a database name that belongs to that folder alone."""
-        return cls(spark, f"casemart_{hashlib.sha256(location.encode()).hexdigest()[:16]}", location, **settings)
+        digest = hashlib.sha256(filesystem.qualified(spark, location).encode()).hexdigest()
+        return cls(spark, f"casemart_{digest[:16]}", location, **settings)
 
     def create(self) -> None:
         """Create the database unless it exists."""
-        location = f" LOCATION {_sql_text(self.location)}" if self.location else ""
+        location = f" LOCATION {_sql_text(self._folder())}" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_sql_name(self.database)}{location}")
 
     def has(self, name: str) -> bool:
@@ -48,7 +50,7 @@ class Warehouse:
             rows = rows.repartition(self.files_per_table)
         writer = rows.write.format(self.file_format).mode("overwrite")
         if self.location:
-            writer = writer.option("path", f"{self.location}/{name}")
+            writer = writer.option("path", f"{self._folder()}/{name}")
         writer.saveAsTable(self._qualified(name), partitionBy=partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
@@ -90,6 +92,10 @@ class Warehouse:
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 
+    def _folder(self) -> str:
+        """The catalog would take a relative path to lie under its own folder."""
+        return filesystem.qualified(self.spark, self.location)
+
     def _qualified(self, name: str) -> str:
         return f"{_sql_name(self.database)}.{_sql_name(name)}"
 

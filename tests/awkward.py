@@ -71,6 +71,9 @@ def _observations(dice: random.Random) -> list[dict]:
     sites += [(name, *dice.choice(POSITIONS[:17])) for name in names * 2 + UNKNOWN_NAMES]
     rows = [row for site in sites for row in _site_series(dice, *site)]
     rows += [report(0, on, None, country="Ulm", lat_=40.0, long_=40.0, deaths=2) for on in (3, 4)]
+    # Curves that rise together, under names whose order by code point is not their order in UTF-16, and a flat one.
+    for name, power in (("\U0001f30b", 2), ("Ｖ", 3), ("Steady", 1)):
+        rows += [report(0, 7 * week, week**power, country=name) for week in range(15)]
     dice.shuffle(rows)
     return [{**row, "uuid": 3 * i - 100} for i, row in enumerate(rows)]
 

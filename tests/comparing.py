@@ -1,13 +1,17 @@
 """Comparing a Spark result with the result of a DuckDB statement over the same lake."""
 
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from casemart.definitions import sql_for, with_shared_terms
+from casemart.operators.star import DIMENSIONS, FACT_COLUMNS, FACT_TABLE
 from casemart.schemas import TABLES
 
 
@@ -21,6 +25,21 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def select(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement that uses the shared terms."""
+    return run_sql(with_shared_terms(statement), data_dir)
+
+
+def stated_result(query: Callable, data_dir: str) -> pa.Table:
+    """What the SQL statement of ``query`` returns."""
+    return run_sql(sql_for(query), data_dir)
+
+
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    """A result in pandas, with the same types that ``select(...).to_pandas()`` gives."""
+    return rows.toArrow().to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = (_in_order(table) for table in (actual, expected))
@@ -35,6 +54,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_array_equal(found.drop_null(), wanted.drop_null(), err_msg=name)
 
 
+def assert_star(read: Callable[[str], DataFrame], data_dir: str, facts: str = "facts") -> None:
+    """The five tables that ``read`` gives are those of a full build from the SQL relation ``facts``."""
+    layouts = {FACT_TABLE: FACT_COLUMNS} | {dimension.name: dimension.columns for dimension in DIMENSIONS}
+    for name, columns in layouts.items():
+        assert_same_rows(read(name), select(f"SELECT DISTINCT {', '.join(columns)} FROM {facts}", data_dir))
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     keys = [(field.name, "ascending") for field in table.schema if not pa.types.is_float64(field.type)]

@@ -66,3 +66,8 @@ def add_file(folder: Path | str, name: str, rows: pa.Table) -> None:
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, table / f"{len(list(table.iterdir())):04}.parquet")
+
+
+def read_rows(data_dir: Path | str, name: str) -> list[dict]:
+    """The rows of a stored table, read without Spark."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 import casemart
-from casemart.definitions import definition_file, sql_for
+from casemart.definitions import definition_file
 from casemart.queries import all_queries
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, stated_result
 
 STATED = {name: query for name, query in all_queries().items() if definition_file(query).exists()}
 
@@ -16,9 +16,14 @@ STATED = {name: query for name, query in all_queries().items() if definition_fil
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, request, name, lake):
     data_dir = request.getfixturevalue(lake)
-    assert_same_rows(STATED[name](spark, data_dir), run_sql(sql_for(STATED[name]), data_dir))
+    assert_same_rows(STATED[name](spark, data_dir), stated_result(STATED[name], data_dir))
 
 
 def test_every_statement_belongs_to_a_query():
     statements = set(Path(casemart.__file__).parent.glob("*/**/*.sql"))
     assert statements == {definition_file(query) for query in STATED.values()}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_lake_gives_the_query_work(awkward_lake, name):
+    assert stated_result(STATED[name], awkward_lake).num_rows > 0
