@@ -3,20 +3,32 @@
 Spark's CSV reader repairs stray quotes and accepts values such as ``+5`` or ``1e3``. A load that must
 account for every line needs to tell those apart, so these expressions apply the format exactly: a field
 has no double quote, or is wholly enclosed in double quotes with inner ones doubled. Nothing is trimmed.
+
+Lines are checked whole, not field by field. That keeps the generated code under the size at which the JVM
+stops compiling a method, which would make a load several times slower.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, FractionalType, StringType
 
 from casemart.functions.numbers import is_finite
 
 # Possessive quantifiers keep the matcher from recursing once per character of a long field.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_ENCLOSED_TEXT, _BARE_TEXT = r'(?:[^"]++|"")*+', r'[^",]*+'
+_ANY_FIELD = f'(?:"{_ENCLOSED_TEXT}"|{_BARE_TEXT})'
+
+INTEGER = r"-?[0-9]++"
+NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
+TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_NOTATIONS = {"int": INTEGER, "bigint": INTEGER, "float": NUMBER, "double": NUMBER, "timestamp_ntz": TIMESTAMP}
 
-INTEGER = r"\A-?[0-9]++\z"
-NUMBER = r"\A-?[0-9]++(\.[0-9]++)?\z"
-TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches the regular expression."""
+    return text.rlike(rf"\A{pattern}\z")
 
 
 def without_line_end(line: Column) -> Column:
@@ -26,30 +38,29 @@ def without_line_end(line: Column) -> Column:
 
 def has_fields(line: Column, count: int) -> Column:
     """Whether the line is well-formed with exactly ``count`` fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+    return matches(line, ",".join([_ANY_FIELD] * count))
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The fields of a well-formed line, without their enclosing quotes."""
+    field = f'"?+((?<="){_ENCLOSED_TEXT}|{_BARE_TEXT})"?,'
+    fields_in_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(field), 1)
+    return F.when(line.contains('"'), fields_in_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text; an empty field, quoted or not, is null."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def is_written_as(line: Column, types: Iterable[DataType]) -> Column:
+    """Whether each field of the line is empty or in the notation of its type."""
+    notations = [None if isinstance(kind, StringType) else _NOTATIONS[kind.simpleString()] for kind in types]
+    return matches(line, ",".join(f'(?:{n}|"(?:{n})?"|)' if n else _ANY_FIELD for n in notations))
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
-    """A field's text as a value of ``data_type``; null if it is no valid one."""
+def field_value(field: Column, data_type: DataType) -> Column:
+    """One of the ``split_fields`` as a value; null if it is empty or cannot be cast."""
     if isinstance(data_type, StringType):
-        return text
-    value = text.try_cast(data_type)
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(INTEGER), value)
-    if isinstance(data_type, FractionalType):
-        return F.when(text.rlike(NUMBER) & is_finite(value), value)
-    if isinstance(data_type, TimestampNTZType):
-        return F.when(text.rlike(TIMESTAMP), value)
-    raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(field != "", field.try_cast(data_type))
+
+
+def is_out_of_range(field: Column, value: Column, data_type: DataType) -> Column:
+    """Whether a filled field gave no real ``value``: an oversized number or an impossible date."""
+    return ~is_finite(value) if isinstance(data_type, FractionalType) else value.isNull() & (field != "")

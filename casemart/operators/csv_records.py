@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from casemart.functions.columns import any_of
-from casemart.functions.csv_fields import NUMBER, has_fields, parse_value, split_fields, unquote, without_line_end
-from casemart.workspace import materialize
+from casemart.functions.csv_fields import (
+    NUMBER,
+    field_value,
+    has_fields,
+    is_out_of_range,
+    is_written_as,
+    matches,
+    split_fields,
+    without_line_end,
+)
+from casemart.workspace import lookup_table, materialize
 
 LINE_ORDER = ("file_name", "line_id")
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
-_SAFE_INTEGER = r"\A-?[0-9]{1,18}\z"
+_SAFE_INTEGER = r"-?[0-9]{1,18}"
 _INFERRED_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
 
@@ -47,31 +56,39 @@ class Records:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines other than each file's first and the empty ones, with ``body``: the text without line end."""
-    headers = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
+    """The lines other than each file's first and the empty ones."""
+    headers = lookup_table(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
     filled = lines.where(~F.col("line_text").isin("", "\r"))
-    body = without_line_end(F.col("line_text")).alias("body")
-    return filled.join(headers, list(LINE_ORDER), "left_anti").select(*LINE_COLUMNS, body)
+    return filled.join(headers, list(LINE_ORDER), "left_anti")
 
 
-def split_records(lines: DataFrame, layout: StructType) -> Records:
-    """The data lines with their fields as text. Those of another shape get the reason ``bad_shape``."""
-    body = F.col("body")
-    fields = F.when(has_fields(body, len(layout)), split_fields(body))
-    # Exploding a one-element array keeps later filters from each splitting the line anew.
-    split = data_lines(lines).select(*LINE_COLUMNS, F.explode(F.array(fields)).alias("fields"))
-    texts = [unquote(split["fields"][i]).alias(name) for i, name in enumerate(layout.names)]
-    reason = F.when(split["fields"].isNull(), "bad_shape").alias("reason")
-    return Records(split.select(*LINE_COLUMNS, reason, *texts), layout)
+def fits_layout(layout: StructType) -> Column:
+    """Whether a line is well-formed with as many fields as ``layout``."""
+    return has_fields(_body(), len(layout))
+
+
+def with_text_fields(fitting_lines: DataFrame, layout: StructType) -> DataFrame:
+    """Replace the ``line_text`` of lines that fit ``layout`` by their fields, all as text."""
+    texts = {name: field_value(F.col("fields")[i], StringType()) for i, name in enumerate(layout.names)}
+    split = fitting_lines.withColumn("fields", split_fields(_body()))
+    return split.withColumns(texts).drop("fields", "line_text")
 
 
 def typed_records(lines: DataFrame, layout: StructType) -> Records:
-    """The data lines with typed fields. One with a field invalid for its type gets the reason ``bad_value``."""
-    typed_fields = [field for field in layout if not isinstance(field.dataType, StringType)]
-    values = {field.name: parse_value(F.col(field.name), field.dataType) for field in typed_fields}
-    invalid = [F.col(name).isNotNull() & value.isNull() for name, value in values.items()]
-    checked = split_records(lines, layout).reject(any_of(F.lit(False), *invalid), "bad_value")
-    return Records(checked.rows.withColumns(values), layout)
+    """The data lines with typed fields, or with the reason ``bad_shape`` or else ``bad_value``."""
+    fields = F.col("fields")
+    split = data_lines(lines).withColumn("fields", F.when(fits_layout(layout), split_fields(_body())))
+    parsed = split.withColumns({field.name: field_value(fields[i], field.dataType) for i, field in enumerate(layout)})
+
+    reason = F.when(fields.isNull(), "bad_shape")
+    typed = [(i, field) for i, field in enumerate(layout) if not isinstance(field.dataType, StringType)]
+    if typed:
+        miswritten = ~is_written_as(_body(), [field.dataType for field in layout])
+        out_of_range = [is_out_of_range(fields[i], F.col(field.name), field.dataType) for i, field in typed]
+        reason = reason.when(any_of(miswritten, *out_of_range), "bad_value")
+    # A filter cannot be pushed below a generator. Without this one, it would split the line anew for each field.
+    record = F.inline(F.array(F.struct(reason.alias("reason"), *layout.names)))
+    return Records(parsed.select(*LINE_COLUMNS, record), layout)
 
 
 def keyed_records(lines: DataFrame, layout: StructType, key: str) -> Records:
@@ -89,7 +106,7 @@ def unique_records(lines: DataFrame, layout: StructType, key: str) -> Records:
     position = F.struct(*LINE_ORDER)
     claims = records.accepted(*LINE_ORDER).groupBy(key)
     winners = claims.agg(F.min(position).alias("winner"), F.count("*").alias("claims"))
-    contested = materialize(winners.where(F.col("claims") > 1).select(key, "winner"))
+    contested = lookup_table(winners.where(F.col("claims") > 1).select(key, "winner"))
     loses = F.col("reason").isNull() & (position != F.col("winner"))
     rows = records.rows.join(contested, key, "left")
     rows = rows.withColumn("winner_line_id", F.when(loses, F.col("winner.line_id"))).drop("winner")
@@ -101,14 +118,12 @@ def infer_field_types(lines: DataFrame, field_count: int) -> DataFrame:
 
     Every value counts, so one stray word makes a field text. Dates stay text.
     """
-    body = F.col("body")
-    well_formed = data_lines(lines).where(has_fields(body, field_count))
-    fields = well_formed.select(F.posexplode(split_fields(body)).alias("index", "field"))
-    values = fields.select((F.col("index") + 1).alias("field_no"), unquote(F.col("field")).alias("value"))
-    tally = values.groupBy("field_no").agg(
-        F.count("value").alias("filled"),
-        F.count_if(F.col("value").rlike(_SAFE_INTEGER)).alias("integers"),
-        F.count_if(F.col("value").rlike(NUMBER)).alias("numbers"),
+    well_formed = data_lines(lines).where(has_fields(_body(), field_count))
+    fields = well_formed.select(F.posexplode(split_fields(_body())).alias("index", "field"))
+    tally = fields.groupBy((F.col("index") + 1).alias("field_no")).agg(
+        F.count_if(F.col("field") != "").alias("filled"),
+        F.count_if(matches(F.col("field"), _SAFE_INTEGER)).alias("integers"),
+        F.count_if(matches(F.col("field"), NUMBER)).alias("numbers"),
     )
     filled = F.col("filled")
     inferred = (
@@ -124,3 +139,7 @@ def infer_layout(lines: DataFrame, names: list[str]) -> StructType:
     found = dict(infer_field_types(lines, len(names)).select("field_no", "inferred_type").collect())
     types = [_INFERRED_TYPES[found.get(field_no, "string")] for field_no in range(1, len(names) + 1)]
     return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
+
+
+def _body() -> Column:
+    return without_line_end(F.col("line_text"))

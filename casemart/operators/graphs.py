@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.workspace import materialize
+from casemart.workspace import broadcast_if_small, materialize
 
 _JUMPS_PER_PASS = 3
 
@@ -45,7 +45,7 @@ def find_roots(forest: DataFrame) -> DataFrame:
     """For each ``node`` with its nullable ``parent``: the ``root`` above it and the number of ``hops`` there.
 
     Nodes jump to their ancestor's ancestor, so the passes needed grow with the logarithm of the depth.
-    Nodes that have reached their root leave the joins, which keeps a large tree's root from being a hot key.
+    Nodes that have reached their root take no part in later passes.
     """
     has_parent = F.col("parent").isNotNull()
     paths = materialize(
@@ -57,7 +57,7 @@ def find_roots(forest: DataFrame) -> DataFrame:
         )
     )
     while not paths.where("is_open").isEmpty():
-        onward = paths.toDF("root", "next_root", "next_hops", "next_is_open")
+        onward = broadcast_if_small(paths).toDF("root", "next_root", "next_hops", "next_is_open")
         climbing = paths.where("is_open")
         for _ in range(_JUMPS_PER_PASS):
             climbing = climbing.join(onward, "root").select(

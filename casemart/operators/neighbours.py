@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions import geo
 from casemart.operators.ordering import first_per_group, number_rows
-from casemart.workspace import materialize
+from casemart.workspace import broadcast_if_small, lookup_table, materialize
 
 _FAN_OUT_BITS = 5
 # A level with no more boxes than this (about 100 bytes each) is broadcast; a larger one is shuffled.
@@ -53,7 +53,7 @@ def nearest_neighbours(
             boxes = F.broadcast(boxes)
         frontier = _descend(frontier, boxes, count, staged)
     found = _closest_residents(frontier, spots, count, staged, within_km)
-    return placed.join(found, list(_SPOT), "left").select(*sites.columns, "neighbours")
+    return placed.join(lookup_table(found), list(_SPOT), "left").select(*sites.columns, "neighbours")
 
 
 def _spot_columns(stage: Column) -> dict[str, Column]:
@@ -123,7 +123,7 @@ def _closest_residents(
     frontier: DataFrame, spots: DataFrame, count: int, staged: bool, within_km: float
 ) -> DataFrame:
     there = F.struct(*_SPOT, "point", "residents").alias("there")
-    targets = spots.where(_is_occupied()).select(_box_at(1).alias("parent"), there)
+    targets = broadcast_if_small(spots).where(_is_occupied()).select(_box_at(1).alias("parent"), there)
     in_reach = geo.chord(F.col("point"), F.col("there.point")) <= F.col("radius")
     reached = frontier.join(targets, "parent").where(in_reach & _may_take(F.col("there._stage"), staged))
     candidates = reached.select(

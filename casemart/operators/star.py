@@ -12,7 +12,7 @@ from casemart.functions.dates import date_parts, report_day
 from casemart.functions.numbers import any_nonzero
 from casemart.operators.relational import union_all
 from casemart.schemas import COUNTS, SITE
-from casemart.workspace import materialize
+from casemart.workspace import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,8 @@ def has_cases() -> Column:
 
 
 def attach_countries(observations: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add continent and population by exact name, dropping observations that match no country.
-
-    Spark broadcasts the country table while its files are under the session's threshold, and otherwise
-    shuffles both sides and splits the partitions of large countries.
-    """
-    return observations.join(countries.select("country", "continent", "population_2020"), "country")
+    """Add continent and population by exact name, dropping observations that match no stored country."""
+    return observations.join(broadcast_if_small(countries).select("country", "continent", "population_2020"), "country")
 
 
 def matched_reports(observations: DataFrame, countries: DataFrame) -> DataFrame:
@@ -140,11 +136,11 @@ def require_unique_key(rows: DataFrame, key: str) -> None:
 def join_dimensions(
     facts: DataFrame, dimensions: Mapping[Dimension, DataFrame], allow_repeats: bool = False
 ) -> DataFrame:
-    """Inner-join facts to dimensions. A repeated key would multiply facts, so it fails unless allowed."""
+    """Inner-join facts to stored dimensions. A repeated key would multiply facts, so it fails unless allowed."""
     for dimension, rows in dimensions.items():
         if not allow_repeats:
             require_unique_key(rows.where(F.col(dimension.key).isNotNull()), dimension.key)
-        facts = facts.join(rows, dimension.key)
+        facts = facts.join(broadcast_if_small(rows), dimension.key)
     return facts
 
 

@@ -7,7 +7,7 @@ from casemart.operators.ordering import number_rows
 from casemart.operators.sites import at_sites
 from casemart.schemas import SITE
 from casemart.sources.lake import Lake, read_observations
-from casemart.workspace import materialize, output_folder
+from casemart.workspace import broadcast_if_small, lookup_table, materialize, output_folder
 
 
 def stratified_site_sample(
@@ -21,11 +21,12 @@ def stratified_site_sample(
     observations = read_observations(spark, data_dir)
     sites = at_sites(observations).groupBy(*SITE).agg(F.count("*").alias("reports"))
     drawn = number_rows(sites, [F.xxhash64(F.lit(seed), *SITE), "lat_", "long_"], "draw", within=["country"])
-    strata = drawn.groupBy("country").agg(F.count("*").alias("sites"))
+    strata = lookup_table(drawn.groupBy("country").agg(F.count("*").alias("sites")))
     quota = F.ceil(F.col("sites") / one_in)
     verdict = [(F.col("draw") <= quota).alias("chosen"), (F.col("sites") / quota).alias("weight")]
     sample = materialize(drawn.join(strata, "country").select(*SITE, "reports", *verdict))
 
-    series = observations.join(sample.where("chosen"), list(SITE), "left_semi").select(*observations.columns)
+    chosen = broadcast_if_small(sample).where("chosen")
+    series = observations.join(chosen, list(SITE), "left_semi").select(*observations.columns)
     Lake(spark, output_folder(spark, out_dir)).replace("observations", series)
     return sample

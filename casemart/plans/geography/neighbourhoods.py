@@ -8,7 +8,7 @@ from casemart.operators.neighbours import nearest_neighbours
 from casemart.operators.proximity import with_linked_area
 from casemart.operators.sites import mapped_sites
 from casemart.sources.lake import read_observations
-from casemart.workspace import materialize
+from casemart.workspace import broadcast_if_small, lookup_table, materialize
 
 
 def nearest_sites(spark: SparkSession, data_dir: str, neighbours: int = 3) -> DataFrame:
@@ -35,7 +35,7 @@ def outbreak_clusters(spark: SparkSession, data_dir: str, link_km: float = 25.0)
         F.count("*").alias("cluster_sites"),
         F.sum("peak").alias("cluster_confirmed"),
     )
-    return sites.join(clusters, "area").drop("area", "peak")
+    return sites.join(lookup_table(clusters), "area").drop("area", "peak")
 
 
 def spread_chains(spark: SparkSession, data_dir: str, within_km: float = 50.0) -> DataFrame:
@@ -45,7 +45,7 @@ def spread_chains(spark: SparkSession, data_dir: str, within_km: float = 50.0) -
     found = nearest_neighbours(sites, 1, earlier=F.unix_date("first_day"), within_km=within_km)
     links = materialize(found.select("site_id", "first_day", F.get("neighbours.site_id", 0).alias("parent_id")))
     roots = find_roots(links.select(F.col("site_id").alias("node"), F.col("parent_id").alias("parent")))
-    origins = links.select(F.col("site_id").alias("origin_id"), F.col("first_day").alias("origin_day"))
+    origins = broadcast_if_small(links).select(F.col("site_id").alias("origin_id"), F.col("first_day").alias("origin_day"))
     chains = links.join(roots.toDF("site_id", "origin_id", "hops"), "site_id").join(origins, "origin_id")
     days_from_origin = F.datediff("first_day", "origin_day").alias("days_from_origin")
     return chains.select(*links.columns, "origin_id", "hops", days_from_origin)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casemart.operators.csv_records import LINE_ORDER, split_records
+from casemart.operators.csv_records import LINE_ORDER, data_lines, fits_layout, with_text_fields
 from casemart.operators.ordering import number_rows
 from casemart.operators.relational import drop_columns
 from casemart.schemas import CLEANED_REPORT_FILE, COUNTRY_FILE, RAW_REPORT_FILE
@@ -33,16 +33,19 @@ def clean_files(report_lines: DataFrame, country_lines: DataFrame, folder: str,
     """
     cleaned = CleanedFiles(f"{folder}/reports", f"{folder}/countries")
 
+    def well_formed(lines: DataFrame, layout: StructType, kind: str) -> DataFrame:
+        data = data_lines(lines)
+        quarantine.replace(f"misshapen_{kind}", data.where(~fits_layout(layout)))
+        return data.where(fits_layout(layout))
+
     def clean_reports() -> None:
-        records = split_records(report_lines, RAW_REPORT_FILE).stored()
-        reports = drop_columns(records.accepted(*LINE_ORDER), "province")
-        write_csv(number_rows(reports, LINE_ORDER, "uuid").drop(*LINE_ORDER), cleaned.reports)
-        quarantine.replace("misshapen_reports", records.rejected())
+        numbered = number_rows(well_formed(report_lines, RAW_REPORT_FILE, "reports"), LINE_ORDER, "uuid")
+        reports = drop_columns(with_text_fields(numbered, RAW_REPORT_FILE), "province")
+        write_csv(reports.select(*CLEANED_REPORT_FILE.names), cleaned.reports)
 
     def clean_countries() -> None:
-        records = split_records(country_lines, COUNTRY_FILE).stored()
-        write_csv(records.accepted(*LINE_ORDER).orderBy(*LINE_ORDER).drop(*LINE_ORDER), cleaned.countries)
-        quarantine.replace("misshapen_countries", records.rejected())
+        in_order = well_formed(country_lines, COUNTRY_FILE, "countries").orderBy(*LINE_ORDER)
+        write_csv(with_text_fields(in_order, COUNTRY_FILE).drop(*LINE_ORDER), cleaned.countries)
 
     run_together(quarantine.spark, [clean_reports, clean_countries])
     return cleaned

@@ -12,7 +12,7 @@ from casemart.operators.regression import least_squares
 from casemart.operators.series import daily_increments
 from casemart.schemas import SITE
 from casemart.sources.lake import read_observations
-from casemart.workspace import materialize
+from casemart.workspace import lookup_table, materialize
 
 _EARLIER_WEEKS = (2, 3, 4, 5, 6)
 _RIDGE = 10.0
@@ -28,8 +28,11 @@ def weekly_case_forecast(spark: SparkSession, data_dir: str, held_out_weeks: int
         (F.sum("change") / (F.count("change") + _RIDGE)).alias("national_change")
     )
     features = _features()
-    usable = examples.where(F.col("previous_actual").isNotNull()).join(national, ["country", "week_start"], "left")
-    usable = usable.withColumns(features)
+    usable = (
+        examples.where(F.col("previous_actual").isNotNull())
+        .join(lookup_table(national), ["country", "week_start"], "left")
+        .withColumns(features)
+    )
     model = least_squares(usable.where(~is_held_out), "change", list(features), _RIDGE)
 
     forecast = F.expm1(F.greatest(F.log1p("previous_actual") + model.predict(), F.lit(0.0)))

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from casemart.functions.keys import exact_location_key
 from casemart.functions.numbers import whole_number
 from casemart.operators.star import (
+    DIM_DATE,
     DIM_LOCATION,
     DIM_POPULATION,
+    DIM_REGION,
     DIMENSIONS,
     FACT_TABLE,
     Star,
-    join_dimensions,
     repeated_keys,
     require_unique_key,
     sole_rows,
@@ -25,7 +27,7 @@ from casemart.plans.warehouse.refresh import load_warehouse, warehouse_in
 from casemart.schemas import SITE
 from casemart.sources.lake import Lake
 from casemart.sources.warehouse import Warehouse
-from casemart.workspace import materialize
+from casemart.workspace import lookup_table, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -45,12 +47,26 @@ def star_join_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     star, reports = Star(), lake_reports(spark, data_dir)
     dimensions = star.counted_dimensions(materialize(tally_members(reports)))
-    for name, keys in repeated_keys(dimensions).groupBy("dimension").count().collect():
+    dates, regions, locations, populations = (sole_rows(dimensions[d], d) for d in DIMENSIONS)
+    # Two dimensions share the location key. Joining them first lets the facts meet both in one step.
+    lookups = {
+        DIM_DATE.key: dates,
+        DIM_REGION.key: regions,
+        DIM_LOCATION.key: locations.join(populations, DIM_LOCATION.key),
+    }
+    *tables, repeats = run_together(
+        spark,
+        [
+            *[partial(lookup_table, rows) for rows in lookups.values()],
+            repeated_keys(dimensions).groupBy("dimension").count().collect,
+        ],
+    )
+    for name, keys in repeats:
         logger.warning("%s has %d repeated key(s)", name, keys)
 
     joined = star.facts(reports)
-    for dimension, rows in dimensions.items():
-        joined = joined.join(sole_rows(rows, dimension), dimension.key, "left")
+    for key, table in zip(lookups, tables):
+        joined = joined.join(table, key, "left")
     joined_rows = math.prod(F.zeroifnull(f"{dimension.name}_rows") for dimension in DIMENSIONS)
     report_day = F.make_date("year", "month", "day").alias("report_day")
     return joined.select("uuid", report_day, "who_region", *SITE, "population_2020", joined_rows.alias("joined_rows"))
@@ -67,8 +83,8 @@ def lossless_location_keys(spark: SparkSession, data_dir: str, out_dir: str | No
     warehouse = warehouse_in(spark, out_dir)
     load_exact_warehouse(Lake(spark, data_dir), warehouse)
     facts = warehouse.read(FACT_TABLE).groupBy(DIM_LOCATION.key).agg(F.count("*").alias("facts"))
-    places = {dimension: warehouse.read(dimension.name) for dimension in (DIM_LOCATION, DIM_POPULATION)}
-    return join_dimensions(facts, places).select(
+    places = warehouse.read(DIM_LOCATION.name).join(warehouse.read(DIM_POPULATION.name), DIM_LOCATION.key)
+    return places.join(facts, DIM_LOCATION.key).select(
         F.col(DIM_LOCATION.key).alias("location_key"),
         *SITE,
         "continent",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemart.workspace import materialize
+from casemart.workspace import lookup_table, materialize
 
 _DIALECT = {
     "header": True,
@@ -56,6 +56,6 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     lines = materialize(scanned.withColumn("scan_id", F.monotonically_increasing_id()))
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("scan_id").alias("last_id"))
     last_line = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = materialize(sizes.select(*split, (last_line - F.col("last_id")).alias("shift")))
+    shifts = lookup_table(sizes.select(*split, (last_line - F.col("last_id")).alias("shift")))
     line_id = (F.col("scan_id") + F.col("shift")).alias("line_id")
     return lines.join(shifts, split).select(line_id, "file_name", "line_text")

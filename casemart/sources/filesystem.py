@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on whatever file system a path names."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -26,15 +28,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent`` that a Spark write has marked as complete."""
+    literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
+    system, markers = _resolve(spark, f"{literal_parent}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in system.globStatus(markers) or []]
 
 
-def delete_on_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this run has just made removed when the application ends."""
+def delete_scratch(spark: SparkSession, scratch_folder: str, on_exit: bool = False) -> None:
+    """Remove a scratch folder that this run made, now or when the application ends."""
     system, location = _resolve(spark, scratch_folder)
-    system.deleteOnExit(location)
+    if on_exit:
+        system.deleteOnExit(location)
+    else:
+        system.delete(location, True)

@@ -25,15 +25,15 @@ class NumberedTable:
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store a part, unless an earlier attempt already finished it."""
-        if not self._is_finished(number):
+        if not filesystem.exists(self.spark, f"{self._folder(number)}/_SUCCESS"):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.mode("overwrite").parquet(self._folder(number))
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The finished parts in order, optionally only those below ``before``."""
-        names = filesystem.children(self.spark, self.path)
+        names = filesystem.finished_folders(self.spark, self.path)
         found = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return [n for n in found if (before is None or n < before) and self._is_finished(n)]
+        return [number for number in found if before is None or number < before]
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given parts."""
@@ -52,6 +52,3 @@ class NumberedTable:
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_PREFIX}{number}"
-
-    def _is_finished(self, number: int) -> bool:
-        return filesystem.exists(self.spark, f"{self._folder(number)}/_SUCCESS")

@@ -6,16 +6,24 @@ Everything a job stores along the way goes under ``spark.checkpoint.dir``, so it
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.sources import filesystem
 
-T = TypeVar("T")
+_Result = TypeVar("_Result")
+
+# The most that a table's files may measure for it to be sent to every executor.
+BROADCAST_BYTES = 16 * 2**20
+
+_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,20 +50,53 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Store ``frame`` in a new scratch folder and read it back. The folder goes when the application ends.
+    """Store ``frame`` in a new scratch folder and read it back.
 
-    This cuts the lineage, lets several consumers share one computation, and shows the planner the real
-    size of the rows: it broadcasts them if they are under its threshold and shuffles them otherwise.
+    This cuts the lineage, lets several consumers share one computation, and makes the rows' size known.
+    The folder is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
     spark = frame.sparkSession
-    path = f"{shared_root(spark)}/{unique_name('scratch')}"
-    frame.write.parquet(path)
-    filesystem.delete_on_exit(spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = f"{shared_root(spark)}/{unique_name('scratch')}"
+    frame.write.parquet(folder)
+    scope = _scoped_scratch.get()
+    if scope is None:
+        filesystem.delete_scratch(spark, folder, on_exit=True)
+    else:
+        scope.append(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the folders that ``materialize`` made inside. Long-running jobs would pile them up."""
+    folders: list[str] = []
+    token = _scoped_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for folder in folders:
+            filesystem.delete_scratch(spark, folder)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Prepare a stored table for being joined to many rows, any share of which may have the same key.
+
+    Within ``BROADCAST_BYTES`` it is broadcast, and those rows stay where they are. Beyond it both sides are
+    shuffled, and adaptive execution splits the partitions of hot keys. It can do that only if both sides
+    come straight from a shuffle, not from an aggregation, which is another reason to store the table.
+    """
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Store a computed table and ``broadcast_if_small`` it."""
+    return broadcast_if_small(materialize(frame))
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], _Result]]) -> list[_Result]:
     """Run independent Spark actions side by side. Waits for all of them, then raises the first failure."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

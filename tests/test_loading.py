@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from casemart.operators.csv_records import split_records
+from casemart.operators.csv_records import typed_records
 from casemart.plans.loading.bulk_load import load_observation_table, load_rejects
 from casemart.plans.loading.cleaning import clean_sources
 from casemart.plans.loading.inference import csv_scan
@@ -42,7 +42,7 @@ def test_fields_are_read_as_python_writes_them(spark, rows, quoting):
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows([("a", "b", "c"), *rows])
     lines = frame(spark, "load_file_lines", file_lines({"f.csv": text.getvalue().split("\n")}))
-    found = split_records(lines, THREE_TEXTS).accepted("line_id").orderBy("line_id").drop("line_id").collect()
+    found = typed_records(lines, THREE_TEXTS).accepted("line_id").orderBy("line_id").drop("line_id").collect()
     assert [tuple(row) for row in found] == rows
 
 
@@ -51,7 +51,7 @@ def test_fields_are_read_as_python_writes_them(spark, rows, quoting):
 def test_written_csv_reads_back_unchanged(spark, tmp_path_factory, rows):
     folder = str(tmp_path_factory.mktemp("csv"))
     write_csv(spark.createDataFrame(rows, THREE_TEXTS), folder)
-    for found in (read_csv(spark, folder, THREE_TEXTS), split_records(read_lines(spark, folder), THREE_TEXTS).accepted()):
+    for found in (read_csv(spark, folder, THREE_TEXTS), typed_records(read_lines(spark, folder), THREE_TEXTS).accepted()):
         assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
 
 
