@@ -17,6 +17,9 @@ from casemart.functions.columns import ColumnOrName, as_column
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
+# A mean of unit vectors shorter than this points nowhere: the places balance out around the globe.
+_MIN_MEAN_LENGTH = 1e-9
+
 
 def is_on_globe(lat: ColumnOrName, long: ColumnOrName) -> Column:
     """Whether both coordinates are in range; NaN is not."""
@@ -30,6 +33,15 @@ def point_in_space(lat: ColumnOrName, long: ColumnOrName, radius: float = EARTH_
     return F.struct(*[(part * radius).alias(axis) for axis, part in zip(AXES, direction)])
 
 
+def mean_position(lat: ColumnOrName, long: ColumnOrName, weight: Column) -> Column:
+    """Aggregate: the struct ``(lat, long)`` to which the places' weighted mean vector points; null if nowhere."""
+    direction = point_in_space(lat, long, radius=1.0)
+    x, y, z = (F.try_divide(F.sum(direction[axis] * weight), F.sum(weight)) for axis in AXES)
+    mean_lat, mean_long = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    position = F.struct(mean_lat.alias("lat"), F.when(mean_long > -180, mean_long).otherwise(180.0).alias("long"))
+    return F.when(length([x, y, z]) >= _MIN_MEAN_LENGTH, position)
+
+
 def great_circle_km(
     lat_a: ColumnOrName, long_a: ColumnOrName, lat_b: ColumnOrName, long_b: ColumnOrName
 ) -> Column:
@@ -37,7 +49,8 @@ def great_circle_km(
     lat_a, long_a, lat_b, long_b = (as_column(c).cast("double") for c in (lat_a, long_a, lat_b, long_b))
     along, across = (F.sin(F.radians(step) / 2) ** 2 for step in (lat_b - lat_a, long_b - long_a))
     haversine = along + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * across
-    return F.rint(F.asin(F.least(F.sqrt(haversine), F.lit(1.0))) * (2e9 * EARTH_RADIUS_KM)) / 1e9
+    half_angle = F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+    return F.rint(half_angle * (2e9 * EARTH_RADIUS_KM)) / 1e9
 
 
 def chord_km(great_circle: float) -> float:

@@ -15,7 +15,7 @@ from casemart.operators.relational import union_all
 from casemart.operators.star import FACT_COLUMNS, FACT_TABLE, PLACE, Star, matched_reports, tally_members
 from casemart.plans.warehouse.modelling import lake_reports
 from casemart.plans.warehouse.refresh import store_dimensions, warehouse_in
-from casemart.sources.lake import read_changes, read_countries
+from casemart.sources.lake import Lake, read_changes, read_countries
 from casemart.sources.warehouse import Warehouse
 from casemart.workspace import materialize, run_together
 
@@ -72,6 +72,6 @@ def incremental_star_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     """Build the warehouse, bring it up to date from the change log, and return the stored fact table."""
     warehouse = warehouse_in(spark, out_dir)
     star = IncrementalWarehouse(warehouse)
-    star.build(lake_reports(spark, data_dir))
+    star.build(lake_reports(Lake(spark, data_dir)))
     star.apply(read_changes(spark, data_dir), read_countries(spark, data_dir))
     return warehouse.read(FACT_TABLE)

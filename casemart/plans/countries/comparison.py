@@ -7,7 +7,7 @@ from casemart.functions.numbers import rate, whole_number
 from casemart.operators.ordering import shared_places
 from casemart.operators.sites import country_totals
 from casemart.operators.star import has_cases
-from casemart.sources.lake import read_countries, read_observations
+from casemart.sources.lake import Lake
 
 
 def with_country_figures(totals: DataFrame, countries: DataFrame) -> DataFrame:
@@ -15,16 +15,16 @@ def with_country_figures(totals: DataFrame, countries: DataFrame) -> DataFrame:
     return totals.join(countries, "country").withColumn("population", whole_number("population_2020"))
 
 
-def fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_totals(lake: Lake) -> DataFrame:
     """Each known country's totals over its facts, with its figures. Summing first leaves one row per name to join."""
-    totals = country_totals(read_observations(spark, data_dir).where(has_cases()))
-    return with_country_figures(totals, read_countries(spark, data_dir))
+    totals = country_totals(lake.read("observations").where(has_cases()))
+    return with_country_figures(totals, lake.read("countries"))
 
 
 def country_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the known countries by confirmed cases, and give their cases per 100,000 inhabitants."""
     per_100k = rate("confirmed", "population", per=100_000).alias("per_100k")
-    countries = fact_totals(spark, data_dir).select("country", "continent", "population", "confirmed", per_100k)
+    countries = fact_totals(Lake(spark, data_dir)).select("country", "continent", "population", "confirmed", per_100k)
     return shared_places(countries, "confirmed", key="country")
 
 
@@ -36,7 +36,7 @@ def continent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     scope = F.when(F.grouping("continent") == 1, "world").when(F.grouping("country") == 1, "continent")
     population = F.try_sum("population")
     cases_with_population = F.sum(F.when(F.col("population") > 0, F.col("confirmed")))
-    levels = fact_totals(spark, data_dir).rollup("continent", "country").agg(
+    levels = fact_totals(Lake(spark, data_dir)).rollup("continent", "country").agg(
         scope.otherwise("country").alias("scope"),
         F.sum("confirmed").alias("confirmed"),
         F.sum("deaths").alias("deaths"),

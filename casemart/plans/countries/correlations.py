@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from casemart.functions.numbers import is_finite, pearson
 from casemart.operators.ordering import average_places
 from casemart.plans.countries.comparison import fact_totals
+from casemart.sources.lake import Lake
 
 _FACTORS = ("population", "area", "density", "growth_rate")
 
 
 def population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the countries' populations with their confirmed cases."""
-    return fact_totals(spark, data_dir).agg(
+    return fact_totals(Lake(spark, data_dir)).agg(
         F.count("population").alias("country_count"), pearson("population", "confirmed").alias("pearson_r")
     )
 
@@ -20,7 +21,7 @@ def population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate confirmed cases with population, area, density and growth, by value and by rank."""
     factors = [F.col(factor).cast("double").alias(factor) for factor in _FACTORS]
-    pairs = fact_totals(spark, data_dir).unpivot(["country", "confirmed"], factors, "factor", "value")
+    pairs = fact_totals(Lake(spark, data_dir)).unpivot(["country", "confirmed"], factors, "factor", "value")
     ranked = pairs.where(is_finite("value"))
     for side in ("value", "confirmed"):
         ranked = average_places(ranked, side, key="country", name=f"{side}_place", within=["factor"])

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemart.functions import geo
 from casemart.functions.dates import week_end, week_start
+from casemart.functions.geo import mean_position
 from casemart.operators.series import (
     carry_forward,
     daily_increments,
@@ -17,9 +17,6 @@ from casemart.operators.sites import on_globe
 from casemart.schemas import SITE
 from casemart.sources.lake import read_countries, read_observations
 
-# A mean of unit vectors shorter than this points nowhere: the cases balance out around the globe.
-_MIN_CENTRE_LENGTH = 1e-9
-
 
 def spread_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sites and countries of each continent that report their first case, day by day."""
@@ -55,17 +52,7 @@ def case_centre_track(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = F.col("new_confirmed")
     rises = daily_increments(on_globe(read_observations(spark, data_dir))).where(cases > 0)
     site_weeks = rises.groupBy(*SITE, week_start("report_day").alias("week_start")).agg(F.sum(cases).alias("weight"))
-    direction, weight = geo.point_in_space("lat_", "long_", radius=1.0), F.col("weight")
-    means = site_weeks.groupBy("week_start").agg(
-        F.sum(weight).alias("new_cases"),
-        *[(F.sum(direction[axis] * weight) / F.sum(weight)).alias(axis) for axis in geo.AXES],
-    )
-    x, y, z = (F.col(axis) for axis in geo.AXES)
-    has_direction = geo.length([x, y, z]) >= _MIN_CENTRE_LENGTH
-    longitude = F.degrees(F.atan2(y, x))
-    return means.select(
-        "week_start",
-        "new_cases",
-        F.when(has_direction, F.degrees(F.atan2(z, F.hypot(x, y)))).alias("centre_lat"),
-        F.when(has_direction, F.when(longitude > -180, longitude).otherwise(180.0)).alias("centre_long"),
+    weeks = site_weeks.groupBy("week_start").agg(
+        F.sum("weight").alias("new_cases"), mean_position("lat_", "long_", F.col("weight")).alias("centre")
     )
+    return weeks.withColumns({f"centre_{axis}": F.col("centre")[axis] for axis in ("lat", "long")}).drop("centre")

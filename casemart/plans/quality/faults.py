@@ -1,11 +1,11 @@
-"""Faults in the reports themselves: broken rules, conflicting versions, silences and falling counts."""
+"""Faults in the reports themselves: broken rules, conflicting versions, silences, falling and frozen counts."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.columns import any_of, names_where
 from casemart.functions.numbers import is_number, wide
-from casemart.operators.series import daily_readings, dated_reports, latest_per_day, site_timeline
+from casemart.operators.series import daily_increments, daily_readings, dated_reports, latest_per_day, site_timeline
 from casemart.schemas import COUNTS, SITE
 from casemart.sources.lake import read_observations
 
@@ -64,3 +64,22 @@ def repair_falling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("confirmed").over(newest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("repaired"),
         fell.eqNullSafe(True).alias("is_correction"),
     )
+
+
+def frozen_counts(spark: SparkSession, data_dir: str, min_readings: int = 4, min_catch_up: int = 20) -> DataFrame:
+    """Find the runs in which a site repeated one positive count and then jumped: a stuck feed, not a lull."""
+    timeline = site_timeline()
+    readings = daily_increments(read_observations(spark, data_dir)).withColumns(
+        {
+            "run": F.count_if(F.col("new_confirmed") != 0).over(timeline),
+            "next_rise": F.lead("new_confirmed").over(timeline),
+        }
+    )
+    runs = readings.groupBy(*SITE, "confirmed", "run").agg(
+        F.min("report_day").alias("first_day"),
+        F.max("report_day").alias("last_day"),
+        F.count("*").alias("readings"),
+        F.max_by("next_rise", "report_day").alias("catch_up"),
+    )
+    is_frozen = (F.col("confirmed") > 0) & (F.col("readings") >= min_readings) & (F.col("catch_up") >= min_catch_up)
+    return runs.where(is_frozen).drop("run")

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from casemart.functions.dates import report_day
 from casemart.functions.numbers import any_nonzero, is_number, total
-from casemart.functions.text import fold_name
-from casemart.operators.fuzzy import join_within_edits
 from casemart.operators.star import has_cases
 from casemart.schemas import SITE
 from casemart.sources.lake import read_countries, read_observations
-from casemart.workspace import materialize, run_together
-
-_MAX_EDITS = 2
-_MATCH_RULES = ("folded", "code", "close")
 
 
 def refresh_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,32 +45,3 @@ def country_join_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     side = F.when(F.col("known").isNull(), "observations").when(F.col("reports").isNull(), "countries")
     gaps = per_name.join(known_names, "country", "full").where(side.isNotNull())
     return gaps.select(side.alias("side"), *per_name.columns).fillna(0)
-
-
-def country_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the country that each unmatched name was meant to be.
-
-    In order of trust: the same name once folded, the country's three-letter code, or a name within two edits.
-    """
-    countries = read_countries(spark, data_dir)
-    names = read_observations(spark, data_dir).dropna(subset="country").groupBy("country").count()
-    unknown = names.join(countries, "country", "left_anti").toDF("reported_name", "reports")
-    folded_countries = [fold_name("country").alias("name"), fold_name("cca3").alias("code")]
-    unknown, known = run_together(
-        spark,
-        [
-            lambda: materialize(unknown.withColumn("folded", fold_name("reported_name"))),
-            lambda: materialize(countries.select("country", *folded_countries)),
-        ],
-    )
-
-    spellings = unknown.select("folded").distinct()
-    by_name = join_within_edits(spellings, "folded", known, "name", _MAX_EDITS).join(known, "name")
-    by_code = spellings.join(known, F.col("folded") == F.col("code"))
-    distance = F.levenshtein("folded", "name")
-    rule_no = F.when(distance == 0, 0).when(F.col("folded") == F.col("code"), 1).otherwise(2)
-    merit = F.struct(rule_no.alias("rule_no"), distance.alias("distance"), "country")
-    best = by_name.unionByName(by_code).groupBy("folded").agg(F.min(merit).alias("best"))
-    match_rule = F.get(F.lit(list(_MATCH_RULES)), "best.rule_no").alias("match_rule")
-    proposals = unknown.join(best, "folded", "left")
-    return proposals.select("reported_name", "reports", "best.country", match_rule, "best.distance")

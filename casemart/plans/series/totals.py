@@ -36,3 +36,21 @@ def outbreak_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     previous = F.lag("reached_on").over(Window.partitionBy("country").orderBy("threshold"))
     return milestones.withColumn("days_from_previous", F.datediff("reached_on", previous))
+
+
+def doubling_times(spark: SparkSession, data_dir: str, min_cases: int = 100) -> DataFrame:
+    """Count, for each country and day, the days since its total was at most half as large.
+
+    ``confirmed`` is the highest total so far, so a recount does not restart the clock. ``doubling_days`` is
+    null while the country's very first total is still more than half of it.
+    """
+    so_far = Window.partitionBy("country").orderBy("report_day")
+    highest = F.max("confirmed").over(so_far).alias("confirmed")
+    daily = country_daily_totals(spark, data_dir).select("country", "report_day", highest)
+    # Each day stands on one scale twice: as a question at its total, and as an answer at double its total.
+    is_question = F.col("is_question")
+    on_scale = daily.withColumn("is_question", F.explode(F.lit([False, True])))
+    scale = Window.partitionBy("country").orderBy(F.col("confirmed") * F.when(is_question, 1).otherwise(2))
+    half_day = F.max(F.when(~is_question, F.col("report_day"))).over(scale)
+    answered = on_scale.withColumn("doubling_days", F.datediff("report_day", half_day))
+    return answered.where(is_question & (F.col("confirmed") >= max(min_cases, 1))).drop("is_question")

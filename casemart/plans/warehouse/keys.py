@@ -34,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 def dimension_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys with several dimension rows, and the extra rows that a plain join on each would produce."""
-    tally = materialize(tally_members(lake_reports(spark, data_dir)))
+    tally = materialize(tally_members(lake_reports(Lake(spark, data_dir))))
     collisions = repeated_keys(Star().counted_dimensions(tally))
     return collisions.withColumn("extra_rows", F.col("facts") * (F.col("dimension_rows") - 1))
 
@@ -45,7 +45,7 @@ def star_join_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     ``joined_rows`` is how often plain inner joins would have returned the fact. Dimensions with repeated
     keys are logged as warnings.
     """
-    star, reports = Star(), lake_reports(spark, data_dir)
+    star, reports = Star(), lake_reports(Lake(spark, data_dir))
     dimensions = star.counted_dimensions(materialize(tally_members(reports)))
     dates, regions, locations, populations = (sole_rows(dimensions[d], d) for d in DIMENSIONS)
     # Two dimensions share the location key. Joining them first lets the facts meet both in one step.

@@ -13,16 +13,16 @@ from casemart.operators.star import (
     matched_reports,
 )
 from casemart.schemas import COUNTS, SITE
-from casemart.sources.lake import read_countries, read_observations
+from casemart.sources.lake import Lake, read_countries, read_observations
 
 _ENRICHED_COLUMNS = (
     *SITE, *COUNTS, "who_region", "uuid", *DIM_DATE.columns, "who_id", "continent", "population_2020", "pop_loc_id"
 )
 
 
-def lake_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_reports(lake: Lake) -> DataFrame:
     """The lake's observations that become facts."""
-    return matched_reports(read_observations(spark, data_dir), read_countries(spark, data_dir))
+    return matched_reports(lake.read("observations"), lake.read("countries"))
 
 
 def reports_with_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,29 +37,29 @@ def reports_with_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fact its country's figures, its date parts and the three warehouse keys."""
-    return Star().project(lake_reports(spark, data_dir), _ENRICHED_COLUMNS)
+    return Star().project(lake_reports(Lake(spark, data_dir)), _ENRICHED_COLUMNS)
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each fact to its uuid, three keys and four counts."""
-    return Star().facts(lake_reports(spark, data_dir))
+    return Star().facts(lake_reports(Lake(spark, data_dir)))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days that have facts, with their key and parts."""
-    return Star().dimension(lake_reports(spark, data_dir), DIM_DATE)
+    return Star().dimension(lake_reports(Lake(spark, data_dir)), DIM_DATE)
 
 
 def dim_who_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the health regions that have facts, with their three-letter key."""
-    return Star().dimension(lake_reports(spark, data_dir), DIM_REGION)
+    return Star().dimension(lake_reports(Lake(spark, data_dir)), DIM_REGION)
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the places that have facts, with their continent and location key."""
-    return Star().dimension(lake_reports(spark, data_dir), DIM_LOCATION)
+    return Star().dimension(lake_reports(Lake(spark, data_dir)), DIM_LOCATION)
 
 
 def dim_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the national populations found under each location key."""
-    return Star().dimension(lake_reports(spark, data_dir), DIM_POPULATION)
+    return Star().dimension(lake_reports(Lake(spark, data_dir)), DIM_POPULATION)

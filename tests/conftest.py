@@ -1,3 +1,5 @@
+"""The Spark session and the lakes that the tests share."""
+
 import os
 from collections.abc import Callable, Iterator
 
@@ -8,8 +10,6 @@ from casemart.session import build_session
 from tests.awkward import awkward_tables
 from tests.lakes import write_lake
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:

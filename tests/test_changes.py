@@ -89,7 +89,7 @@ def test_only_changed_months_are_rewritten_and_an_emptied_one_keeps_no_rows(spar
 def test_incremental_refresh_equals_a_rebuild_also_when_repeated(spark, awkward_lake, tmp_path):
     warehouse = Warehouse.at(spark, str(tmp_path))
     star = IncrementalWarehouse(warehouse)
-    star.build(lake_reports(spark, awkward_lake))
+    star.build(lake_reports(Lake(spark, awkward_lake)))
     assert_star(warehouse.read, awkward_lake)
     for _ in range(2):
         star.apply(read_changes(spark, awkward_lake), read_countries(spark, awkward_lake))
@@ -99,7 +99,7 @@ def test_incremental_refresh_equals_a_rebuild_also_when_repeated(spark, awkward_
 def test_incremental_refresh_recovers_from_a_stop_amid_the_facts(spark, awkward_lake, tmp_path, monkeypatch):
     warehouse = Warehouse.at(spark, str(tmp_path))
     star = IncrementalWarehouse(warehouse)
-    star.build(lake_reports(spark, awkward_lake))
+    star.build(lake_reports(Lake(spark, awkward_lake)))
     inputs = read_changes(spark, awkward_lake), read_countries(spark, awkward_lake)
     fail_on_call(monkeypatch, Warehouse, "replace_partitions", lambda *_: True, after=True)
     with pytest.raises(InjectedFailure):

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import casemart
 from casemart.definitions import definition_file
 from casemart.queries import all_queries
 from tests.comparing import assert_same_rows, stated_result
+from tests.plans import physical_plan
 
 STATED = {name: query for name, query in all_queries().items() if definition_file(query).exists()}
 
@@ -16,7 +18,9 @@ STATED = {name: query for name, query in all_queries().items() if definition_fil
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, request, name, lake):
     data_dir = request.getfixturevalue(lake)
-    assert_same_rows(STATED[name](spark, data_dir), stated_result(STATED[name], data_dir))
+    result = STATED[name](spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(result, stated_result(STATED[name], data_dir))
 
 
 def test_every_statement_belongs_to_a_query():

@@ -8,12 +8,12 @@ import pytest
 
 from casemart.operators.correlation import correlated_series
 from casemart.operators.fuzzy import join_within_edits
-from casemart.plans.quality.losses import country_name_matches
+from casemart.plans.quality.names import country_name_matches, name_repair_gains
 from casemart.plans.series.correlations import similar_country_curves
 from casemart.plans.series.incidence import weekly_country_cases
 from casemart.sources.lake import read_observations
-from tests.comparing import assert_same_rows, stated_result
-from tests.lakes import read_rows
+from tests.comparing import assert_same_rows, select, stated_result
+from tests.lakes import read_rows, write_lake
 
 
 def edit_distance(a, b):
@@ -50,6 +50,25 @@ def test_proposals_are_the_best_of_all_countries(spark, request, lake):
     assert sorted(country_name_matches(spark, data_dir).collect()) == expected
 
 
+@pytest.mark.parametrize("lake", ["small_lake", "awkward_lake", "empty_lake"])
+def test_gains_are_those_of_a_lake_with_the_names_mended(spark, request, tmp_path, lake):
+    data_dir = request.getfixturevalue(lake)
+    countries, observations = read_rows(data_dir, "countries"), read_rows(data_dir, "observations")
+    unknown = {row["country"] for row in observations} - {None, *[row["country"] for row in countries]}
+    meant = {name: best_match(name, countries)[0] for name in unknown}
+    mended = [{**row, "country": meant.get(row["country"], row["country"])} for row in observations]
+    mended_dir = write_lake(tmp_path, observations=mended, countries=countries)
+
+    totals = """
+        SELECT country, count(*) AS facts, coalesce(max(t.confirmed), 0) AS confirmed
+        FROM facts LEFT JOIN fact_totals t USING (country) GROUP BY country
+    """
+    gains = name_repair_gains(spark, data_dir)
+    columns = ["country", "facts", "confirmed"]
+    assert_same_rows(gains.where("facts > 0").select(*columns), select(totals, data_dir))
+    assert_same_rows(gains.drop("facts", "confirmed").toDF(*columns), select(totals, mended_dir))
+
+
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_segments_miss_no_pair_within_the_distance(spark, max_edits):
     dice = random.Random(max_edits)

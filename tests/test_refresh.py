@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from casemart.operators.star import DIM_LOCATION, DIMENSIONS, FACT_TABLE, DimensionKeyError, join_dimensions
 from casemart.plans.warehouse import keys
 from casemart.plans.warehouse.daily import RUN_LOG, PreviousRunMissing, facts_per_day, refresh_for_day
+from casemart.plans.warehouse.integrity import check_integrity
 from casemart.plans.warehouse.refresh import load_warehouse, refresh, snapshot_source
 from casemart.plans.warehouse.reports import map_points
 from casemart.schemas import SITE
@@ -17,7 +18,7 @@ from casemart.sources.lake import Lake
 from casemart.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, assert_star, select
 from tests.failures import InjectedFailure, fail_on_call
-from tests.lakes import country, frame, read_rows, report
+from tests.lakes import country, frame, read_rows, report, write_lake
 
 MONDAY, TUESDAY, WEDNESDAY = (dt.date(2021, 3, day) for day in (1, 2, 3))
 
@@ -109,6 +110,19 @@ def test_retry_repairs_a_day_that_stopped_between_tables(spark, small_lake, awkw
     assert attempts == [(MONDAY, 1, "succeeded"), (TUESDAY, 1, "failed"), (TUESDAY, 2, "succeeded")]
 
 
+def test_integrity_check_exposes_a_load_that_stopped_halfway(spark, tmp_path, warehouse, monkeypatch):
+    def load(on):
+        data_dir = write_lake(tmp_path / str(on), observations=[report(1, on), report(2, on)], countries=[country()])
+        load_warehouse(Lake(spark, data_dir), warehouse)
+
+    load(on=0)
+    fail_on_call(monkeypatch, Warehouse, "replace", lambda _, name, *rest: name == FACT_TABLE)
+    with pytest.raises(InjectedFailure):
+        load(on=1)
+    broken = check_integrity(warehouse).where("NOT consistent").select("dimension", "orphan_facts", "unused_keys")
+    assert broken.collect() == [("dim_date", 2, 1)]
+
+
 def test_day_does_not_start_until_the_one_before_has_succeeded(spark, tmp_path, empty_lake, lake, warehouse):
     with pytest.raises(AnalysisException):
         refresh_for_day(MONDAY, Lake(spark, str(tmp_path / "nowhere")), lake, warehouse)

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from casemart.workspace import materialize, output_folder, run_together, shared_root
+from casemart.workspace import materialize, output_folder, run_together, scratch_scope, shared_root
 
 
 def session_without_shared_folder(master):
@@ -23,6 +23,17 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert output_folder(spark) != output_folder(spark)
 
 
+def test_scope_removes_its_own_scratch_and_no_other(spark):
+    def is_on_disk(frame):
+        return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(3))])
+        assert is_on_disk(inside)
+    assert is_on_disk(outside) and not is_on_disk(inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
