@@ -30,7 +30,8 @@ _POLISH_STEPS = 30
 def logistic_fit(days: ColumnOrName, counts: ColumnOrName) -> Column:
     """The struct ``(final_size, rate, midpoint, rmse)`` for arrays of distinct day numbers and their counts.
 
-    Time counts from the first day, and the largest count must be positive. Size, rate and midpoint stay within this module's bounds.
+    Time counts from the first day, and the largest count must be positive.
+    Size, rate and midpoint stay within this module's bounds.
     """
     return _fit_all(days, counts)
 

@@ -5,7 +5,8 @@ WITH peaks AS (
     GROUP BY ALL
 ),
 largest AS (
-    SELECT country, coalesce(sum(peak), 0)::BIGINT AS amount FROM peaks GROUP BY ALL ORDER BY amount DESC, country LIMIT 5
+    SELECT country, coalesce(sum(peak), 0)::BIGINT AS amount FROM peaks GROUP BY ALL
+    ORDER BY amount DESC, country LIMIT 5
 ),
 months AS (
     SELECT strftime(report_date, '%m') AS month, max(confirmed) AS confirmed, max(deaths) AS deaths,

@@ -45,7 +45,7 @@ def spread_chains(spark: SparkSession, data_dir: str, within_km: float = 50.0) -
     found = nearest_neighbours(sites, 1, earlier=F.unix_date("first_day"), within_km=within_km)
     links = materialize(found.select("site_id", "first_day", F.get("neighbours.site_id", 0).alias("parent_id")))
     roots = find_roots(links.select(F.col("site_id").alias("node"), F.col("parent_id").alias("parent")))
-    origins = broadcast_if_small(links).select(F.col("site_id").alias("origin_id"), F.col("first_day").alias("origin_day"))
+    origins = broadcast_if_small(links).select("site_id", "first_day").toDF("origin_id", "origin_day")
     chains = links.join(roots.toDF("site_id", "origin_id", "hops"), "site_id").join(origins, "origin_id")
     days_from_origin = F.datediff("first_day", "origin_day").alias("days_from_origin")
     return chains.select(*links.columns, "origin_id", "hops", days_from_origin)

@@ -11,7 +11,8 @@ chains AS (
     FROM globe_sites ANTI JOIN parents USING (site_id)
     WHERE first_day IS NOT NULL
     UNION ALL
-    SELECT p.site_id, p.parent_id, origin_id, hops + 1, origin_day FROM chains c JOIN parents p ON p.parent_id = c.site_id
+    SELECT p.site_id, p.parent_id, origin_id, hops + 1, origin_day
+    FROM chains c JOIN parents p ON p.parent_id = c.site_id
 )
 SELECT site_id, first_day, parent_id, origin_id, hops, (first_day - origin_day)::INT AS days_from_origin
 FROM chains JOIN globe_sites USING (site_id)

@@ -7,6 +7,7 @@ daily AS (
     FROM reached JOIN countries USING (country)
     GROUP BY ALL
 )
-SELECT *, (sum(new_sites) OVER so_far)::BIGINT AS total_sites, (sum(new_countries) OVER so_far)::BIGINT AS total_countries
+SELECT *, (sum(new_sites) OVER so_far)::BIGINT AS total_sites,
+       (sum(new_countries) OVER so_far)::BIGINT AS total_countries
 FROM daily
 WINDOW so_far AS (PARTITION BY continent ORDER BY report_day)

@@ -35,8 +35,8 @@ def weekly_case_forecast(spark: SparkSession, data_dir: str, held_out_weeks: int
     )
     model = least_squares(usable.where(~is_held_out), "change", list(features), _RIDGE)
 
-    forecast = F.expm1(F.greatest(F.log1p("previous_actual") + model.predict(), F.lit(0.0)))
-    return usable.where(is_held_out).select(*SITE, "week_start", "previous_actual", "actual", forecast.alias("forecast"))
+    forecast = F.expm1(F.greatest(F.log1p("previous_actual") + model.predict(), F.lit(0.0))).alias("forecast")
+    return usable.where(is_held_out).select(*SITE, "week_start", "previous_actual", "actual", forecast)
 
 
 def _site_weeks(observations: DataFrame) -> DataFrame:

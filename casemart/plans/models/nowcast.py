@@ -69,7 +69,8 @@ def nowcast_recent_totals(
     estimates = {name: F.col("confirmed") * F.col("factors")[i] for i, name in enumerate(_FACTOR_QUANTILES)}
     estimates["nowcast"] = F.coalesce(estimates["nowcast"], "confirmed")
     today = recent.where(F.col("known_on") == as_of).join(factors, ["size_class", "age"]).withColumns(estimates)
-    return today.select("country", "report_day", "known_on", F.col("confirmed").alias("reported"), *estimates, "precedents")
+    reported = F.col("confirmed").alias("reported")
+    return today.select("country", "report_day", "known_on", reported, *estimates, "precedents")
 
 
 def reporting_triangle(versions: DataFrame, first_known: dt.date, last_known: dt.date, first_day: dt.date) -> DataFrame:

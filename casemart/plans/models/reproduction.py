@@ -85,7 +85,8 @@ def _daily_cases(observations: DataFrame) -> DataFrame:
         F.greatest(F.col("count") - F.lag("count").over(timeline), F.lit(0)).alias("rise"),
     ).where(F.col("days").isNotNull())
     spread = steps.withColumn("back", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
-    return spread.select(*SITE, F.date_sub("report_day", "back").alias("day"), (F.col("rise") / F.col("days")).alias("cases"))
+    cases = F.col("rise") / F.col("days")
+    return spread.select(*SITE, F.date_sub("report_day", "back").alias("day"), cases.alias("cases"))
 
 
 def _with_pressure(daily: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -21,7 +21,8 @@ def weekly_country_cases(observations: DataFrame) -> DataFrame:
 def country_rolling_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each known country's seven-day cases per 100,000 inhabitants, and their growth on the week before."""
     sums = seven_day_sums(daily_increments(read_observations(spark, data_dir)))
-    sums = sums.withColumn("week_before", F.lag("cases_7d", 7).over(Window.partitionBy("country").orderBy("report_day")))
+    timeline = Window.partitionBy("country").orderBy("report_day")
+    sums = sums.withColumn("week_before", F.lag("cases_7d", 7).over(timeline))
     return with_country_figures(sums, read_countries(spark, data_dir)).select(
         "country",
         "report_day",

@@ -43,7 +43,8 @@ def test_failed_merge_leaves_the_earlier_contents_readable(spark, tmp_path):
 def test_half_written_part_is_invisible_and_is_replaced_by_the_retry(spark, tmp_path):
     table = NumberedTable(spark, str(tmp_path), "id bigint")
     table.write(0, spark.range(2))
-    spark.range(50).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/part=1")
+    never_marked_finished = spark.range(50).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    never_marked_finished.parquet(f"{tmp_path}/part=1")
     assert (table.numbers(), table.read_last().count()) == ([0], 2)
     for rows in (3, 99):
         table.write(1, spark.range(rows))
@@ -72,11 +73,8 @@ def test_only_changed_months_are_rewritten_and_an_emptied_one_keeps_no_rows(spar
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/report_month=2020-03/*.parquet")}
 
     before = files_of_march()
-    changes = frame(
-        spark,
-        "observation_changes",
-        [change(1, "update", report(1, march)), change(2, "update", report(2, june)), change(3, "update", report(3, may, 9))],
-    )
+    updates = [report(1, march), report(2, june), report(3, may, confirmed=9)]
+    changes = frame(spark, "observation_changes", [change(i, "update", row) for i, row in enumerate(updates)])
     for rewritten in ({"2020-04", "2020-05", "2020-06"}, set()):
         ledger = rewrite_changed_months(changes, store)
         assert {row.report_month for row in ledger.where("rewritten").collect()} == rewritten
@@ -110,7 +108,7 @@ def test_incremental_refresh_recovers_from_a_stop_amid_the_facts(spark, awkward_
 
 def test_merged_country_table_has_all_columns(spark, awkward_lake, tmp_path):
     merge_country_edition(spark, awkward_lake, str(tmp_path))
-    expected = "SELECT * FROM countries ANTI JOIN country_edition USING (country) UNION ALL BY NAME FROM country_edition"
+    expected = "FROM countries ANTI JOIN country_edition USING (country) UNION ALL BY NAME FROM country_edition"
     assert_same_rows(Lake(spark, str(tmp_path)).read("countries"), select(expected, awkward_lake))
 
 

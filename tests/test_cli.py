@@ -17,7 +17,8 @@ COUNTRIES = "header\r\n1,VEL,Velmorra,Port,Aurendia,9,8,7,6,5,4,3,2,10,0.9,1.01,
 
 
 def test_query_takes_its_parameters_as_options(spark, small_lake, tmp_path):
-    main(["query", "slice_rows", "--lake", small_lake, "--start", "3", "--stop", "5", "--output", f"{tmp_path}/r.parquet"])
+    rows = ["--start", "3", "--stop", "5"]
+    main(["query", "slice_rows", "--lake", small_lake, *rows, "--output", f"{tmp_path}/r.parquet"])
     assert [row["row_index"] for row in read_rows(tmp_path, "r")] == [3, 4]
 
 
@@ -33,7 +34,8 @@ def test_daily_refresh_from_a_database(spark, tmp_path, capsys):
     database.write("countries", frame(spark, "countries", [country()]))
     source = ["--source-url", database.url, "--source-table", "observations=reports"]
     main(["refresh", *source, "--lake", str(tmp_path), "--database", "daily", "--day", "2021-03-01"])
-    main(["sql", "SELECT pop_loc_id FROM fact_cases WHERE date_id = :day", "--database", "daily", "--arg", "day=20200302"])
+    statement = "SELECT pop_loc_id FROM fact_cases WHERE date_id = :day"
+    main(["sql", statement, "--database", "daily", "--arg", "day=20200302"])
     assert "ve0-78" in capsys.readouterr().out
     assert [row["outcome"] for row in read_rows(tmp_path, "refresh_runs")] == ["succeeded"]
 
@@ -43,7 +45,8 @@ def test_files_can_be_imported_cleaned_and_then_loaded_as_they_land(spark, tmp_p
     main(["import-lines", "raw_report_lines", f"{tmp_path}/reports.csv", "--lake", f"{tmp_path}/lake"])
     (tmp_path / "countries.csv").write_text(COUNTRIES)
     main(["import-lines", "country_file_lines", f"{tmp_path}/countries.csv", "--lake", f"{tmp_path}/lake"])
-    main(["query", "clean_sources", "--lake", f"{tmp_path}/lake", "--output", f"{tmp_path}/csv", "--output-format", "csv"])
+    as_csv = ["--output", f"{tmp_path}/csv", "--output-format", "csv"]
+    main(["query", "clean_sources", "--lake", f"{tmp_path}/lake", *as_csv])
     main(["watch-files", f"{tmp_path}/csv", "--out-dir", f"{tmp_path}/live"])
     assert [(row["uuid"], row["confirmed"]) for row in read_rows(tmp_path / "live", "observations")] == [(1, 5)]
 
@@ -61,6 +64,7 @@ def test_hive_warehouse_outlives_the_process_that_loaded_it(tmp_path, monkeypatc
 
     files = ["--reports", "reports.csv", "--countries", "countries.csv"]
     run("load-files", *files, "--staging", "staging", "--lake", "lake", "--table-format", "hive")
-    assert "|ve0-78    |Aurendia |" in run("sql", "SELECT pop_loc_id, continent FROM fact_cases NATURAL JOIN dim_location")
+    shown = run("sql", "SELECT pop_loc_id, continent FROM fact_cases NATURAL JOIN dim_location")
+    assert "|ve0-78    |Aurendia |" in shown
     assert len(read_rows(tmp_path / "staging" / "quarantine", "misshapen_reports")) == 1
     assert list((tmp_path / "staging" / "tables" / "observations").glob("*.parquet"))

@@ -51,7 +51,8 @@ def crowded_lake(tmp_path_factory):
     rows = []
     for number, ((lat, long), uuid) in enumerate(zip(positions, random.permutation(len(positions)))):
         on = number if lat == -5 else int(random.integers(30))
-        rows.append(report(int(uuid), on, int(random.integers(200)), country=f"Land {number % 60}", lat_=lat, long_=long))
+        site = {"country": f"Land {number % 60}", "lat_": lat, "long_": long}
+        rows.append(report(int(uuid), on, int(random.integers(200)), **site))
     countries = [country(f"Land {number}", continent=f"Continent {number % 6}") for number in range(0, 60, 7)]
     return write_lake(tmp_path_factory.mktemp("crowded"), observations=rows, countries=countries)
 

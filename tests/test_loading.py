@@ -51,7 +51,8 @@ def test_fields_are_read_as_python_writes_them(spark, rows, quoting):
 def test_written_csv_reads_back_unchanged(spark, tmp_path_factory, rows):
     folder = str(tmp_path_factory.mktemp("csv"))
     write_csv(spark.createDataFrame(rows, THREE_TEXTS), folder)
-    for found in (read_csv(spark, folder, THREE_TEXTS), typed_records(read_lines(spark, folder), THREE_TEXTS).accepted()):
+    strictly_read = typed_records(read_lines(spark, folder), THREE_TEXTS).accepted()
+    for found in (read_csv(spark, folder, THREE_TEXTS), strictly_read):
         assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
 
 
@@ -67,7 +68,8 @@ def test_cleaning_keeps_country_values_and_quarantines_misshapen_lines(spark, aw
     assert written == expected["f"].to_pylist()
 
     for table, name in (("raw_report_lines", "misshapen_reports"), ("country_file_lines", "misshapen_countries")):
-        bad = select(f"SELECT line_id FROM data_lines WHERE source_table = '{table}' AND fault = 'bad_shape'", awkward_lake)
+        misshapen = f"SELECT line_id FROM data_lines WHERE source_table = '{table}' AND fault = 'bad_shape'"
+        bad = select(misshapen, awkward_lake)
         assert sorted(row["line_id"] for row in read_rows(tmp_path / "quarantine", name)) == sorted(bad[0].to_pylist())
 
 
@@ -88,7 +90,8 @@ def test_first_sound_line_of_a_key_wins_and_a_reload_starts_afresh(spark, awkwar
 def test_every_data_line_is_loaded_or_quarantined(spark, awkward_lake, tmp_path):
     loaded = load_observation_table(spark, awkward_lake, str(tmp_path)).count()
     quarantined = {row["line_id"]: row["reason"] for row in read_rows(tmp_path / "quarantine", "rejected_observations")}
-    assert quarantined == {row["line_id"]: row["reason"] for row in stated_result(load_rejects, awkward_lake).to_pylist()}
+    rejects = stated_result(load_rejects, awkward_lake).to_pylist()
+    assert quarantined == {row["line_id"]: row["reason"] for row in rejects}
     data_lines = select("SELECT line_id FROM data_lines WHERE source_table = 'load_file_lines'", awkward_lake)
     assert loaded + len(quarantined) == data_lines.num_rows
 

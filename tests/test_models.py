@@ -123,7 +123,7 @@ def test_regression_equals_numpy(spark, request, tmp_path, lake):
     assert_least_squares(spark, request.getfixturevalue(lake), tmp_path)
 
 
-@pytest.mark.parametrize("densities", [[3.0], [7.0] * 5, [1.0, 2.0, 3.0, 4.0, 5.0]], ids=["lone", "constant", "collinear"])
+@pytest.mark.parametrize("densities", [[3], [7] * 5, [1, 2, 3, 4, 5]], ids=["lone", "constant", "collinear"])
 def test_regression_without_unique_coefficients(spark, tmp_path, densities):
     countries = [country(f"Land {i}", 1000 * (i + 1), density=density) for i, density in enumerate(densities)]
     reports = [report(i, confirmed=n, country=f"Land {i}") for i, n in enumerate([5, 80, 20, 300, 170])]
@@ -222,7 +222,8 @@ def test_nowcast_starts_from_the_totals_as_last_known(spark, request, lake):
             JOIN (SELECT max(changed_at)::DATE - unnest(range(7))::INT AS day FROM observation_changes)
                 ON report_date::DATE <= day
             WHERE country IS NOT NULL AND NOT isnan(lat_) AND NOT isnan(long_) AND confirmed IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY country, lat_, long_, day ORDER BY report_date::DATE DESC, uuid DESC) = 1
+            QUALIFY row_number() OVER (PARTITION BY country, lat_, long_, day
+                                       ORDER BY report_date::DATE DESC, uuid DESC) = 1
         )
         GROUP BY ALL
     """

@@ -18,7 +18,8 @@ def rows(spark):
     """Ids with gaps; group 0 holds two thirds of the rows, one group is null, and most scores tie."""
     group = F.when(F.col("id") % 3 > 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 40)
     score = F.greatest(F.pmod(F.xxhash64("id"), 50) - 30, F.lit(-1))
-    return spark.range(-500, 2500, 1, 5).select((F.col("id") * 11).alias("key"), group.alias("team"), score.alias("score"))
+    key = F.col("id") * 11
+    return spark.range(-500, 2500, 1, 5).select(key.alias("key"), group.alias("team"), score.alias("score"))
 
 
 def by_key(frame):

@@ -17,7 +17,8 @@ from tests.plans import physical_plan
 
 
 def test_scan_reads_only_the_needed_columns_and_rows(spark, small_lake):
-    assert "struct<country:string,lat_:float,long_:float,confirmed:int>" in physical_plan(top_countries(spark, small_lake))
+    four_columns = "struct<country:string,lat_:float,long_:float,confirmed:int>"
+    assert four_columns in physical_plan(top_countries(spark, small_lake))
     assert "EqualTo(country,Velmorra)" in physical_plan(country_monthly_trend(spark, small_lake))
 
 

@@ -104,7 +104,9 @@ def test_retry_repairs_a_day_that_stopped_between_tables(spark, small_lake, awkw
     refresh_for_day(TUESDAY, Lake(spark, awkward_lake), lake, warehouse)
 
     assert_star(warehouse.read, awkward_lake)
-    sums = "SELECT date_id, count(*) AS facts, coalesce(sum(confirmed), 0)::BIGINT AS confirmed_sum FROM facts GROUP BY ALL"
+    sums = """
+        SELECT date_id, count(*) AS facts, coalesce(sum(confirmed), 0)::BIGINT AS confirmed_sum FROM facts GROUP BY ALL
+    """
     assert_same_rows(facts_per_day(warehouse), select(sums, awkward_lake))
     attempts = sorted((row["run_day"], row["attempt"], row["outcome"]) for row in read_rows(lake.root, RUN_LOG))
     assert attempts == [(MONDAY, 1, "succeeded"), (TUESDAY, 1, "failed"), (TUESDAY, 2, "succeeded")]
