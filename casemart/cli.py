@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif args.output_format == "csv":
         write_csv(result, args.output)
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,7 +133,7 @@ def _add_command(commands, name: str, run: Callable, description: str) -> argpar
     command.set_defaults(run=run)
     _add_pairs(command, "--conf", "a Spark setting")
     command.add_argument("--show", type=int, default=20, help="rows of the result to print")
-    command.add_argument("--output", help="replace this folder with the result instead of printing it")
+    command.add_argument("--output", help="write the result to this new folder instead of printing it")
     command.add_argument("--output-format", choices=["parquet", "csv"], default="parquet")
     return command
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from casemart.functions.columns import names_where
 from casemart.schemas import CHANGES, OBSERVATIONS
 from casemart.sources.numbered import NumberedTable
+from casemart.workspace import stored_bytes
 
 
 def is_delete() -> Column:
@@ -80,10 +81,11 @@ class ObservationTable:
             batch = max(self._batches.numbers(), default=-1) + 1
         self._batches.write(batch, winning_changes(changes.select(*self._SCHEMA.names)))
 
-    def compact(self, min_batches: int = 1) -> None:
-        """Write a new snapshot if at least ``min_batches`` batches have come since the last one."""
+    def compact(self, min_share: float = 0.0) -> None:
+        """Write a new snapshot if the batches since the last one have reached ``min_share`` of its size."""
         pending = self._pending()
-        if pending and len(pending) >= min_batches:
+        threshold = min_share * stored_bytes(self._snapshots.read_last())
+        if pending and stored_bytes(self._batches.read(pending)) >= threshold:
             self._snapshots.write(pending[-1] + 1, self._state(pending))
 
     def read(self) -> DataFrame:

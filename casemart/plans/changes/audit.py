@@ -8,8 +8,7 @@ from casemart.operators.changes import apply_winners, diff_snapshots, winning_ch
 from casemart.operators.history import all_versions, change_days, end_of_day_versions, replay
 from casemart.operators.sites import at_sites
 from casemart.schemas import COUNTS, SITE
-from casemart.sources.lake import Lake, read_changes, read_observations
-from casemart.workspace import output_folder
+from casemart.sources.lake import output_lake, read_changes, read_observations
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def observation_history(spark: SparkSession, data_dir: str, out_dir: str | None
     history = versions.select(
         "uuid", "version_no", "valid_from", "valid_to", is_current, "country", "report_date", *COUNTS
     )
-    return Lake(spark, output_folder(spark, out_dir)).replace("observation_history", history)
+    return output_lake(spark, data_dir, out_dir).replace("observation_history", history)
 
 
 def country_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

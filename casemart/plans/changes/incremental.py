@@ -17,7 +17,7 @@ from casemart.plans.warehouse.modelling import lake_reports
 from casemart.plans.warehouse.refresh import store_dimensions, warehouse_in
 from casemart.sources.lake import Lake, read_changes, read_countries
 from casemart.sources.warehouse import Warehouse
-from casemart.workspace import materialize, run_together
+from casemart.workspace import materialize, run_together, scratch_scope
 
 STORED_FACTS = "fact_cases_by_month"
 TALLY = "dimension_tally"
@@ -30,6 +30,7 @@ class IncrementalWarehouse:
         self._warehouse = warehouse
         self._star = star or Star()
 
+    @scratch_scope()
     def build(self, reports: DataFrame) -> None:
         """Replace all tables from ``matched_reports``."""
         self._warehouse.create()
@@ -38,6 +39,7 @@ class IncrementalWarehouse:
         self._warehouse.expose(FACT_TABLE, STORED_FACTS, FACT_COLUMNS)
         self._publish(materialize(tally_members(reports)))
 
+    @scratch_scope()
     def apply(self, changes: DataFrame, countries: DataFrame) -> None:
         """Apply the next stretch of the change log. Repeating it, also after a failure, is harmless.
 

@@ -9,7 +9,7 @@ from casemart.operators.csv_records import unique_records
 from casemart.operators.partitions import MONTH, swap_rows, with_month
 from casemart.operators.star import has_cases
 from casemart.schemas import COUNTRY_FILE
-from casemart.sources.lake import Lake, read_changes, read_countries, read_observations
+from casemart.sources.lake import Lake, output_lake, read_changes, read_countries, read_observations
 from casemart.sources.warehouse import Warehouse
 from casemart.workspace import materialize, output_folder
 
@@ -17,7 +17,10 @@ MONTHLY_OBSERVATIONS = "observations"
 
 
 def merge_observation_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge new, late, corrected and withdrawn reports into a stored observation table, and return it."""
+    """Merge new, late, corrected and withdrawn reports into a stored observation table, and return it.
+
+    The table starts from the lake's snapshot, unless ``out_dir`` holds one from an earlier run.
+    """
     table = ObservationTable(spark, f"{output_folder(spark, out_dir)}/observations")
     table.create(read_observations(spark, data_dir))
     table.apply(read_changes(spark, data_dir))
@@ -54,7 +57,7 @@ def merge_country_edition(spark: SparkSession, data_dir: str, out_dir: str | Non
     countries = read_countries(spark, data_dir)
     edition = unique_records(Lake(spark, data_dir).read("country_file_lines"), COUNTRY_FILE, "country").accepted()
     unmentioned = countries.join(edition, "country", "left_anti")
-    merged = Lake(spark, output_folder(spark, out_dir)).replace("countries", unmentioned.unionByName(edition))
+    merged = output_lake(spark, data_dir, out_dir).replace("countries", unmentioned.unionByName(edition))
 
     figures = F.struct("continent", "population_2020")
     status = (

@@ -10,8 +10,8 @@ from casemart.operators.csv_records import typed_records
 from casemart.operators.profiling import describe_numbers, profile_columns
 from casemart.plans.exploration.rankings import largest_totals
 from casemart.schemas import CLEANED_REPORT_FILE
-from casemart.sources.lake import Lake, read_observations
-from casemart.workspace import materialize, output_folder, run_together
+from casemart.sources.lake import Lake, output_lake, read_observations
+from casemart.workspace import materialize, run_together
 
 _TREND_COUNTS = ("confirmed", "deaths", "recovered")
 
@@ -45,7 +45,7 @@ def explore_cleaned_files(
     """
     lines = Lake(spark, data_dir).read("load_file_lines")
     reports = materialize(typed_records(lines, CLEANED_REPORT_FILE).accepted())
-    output = Lake(spark, output_folder(spark, out_dir))
+    output = output_lake(spark, data_dir, out_dir)
     run_together(
         spark,
         [

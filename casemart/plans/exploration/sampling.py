@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from casemart.operators.ordering import number_rows
 from casemart.operators.sites import at_sites
 from casemart.schemas import SITE
-from casemart.sources.lake import Lake, read_observations
-from casemart.workspace import broadcast_if_small, lookup_table, materialize, output_folder
+from casemart.sources.lake import output_lake, read_observations
+from casemart.workspace import broadcast_if_small, lookup_table, materialize
 
 
 def stratified_site_sample(
@@ -28,5 +28,5 @@ def stratified_site_sample(
 
     chosen = broadcast_if_small(sample).where("chosen")
     series = observations.join(chosen, list(SITE), "left_semi").select(*observations.columns)
-    Lake(spark, output_folder(spark, out_dir)).replace("observations", series)
+    output_lake(spark, data_dir, out_dir).replace("observations", series)
     return sample

@@ -10,7 +10,7 @@ from casemart.operators.ordering import number_rows
 from casemart.schemas import CLEANED_REPORT_FILE, COUNTRY_FILE, OBSERVATIONS
 from casemart.sources.lake import Lake
 from casemart.sources.warehouse import Warehouse
-from casemart.workspace import output_folder, run_together
+from casemart.workspace import output_folder, run_together, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,7 @@ OBSERVATION_TARGET = LoadTarget("observations", OBSERVATIONS, "uuid", CLEANED_RE
 COUNTRY_TARGET = LoadTarget("countries", COUNTRY_FILE, "country", COUNTRY_FILE)
 
 
+@scratch_scope()
 def bulk_load(lines: DataFrame, target: LoadTarget, store: Warehouse, quarantine: Lake) -> DataFrame:
     """Recreate the table, append the lines it can take, and return it. Every other line is quarantined.
 

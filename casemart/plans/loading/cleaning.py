@@ -11,7 +11,7 @@ from casemart.operators.relational import drop_columns
 from casemart.schemas import CLEANED_REPORT_FILE, COUNTRY_FILE, RAW_REPORT_FILE
 from casemart.sources.csv_files import read_csv, write_csv
 from casemart.sources.lake import Lake
-from casemart.workspace import output_folder, run_together
+from casemart.workspace import output_folder, run_together, scratch_scope
 
 _CLEANED_TEXT = StructType(
     [field if field.name == "uuid" else StructField(field.name, StringType()) for field in CLEANED_REPORT_FILE]
@@ -26,6 +26,7 @@ class CleanedFiles:
     countries: str
 
 
+@scratch_scope()
 def clean_files(report_lines: DataFrame, country_lines: DataFrame, folder: str, quarantine: Lake) -> CleanedFiles:
     """Write cleaned CSV files under ``folder``, replacing earlier ones, and quarantine misshapen lines.
 
@@ -41,11 +42,11 @@ def clean_files(report_lines: DataFrame, country_lines: DataFrame, folder: str,
     def clean_reports() -> None:
         numbered = number_rows(well_formed(report_lines, RAW_REPORT_FILE, "reports"), LINE_ORDER, "uuid")
         reports = drop_columns(with_text_fields(numbered, RAW_REPORT_FILE), "province")
-        write_csv(reports.select(*CLEANED_REPORT_FILE.names), cleaned.reports)
+        write_csv(reports.select(*CLEANED_REPORT_FILE.names), cleaned.reports, "overwrite")
 
     def clean_countries() -> None:
         in_order = well_formed(country_lines, COUNTRY_FILE, "countries").orderBy(*LINE_ORDER)
-        write_csv(with_text_fields(in_order, COUNTRY_FILE).drop(*LINE_ORDER), cleaned.countries)
+        write_csv(with_text_fields(in_order, COUNTRY_FILE).drop(*LINE_ORDER), cleaned.countries, "overwrite")
 
     run_together(quarantine.spark, [clean_reports, clean_countries])
     return cleaned

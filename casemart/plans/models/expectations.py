@@ -10,9 +10,9 @@ from casemart.operators.neighbours import nearest_neighbours
 from casemart.operators.regression import least_squares
 from casemart.operators.sites import country_totals, mapped_sites
 from casemart.plans.countries.comparison import with_country_figures
-from casemart.sources.lake import Lake, read_countries, read_observations
+from casemart.sources.lake import output_lake, read_countries, read_observations
 from casemart.sources.literals import single_row
-from casemart.workspace import materialize, output_folder
+from casemart.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def population_regression(spark: SparkSession, data_dir: str, out_dir: str | Non
     model = least_squares(countries, "ln_confirmed", ["ln_population", "ln_density"])
     logger.info("fitted %s", model)
     fitted = {"countries": model.rows, "intercept": model.intercept, **model.slopes}
-    output = Lake(spark, output_folder(spark, out_dir))
+    output = output_lake(spark, data_dir, out_dir)
     output.replace("regression_coefficients", single_row(spark, _COEFFICIENTS_SCHEMA, **fitted))
 
     expected = F.exp(model.predict())

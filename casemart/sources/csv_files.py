@@ -16,9 +16,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with CSV files of ``rows``, each with a header and LF line ends."""
-    rows.write.options(**_DIALECT).mode("overwrite").csv(folder)
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write ``rows`` as a folder of CSV files, each with a header and LF line ends."""
+    rows.write.options(**_DIALECT).mode(mode).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.schemas import TABLES
 from casemart.sources import filesystem
+from casemart.workspace import output_folder
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,13 @@ class Lake:
         rows.write.mode("append").parquet(self.path(name))
 
 
+def output_lake(spark: SparkSession, data_dir: str, out_dir: str | None) -> Lake:
+    """The lake for a job's output. It cannot be the job's input, whose tables would be replaced while being read."""
+    if out_dir and filesystem.qualified(spark, out_dir) == filesystem.qualified(spark, data_dir):
+        raise ValueError("out_dir must differ from the lake that the job reads")
+    return Lake(spark, output_folder(spark, out_dir))
+
+
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case reports of the lake at ``data_dir``."""
     return Lake(spark, data_dir).read("observations")

@@ -23,16 +23,19 @@ _ALERTS_SCHEMA = "uuid bigint, insert_id bigint, correction_id bigint, change_ki
 
 
 def stream_change_upsert(
-    spark: SparkSession, data_dir: str, compact_every: int = 10, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, rewrite_share: float = 0.1, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a stored copy of the observations current from the change feed, and return it."""
+    """Keep a stored copy of the observations current from the change feed, and return it.
+
+    Each batch takes effect at once. The copy's files are rewritten when the changes reach ``rewrite_share`` of it.
+    """
     out_dir = output_folder(spark, out_dir)
     table = ObservationTable(spark, f"{out_dir}/observations")
     table.create(read_observations(spark, data_dir))
 
     def store(changes: DataFrame, number: int) -> None:
         table.apply(changes, number)
-        table.compact(min_batches=compact_every)
+        table.compact(rewrite_share)
 
     pace.run(_change_feed(spark, data_dir, pace), store, out_dir)
     return table.read()

@@ -27,11 +27,7 @@ class Pace:
         self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None], out_dir: str, mode: str = "append"
     ) -> None:
         """Hand each batch and its number to ``store_batch``, resuming from the checkpoint in ``out_dir``."""
-
-        def handle(batch: DataFrame, number: int) -> None:
-            with scratch_scope(batch.sparkSession):
-                store_batch(batch, number)
-
+        handle = scratch_scope()(store_batch)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
@@ -23,7 +23,7 @@ _Result = TypeVar("_Result")
 # The most that a table's files may measure for it to be sent to every executor.
 BROADCAST_BYTES = 16 * 2**20
 
-_scoped_scratch: ContextVar[list[str] | None] = ContextVar("scoped_scratch", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -58,25 +58,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = f"{shared_root(spark)}/{unique_name('scratch')}"
     frame.write.parquet(folder)
-    scope = _scoped_scratch.get()
+    scope = _scope.get()
     if scope is None:
         filesystem.delete_scratch(spark, folder, on_exit=True)
     else:
-        scope.append(folder)
+        scope.callback(filesystem.delete_scratch, spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the folders that ``materialize`` made inside. Long-running jobs would pile them up."""
-    folders: list[str] = []
-    token = _scoped_scratch.set(folders)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the folders that ``materialize`` made inside. Suits any step that stores its result."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scoped_scratch.reset(token)
-        for folder in folders:
-            filesystem.delete_scratch(spark, folder)
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a table that was read from storage. It costs no Spark job."""
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -86,8 +86,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     shuffled, and adaptive execution splits the partitions of hot keys. It can do that only if both sides
     come straight from a shuffle, not from an aggregation, which is another reason to store the table.
     """
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if stored_bytes(stored) <= BROADCAST_BYTES else stored
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:

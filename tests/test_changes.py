@@ -20,7 +20,7 @@ from casemart.sources.numbered import NumberedTable
 from casemart.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, assert_star, select, stated_result
 from tests.failures import InjectedFailure, fail_on_call
-from tests.lakes import change, frame, report, write_lake
+from tests.lakes import change, country, frame, report, write_lake
 
 
 def test_merging_the_same_changes_again_changes_nothing(spark, awkward_lake, tmp_path):
@@ -64,6 +64,15 @@ def test_older_change_arriving_later_neither_overwrites_nor_revives(spark, tmp_p
     assert sorted(table.read().select("uuid", "confirmed", "last_change_id").collect()) == [(1, 10, 10), (3, 1, None)]
 
 
+def test_table_is_rewritten_only_once_enough_has_changed(spark, small_lake, tmp_path):
+    table = ObservationTable(spark, str(tmp_path))
+    table.create(Lake(spark, small_lake).read("observations"))
+    for changes, snapshots in ((read_changes(spark, small_lake).limit(1), 1), (read_changes(spark, small_lake), 2)):
+        table.apply(changes)
+        table.compact(min_share=0.1)
+        assert len(list(tmp_path.glob("snapshots/part=*"))) == snapshots
+
+
 def test_only_changed_months_are_rewritten_and_an_emptied_one_keeps_no_rows(spark, tmp_path):
     march, april, may, june = 0, 35, 65, 95
     store = Warehouse.at(spark, str(tmp_path))
@@ -112,6 +121,13 @@ def test_merged_country_table_has_all_columns(spark, awkward_lake, tmp_path):
     assert_same_rows(Lake(spark, str(tmp_path)).read("countries"), select(expected, awkward_lake))
 
 
+def test_job_refuses_to_replace_the_lake_it_reads(spark, tmp_path):
+    data_dir = write_lake(tmp_path, countries=[country()])
+    with pytest.raises(ValueError, match="out_dir"):
+        merge_country_edition(spark, data_dir, f"file://{data_dir}/")
+    assert read_countries(spark, data_dir).count() == 1
+
+
 def test_two_lakes_can_be_compared(spark, tmp_path):
     old = write_lake(tmp_path / "old", observations=[report(1), report(2), report(3, lat_=float("nan"))])
     new = write_lake(tmp_path / "new", observations=[report(2, None, 5), report(3, lat_=float("nan")), {"uuid": 4}])

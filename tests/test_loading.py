@@ -49,7 +49,7 @@ def test_fields_are_read_as_python_writes_them(spark, rows, quoting):
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(rows=TEXT_ROWS)
 def test_written_csv_reads_back_unchanged(spark, tmp_path_factory, rows):
-    folder = str(tmp_path_factory.mktemp("csv"))
+    folder = str(tmp_path_factory.mktemp("csv") / "rows")
     write_csv(spark.createDataFrame(rows, THREE_TEXTS), folder)
     strictly_read = typed_records(read_lines(spark, folder), THREE_TEXTS).accepted()
     for found in (read_csv(spark, folder, THREE_TEXTS), strictly_read):

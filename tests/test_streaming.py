@@ -40,15 +40,14 @@ def test_stream_survives_a_crash_and_a_later_resume(spark, awkward_lake, tmp_pat
         add_file(data_dir, name, arrow_table(name, read_rows(awkward_lake, name)))
     rows = read_rows(awkward_lake, feed)
     random.Random(3).shuffle(rows)
-    settings = {"compact_every": 2} if job is stream_change_upsert else {}
 
     for part in (0, 1):
         add_file(data_dir, feed, arrow_table(feed, rows[part::3]))
     crash_after_first_write_of_batch(monkeypatch, 1)
     with pytest.raises(StreamingQueryException):
-        job(spark, data_dir, out_dir=out_dir, pace=FILE_BY_FILE, **settings)
+        job(spark, data_dir, out_dir=out_dir, pace=FILE_BY_FILE)
     add_file(data_dir, feed, arrow_table(feed, rows[2::3]))
-    result = job(spark, data_dir, out_dir=out_dir, pace=FILE_BY_FILE, **settings)
+    result = job(spark, data_dir, out_dir=out_dir, pace=FILE_BY_FILE)
 
     assert_same_rows(result, stated_result(job, awkward_lake))
     if job is stream_star_load:

@@ -28,7 +28,7 @@ def test_scope_removes_its_own_scratch_and_no_other(spark):
         return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
 
     outside = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         (inside,) = run_together(spark, [lambda: materialize(spark.range(3))])
         assert is_on_disk(inside)
     assert is_on_disk(outside) and not is_on_disk(inside)
