@@ -41,17 +41,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = dict(args.source_option)
-    if PASSWORD_VARIABLE in os.environ:
-        options["password"] = os.environ[PASSWORD_VARIABLE]
-    source = Database(spark, args.source_url, options, dict(args.source_table), args.connections)
-    stages = source, Lake(spark, args.lake), _warehouse(spark, args)
+    stages = _database(spark, args), Lake(spark, args.lake), _warehouse(spark, args)
     return refresh_for_day(args.day, *stages, args.retries, args.retry_delay) if args.day else refresh(*stages)
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lines = read_lines(spark, args.reports), read_lines(spark, args.countries)
-    return refresh_from_files(*lines, args.staging, Lake(spark, args.lake), _warehouse(spark, args))
+    tables = _database(spark, args) if args.source_url else None
+    return refresh_from_files(*lines, args.staging, Lake(spark, args.lake), _warehouse(spark, args), tables)
 
 
 def _import_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -73,6 +70,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return args.query(spark, args.lake, **settings)
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    options = dict(args.source_option)
+    if PASSWORD_VARIABLE in os.environ:
+        options["password"] = os.environ[PASSWORD_VARIABLE]
+    return Database(spark, args.source_url, options, dict(args.source_table), args.connections)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse_dir, args.table_format, args.files_per_table)
 
@@ -90,10 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     command = _add_command(commands, "refresh", _refresh, "Load a source database into the lake and the warehouse.")
-    command.add_argument("--source-url", required=True, help=f"JDBC URL; the password is ${PASSWORD_VARIABLE}")
-    _add_pairs(command, "--source-option", "a JDBC option, such as user=etl")
-    _add_pairs(command, "--source-table", "the database's own name of a table, such as observations=reports")
-    command.add_argument("--connections", type=int, default=8, help="parallel reads of the observations")
+    _add_database(command, "JDBC URL of the source", required=True)
     command.add_argument("--day", type=dt.date.fromisoformat, help="run as this day's refresh: logged and in order")
     command.add_argument("--retries", type=int, default=1, help="further attempts of a day's refresh")
     command.add_argument("--retry-delay", type=float, default=300, help="seconds between attempts")
@@ -103,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--reports", required=True, help="file or folder of report files")
     command.add_argument("--countries", required=True, help="file or folder of country files")
     command.add_argument("--staging", required=True, help="folder for cleaned files, typed tables and quarantine")
+    _add_database(command, "JDBC URL of a database in which to recreate the typed tables", required=False)
     _add_destination(command)
 
     command = _add_command(commands, "import-lines", _import_lines, "Keep CSV files in the lake, line by line.")
@@ -151,6 +153,13 @@ def _add_query(names, name: str, query: Callable) -> None:
             command.add_argument(f"--{setting.name.replace('_', '-')}", type=_PARSERS[kind], default=setting.default)
 
 
+def _add_database(command: argparse.ArgumentParser, meaning: str, required: bool) -> None:
+    command.add_argument("--source-url", required=required, help=f"{meaning}; the password is ${PASSWORD_VARIABLE}")
+    _add_pairs(command, "--source-option", "a JDBC option, such as user=etl")
+    _add_pairs(command, "--source-table", "the database's own name of a table, such as observations=reports")
+    command.add_argument("--connections", type=int, default=8, help="the most to hold at once per table")
+
+
 def _add_destination(command: argparse.ArgumentParser) -> None:
     command.add_argument("--lake", required=True, help="folder of the Parquet lake")
     command.add_argument("--database", required=True, help="the warehouse's database in the catalog")

@@ -8,8 +8,8 @@ from casemart.functions.columns import ColumnOrName, as_column
 
 def date_key(day: ColumnOrName) -> Column:
     """The day as ``yyyyMMdd`` text. Arithmetic is about twice as fast as a date formatter."""
-    digits = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
-    return F.lpad(digits.cast("string"), 8, "0")
+    digits = (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("string")
+    return F.lpad(digits, F.greatest(F.length(digits), F.lit(8)), "0")
 
 
 def region_key(region: ColumnOrName) -> Column:

@@ -15,6 +15,8 @@ def all_versions(observations: DataFrame, changes: DataFrame) -> DataFrame:
 
     Only changed reports are sorted, and in ranges, so one uuid may hold any share of the log.
     """
+    # Spark infers this filter for the semi join alone. Stating it lets the anti join reuse the same shuffle.
+    observations = observations.where(F.col("uuid").isNotNull())
     changed = changes.select("uuid").distinct()
     originals = observations.join(changed, "uuid", "left_semi")
     events = changes.distinct().unionByName(originals, allowMissingColumns=True)

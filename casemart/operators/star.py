@@ -17,11 +17,15 @@ from casemart.workspace import broadcast_if_small
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table: distinct rows over the facts. Its short ``key`` can repeat."""
+    """A dimension table: distinct rows over the facts. Its short ``key`` can repeat.
+
+    ``source`` names the columns of a matched report from which a row follows.
+    """
 
     name: str
     key: str
     attributes: tuple[str, ...]
+    source: tuple[str, ...]
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -29,10 +33,12 @@ class Dimension:
         return (self.key, *self.attributes)
 
 
-DIM_DATE = Dimension("dim_date", "date_id", ("year", "month", "day"))
-DIM_REGION = Dimension("dim_who_region", "who_id", ("who_region",))
-DIM_LOCATION = Dimension("dim_location", "pop_loc_id", ("country", "continent", "lat_", "long_"))
-DIM_POPULATION = Dimension("dim_population", "pop_loc_id", ("population_2020",))
+DIM_DATE = Dimension("dim_date", "date_id", ("year", "month", "day"), source=("report_day",))
+DIM_REGION = Dimension("dim_who_region", "who_id", ("who_region",), source=("who_region",))
+DIM_LOCATION = Dimension(
+    "dim_location", "pop_loc_id", ("country", "continent", "lat_", "long_"), source=(*SITE, "continent")
+)
+DIM_POPULATION = Dimension("dim_population", "pop_loc_id", ("population_2020",), source=(*SITE, "population_2020"))
 DIMENSIONS = (DIM_DATE, DIM_REGION, DIM_LOCATION, DIM_POPULATION)
 
 FACT_TABLE = "fact_cases"
@@ -86,8 +92,7 @@ class Star:
 
     def dimension(self, reports: DataFrame, dimension: Dimension) -> DataFrame:
         """A single dimension table."""
-        grain = ("report_day",) if dimension == DIM_DATE else PLACE
-        members = reports.groupBy(*grain).agg(F.count("*").alias("facts"))
+        members = reports.groupBy(*dimension.source).agg(F.count("*").alias("facts"))
         return self._counted_rows(members, dimension).drop("facts")
 
     def dimensions(self, tally: DataFrame) -> dict[Dimension, DataFrame]:

@@ -9,6 +9,7 @@ from casemart.operators.csv_records import LINE_ORDER, unique_records
 from casemart.operators.ordering import number_rows
 from casemart.schemas import CLEANED_REPORT_FILE, COUNTRY_FILE, OBSERVATIONS
 from casemart.sources.lake import Lake
+from casemart.sources.protocols import TableStore
 from casemart.sources.warehouse import Warehouse
 from casemart.workspace import output_folder, run_together, scratch_scope
 
@@ -28,7 +29,7 @@ COUNTRY_TARGET = LoadTarget("countries", COUNTRY_FILE, "country", COUNTRY_FILE)
 
 
 @scratch_scope()
-def bulk_load(lines: DataFrame, target: LoadTarget, store: Warehouse, quarantine: Lake) -> DataFrame:
+def bulk_load(lines: DataFrame, target: LoadTarget, store: TableStore, quarantine: Lake) -> DataFrame:
     """Recreate the table, append the lines it can take, and return it. Every other line is quarantined.
 
     The lines are checked before the old table is dropped, so unreadable input leaves that table in place.
@@ -36,11 +37,13 @@ def bulk_load(lines: DataFrame, target: LoadTarget, store: Warehouse, quarantine
     records = unique_records(lines, target.layout, target.key)
 
     def fill_table() -> None:
-        store.create()
         store.recreate(target.name, target.schema)
         store.append(target.name, records.accepted())
 
-    run_together(store.spark, [fill_table, lambda: quarantine.replace(f"rejected_{target.name}", records.rejected())])
+    def fill_quarantine() -> None:
+        quarantine.replace(f"rejected_{target.name}", records.rejected())
+
+    run_together(lines.sparkSession, [fill_table, fill_quarantine])
     return store.read(target.name)
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from casemart.functions.numbers import total
 from casemart.operators.relational import join_null_safe
 from casemart.operators.star import DIM_DATE, FACT_TABLE
-from casemart.plans.warehouse.refresh import Source, refresh
+from casemart.plans.warehouse.refresh import refresh
 from casemart.sources.lake import Lake
 from casemart.sources.literals import single_row
+from casemart.sources.protocols import Source
 from casemart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -1,6 +1,7 @@
 """The warehouse: a database of catalog tables that analysts query by name."""
 
 import hashlib
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 from casemart.sources import filesystem
 from casemart.sources.literals import no_rows
 
+# The current database belongs to the whole session, so only one thread at a time may switch it.
+_CURRENT_DATABASE = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -71,6 +75,7 @@ class Warehouse:
 
     def recreate(self, name: str, schema: StructType) -> None:
         """Drop a table if it is present and create it empty."""
+        self.create()
         self.drop(name)
         self.replace(name, no_rows(self.spark, schema))
 
@@ -85,12 +90,14 @@ class Warehouse:
 
     def sql(self, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL in which bare table names mean this warehouse's tables; ``args`` fill ``:name`` markers."""
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(text, args=dict(args or {}))
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        catalog = self.spark.catalog
+        with _CURRENT_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.database)
+            try:
+                return self.spark.sql(text, args=dict(args or {}))
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def _folder(self) -> str:
         """The catalog would take a relative path to lie under its own folder."""

@@ -14,12 +14,20 @@ from tests.lakes import write_lake
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
+    java_options = [
+        # A zone with daylight saving shows up any result that depends on the time zone.
+        "-Duser.timezone=America/New_York",
+        f"-Dderby.system.home={folder}",
+        # Jobs this short end before the optimising compiler pays off.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    ]
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # A zone with daylight saving shows up any result that depends on the time zone.
-        "spark.driver.extraJavaOptions": f"-Duser.timezone=America/New_York -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",

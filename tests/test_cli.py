@@ -30,8 +30,8 @@ def test_help_lists_the_queries(capsys):
 
 def test_daily_refresh_from_a_database(spark, tmp_path, capsys):
     database = Database(spark, "jdbc:derby:memory:command_line;create=true")
-    database.write("reports", frame(spark, "observations", [report(1)]))
-    database.write("countries", frame(spark, "countries", [country()]))
+    database.append("reports", frame(spark, "observations", [report(1)]))
+    database.append("countries", frame(spark, "countries", [country()]))
     source = ["--source-url", database.url, "--source-table", "observations=reports"]
     main(["refresh", *source, "--lake", str(tmp_path), "--database", "daily", "--day", "2021-03-01"])
     statement = "SELECT pop_loc_id FROM fact_cases WHERE date_id = :day"

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,26 +9,46 @@ import pytest
 import casemart
 from casemart.definitions import definition_file
 from casemart.queries import all_queries
+from casemart.workspace import run_together
 from tests.comparing import assert_same_rows, stated_result
 from tests.plans import physical_plan
 
 STATED = {name: query for name, query in all_queries().items() if definition_file(query).exists()}
 
 
+@pytest.fixture(scope="module", params=list(STATED))
+def query(request):
+    return STATED[request.param]
+
+
+@pytest.fixture(scope="module")
+def results(spark, query, small_lake, awkward_lake, empty_lake):
+    """The query's plan and rows on each lake. The three runs share one session at the same time."""
+
+    def run(data_dir):
+        result = query(spark, data_dir)
+        return data_dir, (physical_plan(result), result.toArrow())
+
+    return dict(run_together(spark, [partial(run, lake) for lake in (small_lake, awkward_lake, empty_lake)]))
+
+
 @pytest.mark.parametrize("lake", ["small_lake", "awkward_lake", "empty_lake"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, lake):
+def test_query_matches_its_statement(request, query, results, lake):
     data_dir = request.getfixturevalue(lake)
-    result = STATED[name](spark, data_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_same_rows(result, stated_result(STATED[name], data_dir))
+    _, rows = results[data_dir]
+    assert_same_rows(rows, stated_result(query, data_dir))
+
+
+def test_awkward_lake_gives_the_query_work(results, awkward_lake):
+    _, rows = results[awkward_lake]
+    assert rows.num_rows > 0
+
+
+def test_plan_has_no_cross_join_and_no_row_by_row_python(results, small_lake):
+    plan, _ = results[small_lake]
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
 def test_every_statement_belongs_to_a_query():
     statements = set(Path(casemart.__file__).parent.glob("*/**/*.sql"))
     assert statements == {definition_file(query) for query in STATED.values()}
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_lake_gives_the_query_work(awkward_lake, name):
-    assert stated_result(STATED[name], awkward_lake).num_rows > 0

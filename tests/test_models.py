@@ -127,7 +127,7 @@ def test_regression_equals_numpy(spark, request, tmp_path, lake):
 def test_regression_without_unique_coefficients(spark, tmp_path, densities):
     countries = [country(f"Land {i}", 1000 * (i + 1), density=density) for i, density in enumerate(densities)]
     reports = [report(i, confirmed=n, country=f"Land {i}") for i, n in enumerate([5, 80, 20, 300, 170])]
-    assert_least_squares(spark, write_lake(tmp_path, observations=reports, countries=countries), tmp_path)
+    assert_least_squares(spark, write_lake(tmp_path, observations=reports, countries=countries), tmp_path / "out")
 
 
 @pytest.mark.parametrize("lake", [*LAKES, "large_lake"])

@@ -10,13 +10,19 @@ from casemart.operators.star import DIM_LOCATION, DIMENSIONS, FACT_TABLE, Dimens
 from casemart.plans.warehouse import keys
 from casemart.plans.warehouse.daily import RUN_LOG, PreviousRunMissing, facts_per_day, refresh_for_day
 from casemart.plans.warehouse.integrity import check_integrity
-from casemart.plans.warehouse.refresh import load_warehouse, refresh, snapshot_source
+from casemart.plans.warehouse.refresh import (
+    load_warehouse,
+    raw_files_to_warehouse,
+    refresh,
+    refresh_from_files,
+    snapshot_source,
+)
 from casemart.plans.warehouse.reports import map_points
-from casemart.schemas import SITE
+from casemart.schemas import OBSERVATIONS, SITE
 from casemart.sources.database import Database
 from casemart.sources.lake import Lake
 from casemart.sources.warehouse import Warehouse
-from tests.comparing import assert_same_rows, assert_star, select
+from tests.comparing import assert_same_rows, assert_star, select, stated_result
 from tests.failures import InjectedFailure, fail_on_call
 from tests.lakes import country, frame, read_rows, report, write_lake
 
@@ -53,9 +59,10 @@ def test_snapshot_keeps_every_value_and_drops_rows_gone_from_the_source(spark, d
         report(7, confirmed=2**31 - 1),
     ]
     countries = frame(spark, "countries", [country(area=1.5), country("Ulm", "")])
-    database.write("countries", countries)
+    database.append("countries", countries)
     for held in (rows, rows[:1], []):
-        database.write("observations", frame(spark, "observations", held), mode="overwrite")
+        database.recreate("observations", OBSERVATIONS)
+        database.append("observations", frame(spark, "observations", held))
         snapshot_source(database, lake)
         assert_same_rows(lake.read("observations"), frame(spark, "observations", held))
         assert_same_rows(lake.read("countries"), countries)
@@ -64,14 +71,14 @@ def test_snapshot_keeps_every_value_and_drops_rows_gone_from_the_source(spark, d
 def test_source_may_use_its_own_table_names_column_names_and_widths(spark, database):
     rows = frame(spark, "observations", [report(uuid) for uuid in range(30)])
     theirs = rows.withColumns({"uuid": F.col("uuid").cast("int"), "lat_": F.col("lat_").cast("double")})
-    database.write("timeseries", theirs.withColumnsRenamed({"report_date": "date", "uuid": "UUID"}))
+    database.append("timeseries", theirs.withColumnsRenamed({"report_date": "date", "uuid": "UUID"}))
     found = Database(spark, database.url, tables={"observations": "timeseries"}, connections=3).read("observations")
     assert_same_rows(found, rows)
     assert found.select(F.spark_partition_id()).distinct().count() == 3
 
 
 def test_source_without_a_declared_column_fails(spark, database):
-    database.write("countries", frame(spark, "countries", [country()]).drop("continent"))
+    database.append("countries", frame(spark, "countries", [country()]).drop("continent"))
     with pytest.raises(ValueError, match="continent"):
         database.read("countries")
 
@@ -83,7 +90,7 @@ def test_connection_secrets_stay_out_of_logs(spark):
 
 def test_refresh_from_a_database_is_repeatable(spark, small_lake, database, lake, warehouse):
     for name in ("observations", "countries"):
-        database.write(name, Lake(spark, small_lake).read(name))
+        database.append(name, Lake(spark, small_lake).read(name))
     first = refresh(database, lake, warehouse).toArrow()
     assert_same_rows(refresh(database, lake, warehouse), first)
     assert_star(warehouse.read, small_lake)
@@ -92,6 +99,13 @@ def test_refresh_from_a_database_is_repeatable(spark, small_lake, database, lake
     assert first.num_rows == 7 and {"table_name": "dim_location", **counts} in first.to_pylist()
 
 
+def test_published_files_can_pass_through_a_database(spark, small_lake, tmp_path, database, lake, warehouse):
+    lines = [Lake(spark, small_lake).read(name) for name in ("raw_report_lines", "country_file_lines")]
+    refresh_from_files(*lines, str(tmp_path / "staging"), lake, warehouse, tables=database)
+    assert_same_rows(warehouse.read(FACT_TABLE), stated_result(raw_files_to_warehouse, small_lake))
+    assert_same_rows(database.read("observations"), lake.read("observations"))
+
+
 def test_refresh_stops_at_a_source_that_cannot_be_read(spark, tmp_path, lake, warehouse):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         refresh(Lake(spark, str(tmp_path / "nowhere")), lake, warehouse)
