@@ -14,7 +14,7 @@ from casemart.functions import geo
 from casemart.operators.graphs import connected_components
 from casemart.operators.ordering import number_rows
 from casemart.operators.relational import union_all
-from casemart.workspace import materialize
+from casemart.workspace import lookup_table, materialize
 
 _CELL_PAIR = ["cell_a", "cell_b"]
 # Neighbouring cells meet in districts of this many cells a side.
@@ -39,7 +39,7 @@ def with_linked_area(sites: DataFrame, link_km: float) -> DataFrame:
     placed = materialize(sites.withColumn("point", geo.point_in_space("lat_", "long_")).withColumn("cell", cell))
     links = _linked_cells(placed.select("cell", "point", "lat_", "long_"), reach, side * _DISTRICT_CELLS)
     components = connected_components(links.toDF("a", "b"), 3 * axis_bits, 3 * _BLOCK_BITS, 3 * _BLOCK_GROWTH_BITS)
-    labelled = placed.join(components.withColumnRenamed("vertex", "cell"), "cell", "left")
+    labelled = placed.join(lookup_table(components.withColumnRenamed("vertex", "cell")), "cell", "left")
     return labelled.select(*sites.columns, F.coalesce("component", "cell").alias("area"))
 
 
@@ -53,8 +53,8 @@ def _linked_cells(points: DataFrame, reach: float, district_side: float) -> Data
     if fullest is None:
         return links[0]
 
-    involved = points.join(undecided.select(F.explode(F.array(*_CELL_PAIR)).alias("cell")), "cell", "left_semi")
-    positions = involved.distinct().withColumn("z", geo.z_order("lat_", "long_"))
+    involved = lookup_table(undecided.select(F.explode(F.array(*_CELL_PAIR)).alias("cell")).distinct())
+    positions = points.join(involved, "cell", "left_semi").distinct().withColumn("z", geo.z_order("lat_", "long_"))
     numbered = number_rows(positions, ["cell", "z", "lat_", "long_"], "position")
     parent = F.lit(0)
     for shift in reversed(range(0, fullest.bit_length(), _SPLIT_BITS)):

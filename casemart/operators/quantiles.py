@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers all distinct values of a column in one task. This selects by histogram
 instead: a pass counts values into bins and keeps only the bin that holds the wanted position, until that
-bin pins the value down. Only bin counts are shuffled, and two to four passes are usual.
+bin pins the value down. Only bin counts are shuffled, and two or three passes are usual.
 """
 
 from collections.abc import Mapping
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from casemart.workspace import materialize
 
-_BINS_PER_LOG_UNIT = 1024
-_BINS_PER_PASS = 16_384
+_BINS_PER_DOUBLING = 256
+_BINS_PER_PASS = 65_536
+# No double is smaller than 2**-1074, so this makes every binary logarithm positive.
+_LOG_OFFSET = 1075
 
 
 def exact_quantiles(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
@@ -39,15 +41,14 @@ def exact_quantiles(values: DataFrame, fractions: Mapping[str, float]) -> DataFr
 
 def _first_pass(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
     """Logarithmic bins need no prior look at the range and are not squeezed together by outliers."""
-    log_bin = F.signum("value") * F.rint(F.log1p(F.abs("value")) * _BINS_PER_LOG_UNIT)
-    bins = _histogram(values, ["column_no"], log_bin)
+    magnitude = F.rint((F.log2(F.abs("value")) + _LOG_OFFSET) * _BINS_PER_DOUBLING)
+    bins = _histogram(values, ["column_no"], F.signum("value") * F.zeroifnull(magnitude))
     bins = bins.withColumn("last", F.sum("size").over(Window.partitionBy("column_no")) - 1)
-    wanted = [
-        F.struct(F.lit(name).alias("name"), (position % 1).alias("weight"), neighbour(position).alias("rank"))
-        for name, fraction in fractions.items()
-        for position in [F.col("last") * float(fraction)]
-        for neighbour in (F.floor, F.ceil)
-    ]
+    wanted = []
+    for name, fraction in fractions.items():
+        position = F.col("last") * float(fraction)
+        labels = F.lit(name).alias("name"), (position % 1).alias("weight")
+        wanted += [F.struct(*labels, rank.alias("rank")) for rank in (F.floor(position), F.ceil(position))]
     return _keep_wanted_bins(bins.select("*", F.inline(F.array(*wanted))))
 
 

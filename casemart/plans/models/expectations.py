@@ -12,7 +12,7 @@ from casemart.operators.sites import country_totals, mapped_sites
 from casemart.plans.countries.comparison import with_country_figures
 from casemart.sources.lake import output_lake, read_countries, read_observations
 from casemart.sources.literals import single_row
-from casemart.workspace import materialize
+from casemart.workspace import broadcast_if_small, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def continent_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fifth of the sites with a known continent are held out as ``test``, to show how well that works.
     """
-    continents = read_countries(spark, data_dir).select("country", "continent")
+    continents = broadcast_if_small(read_countries(spark, data_dir)).select("country", "continent")
     labelled = mapped_sites(read_observations(spark, data_dir)).join(continents, "country", "left")
     split = (
         F.when(F.col("continent").isNull(), "unknown")

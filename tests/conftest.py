@@ -18,8 +18,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # A zone with daylight saving shows up any result that depends on the time zone.
         "-Duser.timezone=America/New_York",
         f"-Dderby.system.home={folder}",
-        # Jobs this short end before the optimising compiler pays off.
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     ]
     settings = {
         "spark.master": "local[*]",
