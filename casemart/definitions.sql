@@ -1,5 +1,6 @@
 -- Terms that the SQL statements of the queries share.
 WITH
+-- Sites.
 sited AS (
     SELECT *, report_date::DATE AS report_day
     FROM observations
@@ -27,6 +28,7 @@ site_distances AS (
                  * pow(sin(radians(b.long_::DOUBLE - a.long_::DOUBLE) / 2), 2)))), 9) AS distance_km
     FROM globe_sites a JOIN globe_sites b ON a.site_id <> b.site_id
 ),
+-- Time series.
 readings AS (
     SELECT *, date_trunc('week', report_day)::DATE AS week_start
     FROM sited
@@ -63,6 +65,7 @@ seven_day_sums AS (
     LEFT JOIN increments i ON i.country = span.country AND i.report_day BETWEEN calendar_day - 6 AND calendar_day
     GROUP BY span.country, calendar_day
 ),
+-- The change log.
 distinct_changes AS (
     SELECT DISTINCT * FROM observation_changes
 ),
@@ -74,6 +77,7 @@ merged AS (
     UNION ALL BY NAME
     SELECT * EXCLUDE (change_id, changed_at, change_kind) FROM last_changes WHERE change_kind <> 'delete'
 ),
+-- CSV files.
 file_lines AS (
     SELECT *, regexp_replace(line_text, '\r$', '') AS body,
            row_number() OVER (PARTITION BY source_table, file_name ORDER BY line_id) AS line_no
@@ -130,7 +134,8 @@ country_edition AS (
     WHERE source_table = 'country_file_lines' AND fault IS NULL AND f[3] IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY f[3] ORDER BY file_name, line_id) = 1
 ),
-keyed_reports AS (
+-- Facts, from the snapshot, the merged table or the published files.
+keyed_observations AS (
     SELECT *, report_date::DATE AS report_day, strftime(report_date, '%Y%m%d') AS date_id,
            year(report_date)::INT AS year, month(report_date)::INT AS month, day(report_date)::INT AS day,
            left(lower(who_region), 3) AS who_id,
@@ -142,7 +147,9 @@ keyed_reports AS (
                          deaths::INT, recovered::INT, active::INT, who_region
                   FROM cleaned_rows WHERE fault IS NULL
     )
-    WHERE confirmed <> 0 OR deaths <> 0 OR active <> 0
+),
+keyed_reports AS (
+    SELECT * FROM keyed_observations WHERE confirmed <> 0 OR deaths <> 0 OR active <> 0
 ),
 country_figures AS (
     SELECT *, if(regexp_full_match(population_2020, '[0-9]{1,18}'), population_2020, NULL)::BIGINT AS population

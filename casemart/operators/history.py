@@ -13,22 +13,21 @@ from casemart.workspace import materialize
 def all_versions(observations: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every report: its columns, ``version_no``, ``valid_from`` and ``valid_to``.
 
-    Only changed reports are sorted, and in ranges, so one uuid may hold any share of the log.
+    Only the log is sorted, and in ranges, so one uuid may hold any share of it. A changed report's original
+    takes its place there as a bare uuid, so the snapshot's other columns pass through just one join.
     """
-    # Spark infers this filter for the semi join alone. Stating it lets the anti join reuse the same shuffle.
-    observations = observations.where(F.col("uuid").isNotNull())
-    changed = changes.select("uuid").distinct()
-    originals = observations.join(changed, "uuid", "left_semi")
+    originals = observations.select("uuid").join(changes.select("uuid").distinct(), "uuid", "left_semi")
     events = changes.distinct().unionByName(originals, allowMissingColumns=True)
     counters = {"event_no": F.lit(1), "version_no": (~is_delete()).cast("int")}
     numbered = running_sums(events, [F.asc_nulls_first("change_id")], counters, within=["uuid"])
+    numbered = materialize(numbered.where(F.col("change_id").isNotNull()))
+
     ends = numbered.select("uuid", (F.col("event_no") - 1).alias("event_no"), F.col("changed_at").alias("valid_to"))
-    versions = numbered.where(~is_delete()).join(ends, ["uuid", "event_no"], "left")
-    versions = versions.select(
+    first = observations.join(ends.where(F.col("event_no") == 1), "uuid", "left").withColumn("version_no", F.lit(1))
+    later = numbered.where(~is_delete()).join(ends, ["uuid", "event_no"], "left")
+    return first.unionByName(later, allowMissingColumns=True).select(
         *OBSERVATIONS.names, F.col("version_no").cast("int"), F.col("changed_at").alias("valid_from"), "valid_to"
     )
-    untouched = observations.join(changed, "uuid", "left_anti").withColumn("version_no", F.lit(1))
-    return versions.unionByName(untouched, allowMissingColumns=True)
 
 
 def end_of_day_versions(observations: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.functions.dates import report_day
 from casemart.operators.star import (
     DIM_DATE,
     DIM_LOCATION,
@@ -35,6 +36,12 @@ def reports_with_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_countries(read_observations(spark, data_dir), read_countries(spark, data_dir))
 
 
+def report_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the date parts and warehouse keys that each observation would get, whether or not it is a fact."""
+    reports = read_observations(spark, data_dir).select("*", report_day())
+    return Star().project(reports, ["uuid", "report_day", *DIM_DATE.columns, DIM_REGION.key, DIM_LOCATION.key])
+
+
 def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each fact its country's figures, its date parts and the three warehouse keys."""
     return Star().project(lake_reports(Lake(spark, data_dir)), _ENRICHED_COLUMNS)

@@ -21,7 +21,7 @@ from casemart.sources import filesystem
 _Result = TypeVar("_Result")
 
 # The most that a table's files may measure for it to be sent to every executor.
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 10 * 2**20
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
