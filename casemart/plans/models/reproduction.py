@@ -3,6 +3,7 @@
 Follows Cori et al., American Journal of Epidemiology 178(9), 2013. A week's cases are taken as Poisson
 with mean R times the week's infection pressure, which is earlier cases weighted by the serial interval.
 With a gamma prior, R then has a gamma posterior in closed form, so the whole estimate is sums and windows.
+The interval covers chance in transmission only: a backlog that is reported at once still reads as growth.
 """
 
 from statistics import NormalDist

@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         f"-Dderby.system.home={folder}",
     ]
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": " ".join(java_options),

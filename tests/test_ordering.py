@@ -3,11 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from casemart.operators import ordering
 from casemart.operators.profiling import describe_numbers
 from casemart.operators.relational import drop_columns
+from casemart.workspace import materialize
 from tests.comparing import as_pandas
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -30,6 +32,18 @@ def test_number_rows_has_no_gaps(rows):
     assert by_key(ordering.number_rows(rows, ["key"], "n"))["n"].to_list() == list(range(1, 3001))
 
 
+def test_numbers_are_the_same_when_tasks_die_halfway_and_are_retried(rows):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 2:
+            raise RuntimeError("executor lost")
+
+    flaky = rows.mapInArrow(die_on_the_first_attempt, rows.schema)
+    assert by_key(ordering.number_rows(flaky, ["key"], "n"))["n"].to_list() == list(range(1, 3001))
+    assert materialize(flaky).count() == 3000
+
+
 def test_number_rows_restarts_in_each_group(rows):
     found = by_key(ordering.number_rows(rows, [F.desc("key")], "n", within=["team"]))
     assert (found["n"] == found.groupby("team", dropna=False).cumcount(ascending=False) + 1).all()
