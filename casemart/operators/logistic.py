@@ -20,11 +20,13 @@ MIN_RATE, MAX_RATE = 0.001, 1.0
 MIDPOINT_MARGIN_DAYS = 365.0
 
 _FIT = StructType([StructField(name, DoubleType()) for name in ("final_size", "rate", "midpoint", "rmse")])
-_SERIES_PER_MATRIX = 256
+# Series fitted together share one axis of days. These bound the matrices however far apart their days lie.
+_MAX_SERIES, _MAX_SHARED_DAYS, _MAX_GRID_CELLS = 512, 1024, 2**21
 _GRID_RATES = np.geomspace(MIN_RATE, MAX_RATE, 19)
 # Grid midpoints lie this far apart, and at most this far from a reading, in units of 1 / rate.
 _GRID_STEP, _GRID_REACH = 0.5, 6.0
-_POLISH_STEPS = 30
+# Series are polished in bursts of steps, until a burst gains less than this share of the peak in RMS error.
+_STEPS_PER_BURST, _MAX_BURSTS, _SETTLED_GAIN = 6, 40, 1e-7
 
 
 def logistic_fit(days: ColumnOrName, counts: ColumnOrName) -> Column:
@@ -38,20 +40,38 @@ def logistic_fit(days: ColumnOrName, counts: ColumnOrName) -> Column:
 
 @F.pandas_udf(_FIT)
 def _fit_all(days: pd.Series, counts: pd.Series) -> pd.DataFrame:
-    chunks = [slice(start, start + _SERIES_PER_MATRIX) for start in range(0, len(days), _SERIES_PER_MATRIX)]
-    fits = [_Series(days.iloc[chunk].to_list(), counts.iloc[chunk].to_list()).fit() for chunk in chunks]
-    return pd.DataFrame(np.vstack(fits), columns=_FIT.names)
+    from_zero = [series - series.min() for series in days]
+    return pd.DataFrame(_fit_in_groups(from_zero, counts.to_list()), columns=_FIT.names)
+
+
+def _fit_in_groups(days: list[np.ndarray], counts: list[np.ndarray]) -> np.ndarray:
+    half = len(days) // 2
+    if half and (len(days) > _MAX_SERIES or len(np.unique(np.concatenate(days))) > _MAX_SHARED_DAYS):
+        return np.vstack([_fit_in_groups(days[:half], counts[:half]), _fit_in_groups(days[half:], counts[half:])])
+    return _Series(days, counts).fit()
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
+def _grid(days: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    """Rates, each with midpoints to try. The steeper a curve, the closer they lie, and the nearer to ``days``."""
+    for rate in _GRID_RATES:
+        step = min(_GRID_STEP / rate, MIDPOINT_MARGIN_DAYS / 5)
+        reach = np.ceil(_GRID_REACH / rate / step)
+        midpoints = (np.unique(np.rint(days / step))[:, None] + np.arange(-reach, reach + 1)) * step
+        midpoints = np.unique(np.maximum(midpoints, -MIDPOINT_MARGIN_DAYS))
+        per_piece = max(1, _MAX_GRID_CELLS // len(days))
+        for start in range(0, len(midpoints), per_piece):
+            yield rate, midpoints[start : start + per_piece]
+
+
 class _Series:
     """Several series laid end to end, each scaled to a peak of 1. Parameters are rows of (size, rate, midpoint)."""
 
     def __init__(self, days: list[np.ndarray], counts: list[np.ndarray]):
-        days = [series - series.min() for series in days]
+        self.days, self.counts = days, counts
         self.lengths = np.array([len(series) for series in days])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.owner = np.repeat(np.arange(len(days)), self.lengths)
@@ -63,29 +83,31 @@ class _Series:
 
     def fit(self) -> np.ndarray:
         """One row of size, rate, midpoint and root mean squared error per series, in the counts' own scale."""
-        starts, errors = zip(*self._best_per_rate())
+        starts, errors = zip(*self._grid_candidates())
         best = self._polish(np.array(starts)[np.argmin(errors, axis=0), np.arange(len(self.peaks))])
-        rmse = np.sqrt(self._squared_error(best) / self.lengths)
+        rmse = self._rmse(best)
         return np.column_stack([best[:, 0] * self.peaks, best[:, 1:], rmse * self.peaks])
 
     def _sum(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.starts, axis=-1)
 
-    def _squared_error(self, parameters: np.ndarray) -> np.ndarray:
+    def _rmse(self, parameters: np.ndarray) -> np.ndarray:
         size, rate, midpoint = parameters.T[:, self.owner]
-        return self._sum((self.y - size * _sigmoid(rate * (self.t - midpoint))) ** 2)
+        return np.sqrt(self._sum((self.y - size * _sigmoid(rate * (self.t - midpoint))) ** 2) / self.lengths)
 
-    def _best_per_rate(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each grid rate, every series' best parameters and their squared error less a constant."""
+    def _with_best_size(self, parameters: np.ndarray) -> np.ndarray:
+        _, rate, midpoint = parameters.T[:, self.owner]
+        curve = _sigmoid(rate * (self.t - midpoint))
+        size = np.clip(self._sum(curve * self.y) / self._sum(curve**2), 0, MAX_SIZE_IN_PEAKS)
+        return np.column_stack([size, parameters[:, 1:]])
+
+    def _grid_candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each piece of the grid, every series' best parameters and their squared error less a constant."""
         days, column = np.unique(self.t, return_inverse=True)
         observed, present = np.zeros((2, len(self.peaks), len(days)))
         observed[self.owner, column], present[self.owner, column] = self.y, 1
         series = np.arange(len(self.peaks))
-        for rate in _GRID_RATES:
-            step = min(_GRID_STEP / rate, MIDPOINT_MARGIN_DAYS / 5)
-            reach = np.ceil(_GRID_REACH / rate / step)
-            midpoints = np.unique(np.rint(days / step)[:, None] + np.arange(-reach, reach + 1)) * step
-            midpoints = np.unique(np.maximum(midpoints, -MIDPOINT_MARGIN_DAYS))
+        for rate, midpoints in _grid(days):
             curves = _sigmoid(rate * (days[:, None] - midpoints))
             overlap, energy = observed @ curves, present @ curves**2
             sizes = np.clip(overlap / energy, 0, MAX_SIZE_IN_PEAKS)
@@ -94,16 +116,27 @@ class _Series:
             parameters = np.column_stack([sizes[series, best], np.full(len(series), rate), midpoints[best]])
             yield parameters, errors[series, best]
 
-    def _polish(self, parameters: np.ndarray) -> np.ndarray:
-        error = self._squared_error(parameters)
-        damping = np.full(len(parameters), 1e-2)
-        for _ in range(_POLISH_STEPS):
-            trial = np.clip(parameters + self._step(parameters, damping), self.lower, self.upper)
-            trial_error = self._squared_error(trial)
+    def _polish(self, start: np.ndarray) -> np.ndarray:
+        """Most series settle at once and a few crawl along a valley, so only the unsettled ones go on."""
+        parameters, damping = start.copy(), np.full(len(start), 1e-2)
+        active = np.arange(len(start))
+        for _ in range(_MAX_BURSTS):
+            rest = _Series([self.days[i] for i in active], [self.counts[i] for i in active])
+            parameters[active], damping[active], gain = rest._burst(parameters[active], damping[active])
+            active = active[gain > _SETTLED_GAIN]
+            if not len(active):
+                break
+        return parameters
+
+    def _burst(self, parameters: np.ndarray, damping: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        first_error = error = self._rmse(parameters)
+        for _ in range(_STEPS_PER_BURST):
+            trial = self._with_best_size(np.clip(parameters + self._step(parameters, damping), self.lower, self.upper))
+            trial_error = self._rmse(trial)
             better = trial_error < error
             parameters, error = np.where(better[:, None], trial, parameters), np.where(better, trial_error, error)
-            damping = np.clip(np.where(better, damping / 5, damping * 5), 1e-9, 1e6)
-        return parameters
+            damping = np.where(better, np.maximum(damping / 5, 1e-7), damping * 20)
+        return parameters, damping, first_error - error
 
     def _step(self, parameters: np.ndarray, damping: np.ndarray) -> np.ndarray:
         """A Levenberg-Marquardt step that leaves alone the parameters pressing against a bound."""

@@ -48,7 +48,20 @@ def smallest_rmse_on_a_fine_grid(t, y):
     return np.sqrt(best)
 
 
-@pytest.mark.parametrize("lake", ["small_lake", "awkward_lake"])
+@pytest.fixture(scope="module")
+def jagged_lake(tmp_path_factory):
+    """Counts that jump, fall and spike, on days scattered over years. All are made up for the test."""
+    random = np.random.default_rng(6)
+    rows = []
+    for site in range(60):
+        days = np.cumsum(random.choice([1, 1, 7, 200], 30))
+        counts = np.cumsum(random.exponential(size=30) ** 3 * 50)[:: random.choice([1, 1, -1])]
+        counts[random.integers(30, size=site % 3)] *= 30
+        rows += [{"on": int(on), "confirmed": int(n), "lat_": float(site)} for on, n in zip(days, counts)]
+    return write_lake(tmp_path_factory.mktemp("jagged"), observations=[report(i, **row) for i, row in enumerate(rows)])
+
+
+@pytest.mark.parametrize("lake", ["small_lake", "awkward_lake", "jagged_lake"])
 def test_growth_curves_are_as_good_as_exhaustive_search(spark, request, lake):
     data_dir = request.getfixturevalue(lake)
     series = """
