@@ -6,6 +6,7 @@ stops growing however many sites there are (Gan and Tao, "DBSCAN Revisited", SIG
 """
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from casemart.workspace import lookup_table, materialize
 _CELL_PAIR = ["cell_a", "cell_b"]
 # Neighbouring cells meet in districts of this many cells a side.
 _DISTRICT_CELLS = 8
-# Each refinement cuts a patch of a cell into 2**4 smaller ones.
-_SPLIT_BITS = 4
+# Each refinement cuts a patch of a cell into 2**5 smaller ones.
+_SPLIT_BITS = 5
 # Components are first solved in blocks of 2**6 cells a side, then in blocks 2**4 times as wide.
 _BLOCK_BITS, _BLOCK_GROWTH_BITS = 6, 4
 _MAX_AXIS_BITS = 21
@@ -54,14 +55,16 @@ def _linked_cells(points: DataFrame, reach: float, district_side: float) -> Data
         return links[0]
 
     involved = lookup_table(undecided.select(F.explode(F.array(*_CELL_PAIR)).alias("cell")).distinct())
-    positions = points.join(involved, "cell", "left_semi").distinct().withColumn("z", geo.z_order("lat_", "long_"))
-    numbered = number_rows(positions, ["cell", "z", "lat_", "long_"], "position")
-    parent = F.lit(0)
-    for shift in reversed(range(0, fullest.bit_length(), _SPLIT_BITS)):
-        patch = F.shiftright("position", shift)
-        pairs = _judge(_split(undecided, _patches(numbered, parent, patch)), reach)
+    positions = points.join(involved, "cell", "left_semi").distinct()
+    # Between whole cells and single points come runs of consecutive positions, if any cell is that full.
+    runs = [F.shiftright("position", bits) for bits in range(_SPLIT_BITS, fullest.bit_length(), _SPLIT_BITS)]
+    if runs:
+        along_curve = positions.withColumn("z", geo.z_order("lat_", "long_"))
+        positions = number_rows(along_curve, ["cell", "z", "lat_", "long_"], "position")
+    for parent, patch in pairwise([F.lit(0), *reversed(runs), F.col("point")]):
+        pairs = _judge(_split(undecided, _patches(positions, parent, patch)), reach)
         links.append(_proven(pairs))
-        undecided, parent = _undecided(pairs), patch
+        undecided = _undecided(pairs)
     return union_all(links)
 
 

@@ -15,7 +15,10 @@ from casemart.sources.lake import read_observations
 from casemart.workspace import lookup_table, materialize
 
 _EARLIER_WEEKS = (2, 3, 4, 5, 6)
+# Slopes and national trends are pulled toward 0, as if by this many further weeks without any change.
 _RIDGE = 10.0
+# A step in log cases beyond this, about sevenfold, is more likely a typing error than a trend.
+_PLAUSIBLE_STEP = 2.0
 
 
 def weekly_case_forecast(spark: SparkSession, data_dir: str, held_out_weeks: int = 4) -> DataFrame:
@@ -25,7 +28,7 @@ def weekly_case_forecast(spark: SparkSession, data_dir: str, held_out_weeks: int
     is_held_out = F.col("week_start") >= first_held_out
 
     national = examples.groupBy("country", F.date_add("week_start", 7).alias("week_start")).agg(
-        (F.sum("change") / (F.count("change") + _RIDGE)).alias("national_change")
+        (F.sum(_plausible(F.col("change"))) / (F.count("change") + _RIDGE)).alias("national_change")
     )
     features = _features()
     usable = (
@@ -62,15 +65,20 @@ def _examples(site_weeks: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """Paces are taken relative to the last week. Their median discounts a week that froze or caught up."""
+    """The median pace of the last three weeks discounts one that froze or caught up; the rest is relative to it."""
     level = F.log1p("previous_actual")
-    paces = {back: F.coalesce(*[f"pace_{i}" for i in range(back, 0, -1)]) - level for back in (1, *_EARLIER_WEEKS)}
+    paces = {back: F.coalesce(*[f"pace_{i}" for i in range(back, 0, -1)]) for back in (1, *_EARLIER_WEEKS)}
     recent = F.sort_array(F.array(paces[1], paces[2], paces[3]))
+    lowest, median = recent[0], recent[1]
     return {
         "level": level,
         "was_zero": (F.col("previous_actual") == 0).cast("double"),
-        **{f"relative_pace_{back}": pace for back, pace in paces.items()},
-        "lowest_pace": recent[0],
-        "median_pace": recent[1],
+        "median_pace": median - level,
+        "lowest_pace": _plausible(lowest - median),
+        **{f"relative_pace_{back}": _plausible(pace - median) for back, pace in paces.items()},
         "national_trend": F.zeroifnull("national_change"),
     }
+
+
+def _plausible(step: Column) -> Column:
+    return F.signum(step) * F.least(F.abs(step), F.lit(_PLAUSIBLE_STEP))
