@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 def join_within_edits(texts: DataFrame, text: str, names: DataFrame, name: str, max_edits: int) -> DataFrame:
     """The distinct pairs of a ``text`` and a ``name`` whose Levenshtein distance is at most ``max_edits``."""
     segments = _each(0, max_edits)
-    name_keys = (
-        names.select(name, F.length(name).alias("_length"), segments.alias("_segment"))
-        .withColumn("_piece", _segment_of(name, max_edits, shift=F.lit(0)))
-    )
+    name_segments = names.select(name, F.length(name).alias("_length"), segments.alias("_segment"))
+    name_keys = name_segments.withColumn("_piece", _segment_of(name, max_edits, shift=F.lit(0)))
     text_keys = (
         texts.select(text, segments.alias("_segment"))
         .withColumn("_length", _each(F.length(text) - max_edits, F.length(text) + max_edits))

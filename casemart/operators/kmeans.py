@@ -71,7 +71,8 @@ def _with_all_clusters_used(frame: DataFrame, vector: str, centres: np.ndarray)
     """Move each centre that attracts no vector to the worst-served vector. Returns centres and cluster means."""
     while np.isnan(means := _cluster_means(frame, vector, centres)).any():
         worst_served = frame.orderBy(_nearest(vector, centres)["distance"].desc(), vector).first()[vector]
-        centres = np.vstack([np.delete(centres, np.isnan(means[:, 0]).argmax(), axis=0), worst_served])
+        unused = np.isnan(means[:, 0]).argmax()
+        centres = np.vstack([np.delete(centres, unused, axis=0), worst_served])
     return centres, means
 
 

@@ -6,6 +6,7 @@ just has smaller ones. Each spot takes a search radius from its own box and then
 boxes, opening only those within the radius and shrinking the radius as it goes.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,7 +44,7 @@ def nearest_neighbours(
     placed = materialize(sites.withColumns(_spot_columns(earlier if staged else F.lit(0))))
     spots = _numbered_spots(placed, count, F.lit(True) if among is None else among, carry)
     spot_count = spots.count()
-    depth = max(1, -(-(spot_count - 1).bit_length() // _FAN_OUT_BITS))
+    depth = max(1, math.ceil((spot_count - 1).bit_length() / _FAN_OUT_BITS))
 
     frontier = _with_first_radius(spots, count, staged, geo.chord_km(within_km))
     frontier = frontier.withColumn("parent", _box_at(depth))
@@ -74,6 +75,7 @@ def _numbered_spots(placed: DataFrame, count: int, among: Column, carry: Sequenc
 
 
 def _box_at(level: int) -> Column:
+    """The number of the spot's own box, ``level`` levels above the spots."""
     return F.shiftright(F.col("spot_no") - 1, level * _FAN_OUT_BITS)
 
 
@@ -82,10 +84,12 @@ def _is_occupied() -> Column:
 
 
 def _may_take(stage: Column, staged: bool) -> Column:
+    """Whether the searching spot may have a neighbour whose ``earlier`` value is ``stage``."""
     return stage < F.col("_stage") if staged else F.lit(True)
 
 
 def _with_first_radius(spots: DataFrame, count: int, staged: bool, limit: float) -> DataFrame:
+    """No neighbour can be farther than the ``count``-th nearest usable spot in the searcher's own box."""
     offer = F.when(_is_occupied(), F.struct("point", F.col("_stage").alias("stage")))
     with_mates = spots.withColumn("mates", F.collect_list(offer).over(Window.partitionBy(_box_at(1))))
     usable = F.filter("mates", lambda mate: _may_take(mate["stage"], staged))
@@ -122,6 +126,7 @@ def _descend(frontier: DataFrame, boxes: DataFrame, count: int, staged: bool) ->
 def _closest_residents(
     frontier: DataFrame, spots: DataFrame, count: int, staged: bool, within_km: float
 ) -> DataFrame:
+    """Open the smallest boxes, and rank the sites within the radius by their true distance."""
     there = F.struct(*_SPOT, "point", "residents").alias("there")
     targets = broadcast_if_small(spots).where(_is_occupied()).select(_box_at(1).alias("parent"), there)
     in_reach = geo.chord(F.col("point"), F.col("there.point")) <= F.col("radius")

@@ -92,6 +92,7 @@ def _nearby_cells(cells: DataFrame, reach: float, district_side: float) -> DataF
 
 
 def _split(pairs: DataFrame, patches: DataFrame) -> DataFrame:
+    """Replace each pair of patches by the pairs of their parts, of which there is a bounded number."""
     split = pairs.select(*_CELL_PAIR, F.col("patch_a").alias("parent_a"), F.col("patch_b").alias("parent_b"))
     for side in "ab":
         split = split.join(_as_side(patches, side), [f"cell_{side}", f"parent_{side}"])

@@ -24,7 +24,7 @@ TALLY = "dimension_tally"
 
 
 class IncrementalWarehouse:
-    """The five star tables in ``warehouse``, kept equal to a full rebuild."""
+    """The five star tables in ``warehouse``, kept equal to a full rebuild. The database must be its own."""
 
     def __init__(self, warehouse: Warehouse, star: Star | None = None):
         self._warehouse = warehouse

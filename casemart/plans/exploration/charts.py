@@ -33,7 +33,7 @@ def monthly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_monthly_trend(spark: SparkSession, data_dir: str, country: str = "Velmorra") -> DataFrame:
     """Show the highest confirmed, deaths and recovered of one country by month."""
-    return _trend(read_observations(spark, data_dir), country)
+    return _trend(read_observations(spark, data_dir), country).orderBy("month")
 
 
 def explore_cleaned_files(

@@ -30,7 +30,7 @@ def country_totals_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = country_totals(read_observations(spark, data_dir)).select("country", "sites", "confirmed")
     ranked = running_sums(totals, [F.desc("confirmed"), "country"], {"place": F.lit(1), "so_far": F.col("confirmed")})
     share = F.try_divide("so_far", ranked.select(F.max_by("so_far", "place")).scalar())
-    return ranked.select("place", *totals.columns, share.alias("running_share"))
+    return ranked.select("place", *totals.columns, share.alias("running_share")).orderBy("place")
 
 
 def location_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from casemart.plans.countries.correlations import population_correlation
 from casemart.plans.exploration.charts import country_monthly_trend
-from casemart.plans.exploration.rankings import top_countries
+from casemart.plans.exploration.rankings import country_totals_ranked, top_countries
 from casemart.plans.warehouse import modelling
 from casemart.plans.warehouse.keys import star_join_checked
 from casemart.schemas import COUNTS, SITE
@@ -66,11 +66,12 @@ def test_plain_join_would_double_three_facts_and_lose_one(spark, lake):
 
 def test_totals_sum_peaks_and_not_latest_counts(spark, lake):
     expected = [(1, "UL", 70), (2, "Vidra", 40), (3, "Aurum", 15), (4, "Ecla", 3)]
-    assert sorted(top_countries(spark, lake).collect()) == expected
+    assert top_countries(spark, lake).collect() == expected
+    assert country_totals_ranked(spark, lake).select("place", "country", "confirmed").collect() == expected
 
 
 def test_trend_merges_the_januaries(spark, lake):
-    assert sorted(country_monthly_trend(spark, lake, "Vidra").collect()) == [("01", 40, 3, 30), ("02", 16, 0, 16)]
+    assert country_monthly_trend(spark, lake, "Vidra").collect() == [("01", 40, 3, 30), ("02", 16, 0, 16)]
 
 
 def test_equal_populations_correlate_with_nothing(spark, lake):
