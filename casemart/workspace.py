@@ -55,10 +55,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and makes the rows' size known.
     The folder is removed when the enclosing ``scratch_scope`` ends, or else when the application does.
     """
+    return _store(frame, _scope.get())
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the frame that ``build`` returns, and free at once whatever it stored on the way there."""
+    outer = _scope.get()
+    with scratch_scope():
+        return _store(build(), outer)
+
+
+def _store(frame: DataFrame, scope: ExitStack | None) -> DataFrame:
     spark = frame.sparkSession
     folder = f"{shared_root(spark)}/{unique_name('scratch')}"
     frame.write.parquet(folder)
-    scope = _scope.get()
     if scope is None:
         filesystem.delete_scratch(spark, folder, on_exit=True)
     else:
