@@ -28,6 +28,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_unfinished(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is what a first write leaves that fails or still runs: an unmarked folder, empty or in use."""
+    system, location = _resolve(spark, path)
+    if not system.isDirectory(location) or exists(spark, f"{path}/_SUCCESS"):
+        return False
+    return exists(spark, f"{path}/_temporary") or len(system.listStatus(location)) == 0
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that a Spark write has marked as complete."""
     literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)

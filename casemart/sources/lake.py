@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.schemas import TABLES
 from casemart.sources import filesystem
+from casemart.sources.replacing import replacing
 from casemart.workspace import output_folder
 
 
+class UnfinishedTable(OSError):
+    """A table's folder is there, but no write to it has finished."""
+
+
 @dataclass(frozen=True)
 class Lake:
     """A folder of tables. Declared tables are read with their declared schema, others with their own."""
@@ -22,10 +27,13 @@ class Lake:
 
     def has(self, name: str) -> bool:
         """Whether the table has been written."""
-        return filesystem.exists(self.spark, self.path(name))
+        path = self.path(name)
+        return filesystem.exists(self.spark, path) and not filesystem.is_unfinished(self.spark, path)
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows. A missing table is an error."""
+        """The table's rows. A missing or unfinished table is an error, and never reads as an empty one."""
+        if filesystem.is_unfinished(self.spark, self.path(name)):
+            raise UnfinishedTable(f"no write to {self.path(name)} has finished")
         if name not in TABLES:
             return self.spark.read.parquet(self.path(name))
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name)).selectExpr(*TABLES[name].names)
@@ -40,8 +48,9 @@ class Lake:
         return reader.parquet(path).selectExpr(*TABLES[name].names)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite the table with an unpartitioned snapshot of ``rows``, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Replace the table by an unpartitioned snapshot of ``rows``, once that is whole; return it as stored."""
+        with replacing(self.spark, self.root, f"{name}.parquet") as folder:
+            rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:

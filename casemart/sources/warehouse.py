@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from casemart.sources import filesystem
 from casemart.sources.literals import no_rows
+from casemart.sources.replacing import replacing
+from casemart.workspace import unique_name
 
 # The current database belongs to the whole session, so only one thread at a time may switch it.
 _CURRENT_DATABASE = threading.Lock()
@@ -45,17 +47,29 @@ class Warehouse:
         return self.spark.catalog.tableExists(self._qualified(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows."""
+        """A table's rows. One that a session without a metastore has forgotten is read from its folder."""
+        if self.location and not self.has(name):
+            return self.spark.read.format(self.file_format).load(f"{self._folder()}/{name}")
         return self.spark.table(self._qualified(name))
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Overwrite a table, its schema included."""
+        """Replace a table, its schema included. The old one stays as it is until the new one is written whole."""
         if self.files_per_table:
             rows = rows.repartition(self.files_per_table)
-        writer = rows.write.format(self.file_format).mode("overwrite")
-        if self.location:
-            writer = writer.option("path", f"{self._folder()}/{name}")
-        writer.saveAsTable(self._qualified(name), partitionBy=partition_by)
+        writer = rows.write.format(self.file_format)
+        table, incoming = self._qualified(name), self._qualified(unique_name("incoming"))
+        if not self.location:
+            writer.saveAsTable(incoming, partitionBy=partition_by)
+            self.drop(name)
+            self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
+        else:
+            with replacing(self.spark, self._folder(), name) as folder:
+                writer.saveAsTable(incoming, partitionBy=partition_by, path=folder)
+                self.drop(name)
+            self.spark.sql(f"CREATE TABLE {table} LIKE {incoming} LOCATION {_sql_text(f'{self._folder()}/{name}')}")
+            self.spark.sql(f"DROP TABLE {incoming}")
+        if partition_by:
+            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Overwrite only the partitions that ``rows`` fall in. They are swapped in once all are written."""
