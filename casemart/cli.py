@@ -10,8 +10,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.functions.keys import exact_location_key
+from casemart.operators.star import Star
 from casemart.plans.warehouse.daily import refresh_for_day
+from casemart.plans.warehouse.integrity import check_integrity
 from casemart.plans.warehouse.refresh import refresh, refresh_from_files
+from casemart.plans.warehouse.reports import map_markers
 from casemart.queries import all_queries
 from casemart.schemas import FILE_LAYOUTS
 from casemart.session import build_session
@@ -42,13 +46,24 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     stages = _database(spark, args), Lake(spark, args.lake), _warehouse(spark, args)
-    return refresh_for_day(args.day, *stages, args.retries, args.retry_delay) if args.day else refresh(*stages)
+    if args.day:
+        return _table_counts(refresh_for_day(args.day, *stages, args.retries, args.retry_delay, _star(args)), args)
+    return _table_counts(refresh(*stages, _star(args)), args)
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lines = read_lines(spark, args.reports), read_lines(spark, args.countries)
     tables = _database(spark, args) if args.source_url else None
-    return refresh_from_files(*lines, args.staging, Lake(spark, args.lake), _warehouse(spark, args), tables)
+    stages = args.staging, Lake(spark, args.lake), _warehouse(spark, args)
+    return _table_counts(refresh_from_files(*lines, *stages, tables, _star(args)), args)
+
+
+def _spread_map(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return map_markers(Warehouse(spark, args.database, args.warehouse_dir))
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return check_integrity(Warehouse(spark, args.database, args.warehouse_dir))
 
 
 def _import_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -81,6 +96,14 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse_dir, args.table_format, args.files_per_table)
 
 
+def _star(args: argparse.Namespace) -> Star:
+    return Star(exact_location_key) if args.exact_locations else Star()
+
+
+def _table_counts(counts: DataFrame, args: argparse.Namespace) -> DataFrame:
+    return counts.drop("key_count") if args.skip_key_counts else counts
+
+
 def _pace(args: argparse.Namespace) -> Pace:
     return Pace(args.files_per_batch, args.every)
 
@@ -122,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--database", required=True)
     _add_pairs(command, "--arg", "the value of a :name marker")
 
+    _add_warehouse(_add_command(commands, "spread-map", _spread_map, "Read the map's markers from a warehouse."))
+    _add_warehouse(_add_command(commands, "check", _check, "Check that a warehouse's tables belong together."))
+
     queries = commands.add_parser("query", help="Run a named query or job on a lake.")
     names = queries.add_subparsers(required=True, metavar="NAME")
     for name, query in all_queries().items():
@@ -160,10 +186,16 @@ def _add_database(command: argparse.ArgumentParser, meaning: str, required: bool
     command.add_argument("--connections", type=int, default=8, help="the most to hold at once per table")
 
 
+def _add_warehouse(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--database", required=True, help="the warehouse's database in the catalog")
+    command.add_argument("--warehouse-dir", help="folder of its tables; by default the catalog decides")
+
+
 def _add_destination(command: argparse.ArgumentParser) -> None:
     command.add_argument("--lake", required=True, help="folder of the Parquet lake")
-    command.add_argument("--database", required=True, help="the warehouse's database in the catalog")
-    command.add_argument("--warehouse-dir", help="folder for its tables; by default the catalog decides")
+    _add_warehouse(command)
+    command.add_argument("--exact-locations", action="store_true", help="use location keys that cannot collide")
+    command.add_argument("--skip-key-counts", action="store_true", help="report rows only, which needs no shuffle")
     command.add_argument("--table-format", default="parquet", help="parquet, orc or hive")
     command.add_argument("--files-per-table", type=int)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.numbers import total
 from casemart.operators.relational import join_null_safe
-from casemart.operators.star import DIM_DATE, FACT_TABLE
+from casemart.operators.star import DIM_DATE, FACT_TABLE, Star
 from casemart.plans.warehouse.refresh import refresh
 from casemart.sources.lake import Lake
 from casemart.sources.literals import single_row
@@ -27,7 +27,13 @@ class PreviousRunMissing(RuntimeError):
 
 
 def refresh_for_day(
-    day: dt.date, source: Source, lake: Lake, warehouse: Warehouse, retries: int = 1, retry_delay_s: float = 0
+    day: dt.date,
+    source: Source,
+    lake: Lake,
+    warehouse: Warehouse,
+    retries: int = 1,
+    retry_delay_s: float = 0,
+    star: Star | None = None,
 ) -> DataFrame:
     """Run ``day``'s refresh, again up to ``retries`` times if it fails, and return its table counts.
 
@@ -39,7 +45,7 @@ def refresh_for_day(
     while True:
         attempt += 1
         try:
-            table_counts = refresh(source, lake, warehouse)
+            table_counts = refresh(source, lake, warehouse, star)
         except Exception as error:
             _record(lake, day, attempt, "failed", f"{type(error).__name__}: {error}")
             if attempt >= last_attempt:

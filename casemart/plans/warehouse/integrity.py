@@ -21,9 +21,13 @@ def check_integrity(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the warehouse and check how well its stored facts join to each dimension."""
+    """Check how well the facts of the warehouse that a load left in ``out_dir`` join to each dimension.
+
+    That warehouse is only read. Without ``out_dir``, a trial warehouse is first built from the lake.
+    """
     warehouse = warehouse_in(spark, out_dir)
-    load_warehouse(Lake(spark, data_dir), warehouse)
+    if out_dir is None:
+        load_warehouse(Lake(spark, data_dir), warehouse)
     return check_integrity(warehouse)
 
 

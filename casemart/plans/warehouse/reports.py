@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from casemart.functions.keys import exact_location_key
 from casemart.functions.numbers import is_finite
 from casemart.operators.star import DIM_DATE, DIM_LOCATION, FACT_TABLE, Star, join_dimensions
-from casemart.plans.warehouse.refresh import load_warehouse, warehouse_in
+from casemart.plans.warehouse.refresh import load_warehouse, refresh, warehouse_in
 from casemart.schemas import COUNTS
 from casemart.sources.lake import Lake
 from casemart.sources.warehouse import Warehouse
+from casemart.workspace import output_folder
+
+_DAY_AND_PLACE = ("report_day", *DIM_LOCATION.attributes)
 
 # Facts are summed up before any join, and regions are folded to one row per key, so that two regions
 # under one key do not count its facts twice.
@@ -33,10 +36,25 @@ GROUP BY who_id, year, month, regions
 
 def map_points(warehouse: Warehouse) -> DataFrame:
     """Every dated fact at its own coordinates. Fails on a warehouse whose location keys collide."""
-    dimensions = {dimension: warehouse.read(dimension.name) for dimension in (DIM_DATE, DIM_LOCATION)}
-    placed = join_dimensions(warehouse.read(FACT_TABLE), dimensions).where(is_finite("lat_") & is_finite("long_"))
-    report_day = F.make_date("year", "month", "day").alias("report_day")
-    return placed.select("uuid", report_day, *DIM_LOCATION.attributes, *COUNTS)
+    return _on_the_map(warehouse.read(FACT_TABLE), warehouse).select("uuid", *_DAY_AND_PLACE, *COUNTS)
+
+
+def map_markers(warehouse: Warehouse) -> DataFrame:
+    """One marker per place and day of a stored warehouse: its number of ``reports`` and the last one's counts.
+
+    Nothing is written. Fails on a warehouse whose location keys collide.
+    """
+    latest = [F.max_by(count, "uuid").alias(count) for count in COUNTS]
+    daily = warehouse.read(FACT_TABLE).groupBy("date_id", "pop_loc_id").agg(F.count("*").alias("reports"), *latest)
+    return _on_the_map(daily, warehouse).select(*_DAY_AND_PLACE, "reports", *COUNTS)
+
+
+def refresh_to_spread_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the scheduled refresh with exact location keys, and draw the map's daily markers from what it stored."""
+    out_dir = output_folder(spark, out_dir)
+    warehouse = warehouse_in(spark, out_dir)
+    refresh(Lake(spark, data_dir), Lake(spark, f"{out_dir}/lake"), warehouse, Star(exact_location_key))
+    return map_markers(warehouse)
 
 
 def spread_map_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -53,3 +71,9 @@ def warehouse_sql_report(
     warehouse = warehouse_in(spark, out_dir)
     load_warehouse(Lake(spark, data_dir), warehouse)
     return warehouse.sql(sql)
+
+
+def _on_the_map(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    dimensions = {dimension: warehouse.read(dimension.name) for dimension in (DIM_DATE, DIM_LOCATION)}
+    placed = join_dimensions(facts, dimensions).where(is_finite("lat_") & is_finite("long_"))
+    return placed.withColumn("report_day", F.make_date("year", "month", "day"))

@@ -40,6 +40,18 @@ def test_daily_refresh_from_a_database(spark, tmp_path, capsys):
     assert [row["outcome"] for row in read_rows(tmp_path, "refresh_runs")] == ["succeeded"]
 
 
+def test_refresh_with_exact_locations_feeds_the_map_and_the_check(spark, tmp_path):
+    database = Database(spark, "jdbc:derby:memory:exact_locations;create=true")
+    database.append("observations", frame(spark, "observations", [report(1), report(2, lat_=-0.75)]))
+    database.append("countries", frame(spark, "countries", [country()]))
+    destination = ["--lake", str(tmp_path), "--database", "exact", "--exact-locations", "--skip-key-counts"]
+    main(["refresh", "--source-url", database.url, *destination])
+    for command in ("spread-map", "check"):
+        main([command, "--database", "exact", "--output", f"{tmp_path}/{command}.parquet"])
+    assert [row["reports"] for row in read_rows(tmp_path, "spread-map")] == [1, 1]
+    assert [row["matched_facts"] for row in read_rows(tmp_path, "check")] == [2] * 4
+
+
 def test_files_can_be_imported_cleaned_and_then_loaded_as_they_land(spark, tmp_path):
     (tmp_path / "reports.csv").write_text(REPORTS)
     main(["import-lines", "raw_report_lines", f"{tmp_path}/reports.csv", "--lake", f"{tmp_path}/lake"])

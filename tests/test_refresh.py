@@ -3,24 +3,26 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from casemart.operators.star import DIM_LOCATION, DIMENSIONS, FACT_TABLE, DimensionKeyError, join_dimensions
 from casemart.plans.warehouse import keys
 from casemart.plans.warehouse.daily import RUN_LOG, PreviousRunMissing, facts_per_day, refresh_for_day
-from casemart.plans.warehouse.integrity import check_integrity
+from casemart.plans.warehouse.integrity import check_integrity, warehouse_integrity
 from casemart.plans.warehouse.refresh import (
+    lake_to_warehouse,
     load_warehouse,
     raw_files_to_warehouse,
     refresh,
     refresh_from_files,
     snapshot_source,
+    warehouse_in,
 )
-from casemart.plans.warehouse.reports import map_points
+from casemart.plans.warehouse.reports import map_markers, map_points, refresh_to_spread_map
 from casemart.schemas import OBSERVATIONS, SITE
 from casemart.sources.database import Database
-from casemart.sources.lake import Lake
+from casemart.sources.lake import Lake, UnfinishedTable
 from casemart.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, assert_star, select, stated_result
 from tests.failures import InjectedFailure, fail_on_call
@@ -192,3 +194,79 @@ def test_exact_warehouse_refuses_a_repeated_or_null_key(spark, awkward_lake, mon
     monkeypatch.setattr(keys, "exact_location_key", faulty_key)
     with pytest.raises(DimensionKeyError):
         keys.lossless_location_keys(spark, awkward_lake)
+
+
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+def failing_midway(spark):
+    return spark.range(0, 100, 1, 4).selectExpr("if(id < 90, id, raise_error('connection lost')) AS id")
+
+
+def test_error_inside_a_task_leaves_the_old_lake_table_whole(spark, lake, tmp_path):
+    lake.replace("numbers", spark.range(5))
+    with pytest.raises(PySparkException):
+        lake.replace("numbers", failing_midway(spark))
+    assert_same_rows(lake.read("numbers"), spark.range(5))
+    assert lake.replace("numbers", lake.read("numbers").where("id < 2")).count() == 2
+    assert [spark.read.parquet(str(old)).count() for old in tmp_path.glob("lake/_replaced/*")] == [5]
+
+
+@pytest.mark.parametrize("managed", [False, True])
+def test_error_inside_a_task_leaves_the_old_warehouse_table_whole(spark, warehouse, managed):
+    warehouse = Warehouse(spark, "managed_numbers") if managed else warehouse
+    warehouse.create()
+    warehouse.replace("numbers", spark.range(5))
+    with pytest.raises(PySparkException):
+        warehouse.replace("numbers", failing_midway(spark))
+    assert_same_rows(warehouse.read("numbers"), spark.range(5))
+    by_parity = spark.range(3).selectExpr("id", "id % 2 AS parity")
+    warehouse.replace("numbers", by_parity, partition_by="parity")
+    assert_same_rows(warehouse.read("numbers"), by_parity)
+    assert [table.name for table in spark.catalog.listTables(warehouse.database)] == ["numbers"]
+
+
+@pytest.mark.parametrize("leftover", ["", "_temporary/0"])
+def test_folder_whose_write_never_finished_is_an_error_to_read(lake, tmp_path, leftover):
+    (tmp_path / "lake" / "observations.parquet" / leftover).mkdir(parents=True)
+    assert not lake.has("observations")
+    with pytest.raises(UnfinishedTable):
+        lake.read("observations")
+
+
+def test_far_off_uuids_leave_the_connections_even(spark, database):
+    rows = frame(spark, "observations", [report(uuid) for uuid in (-(2**63), *range(0, 2086, 7), 2**62)])
+    database.append("observations", rows)
+    found = database.read("observations")
+    assert_same_rows(found, rows)
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) <= 110
+
+
+def test_integrity_query_checks_an_existing_warehouse_without_touching_it(spark, tmp_path):
+    data_dir = write_lake(tmp_path / "lake", observations=[report(1), report(2, None)], countries=[country()])
+    out_dir = tmp_path / "out"
+    lake_to_warehouse(spark, data_dir, str(out_dir))
+    warehouse = warehouse_in(spark, str(out_dir))
+    warehouse.replace("dim_date", warehouse.read("dim_date").limit(0))
+    before = files_in(out_dir)
+    assert sorted(warehouse_integrity(spark, data_dir, str(out_dir)).collect()) == [
+        ("dim_date", 0, 0, 1, 1, 0, False),
+        ("dim_location", 2, 0, 0, 0, 0, True),
+        ("dim_population", 2, 0, 0, 0, 0, True),
+        ("dim_who_region", 2, 0, 0, 0, 0, True),
+    ]
+    assert files_in(out_dir) == before
+
+
+def test_map_comes_from_the_stored_warehouse_of_the_last_refresh_alone(spark, small_lake, tmp_path):
+    neighbours = [report(1, 0, 5), report(2, 0, 7, deaths=None), report(3, 0, 9, lat_=-0.75), report(4, None)]
+    out_dir = tmp_path / "out"
+    for source in (small_lake, write_lake(tmp_path / "source", observations=neighbours, countries=[country()])):
+        refresh_to_spread_map(spark, source, str(out_dir))
+    before = files_in(out_dir)
+    unknown_to_the_catalog = Warehouse(spark, "elsewhere", f"{out_dir}/warehouse")
+    markers = map_markers(unknown_to_the_catalog).select("reports", "confirmed", "deaths")
+    assert sorted(markers.collect()) == [(1, 9, 0), (2, 7, None)]
+    assert files_in(out_dir) == before
