@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from casemart.functions.columns import names_where
 from casemart.schemas import CHANGES, OBSERVATIONS
 from casemart.sources.numbered import NumberedTable
-from casemart.workspace import stored_bytes
+from casemart.sources.warehouse import Warehouse
+from casemart.workspace import materialize, stored_bytes
 
 
 def is_delete() -> Column:
@@ -54,13 +55,39 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
+class ChangeLedger:
+    """The highest ``change_id`` that each uuid of a stored table has been given, deletes included."""
+
+    _TABLE = "applied_changes"
+    _SCHEMA = StructType([CHANGES["uuid"], CHANGES["change_id"]])
+
+    def __init__(self, store: Warehouse):
+        self._store = store
+
+    def reset(self) -> None:
+        """Forget all changes, as befits a table that is loaded anew."""
+        self._store.recreate(self._TABLE, self._SCHEMA)
+
+    def admit(self, changes: DataFrame) -> DataFrame:
+        """Record and return the ``winning_changes`` that no earlier call has outdone.
+
+        A change that is already on record is admitted again, so that a retry finishes what a failed run began.
+        """
+        recorded = self._store.read(self._TABLE).groupBy("uuid").agg(F.max("change_id").alias("recorded"))
+        is_outdone = (F.col("recorded") > F.col("change_id")).eqNullSafe(True)
+        admitted = materialize(winning_changes(changes).join(recorded, "uuid", "left").where(~is_outdone))
+        self._store.append(self._TABLE, admitted.where(~F.col("recorded").eqNullSafe(F.col("change_id"))))
+        return admitted.drop("recorded")
+
+
 class ObservationTable:
     """A stored copy of the observations that takes changes in any order and any number of times.
 
     A batch of changes is stored beside the last snapshot, so it costs its own size and not the table's;
     ``compact`` folds the batches into a new snapshot. Rows remember the change that last set them, and
     deleted rows stay as markers, so an older change that arrives later has no effect. Nothing is
-    overwritten: if a write fails, the table reads as it did before.
+    overwritten: if a write fails, the table reads as it did before. Of the versions that one object
+    writes, it keeps the current one and the one before.
     """
 
     _SCHEMA = StructType([field for field in CHANGES if field.name != "changed_at"])
@@ -79,6 +106,7 @@ class ObservationTable:
         """Apply changes as the next batch. Repeating a given ``batch`` number does nothing."""
         if batch is None:
             batch = max(self._batches.numbers(), default=-1) + 1
+        self._batches.fold(batch, winning_changes, since=max(self._snapshots.numbers(), default=0))
         self._batches.write(batch, winning_changes(changes.select(*self._SCHEMA.names)))
 
     def compact(self, min_share: float = 0.0) -> None:
@@ -86,7 +114,10 @@ class ObservationTable:
         pending = self._pending()
         threshold = min_share * stored_bytes(self._snapshots.read_last())
         if pending and stored_bytes(self._batches.read(pending)) >= threshold:
+            previous = max(self._snapshots.numbers(), default=0)
             self._snapshots.write(pending[-1] + 1, self._state(pending))
+            self._snapshots.expire(before=previous)
+            self._batches.expire(before=previous)
 
     def read(self) -> DataFrame:
         """The current rows with their ``last_change_id``, null for those never changed."""

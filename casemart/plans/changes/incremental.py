@@ -9,7 +9,7 @@ what arrives, and a dimension row lasts as long as its tally is above zero.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.changes import rows_set_by, winning_changes
+from casemart.operators.changes import ChangeLedger, rows_set_by
 from casemart.operators.partitions import MONTH, swap_rows, with_month
 from casemart.operators.relational import union_all
 from casemart.operators.star import FACT_COLUMNS, FACT_TABLE, PLACE, Star, matched_reports, tally_members
@@ -36,17 +36,18 @@ class IncrementalWarehouse:
         self._warehouse.create()
         self._warehouse.drop(TALLY)
         self._warehouse.replace(STORED_FACTS, self._stored_form(reports), partition_by=MONTH)
+        ChangeLedger(self._warehouse).reset()
         self._warehouse.expose(FACT_TABLE, STORED_FACTS, FACT_COLUMNS)
         self._publish(materialize(tally_members(reports)))
 
     @scratch_scope()
     def apply(self, changes: DataFrame, countries: DataFrame) -> None:
-        """Apply the next stretch of the change log. Repeating it, also after a failure, is harmless.
+        """Apply any part of the change log, in any order. Repeating one, also after a failure, is harmless.
 
         The tally is absent while the facts are in flux; a run that finds it missing counts the facts anew.
         """
         warehouse, facts = self._warehouse, self._warehouse.read(STORED_FACTS)
-        winners = materialize(winning_changes(changes))
+        winners = ChangeLedger(warehouse).admit(changes)
         outgoing = materialize(facts.join(winners, "uuid", "left_semi"))
         incoming = self._stored_form(matched_reports(rows_set_by(winners), countries))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_day
-from casemart.operators.changes import ObservationTable, rows_set_by, winning_changes
+from casemart.operators.changes import ChangeLedger, ObservationTable, rows_set_by
 from casemart.operators.csv_records import unique_records
 from casemart.operators.partitions import MONTH, swap_rows, with_month
 from casemart.operators.star import has_cases
@@ -16,15 +16,18 @@ from casemart.workspace import materialize, output_folder
 MONTHLY_OBSERVATIONS = "observations"
 
 
-def merge_observation_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_observation_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rewrite_share: float = 0.25
+) -> DataFrame:
     """Merge new, late, corrected and withdrawn reports into a stored observation table, and return it.
 
     The table starts from the lake's snapshot, unless ``out_dir`` holds one from an earlier run.
+    A merge costs the size of its changes; the table is rewritten only when they reach ``rewrite_share`` of it.
     """
     table = ObservationTable(spark, f"{output_folder(spark, out_dir)}/observations")
     table.create(read_observations(spark, data_dir))
     table.apply(read_changes(spark, data_dir))
-    table.compact()
+    table.compact(rewrite_share)
     return table.read().drop("last_change_id")
 
 
@@ -32,11 +35,12 @@ def store_by_month(observations: DataFrame, store: Warehouse) -> None:
     """Replace the stored observations, with one partition per month."""
     store.create()
     store.replace(MONTHLY_OBSERVATIONS, with_month(observations, calendar_day("report_date")), partition_by=MONTH)
+    ChangeLedger(store).reset()
 
 
 def rewrite_changed_months(changes: DataFrame, store: Warehouse) -> DataFrame:
-    """Apply changes to what ``store_by_month`` stored, and return the ledger of months."""
-    winners = materialize(winning_changes(changes))
+    """Apply changes, in any order of calls, to what ``store_by_month`` stored, and return the ledger of months."""
+    winners = ChangeLedger(store).admit(changes)
     outgoing = materialize(store.read(MONTHLY_OBSERVATIONS).join(winners, "uuid", "left_semi"))
     incoming = with_month(rows_set_by(winners), calendar_day("report_date"))
     return swap_rows(store, MONTHLY_OBSERVATIONS, "uuid", outgoing, incoming)

@@ -1,15 +1,18 @@
 """Parquet tables written in numbered parts, for jobs that must survive a crash and a repeat."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casemart.sources import filesystem
 from casemart.sources.literals import no_rows
+from casemart.workspace import stored_bytes
 
-_PREFIX = "part="
+# Parts are folded when at least this many of about one size have gathered.
+_PARTS_PER_FOLD = 4
 
 
 @dataclass(frozen=True)
@@ -17,38 +20,81 @@ class NumberedTable:
     """One folder per part, written in rising order. A part counts only once its write has finished.
 
     Read all parts for an append-only table, or only the last for a table that each part replaces.
+    ``part=3-6`` is a fold of the parts 3 to 6. It goes by its last number and hides the parts that it covers.
+    Superseded folders are removed only by the object that wrote them, never those of an earlier run.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
+    _written: set[tuple[int, int]] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store a part, unless an earlier attempt already finished it."""
-        if not filesystem.exists(self.spark, f"{self._folder(number)}/_SUCCESS"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(self._folder(number))
+        if not filesystem.exists(self.spark, f"{self._folder(number, number)}/_SUCCESS"):
+            self._store(number, number, rows)
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The finished parts in order, optionally only those below ``before``."""
-        names = filesystem.finished_folders(self.spark, self.path)
-        found = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return [number for number in found if before is None or number < before]
+        return [last for _, last in self._spans(before)]
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given parts."""
-        folders = [self._folder(number) for number in numbers]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        wanted = set(numbers)
+        return self._read([span for span in self._spans() if span[1] in wanted])
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """The rows of all finished parts."""
-        return self.read(self.numbers(before))
+        return self._read(self._spans(before))
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the last finished part."""
-        return self.read(self.numbers(before)[-1:])
+        return self._read(self._spans(before)[-1:])
+
+    def fold(self, before: int, combine: Callable[[DataFrame], DataFrame] | None = None, since: int = 0) -> None:
+        """Merge the newest parts below ``before``, as far back as none outweighs those after it.
+
+        A row is thus rewritten only when its part about doubles, and the parts number a logarithm of the table's
+        size. Those that a fold hides stay for their readers until the next call.
+        """
+        spans = self._spans()
+        self._remove(self._written.difference(spans))
+        spans = [(first, last) for first, last in spans if since <= first and last < before]
+        if len(spans) < _PARTS_PER_FOLD:
+            return
+        sizes = [stored_bytes(self._read([span])) for span in spans]
+        starts = range(len(spans) - _PARTS_PER_FOLD + 1)
+        if (start := next((i for i in starts if sizes[i] <= sum(sizes[i + 1 :])), None)) is not None:
+            rows = self._read(spans[start:])
+            self._store(spans[start][0], spans[-1][1], combine(rows) if combine else rows.hint("rebalance"))
+
+    def expire(self, before: int) -> None:
+        """Remove the parts below ``before`` that this object wrote."""
+        self._remove({span for span in self._written if span[1] < before})
+
+    def _spans(self, before: int | None = None) -> list[tuple[int, int]]:
+        names = filesystem.finished_folders(self.spark, self.path)
+        matches = filter(None, (re.fullmatch(r"part=(\d+)(?:-(\d+))?", name) for name in names))
+        spans = []
+        for first, last in sorted(((int(m[1]), int(m[2] or m[1])) for m in matches), key=lambda s: (s[0], -s[1])):
+            if not spans or first > spans[-1][1]:
+                spans.append((first, last))
+        return [span for span in spans if before is None or span[1] < before]
+
+    def _read(self, spans: list[tuple[int, int]]) -> DataFrame:
+        if not spans:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self._folder(*span) for span in spans])
+
+    def _store(self, first: int, last: int, rows: DataFrame) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(self._folder(first, last))
+        self._written.add((first, last))
+
+    def _remove(self, own_spans: set[tuple[int, int]]) -> None:
+        for span in own_spans:
+            self._written.remove(span)
+            filesystem.delete_scratch(self.spark, self._folder(*span))
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_PREFIX}{number}"
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/part={last if first == last else f'{first}-{last}'}"

@@ -140,3 +140,44 @@ def test_two_lakes_can_be_compared(spark, tmp_path):
 
 def test_history_of_a_report_whose_changes_span_many_partitions(spark, awkward_lake, like_a_cluster):
     assert_same_rows(observation_history(spark, awkward_lake), stated_result(observation_history, awkward_lake))
+
+
+def test_log_in_shuffled_pieces_with_redeliveries_equals_one_rebuild(spark, awkward_lake, tmp_path):
+    warehouse, monthly = (Warehouse.at(spark, str(tmp_path / name)) for name in ("star", "monthly"))
+    star = IncrementalWarehouse(warehouse)
+    star.build(lake_reports(Lake(spark, awkward_lake)))
+    store_by_month(Lake(spark, awkward_lake).read("observations"), monthly)
+    for piece in ("change_id > 600", "change_id % 2 = 0", "change_id < 700 AND change_id % 2 <> 0"):
+        changes = read_changes(spark, awkward_lake).where(piece)
+        star.apply(changes, read_countries(spark, awkward_lake))
+        rewrite_changed_months(changes, monthly)
+    assert_star(warehouse.read, awkward_lake, "merged_facts")
+    assert_same_rows(monthly.read(MONTHLY_OBSERVATIONS).drop("report_month"), select("FROM merged", awkward_lake))
+
+
+def test_small_merge_does_not_copy_the_table(spark, tmp_path):
+    log = [change(1, "delete", {"uuid": 1})]
+    data_dir = write_lake(tmp_path / "lake", observations=map(report, range(20_000)), observation_changes=log)
+    assert merge_observation_changes(spark, data_dir, str(tmp_path / "out")).count() == 19_999
+    assert len(list(tmp_path.glob("out/observations/snapshots/part=*"))) == 1
+
+
+def test_table_frees_its_own_old_versions_but_never_those_of_an_earlier_run(spark, tmp_path):
+    ObservationTable(spark, str(tmp_path)).create(frame(spark, "observations", [report(1)]))
+    table = ObservationTable(spark, str(tmp_path))
+    for count in range(1, 5):
+        table.apply(frame(spark, "observation_changes", [change(count, "update", report(1, confirmed=count))]))
+        table.compact()
+    assert sorted(folder.name for folder in tmp_path.glob("snapshots/*")) == ["part=0", "part=3", "part=4"]
+    assert table.read().first().confirmed == 4
+
+
+def test_folding_keeps_every_row_in_few_folders_and_leaves_a_large_part_alone(spark, tmp_path):
+    table = NumberedTable(spark, str(tmp_path), "id bigint")
+    table.write(0, spark.range(-50_000, 1))
+    for number in range(1, 20):
+        table.fold(before=number)
+        table.write(number, spark.range(number, number + 1, numPartitions=1))
+        assert len(table.numbers()) <= 5 and len(list(tmp_path.iterdir())) <= 7
+    assert table.numbers()[0] == 0
+    assert_same_rows(table.read_all(), spark.range(-50_000, 20))
