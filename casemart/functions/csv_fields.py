@@ -41,6 +41,11 @@ def has_fields(line: Column, count: int) -> Column:
     return matches(line, ",".join([_ANY_FIELD] * count))
 
 
+def is_well_formed(line: Column) -> Column:
+    """Whether the line is well-formed, with any number of fields."""
+    return matches(line, f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a well-formed line, without their enclosing quotes."""
     field = f'"?+((?<="){_ENCLOSED_TEXT}|{_BARE_TEXT})"?,'

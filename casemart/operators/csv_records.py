@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from casemart.functions.columns import any_of
 from casemart.functions.csv_fields import (
@@ -27,7 +27,6 @@ LINE_ORDER = ("file_name", "line_id")
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
 _SAFE_INTEGER = r"-?[0-9]{1,18}"
-_INFERRED_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType()}
 
 
 @dataclass(frozen=True)
@@ -114,13 +113,18 @@ def unique_records(lines: DataFrame, layout: StructType, key: str) -> Records:
 
 
 def infer_field_types(lines: DataFrame, field_count: int) -> DataFrame:
-    """Per ``field_no`` of the well-formed lines: how many values are filled, integers and numbers, and its type.
+    """``tally_types`` per ``field_no`` of the lines that are well-formed with ``field_count`` fields."""
+    well_formed = data_lines(lines).where(has_fields(_body(), field_count))
+    return tally_types(well_formed.select(split_fields(_body()).alias("fields")))
+
+
+def tally_types(split_lines: DataFrame, *also_per: str) -> DataFrame:
+    """Per ``field_no`` of the arrays ``fields``: how many values are filled, integers and numbers, and its type.
 
     Every value counts, so one stray word makes a field text. Dates stay text.
     """
-    well_formed = data_lines(lines).where(has_fields(_body(), field_count))
-    fields = well_formed.select(F.posexplode(split_fields(_body())).alias("index", "field"))
-    tally = fields.groupBy((F.col("index") + 1).alias("field_no")).agg(
+    fields = split_lines.select(*also_per, F.posexplode("fields").alias("index", "field"))
+    tally = fields.groupBy(*also_per, (F.col("index") + 1).alias("field_no")).agg(
         F.count_if(F.col("field") != "").alias("filled"),
         F.count_if(matches(F.col("field"), _SAFE_INTEGER)).alias("integers"),
         F.count_if(matches(F.col("field"), NUMBER)).alias("numbers"),
@@ -134,12 +138,5 @@ def infer_field_types(lines: DataFrame, field_count: int) -> DataFrame:
     return tally.withColumn("inferred_type", inferred)
 
 
-def infer_layout(lines: DataFrame, names: list[str]) -> StructType:
-    """A layout of the fields ``names`` with the types that ``infer_field_types`` finds."""
-    found = dict(infer_field_types(lines, len(names)).select("field_no", "inferred_type").collect())
-    types = [_INFERRED_TYPES[found.get(field_no, "string")] for field_no in range(1, len(names) + 1)]
-    return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
-
-
 def _body() -> Column:
     return without_line_end(F.col("line_text"))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from casemart.operators.csv_records import LINE_ORDER, data_lines, fits_layout, with_text_fields
@@ -35,18 +36,20 @@ def clean_files(report_lines: DataFrame, country_lines: DataFrame, folder: str,
     cleaned = CleanedFiles(f"{folder}/reports", f"{folder}/countries")
 
     def well_formed(lines: DataFrame, layout: StructType, kind: str) -> DataFrame:
-        data = data_lines(lines)
-        quarantine.replace(f"misshapen_{kind}", data.where(~fits_layout(layout)))
-        return data.where(fits_layout(layout))
+        """Lines are stored with their verdict while being numbered, well-formed ones first, and parted after that."""
+        judged = data_lines(lines).withColumn("misshapen", ~fits_layout(layout))
+        numbered = number_rows(judged, ["misshapen", *LINE_ORDER], "uuid")
+        quarantine.replace(f"misshapen_{kind}", numbered.where("misshapen").drop("misshapen", "uuid"))
+        return numbered.where(~F.col("misshapen")).drop("misshapen")
 
     def clean_reports() -> None:
-        numbered = number_rows(well_formed(report_lines, RAW_REPORT_FILE, "reports"), LINE_ORDER, "uuid")
+        numbered = well_formed(report_lines, RAW_REPORT_FILE, "reports")
         reports = drop_columns(with_text_fields(numbered, RAW_REPORT_FILE), "province")
         write_csv(reports.select(*CLEANED_REPORT_FILE.names), cleaned.reports, "overwrite")
 
     def clean_countries() -> None:
-        in_order = well_formed(country_lines, COUNTRY_FILE, "countries").orderBy(*LINE_ORDER)
-        write_csv(with_text_fields(in_order, COUNTRY_FILE).drop(*LINE_ORDER), cleaned.countries, "overwrite")
+        in_order = well_formed(country_lines, COUNTRY_FILE, "countries").orderBy("uuid")
+        write_csv(with_text_fields(in_order, COUNTRY_FILE).select(*COUNTRY_FILE.names), cleaned.countries, "overwrite")
 
     run_together(quarantine.spark, [clean_reports, clean_countries])
     return cleaned

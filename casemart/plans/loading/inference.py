@@ -1,14 +1,16 @@
 """Reading CSV deliveries without a declared schema."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.csv_records import infer_field_types, infer_layout, typed_records
+from casemart.operators.csv_headers import HeadedFiles
+from casemart.operators.csv_records import infer_field_types
 from casemart.operators.relational import union_all
 from casemart.schemas import FILE_LAYOUTS
-from casemart.sources.lake import Lake
+from casemart.sources.lake import Lake, output_lake
 from casemart.workspace import run_together
 
 
@@ -22,7 +24,27 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, [partial(field_types, table) for table in FILE_LAYOUTS]))
 
 
-def csv_scan(spark: SparkSession, data_dir: str, table: str = "raw_report_lines") -> DataFrame:
-    """Read the well-formed lines of a delivery, each field as the narrowest type that fits all its values."""
+def csv_read_by_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read every delivered file by its own header; list each value with its column's name and inferred type.
+
+    Lines that do not fit their header go to the table ``quarantine`` in ``out_dir``, and their number per file
+    to ``line_counts``.
+    """
+    lake, output = Lake(spark, data_dir), output_lake(spark, data_dir, out_dir)
+    deliveries = run_together(spark, [partial(HeadedFiles, lake.read(table)) for table in FILE_LAYOUTS])
+
+    def of_all(view: Callable[[HeadedFiles], DataFrame]) -> DataFrame:
+        views = zip(FILE_LAYOUTS, map(view, deliveries))
+        return union_all(rows.select(F.lit(table).alias("source_table"), "*") for table, rows in views)
+
+    reports = {"quarantine": HeadedFiles.rejected, "line_counts": HeadedFiles.line_counts}
+    run_together(spark, [partial(output.replace, name, of_all(view)) for name, view in reports.items()])
+    return of_all(HeadedFiles.cells)
+
+
+def csv_scan(
+    spark: SparkSession, data_dir: str, table: str = "raw_report_lines", file_name: str | None = None
+) -> DataFrame:
+    """Read a delivery, or one file of it, as a table under its headers' names and with inferred types."""
     lines = Lake(spark, data_dir).read(table)
-    return typed_records(lines, infer_layout(lines, FILE_LAYOUTS[table].names)).accepted("line_id")
+    return HeadedFiles(lines if file_name is None else lines.where(F.col("file_name") == file_name)).table()

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from casemart.operators.csv_records import typed_records
 from casemart.plans.loading.bulk_load import load_observation_table, load_rejects
 from casemart.plans.loading.cleaning import clean_sources
-from casemart.plans.loading.inference import csv_scan
+from casemart.plans.loading.inference import csv_read_by_header, csv_scan
+from casemart.schemas import CLEANED_REPORT_FILE
 from casemart.sources.csv_files import read_csv, read_lines, write_csv
 from tests.comparing import select, stated_result
 from tests.lakes import file_lines, frame, read_rows, write_lake
@@ -101,12 +102,49 @@ def test_every_data_line_is_loaded_or_quarantined(spark, awkward_lake, tmp_path)
     [("3", "bigint", [1, None, 3]), ("3.5", "double", [1.0, None, 3.5]), ("3 ", "string", ["1", None, "3 "])],
 )
 def test_scan_gives_each_field_the_type_that_fits_all_its_values(spark, tmp_path, last, data_type, values):
-    lines = ["header", load_line(1, 1), load_line(2, ""), "cut,off", load_line(3, last)]
+    lines = [",".join(CLEANED_REPORT_FILE.names), load_line(1, 1), load_line(2, ""), "cut,off", load_line(3, last)]
     scanned = csv_scan(spark, write_lake(tmp_path, load_file_lines=file_lines({"a.csv": lines})), "load_file_lines")
     types = dict(scanned.dtypes)
     assert (types["confirmed"], types["lat_"], types["report_date"]) == (data_type, "double", "string")
     assert [row.confirmed for row in scanned.orderBy("line_id").collect()] == values
 
 
-def test_scan_loses_no_well_formed_line(spark, awkward_lake):
-    assert csv_scan(spark, awkward_lake).count() == select("SELECT uuid FROM cleaned_rows", awkward_lake).num_rows
+def test_scan_loses_no_well_formed_line(spark, awkward_lake, tmp_path):
+    lines = read_rows(awkward_lake, "raw_report_lines")
+    firsts = {line["file_name"]: line for line in sorted(lines, key=lambda line: -line["line_id"])}
+    for first in firsts.values():
+        first["line_text"] = "a,b,c,d,e,f,g,h,i,j"
+    scanned = csv_scan(spark, write_lake(tmp_path, raw_report_lines=lines))
+    assert scanned.count() == select("SELECT uuid FROM cleaned_rows", awkward_lake).num_rows
+
+
+@pytest.fixture
+def unknown_layouts(tmp_path):
+    files = {
+        "wide.csv": ['beds,"ward, ""A""",Beds,,line_id\r', '3,"x, y",1.5,,7\r', "4,short", "", '5,"",2,,8'],
+        "narrow.csv": ["beds", "2.5", 'stray"quote'],
+        "broken.csv": ['"open', "1"],
+    }
+    return write_lake(tmp_path / "lake", raw_report_lines=file_lines(files))
+
+
+def test_scan_reads_a_file_of_any_width_under_its_own_names(spark, unknown_layouts):
+    scanned = csv_scan(spark, unknown_layouts, file_name="wide.csv").drop("line_id")
+    assert scanned.dtypes == [
+        ("beds", "bigint"), ('ward, "A"', "string"), ("Beds#2", "double"), ("field", "string"), ("line_id#2", "bigint")
+    ]
+    assert sorted(scanned.collect()) == [(3, "x, y", 1.5, None, 7), (5, None, 2.0, None, 8)]
+
+
+def test_scan_unites_files_by_name(spark, unknown_layouts):
+    united = csv_scan(spark, unknown_layouts).select("beds", "Beds#2")
+    assert sorted(united.collect()) == [(2.5, None), (3, 1.5), (5, 2)]
+
+
+def test_lines_that_do_not_fit_their_header_are_quarantined_and_counted(spark, unknown_layouts, tmp_path):
+    cells = csv_read_by_header(spark, unknown_layouts, str(tmp_path / "out"))
+    narrow = cells.where("file_name = 'narrow.csv'").drop("source_table", "file_name", "line_id")
+    assert cells.count() == 11 and narrow.collect() == [(1, "beds", "double", "2.5", 2.5)]
+    assert {row["line_text"] for row in read_rows(tmp_path / "out", "quarantine")} == {"4,short", 'stray"quote', "1"}
+    counts = {row["file_name"]: (row["kept"], row["quarantined"]) for row in read_rows(tmp_path / "out", "line_counts")}
+    assert counts == {"wide.csv": (2, 1), "narrow.csv": (1, 1), "broken.csv": (0, 1)}
