@@ -7,7 +7,7 @@ boxes, opening only those within the radius and shrinking the radius as it goes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ _SLACK_KM = 1e-7
 _ANYWHERE_KM = 4 * geo.EARTH_RADIUS_KM
 _SPOT = ("_lat", "_long", "_stage")
 
+# Whether the searching spot may have a neighbour with some stage from a first to a last.
+_StageRule = Callable[[Column, Column], Column]
+
 
 def nearest_neighbours(
     sites: DataFrame,
@@ -31,6 +34,7 @@ def nearest_neighbours(
     *,
     among: Column | None = None,
     earlier: Column | None = None,
+    same: Column | None = None,
     within_km: float = _ANYWHERE_KM,
     carry: Sequence[str] = (),
 ) -> DataFrame:
@@ -39,24 +43,35 @@ def nearest_neighbours(
     It is an array of structs of ``distance_km``, ``site_id`` and the ``carry`` columns, ordered by distance
     and then id, or null if there is none. A site can be its own neighbour. Only sites that meet ``among``
     are offered, and if the integer ``earlier`` is given, only those where it is smaller than the site's own.
+    With the non-null ``same`` instead, only those where it equals the site's own.
     """
-    staged = earlier is not None
-    placed = materialize(sites.withColumns(_spot_columns(earlier if staged else F.lit(0))))
-    spots = _numbered_spots(placed, count, F.lit(True) if among is None else among, carry)
+    stage, may_take = _staging(earlier, same)
+    placed = materialize(sites.withColumns(_spot_columns(stage)))
+    order = ["z", *_SPOT] if same is None else ["_stage", "z", "_lat", "_long"]
+    spots = _numbered_spots(placed, count, F.lit(True) if among is None else among, carry, order)
     spot_count = spots.count()
     depth = max(1, math.ceil((spot_count - 1).bit_length() / _FAN_OUT_BITS))
 
-    frontier = _with_first_radius(spots, count, staged, geo.chord_km(within_km))
+    frontier = _with_first_radius(spots, count, may_take, geo.chord_km(within_km))
     frontier = frontier.withColumn("parent", _box_at(depth))
     for level in range(depth - 1, 0, -1):
         boxes = _boxes(spots, level)
         if spot_count >> (level * _FAN_OUT_BITS) <= _BROADCAST_BOXES:
             boxes = F.broadcast(boxes)
-        frontier = _descend(frontier, boxes, count, staged)
-    found = _closest_residents(frontier, spots, count, staged, within_km)
+        frontier = _descend(frontier, boxes, count, may_take)
+    found = _closest_residents(frontier, spots, count, may_take, within_km)
     return placed.join(lookup_table(found), list(_SPOT), "left").select(*sites.columns, "neighbours")
 
 
+def _staging(earlier: Column | None, same: Column | None) -> tuple[Column, _StageRule]:
+    own = F.col("_stage")
+    if same is not None:
+        return same, own.between
+    if earlier is not None:
+        return earlier, lambda first, last: first < own
+    return F.lit(0), lambda first, last: F.lit(True)
+
+
 def _spot_columns(stage: Column) -> dict[str, Column]:
     """A pole has every longitude and the date line has two; each gets one, so that one place is one spot."""
     lat, long = F.col("lat_"), F.col("long_")
@@ -64,14 +79,16 @@ def _spot_columns(stage: Column) -> dict[str, Column]:
     return dict(zip(_SPOT, (lat, one_long, stage)))
 
 
-def _numbered_spots(placed: DataFrame, count: int, among: Column, carry: Sequence[str]) -> DataFrame:
+def _numbered_spots(
+    placed: DataFrame, count: int, among: Column, carry: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Ties go to the smaller id, so a spot's ``count`` smallest ids are all that it can ever contribute."""
     offered = placed.withColumn("_offered", among)
     leading = first_per_group(offered, _SPOT, [F.desc("_offered"), "site_id"], count, "_place")
     residents = F.collect_list(F.when(F.col("_offered"), F.struct("site_id", *carry)))
     spots = leading.groupBy(*_SPOT).agg(residents.alias("residents"))
     spots = spots.withColumns({"point": geo.point_in_space("_lat", "_long"), "z": geo.z_order("_lat", "_long")})
-    return materialize(number_rows(spots, ["z", *_SPOT], "spot_no").drop("z"))
+    return materialize(number_rows(spots, order, "spot_no").drop("z"))
 
 
 def _box_at(level: int) -> Column:
@@ -83,16 +100,11 @@ def _is_occupied() -> Column:
     return F.size("residents") > 0
 
 
-def _may_take(stage: Column, staged: bool) -> Column:
-    """Whether the searching spot may have a neighbour whose ``earlier`` value is ``stage``."""
-    return stage < F.col("_stage") if staged else F.lit(True)
-
-
-def _with_first_radius(spots: DataFrame, count: int, staged: bool, limit: float) -> DataFrame:
+def _with_first_radius(spots: DataFrame, count: int, may_take: _StageRule, limit: float) -> DataFrame:
     """No neighbour can be farther than the ``count``-th nearest usable spot in the searcher's own box."""
     offer = F.when(_is_occupied(), F.struct("point", F.col("_stage").alias("stage")))
     with_mates = spots.withColumn("mates", F.collect_list(offer).over(Window.partitionBy(_box_at(1))))
-    usable = F.filter("mates", lambda mate: _may_take(mate["stage"], staged))
+    usable = F.filter("mates", lambda mate: may_take(mate["stage"], mate["stage"]))
     chords = F.sort_array(F.transform(usable, lambda mate: geo.chord(mate["point"], F.col("point"))))
     radius = F.least(F.get(chords, count - 1), F.lit(limit)) + _SLACK_KM
     return with_mates.select(*_SPOT, "spot_no", "point", radius.alias("radius"))
@@ -111,26 +123,28 @@ def _boxes(spots: DataFrame, level: int) -> DataFrame:
     )
 
 
-def _descend(frontier: DataFrame, boxes: DataFrame, count: int, staged: bool) -> DataFrame:
+def _descend(frontier: DataFrame, boxes: DataFrame, count: int, may_take: _StageRule) -> DataFrame:
     """Open the frontier's boxes. One that surely holds enough neighbours caps the radius at its far corner."""
     here, box = geo.point_box(F.col("point")), F.col("box")
     in_reach = F.col("gap") <= F.col("radius")
     opened = frontier.join(boxes, "parent").withColumn("gap", geo.box_gap(here, box))
-    opened = opened.where(in_reach & _may_take(F.col("first_stage"), staged))
-    surely_usable = F.when(_may_take(F.col("last_stage"), staged), F.col("population")).otherwise(1)
+    first, last = F.col("first_stage"), F.col("last_stage")
+    opened = opened.where(in_reach & may_take(first, last))
+    surely_usable = F.when(may_take(first, first) & may_take(last, last), F.col("population")).otherwise(1)
     cap = F.min(F.when(surely_usable >= count, geo.box_span(here, box))).over(Window.partitionBy(*_SPOT))
     narrowed = opened.withColumn("radius", F.least("radius", cap + _SLACK_KM)).where(in_reach)
     return narrowed.select(*_SPOT, "point", "radius", F.col("child").alias("parent"))
 
 
 def _closest_residents(
-    frontier: DataFrame, spots: DataFrame, count: int, staged: bool, within_km: float
+    frontier: DataFrame, spots: DataFrame, count: int, may_take: _StageRule, within_km: float
 ) -> DataFrame:
     """Open the smallest boxes, and rank the sites within the radius by their true distance."""
     there = F.struct(*_SPOT, "point", "residents").alias("there")
     targets = broadcast_if_small(spots).where(_is_occupied()).select(_box_at(1).alias("parent"), there)
     in_reach = geo.chord(F.col("point"), F.col("there.point")) <= F.col("radius")
-    reached = frontier.join(targets, "parent").where(in_reach & _may_take(F.col("there._stage"), staged))
+    stage = F.col("there._stage")
+    reached = frontier.join(targets, "parent").where(in_reach & may_take(stage, stage))
     candidates = reached.select(
         *_SPOT,
         geo.great_circle_km("_lat", "_long", "there._lat", "there._long").alias("distance_km"),

@@ -1,33 +1,45 @@
 """Sites that the spread map would draw in the wrong place."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions import geo
+from casemart.operators.neighbours import nearest_neighbours
 from casemart.operators.sites import at_sites
 from casemart.schemas import SITE
 from casemart.sources.lake import read_observations
-from casemart.workspace import lookup_table, materialize
+from casemart.workspace import materialize
 
 
-def misplaced_sites(spark: SparkSession, data_dir: str, far_km: float = 2000.0) -> DataFrame:
+def misplaced_sites(spark: SparkSession, data_dir: str, near_km: float = 1000.0, ratio: float = 5.0) -> DataFrame:
     """List the sites with suspect coordinates, with the ``fault`` and how many reports it affects.
 
-    ``placeholder`` is (0, 0). ``swapped`` is out of range or over ``far_km`` from the centre of the country's
-    sites, but within half of that once latitude and longitude are exchanged. The rest are ``out_of_range``.
+    ``placeholder`` is (0, 0). A site is ``swapped`` if exchanging latitude and longitude puts it within ``near_km``
+    of another site of its country, and as given it is either out of range, or over ``near_km`` from that place and
+    ``ratio`` times as far from the country's nearest other site. Of just two such sites neither is more believable,
+    so both are listed. Other sites off the globe are ``out_of_range``.
     """
-    sites = materialize(at_sites(read_observations(spark, data_dir)).groupBy(*SITE).agg(F.count("*").alias("reports")))
-    is_placeholder = (F.col("lat_") == 0) & (F.col("long_") == 0)
-    believable = sites.where(geo.is_on_globe("lat_", "long_") & ~is_placeholder)
-    centres = believable.groupBy("country").agg(geo.mean_position("lat_", "long_", F.lit(1)).alias("centre"))
+    reports = at_sites(read_observations(spark, data_dir)).groupBy(*SITE)
+    sites = materialize(reports.agg(F.min("uuid").alias("site_id"), F.count("*").alias("reports")))
+    is_placeholder, in_range = (F.col("lat_") == 0) & (F.col("long_") == 0), geo.is_on_globe("lat_", "long_")
 
-    def lies_within(km: float, lat: str, long: str) -> Column:
-        return geo.is_on_globe(lat, long) & (geo.great_circle_km(lat, long, "centre.lat", "centre.long") <= km)
+    def positions(lat: str, long: str, as_given: bool) -> DataFrame:
+        placed = sites.where(~is_placeholder).select("country", lat, long, "site_id").toDF(*SITE, "site_id")
+        return placed.where(in_range).withColumn("as_given", F.lit(as_given))
 
+    as_given, both_ways = F.col("as_given"), positions("lat_", "long_", True).union(positions("long_", "lat_", False))
+    found = nearest_neighbours(both_ways, 2, among=as_given, same=F.col("country"))
+    others = F.filter("neighbours", lambda neighbour: neighbour["site_id"] != F.col("site_id"))
+    nearest_km = F.array_min(others["distance_km"])
+    distances = found.groupBy("site_id").agg(
+        F.min(F.when(as_given, nearest_km)).alias("given_km"), F.min(F.when(~as_given, nearest_km)).alias("swapped_km")
+    )
+    moves_far = geo.great_circle_km("lat_", "long_", "long_", "lat_") > near_km
+    is_stray = ~in_range | (moves_far & (F.col("given_km") > ratio * F.col("swapped_km")))
     fault = (
         F.when(is_placeholder, "placeholder")
-        .when(~lies_within(far_km, "lat_", "long_") & lies_within(far_km / 2, "long_", "lat_"), "swapped")
-        .when(~geo.is_on_globe("lat_", "long_"), "out_of_range")
+        .when(is_stray & (F.col("swapped_km") <= near_km), "swapped")
+        .when(~in_range, "out_of_range")
     )
-    judged = sites.join(lookup_table(centres), "country", "left").select(*SITE, fault.alias("fault"), "reports")
+    judged = sites.join(distances, "site_id", "left").select(*SITE, fault.alias("fault"), "reports")
     return judged.where(F.col("fault").isNotNull())

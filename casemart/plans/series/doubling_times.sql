@@ -1,8 +1,6 @@
-WITH highest AS (
-    SELECT country, report_day, max(confirmed) OVER (PARTITION BY country ORDER BY report_day) AS confirmed
-    FROM standing_totals
-)
-SELECT h.country, h.report_day, h.confirmed, (h.report_day - max(half.report_day))::INT AS doubling_days
-FROM highest h LEFT JOIN highest half ON half.country = h.country AND 2 * half.confirmed <= h.confirmed
-WHERE h.confirmed >= 100
-GROUP BY h.country, h.report_day, h.confirmed
+SELECT t.country, t.report_day, t.confirmed, (t.report_day - max(half.report_day))::INT AS doubling_days
+FROM standing_totals t
+LEFT JOIN standing_totals half
+    ON half.country = t.country AND half.report_day < t.report_day AND 2 * half.confirmed <= t.confirmed
+WHERE t.confirmed >= 100
+GROUP BY t.country, t.report_day, t.confirmed

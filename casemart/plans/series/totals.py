@@ -1,14 +1,17 @@
 """National cumulative series, from sites that report on different days."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.numbers import rate
 from casemart.operators.series import carry_forward, daily_readings, last_reading_day, standing_totals
 from casemart.sources.lake import read_observations
+from casemart.workspace import materialize
 
 # Every power of ten that a bigint can reach.
 _THRESHOLDS = [10**exponent for exponent in range(19)]
+# A day is matched only with the rises that pass through its own step of a logarithmic scale.
+_STEPS_PER_DOUBLING = 16
 
 
 def country_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +44,22 @@ def outbreak_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 def doubling_times(spark: SparkSession, data_dir: str, min_cases: int = 100) -> DataFrame:
     """Count, for each country and day, the days since its total was at most half as large.
 
-    ``confirmed`` is the highest total so far, so a recount does not restart the clock. ``doubling_days`` is
-    null while the country's very first total is still more than half of it.
+    ``confirmed`` is the day's total as ``country_daily_totals`` gives it. ``doubling_days`` reaches back to the
+    latest earlier day with at most half of it, and is null if there is none. The total rose past that half on
+    the very next day, so only such rises need to be searched.
     """
-    so_far = Window.partitionBy("country").orderBy("report_day")
-    highest = F.max("confirmed").over(so_far).alias("confirmed")
-    daily = country_daily_totals(spark, data_dir).select("country", "report_day", highest)
-    # Each day stands on one scale twice: as a question at its total, and as an answer at double its total.
-    is_question = F.col("is_question")
-    on_scale = daily.withColumn("is_question", F.explode(F.lit([False, True])))
-    scale = Window.partitionBy("country").orderBy(F.col("confirmed") * F.when(is_question, 1).otherwise(2))
-    half_day = F.max(F.when(~is_question, F.col("report_day"))).over(scale)
-    answered = on_scale.withColumn("doubling_days", F.datediff("report_day", half_day))
-    return answered.where(is_question & (F.col("confirmed") >= max(min_cases, 1))).drop("is_question")
+    next_total = F.lead("confirmed").over(Window.partitionBy("country").orderBy("report_day")).alias("next_total")
+    daily = materialize(country_daily_totals(spark, data_dir).select("country", "report_day", "confirmed", next_total))
+    total, low, high = F.col("confirmed"), F.col("low"), F.col("high")
+
+    def step(amount: Column) -> Column:
+        return F.floor(F.log2(F.greatest(amount, F.lit(1))) * _STEPS_PER_DOUBLING)
+
+    doubled = (2 * total).alias("low"), (2 * F.col("next_total")).alias("high")
+    rises = daily.select("country", F.col("report_day").alias("day"), *doubled).where(low < high)
+    rises = rises.withColumn("step", F.explode(F.sequence(step(low), step(high))))
+    days = daily.where(total >= max(min_cases, 1)).withColumn("step", step(total))
+    was_half = (F.col("day") < F.col("report_day")) & (low <= total)
+    return days.join(rises, ["country", "step"], "left").groupBy("country", "report_day", "confirmed").agg(
+        F.datediff("report_day", F.max(F.when(was_half, F.col("day")))).alias("doubling_days")
+    )
