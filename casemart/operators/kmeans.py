@@ -1,16 +1,18 @@
 """K-means whose result depends on the rows alone, not on how they happen to be partitioned.
 
 Spark ML seeds its centres from per-partition random draws, so a rerun on another cluster can give other
-groups. Here the seeds come from the vectors with the smallest hashes; Lloyd's passes then use every row.
+groups. Here every draw is a hash of the vector. Seeding and Lloyd's passes use every row, and only centres
+are ever collected.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SEED_VECTORS = 2000
-_SEED_TRIALS = 8
-_SEED_PASSES = 30
+logger = logging.getLogger(__name__)
+
 _MAX_PASSES = 50
 # The passes end once no more than this share of the rows would still change cluster.
 _UNSETTLED_SHARE = 0.01
@@ -23,18 +25,17 @@ def cluster_vectors(frame: DataFrame, vector: str, clusters: int, seed: int = 0)
 
     All clusters are used if there are that many distinct vectors. ``frame`` is read often: store it first.
     """
-    distinct = frame.select(vector).distinct()
-    seeds = distinct.orderBy(F.xxhash64(F.lit(seed), vector), vector).limit(_SEED_VECTORS).collect()
-    if not seeds:
+    centres = _seed_centres(frame, vector, clusters, seed)
+    if not len(centres):
         return frame.withColumns({"cluster_no": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
-    centres = _seed_centres(np.array([row[0] for row in seeds]), clusters, np.random.default_rng(seed))
-    means = _cluster_means(frame, vector, centres)
+    means, _ = _cluster_means(frame, vector, centres, centres)
     for _ in range(_MAX_PASSES):
-        moved = means.round(_CENTRE_DECIMALS)
-        would_change = (_nearest(vector, moved)["number"] != _nearest(vector, centres)["number"]).cast("int")
-        if frame.agg(F.avg(would_change)).first()[0] <= _UNSETTLED_SHARE:
+        moved, moved_means, changed_share = _next_centres(frame, vector, means.round(_CENTRE_DECIMALS), centres)
+        if changed_share <= _UNSETTLED_SHARE:
             break
-        centres, means = _with_all_clusters_used(frame, vector, moved)
+        centres, means = moved, moved_means
+    else:
+        logger.warning("k-means ended after %d passes with %.1f%% of rows moving", _MAX_PASSES, 100 * changed_share)
     assigned = frame.withColumn("cluster_no", _nearest(vector, centres)["number"])
     own_mean = F.get(_matrix(means), "cluster_no")
     return assigned.withColumn("distance", F.sqrt(_squared_distance(vector, own_mean)))
@@ -57,45 +58,42 @@ def _nearest(vector: str, centres: np.ndarray) -> Column:
     return F.array_min(F.transform(_matrix(centres), scored))
 
 
-def _cluster_means(frame: DataFrame, vector: str, centres: np.ndarray) -> np.ndarray:
-    """The mean of the vectors nearest to each centre; NaN where there is none."""
-    assigned = frame.select(vector, _nearest(vector, centres)["number"].alias("cluster_no"))
-    entries = assigned.select("cluster_no", F.posexplode(vector).alias("axis", "value"))
-    cluster_nos, axes, averages = zip(*entries.groupBy("cluster_no", "axis").avg("value").collect())
+def _cluster_means(frame: DataFrame, vector: str, centres: np.ndarray, former: np.ndarray) -> tuple[np.ndarray, float]:
+    """The mean of the vectors nearest to each centre, NaN for none; and the share that ``former`` placed elsewhere."""
+    now, before = (_nearest(vector, choice)["number"] for choice in (centres, former))
+    assigned = frame.select(vector, now.alias("now"), before.alias("before"))
+    mean = F.array(*[F.avg(F.col(vector)[axis]) for axis in range(centres.shape[1])])
+    found = assigned.groupBy("now").agg(mean, F.count_if(F.col("now") != F.col("before")), F.count("*")).collect()
+    cluster_nos, averages, changed, sizes = zip(*found)
     means = np.full(centres.shape, np.nan)
-    means[cluster_nos, axes] = averages
-    return means
+    means[list(cluster_nos)] = averages
+    return means, sum(changed) / sum(sizes)
+
+
+def _next_centres(
+    frame: DataFrame, vector: str, centres: np.ndarray, former: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The centres with their ``_cluster_means``, after moving any that attracts nothing to the worst-served vector."""
+    while True:
+        means, changed_share = _cluster_means(frame, vector, centres, former)
+        if not np.isnan(means).any():
+            return centres, means, changed_share
+        worst_served = frame.orderBy(_nearest(vector, centres)["distance"].desc(), vector).first()[vector]
+        centres[np.isnan(means[:, 0]).argmax()] = worst_served
 
 
-def _with_all_clusters_used(frame: DataFrame, vector: str, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Move each centre that attracts no vector to the worst-served vector. Returns centres and cluster means."""
-    while np.isnan(means := _cluster_means(frame, vector, centres)).any():
-        worst_served = frame.orderBy(_nearest(vector, centres)["distance"].desc(), vector).first()[vector]
-        unused = np.isnan(means[:, 0]).argmax()
-        centres = np.vstack([np.delete(centres, unused, axis=0), worst_served])
-    return centres, means
-
-
-def _seed_centres(vectors: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ starts on the seed vectors. Every centre is the nearest to one of them."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([((vectors - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
-
-    def trial() -> np.ndarray:
-        centres = vectors[[random.integers(len(vectors))]]
-        while len(centres) < min(clusters, len(vectors)):
-            gaps = squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(vectors, p=gaps / gaps.sum())])
-        owners = squared_distances(centres).argmin(axis=1)
-        for _ in range(_SEED_PASSES):
-            moved = np.array([vectors[owners == number].mean(axis=0) for number in range(len(centres))])
-            previous, owners = owners, squared_distances(moved).argmin(axis=1)
-            if len(np.unique(owners)) < len(centres):
-                break
-            centres = moved
-            if (owners == previous).all():
-                break
-        return centres
-
-    return min((trial() for _ in range(_SEED_TRIALS)), key=lambda c: squared_distances(c).min(axis=1).sum())
+def _seed_centres(frame: DataFrame, vector: str, clusters: int, seed: int) -> np.ndarray:
+    """K-means++: each centre is drawn in proportion to its squared distance from those before, in one pass.
+
+    Every vector gets an exponential waiting time from its hash, divided by that weight, and the shortest wins.
+    """
+    centres = []
+    for turn in range(clusters):
+        weight = _nearest(vector, np.array(centres))["distance"] if centres else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(turn), vector), 12) + 0.5) / 2**52
+        waits = frame.select(F.try_divide(-F.log(uniform), weight).alias("wait"), vector)
+        winner = waits.orderBy(F.asc_nulls_last("wait"), vector).first()
+        if winner is None or winner["wait"] is None:
+            break
+        centres.append(winner[vector])
+    return np.array(centres)

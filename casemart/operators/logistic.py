@@ -5,6 +5,7 @@ which the best size has a closed form, and the best start is then polished by da
 Series are fitted a few hundred at a time as matrices, inside the tasks that hold them.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -125,7 +126,9 @@ class _Series:
             parameters[active], damping[active], gain = rest._burst(parameters[active], damping[active])
             active = active[gain > _SETTLED_GAIN]
             if not len(active):
-                break
+                return parameters
+        message = "%d growth curves were still improving after %d bursts; their best fits so far are kept"
+        logging.getLogger(__name__).warning(message, len(active), _MAX_BURSTS)
         return parameters
 
     def _burst(self, parameters: np.ndarray, damping: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

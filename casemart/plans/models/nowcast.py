@@ -1,28 +1,35 @@
 """Nowcasting: what the last days' national totals will be once late and corrected reports are in.
 
-The change log is replayed into a reporting triangle, the total of each country and day as it was known on
-each later day. That shows by what factor totals of a given age grew while they settled. The factors are
-very uneven, as one overdue report can add a whole site, so their median is used and not their mean, and
-countries are pooled only with others that have about as many sites.
+The change log is replayed into a reporting triangle: the count of each site and day as it was known on each later
+day. A site whose reports are overdue is short by about its recent pace for the days that they would cover. The whole
+log shows how much of such a shortfall really arrived, by the day's age and the number of overdue reports, and by
+what factor counts that were up to date got revised. Sites are estimated one by one, and then summed.
+Sites also turn up for the first time, with their whole count. A country gets those only if it is so large that some
+are nearly certain; elsewhere they just widen the interval.
 """
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_day
-from casemart.functions.numbers import rate
-from casemart.operators.history import end_of_day_versions, replay
-from casemart.operators.series import carry_forward, counted_reports, standing_totals
+from casemart.functions.numbers import rate, wide
+from casemart.operators.history import end_of_day_versions
+from casemart.operators.series import counted_reports
 from casemart.schemas import SITE
 from casemart.sources.lake import read_changes, read_observations
 from casemart.sources.literals import no_rows
 from casemart.workspace import materialize
 
-_FACTOR_QUANTILES = {"nowcast": 0.5, "nowcast_low": 0.05, "nowcast_high": 0.95}
-# Countries are pooled in classes of 1 to 3 sites, 4 to 15 sites, and so on.
+_INTERVAL_QUANTILES = {"nowcast_low": 0.05, "nowcast_high": 0.95}
+# For their intervals, countries are pooled in classes of 1 to 3 sites, 4 to 15 sites, and so on.
 _SIZE_CLASS_RATIO = 4.0
+# A precedent counts as between none and this many times its shortfall, so that a mistyped count teaches little.
+_MAX_ARRIVED_SHARE = 2.0
+# A new site is taken to bring the mean of these quantiles of its country's sites, which no mistyped count can sway.
+_TYPICAL_SITES = [step / 20 for step in range(1, 20)]
 _SCHEMA = (
     "country string, report_day date, known_on date, reported bigint, "
     "nowcast double, nowcast_low double, nowcast_high double, precedents bigint"
@@ -30,18 +37,13 @@ _SCHEMA = (
 
 
 def nowcast_recent_totals(
-    spark: SparkSession,
-    data_dir: str,
-    recent_days: int = 7,
-    settle_days: int = 7,
-    history_days: int = 28,
-    as_of: dt.date | None = None,
+    spark: SparkSession, data_dir: str, recent_days: int = 7, settle_days: int = 7, as_of: dt.date | None = None
 ) -> DataFrame:
     """Estimate what each country's total for each of the last days will read ``settle_days`` from now.
 
     ``reported`` is the total as known at the end of ``as_of``, by default the last day of the log; later
-    changes are not looked at. Low and high bound a 90% interval. ``precedents`` counts the settled totals of
-    the last ``history_days`` behind the estimate; with none, it is the reported total without an interval.
+    changes are not looked at. Low and high bound a 90% interval. ``precedents`` counts the settled totals behind
+    that interval; with none, the estimate is the reported total without an interval.
     """
     changes, commit_day = read_changes(spark, data_dir), calendar_day("changed_at")
     if as_of:
@@ -50,45 +52,118 @@ def nowcast_recent_totals(
     if first_day is None:
         return no_rows(spark, _SCHEMA)
     as_of = as_of or last_day
-    first_day = max(first_day, as_of - dt.timedelta(days=history_days))
+
+    def once_settled(value: str, *series: str) -> Column:
+        later = Window.partitionBy(*series, "report_day").orderBy("age").rangeBetween(settle_days, settle_days)
+        return F.max(value).over(later)
 
     versions = end_of_day_versions(read_observations(spark, data_dir), changes)
-    triangle = reporting_triangle(versions, first_day, as_of, first_day - dt.timedelta(days=recent_days - 1))
-    settled = Window.partitionBy("country", "report_day").orderBy("age").rangeBetween(settle_days, settle_days)
-    recent = materialize(
-        triangle.withColumn("age", F.datediff("known_on", "report_day"))
-        .withColumn("factor", rate(F.max("confirmed").over(settled), "confirmed"))
-        .withColumn("size_class", F.floor(F.log(_SIZE_CLASS_RATIO, "sites")))
-        .where(F.col("age") < recent_days)
+    triangle = reporting_triangle(versions, first_day, as_of, recent_days + settle_days)
+    sites = materialize(triangle.withColumn("settled", once_settled("reported", *SITE)))
+    totals = _estimate_sites(sites).groupBy("country", "report_day", "known_on", "age").agg(
+        F.sum("reported").alias("reported"),
+        F.sum("nowcast").alias("nowcast"),
+        F.count("*").alias("sites"),
+        F.percentile_approx("reported", _TYPICAL_SITES).alias("site_counts"),
+    )
+    outcomes = {"settled": once_settled("reported", "country"), "settled_sites": once_settled("sites", "country")}
+    recent = _add_newcomers(materialize(totals.withColumns(outcomes).where(F.col("age") < recent_days))).withColumns(
+        {"miss": rate("settled", "nowcast"), "size_class": F.floor(F.log(_SIZE_CLASS_RATIO, "sites"))}
     )
+    intervals = recent.groupBy("size_class", "age").agg(
+        F.percentile_approx("miss", list(_INTERVAL_QUANTILES.values())).alias("misses"),
+        F.count("miss").alias("precedents"),
+    )
+    bounds = [(F.col("nowcast") * F.col("misses")[i]).alias(name) for i, name in enumerate(_INTERVAL_QUANTILES)]
+    today = recent.where(F.col("known_on") == as_of).join(intervals, ["size_class", "age"])
+    return today.select("country", "report_day", "known_on", "reported", "nowcast", *bounds, "precedents")
+
+
+def reporting_triangle(versions: DataFrame, first_known: dt.date, last_known: dt.date, ages: int) -> DataFrame:
+    """Each site's ``reported`` count as of each ``known_on``, for the ``report_day`` of each ``age`` below ``ages``.
+
+    ``overdue`` is the number of reports that the site's rhythm lets one expect between its last reading and that
+    day, and ``shortfall`` the cases that they would bring at its recent pace.
+    """
+    readings = F.col("readings")
+    half = F.floor(F.size(readings) / 2).cast("int")
+
+    def median_over_pairs(apart: Column, measure: Callable[[Column, Column], Column]) -> Column:
+        later = F.slice(readings, apart + 1, F.size(readings))
+        values = F.sort_array(F.transform(later, lambda second, i: measure(readings[i], second)))
+        return F.get(values, F.floor(F.size(later) / 2).cast("int"))
 
-    factors = recent.groupBy("size_class", "age").agg(
-        F.percentile_approx("factor", list(_FACTOR_QUANTILES.values())).alias("factors"),
-        F.count("factor").alias("precedents"),
+    def days(first: Column, second: Column) -> Column:
+        return F.datediff(second["day"], first["day"])
+
+    def pace(first: Column, second: Column) -> Column:
+        return F.try_divide(second["confirmed"] - first["confirmed"], days(first, second))
+
+    habits = {
+        "rhythm": F.coalesce(median_over_pairs(F.lit(1), days), F.lit(1)),
+        "pace": F.greatest(median_over_pairs(half, pace), F.lit(0.0)),
+    }
+    aged = (
+        _known_readings(versions, first_known, last_known, ages)
+        .withColumns(habits)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(ages - 1))))
+        .withColumn("report_day", F.date_sub("known_on", "age"))
+        .withColumn("last", F.try_element_at(F.filter(readings, lambda r: r["day"] <= F.col("report_day")), F.lit(-1)))
+    )
+    overdue = F.floor(F.datediff("report_day", "last.day") / F.col("rhythm"))
+    return aged.where(readings[0]["day"] <= F.col("report_day")).select(
+        *SITE,
+        "report_day",
+        "known_on",
+        "age",
+        F.col("last.confirmed").alias("reported"),
+        overdue.alias("overdue"),
+        (overdue * F.col("rhythm") * F.col("pace")).alias("shortfall"),
     )
-    estimates = {name: F.col("confirmed") * F.col("factors")[i] for i, name in enumerate(_FACTOR_QUANTILES)}
-    estimates["nowcast"] = F.coalesce(estimates["nowcast"], "confirmed")
-    today = recent.where(F.col("known_on") == as_of).join(factors, ["size_class", "age"]).withColumns(estimates)
-    reported = F.col("confirmed").alias("reported")
-    return today.select("country", "report_day", "known_on", reported, *estimates, "precedents")
 
 
-def reporting_triangle(versions: DataFrame, first_known: dt.date, last_known: dt.date, first_day: dt.date) -> DataFrame:
-    """Each country's ``confirmed`` and ``sites`` per ``report_day`` from ``first_day``, as of each ``known_on``.
+def _known_readings(versions: DataFrame, first_known: dt.date, last_known: dt.date, ages: int) -> DataFrame:
+    """Per site and ``known_on``: the array of its ``readings`` of the last ``ages`` days, and of the one before.
 
-    Of the reports before ``first_day`` only a site's latest matters, so the rest go before the replay.
+    A version is replayed only until a later day's report, never changed since, has itself grown that old.
     """
-    latest = F.max(F.struct("report_day", "uuid", "confirmed", "deaths")).alias("latest")
-    counted_on = F.greatest("report_day", F.lit(first_day)).alias("day")
-    candidates = counted_reports(versions).groupBy(*SITE, counted_on, "known_from", "known_until").agg(latest)
-    known_days = [first_known + dt.timedelta(days=n) for n in range((last_known - first_known).days + 1)]
-    readings = (
-        replay(candidates, F.lit(known_days))
-        .where(F.col("day") <= F.col("known_on"))
-        .groupBy("known_on", *SITE, F.col("day").alias("report_day"))
-        .agg(F.max("latest").alias("latest"))
-        .select("known_on", *SITE, "report_day", "latest.confirmed", "latest.deaths")
+    latest = F.max(F.struct("uuid", wide("confirmed").alias("confirmed"))).alias("latest")
+    reports = counted_reports(versions).groupBy(*SITE, "report_day", "known_from", "known_until").agg(latest)
+    grown_old = F.when(F.col("known_until").isNull(), F.greatest("known_from", F.date_add("report_day", ages)))
+    newest_first = Window.partitionBy(*SITE).orderBy(-F.unix_date("report_day"))
+    outdated = F.min(grown_old).over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
+    periods = reports.withColumns(
+        {
+            "first": F.greatest("known_from", "report_day", F.lit(first_known)),
+            "last": F.least(F.date_sub(F.least("known_until", outdated), 1), F.lit(last_known)),
+        }
+    )
+    replayed = periods.where("first <= last").withColumn("known_on", F.explode(F.sequence("first", "last")))
+    daily = replayed.groupBy(*SITE, "known_on", "report_day").agg(F.max("latest")["confirmed"].alias("confirmed"))
+    reading = F.struct(F.col("report_day").alias("day"), "confirmed")
+    return daily.groupBy(*SITE, "known_on").agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+
+
+def _estimate_sites(sites: DataFrame) -> DataFrame:
+    """Add each site's ``nowcast``. The lessons have a row per age and power of two, so they can be broadcast."""
+    reported, shortfall = F.col("reported"), F.col("shortfall")
+    classed = sites.withColumn("lateness", F.ceil(F.log2(F.col("overdue") + 1)))
+    arrived = rate(F.col("settled") - reported, shortfall)
+    bounded = F.when(arrived.isNotNull(), F.least(F.greatest(arrived, F.lit(0.0)), F.lit(_MAX_ARRIVED_SHARE)))
+    lessons = classed.groupBy("age", "lateness").agg(
+        F.avg(bounded).alias("arrives"),
+        F.percentile_approx(F.when(F.col("overdue") == 0, rate("settled", reported)), 0.5).alias("revision"),
     )
-    series = ["known_on", "country"]
-    totals = carry_forward(standing_totals(readings, series), series, "report_day", through=F.col("known_on"))
-    return totals.select(*series, "report_day", "confirmed", "sites")
+    nowcast = reported * F.coalesce("revision", F.lit(1.0)) + shortfall * F.zeroifnull("arrives")
+    return classed.join(F.broadcast(lessons), ["age", "lateness"]).withColumn("nowcast", nowcast)
+
+
+def _add_newcomers(totals: DataFrame) -> DataFrame:
+    """Raise ``nowcast`` by the new sites that are expected, where there is a 95% chance of any."""
+    sites, settled_sites = F.col("sites"), F.col("settled_sites")
+    growth = rate(F.sum(settled_sites - sites), F.sum(F.when(settled_sites.isNotNull(), sites)))
+    by_age = F.broadcast(totals.groupBy("age").agg(F.greatest(growth, F.lit(0.0)).alias("site_growth")))
+    expected = sites * F.col("site_growth")
+    newcomers = F.when(F.exp(-expected) <= 0.05, expected).otherwise(0)
+    typical_count = F.aggregate("site_counts", F.lit(0.0), lambda a, b: a + b) / len(_TYPICAL_SITES)
+    return totals.join(by_age, "age").withColumn("nowcast", F.col("nowcast") + newcomers * typical_count)

@@ -3,7 +3,8 @@
 Follows Cori et al., American Journal of Epidemiology 178(9), 2013. A week's cases are taken as Poisson
 with mean R times the week's infection pressure, which is earlier cases weighted by the serial interval.
 With a gamma prior, R then has a gamma posterior in closed form, so the whole estimate is sums and windows.
-The interval covers chance in transmission only: a backlog that is reported at once still reads as growth.
+Reports vary far more than Poisson counts do, so the evidence is scaled down by their measured dispersion: a
+backlog that is reported at once then weighs about as much as a single case.
 """
 
 from statistics import NormalDist
@@ -24,8 +25,11 @@ _INFECTIOUS_WEEKS = 3
 _WARM_UP_DAYS = 14
 # The prior has mean 1 and the weight of a single case.
 _PRIOR_SHAPE = _PRIOR_RATE = 1.0
-# Under less pressure than this a week says next to nothing about R, and gets no row.
+# Under less pressure than this a week says next to nothing about R.
 _MIN_PRESSURE = 1.0
+# A site's last reading waits for the next if its pace is over this many times the recent one, plus so many cases.
+_DOUBTED_FACTOR, _DOUBTED_CASES, _RECENT_READINGS = 5, 20, 7
+_EVIDENCE = ("cases", "pressure", "variance", "recent_cases")
 
 
 def reproduction_number(
@@ -37,28 +41,35 @@ def reproduction_number(
 ) -> DataFrame:
     """Estimate R per week for every site and country, with a credible interval and a verdict on the trend.
 
-    ``scope`` is ``site`` or ``country``; a country's rows have no coordinates and pool its sites.
+    ``scope`` is ``site`` or ``country``; a country's rows have no coordinates and pool its sites. Every week
+    from a site's first reading to its last has a row, the running week for the days seen so far. Where R cannot
+    be told, the estimates are null and ``reason`` says why: ``too_early`` in the site's first weeks, ``no_news``
+    since its count last changed believably, or ``too_few_cases``. Countries leave the first two kinds out.
     """
     weights = serial_interval_weights(serial_mean_days, serial_sd_days)
     site_weeks = _with_pressure(_daily_cases(read_observations(spark, data_dir)), weights)
     scopes = site_weeks.groupingSets([[*SITE, "week_start"], ["country", "week_start"]], *SITE, "week_start").agg(
         F.when(F.grouping("lat_") == 0, "site").otherwise("country").alias("scope"),
-        F.sum("cases").alias("cases"),
-        F.sum("pressure").alias("pressure"),
+        *[F.sum(F.when(F.col("reason").isNull(), F.col(name))).alias(name) for name in _EVIDENCE],
+        F.min("reason").alias("reason"),
     )
-    shape, rate = F.col("cases") + _PRIOR_SHAPE, F.col("pressure") + _PRIOR_RATE
+    pressure = F.col("pressure")
+    dispersion = F.when(pressure >= _MIN_PRESSURE, F.greatest(F.try_divide("variance", "recent_cases"), F.lit(1.0)))
+    shape, rate = F.col("cases") / dispersion + _PRIOR_SHAPE, pressure / dispersion + _PRIOR_RATE
     low, high = (_gamma_quantile(shape, rate, 0.5 + side * credibility / 2) for side in (-1, 1))
-    trend = F.when(low > 1, "growing").when(high < 1, "shrinking").otherwise("uncertain")
-    return scopes.where(F.col("pressure") >= _MIN_PRESSURE).select(
+    trend = F.when(low > 1, "growing").when(high < 1, "shrinking").when(dispersion.isNotNull(), "uncertain")
+    return scopes.select(
         "scope",
         *SITE,
         "week_start",
         "cases",
         "pressure",
+        dispersion.alias("dispersion"),
         (shape / rate).alias("r_mean"),
         low.alias("r_low"),
         high.alias("r_high"),
         trend.alias("trend"),
+        F.when(pressure.isNull(), F.col("reason")).when(pressure < _MIN_PRESSURE, "too_few_cases").alias("reason"),
     )
 
 
@@ -70,46 +81,85 @@ def serial_interval_weights(mean_days: float, sd_days: float) -> np.ndarray:
     return np.concatenate([[0.0], density / density.sum()])
 
 
-def _daily_cases(observations: DataFrame) -> DataFrame:
-    """New cases per site and ``day``. A reading's are spread evenly over the days since the one before.
+def _believable_counts(observations: DataFrame) -> DataFrame:
+    """Each reading's ``count``, with mistyped ones mended, which would otherwise pass for outbreaks.
 
-    Each count is first replaced by the median of itself and its neighbours. That leaves a rising series as
-    it is, but removes a lone mistyped count, which would otherwise pass for an outbreak.
+    A count becomes the median of itself and its neighbours, which leaves a rising series as it is. The last has
+    no neighbour to confirm it, so after an unlikely leap it is taken to repeat the one before.
     """
     timeline = Window.partitionBy(*SITE).orderBy("report_day")
     around = [F.coalesce(F.lag("confirmed", step).over(timeline), "confirmed") for step in (1, 0, -1)]
-    readings = daily_readings(observations).withColumn("count", wide(F.sort_array(F.array(*around))[1]))
-    steps = readings.select(
+    readings = daily_readings(observations).select(
         *SITE,
         "report_day",
-        F.datediff("report_day", F.lag("report_day").over(timeline)).alias("days"),
-        F.greatest(F.col("count") - F.lag("count").over(timeline), F.lit(0)).alias("rise"),
-    ).where(F.col("days").isNotNull())
+        wide(F.sort_array(F.array(*around))[1]).alias("count"),
+        F.lead("report_day").over(timeline).isNull().alias("is_last"),
+    )
+    count, before, day_before = F.col("count"), F.lag("count").over(timeline), F.lag("report_day").over(timeline)
+    recent = timeline.rowsBetween(-1 - _RECENT_READINGS, -1)
+    pace = F.try_divide(before - F.min(count).over(recent), F.datediff(day_before, F.min("report_day").over(recent)))
+    likely_rise = _DOUBTED_FACTOR * pace * F.datediff("report_day", day_before) + _DOUBTED_CASES
+    is_doubted = F.col("is_last") & (count - before > likely_rise)
+    return readings.withColumn("count", F.when(is_doubted, before).otherwise(count))
+
+
+def _daily_cases(observations: DataFrame) -> DataFrame:
+    """New ``cases`` per site and ``day``; null on its first day and after ``last_news``, its count's last change.
+
+    A rise is spread evenly over the days since the count last changed, so a frozen feed's catch-up is no outbreak.
+    A recount that lowers the count says nothing of new cases, which are taken to go on as before.
+    """
+    timeline = Window.partitionBy(*SITE).orderBy("report_day")
+    rise = F.col("count") - F.lag("count").over(timeline)
+    marked = _believable_counts(observations).withColumn("is_repeat", rise.eqNullSafe(0))
+    days = F.coalesce(F.datediff("report_day", F.lag("report_day").over(timeline)), F.lit(1))
+    steps = marked.where(~F.col("is_repeat") | F.col("is_last")).withColumns({"days": days, "pace": rise / days})
+    pace, all_time = F.col("pace"), Window.partitionBy(*SITE)
+    steps = steps.withColumns(
+        {
+            "cases": F.when(pace != 0, F.zeroifnull(F.last(F.when(pace > 0, pace), ignorenulls=True).over(timeline))),
+            "last_news": F.max(F.when(pace != 0, F.col("report_day"))).over(all_time),
+        }
+    )
     spread = steps.withColumn("back", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
-    cases = F.col("rise") / F.col("days")
-    return spread.select(*SITE, F.date_sub("report_day", "back").alias("day"), cases.alias("cases"))
+    return spread.select(*SITE, F.date_sub("report_day", "back").alias("day"), "cases", "last_news")
 
 
 def _with_pressure(daily: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Per site and fully observed week: its ``cases`` and the ``pressure`` from that week and those before.
+    """Per site and week: its ``cases``, the ``pressure`` on their days, and the ``reason`` if it is no evidence.
 
-    How much of a day's infectiousness lands a given number of weeks later depends only on its weekday.
+    ``variance`` and ``recent_cases`` cover all weeks that exert pressure. The variance is that of the daily cases
+    around their trend: a second difference of independent counts has six times the variance of one.
     """
+    cases, cumulative = F.col("cases"), F.lit(np.cumsum(weights))
     later_weeks = range(_INFECTIOUS_WEEKS + 1)
 
-    def passed_on(weeks: int) -> Column:
-        shares = [weights[(weekday + np.arange(len(weights))) // 7 == weeks].sum() for weekday in range(7)]
-        return F.sum(F.col("cases") * F.lit(np.array(shares))[F.weekday("day")])
-
-    site_weeks = daily.groupBy(*SITE, week_start("day").alias("week_start")).agg(
-        F.sum("cases").alias("cases"),
-        F.count("*").alias("days"),
-        *[passed_on(weeks).alias(f"passed_on_{weeks}") for weeks in later_weeks],
+    def shown_by_end_of(weeks: int) -> Column:
+        """The share of a day's infections that show by the end of a later week, or by the last news."""
+        days = F.least(7 * weeks + 6 - F.weekday("day"), F.datediff("last_news", "day"), F.lit(len(weights) - 1))
+        return cumulative[F.greatest(days, F.lit(0))]
+
+    by_day = Window.partitionBy(*SITE).orderBy("day")
+    bend = sum(F.coalesce(F.lag(cases, step).over(by_day), cases) for step in (1, -1)) - 2 * cases
+    passed_on = {weeks: cases * (shown_by_end_of(weeks) - shown_by_end_of(weeks - 1)) for weeks in later_weeks}
+    site_weeks = daily.withColumn("bend", bend).groupBy(*SITE, week_start("day").alias("week_start")).agg(
+        F.sum(cases).alias("cases"),
+        F.count(cases).alias("days"),
+        F.sum(F.col("bend") ** 2 / 6).alias("variance"),
+        *[F.zeroifnull(F.sum(share)).alias(f"passed_on_{weeks}") for weeks, share in passed_on.items()],
+    )
+    by_week = Window.partitionBy(*SITE).orderBy("week_start")
+    recent = by_week.rowsBetween(-_INFECTIOUS_WEEKS, 0)
+    is_early = F.sum("days").over(by_week) - F.col("days") < _WARM_UP_DAYS
+    is_silent = cases.isNull() & (F.row_number().over(by_week) > 1)
+    return site_weeks.withColumns(
+        {
+            "pressure": sum(F.lag(f"passed_on_{weeks}", weeks, 0.0).over(by_week) for weeks in later_weeks),
+            "variance": F.sum("variance").over(recent),
+            "recent_cases": F.sum(cases).over(recent),
+            "reason": F.when(is_silent, "no_news").when(is_early, "too_early"),
+        }
     )
-    timeline = Window.partitionBy(*SITE).orderBy("week_start")
-    received = [F.lag(f"passed_on_{weeks}", weeks, 0.0).over(timeline) for weeks in later_weeks]
-    history = {"pressure": sum(received), "days_before": F.sum("days").over(timeline) - F.col("days")}
-    return site_weeks.withColumns(history).where((F.col("days") == 7) & (F.col("days_before") >= _WARM_UP_DAYS))
 
 
 def _gamma_quantile(shape: Column, rate: Column, probability: float) -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from casemart.operators import kmeans
+from casemart.operators import logistic as logistic_fitting
 from casemart.plans.models.curves import curve_shape_clusters, growth_curve_fit
 from casemart.plans.models.expectations import population_regression
 from casemart.plans.models.forecast import weekly_case_forecast
@@ -86,14 +87,13 @@ def test_growth_curve_recovers_known_parameters(spark, tmp_path):
     assert (fit.final_size, fit.rate, fit.midpoint) == pytest.approx((1e6, 0.11, 55.5), rel=1e-3)
 
 
-@pytest.mark.parametrize(("lake", "seed_vectors"), [("medium_lake", 2000), ("medium_lake", 12), ("awkward_lake", 2000)])
-def test_sites_lie_nearest_to_their_own_cluster_mean(spark, request, monkeypatch, lake, seed_vectors):
-    monkeypatch.setattr(kmeans, "_SEED_VECTORS", seed_vectors)
+@pytest.mark.parametrize(("lake", "seed"), [("medium_lake", 0), ("medium_lake", 12), ("awkward_lake", 0)])
+def test_sites_lie_nearest_to_their_own_cluster_mean(spark, request, lake, seed):
     data_dir = request.getfixturevalue(lake)
     rises = "SELECT country, lat_, long_, strftime(report_day, '%Y%m') AS m, new_confirmed FROM increments"
     monthly = select(f"{rises} WHERE new_confirmed > 0", data_dir).to_pandas()
     cases = monthly.pivot_table("new_confirmed", list(SITE), "m", "sum", fill_value=0)
-    found = as_pandas(curve_shape_clusters(spark, data_dir)).set_index(list(SITE))
+    found = as_pandas(curve_shape_clusters(spark, data_dir, seed=seed)).set_index(list(SITE))
     assert len(found) == len(cases)
     found = found.loc[cases.index]
     assert (found["cases"] == cases.sum(axis=1)).all() and set(found["cluster_no"]) == set(range(6))
@@ -118,6 +118,20 @@ def test_cluster_that_runs_empty_is_restarted(spark, monkeypatch):
     assert {row.cluster_no for row in kmeans.cluster_vectors(points, "v", 3).collect()} == {0, 1, 2}
 
 
+def test_seeding_sees_a_lone_vector_among_many(spark):
+    points = spark.range(20_000).selectExpr("array(double(if(id = 12345, 1e6, id / 20000))) AS v")
+    assert [1e6] in kmeans._seed_centres(points, "v", 2, seed=0).tolist()
+
+
+def test_reaching_a_pass_limit_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "_seed_centres", lambda *_: np.array([[0.0], [1.0]]))
+    kmeans.cluster_vectors(spark.range(100).selectExpr("array(double(id)) AS v"), "v", 2)
+    monkeypatch.setattr(logistic_fitting, "_MAX_BURSTS", 1)
+    logistic_fitting._fit_in_groups([np.arange(70)], [1e6 * logistic(np.arange(70), 0.11, 55.5)])
+    assert "k-means ended after 1 passes" in caplog.text and "1 growth curves were still improving" in caplog.text
+
+
 def assert_least_squares(spark, data_dir, out_dir):
     usable = "confirmed > 0 AND population > 0 AND density > 0 AND isfinite(density)"
     rows = select(f"FROM reported_totals JOIN country_figures USING (country) WHERE {usable}", data_dir)
@@ -192,6 +206,8 @@ def test_reproduction_number_recovers_a_simulated_outbreak(spark, tmp_path):
     # A mistyped count, made up for the test.
     series["Land 0"][38] = 2**31 - 1
     found = as_pandas(reproduction_number(spark, series_lake(tmp_path, **series))).query("scope == 'site'")
+    assert list(found["reason"].dropna()) == ["too_early"] * 30 * 3
+    found = found[found["reason"].isna()]
     r = found["country"].map(truth)
     assert len(found) == 30 * 8
     assert (found["r_mean"] - r).abs().max() < 0.25
@@ -199,10 +215,41 @@ def test_reproduction_number_recovers_a_simulated_outbreak(spark, tmp_path):
     assert set(found["trend"][r > 1]) == {"growing"} and "growing" not in set(found["trend"][r < 1])
 
 
+def test_faults_in_a_steady_series_are_not_growth(spark, tmp_path):
+    # The faults are made up for the test. The last week has five days so far.
+    steady = 45 * np.arange(1, 76)
+    faulty = {name: steady.copy() for name in ("frozen", "overflowed", "transposed", "backlog")}
+    faulty["frozen"][40:56] = steady[39]
+    faulty["overflowed"][-1] = 2**31 - 1
+    faulty["transposed"][-1] = 3735
+    faulty["backlog"][45:] += 5000
+    found = as_pandas(reproduction_number(spark, series_lake(tmp_path, **faulty))).query("reason != 'too_early'")
+    assert len(found) == 2 * 4 * 8 and found["week_start"].max() == day(70).date()
+    assert set(found["trend"]) == {"uncertain"}
+    assert ((found["r_low"] < 1) & (1 < found["r_high"])).all()
+    assert found.query("country != 'backlog'")["r_mean"].to_numpy() == pytest.approx(1, abs=0.01)
+
+
+def test_week_without_an_estimate_says_why(spark, tmp_path):
+    stuck, sparse = [min(on, 27) * 50 for on in range(35)], [on // 34 for on in range(35)]
+    found = reproduction_number(spark, series_lake(tmp_path, once=[7], stuck=stuck, sparse=sparse))
+    reasons = as_pandas(found.where("scope = 'site'")).sort_values("week_start").groupby("country")["reason"]
+    assert reasons.agg(list).to_dict() == {
+        "once": ["too_early"],
+        "stuck": ["too_early"] * 3 + [None, "no_news"],
+        "sparse": ["too_early"] * 3 + ["too_few_cases"] * 2,
+    }
+
+
 @pytest.mark.parametrize("lake", LAKES)
 def test_reproduction_number_is_ordered_and_pools_sites_by_country(spark, request, lake):
     found = as_pandas(reproduction_number(spark, request.getfixturevalue(lake)))
     assert not found.duplicated([*SITE, "week_start"]).any()
+    weeks = "SELECT DISTINCT country, lat_, long_, week_start FROM readings"
+    site_weeks = select(weeks, request.getfixturevalue(lake)).to_pandas()
+    assert len(site_weeks.merge(found)) == len(site_weeks)
+    assert (found["reason"].isna() == found["r_mean"].notna()).all()
+    found = found[found["reason"].isna()]
     assert ((0 <= found["r_low"]) & (found["r_low"] < found["r_mean"]) & (found["r_mean"] < found["r_high"])).all()
     cases = found.pivot_table("cases", ["country", "week_start"], "scope", "sum", fill_value=0)
     assert (cases["country"] >= cases["site"] * (1 - 1e-12)).all()
@@ -244,11 +291,21 @@ def test_nowcast_starts_from_the_totals_as_last_known(spark, request, lake):
     assert_same_rows(found, select(totals, data_dir))
 
 
-def test_nowcast_is_closer_to_later_totals_than_the_reported_ones(spark, large_lake):
-    later = as_pandas(nowcast_recent_totals(spark, large_lake, recent_days=12))
-    as_of = later["known_on"].max() - dt.timedelta(days=5)
-    found = as_pandas(nowcast_recent_totals(spark, large_lake, settle_days=5, as_of=as_of))
-    found = found.merge(later, on=["country", "report_day"], suffixes=("", "_later"))
-    outcome = found["reported_later"]
-    assert (found["nowcast"] - outcome).abs().mean() < 0.95 * (found["reported"] - outcome).abs().mean()
-    assert outcome.between(found["nowcast_low"], found["nowcast_high"]).mean() > 0.8
+def test_nowcast_adds_the_pace_of_overdue_reports_and_learns_from_the_whole_log(spark, tmp_path):
+    log = [change(on, "insert", report(on, on, 10 * on), at=on + 2) for on in range(1, 61)]
+    found = nowcast_recent_totals(spark, write_lake(tmp_path, observation_changes=log), recent_days=3, settle_days=3)
+    rows = found.orderBy("report_day").select("reported", "nowcast", "precedents").collect()
+    assert rows == [(600, 600, 57), (600, 610, 57), (600, 620, 57)]
+
+
+@pytest.mark.parametrize(("lake", "error_ratio"), [("medium_lake", 1.0), ("large_lake", 0.95)])
+def test_nowcast_is_closer_to_later_totals_than_the_reported_ones(spark, request, lake, error_ratio):
+    data_dir = request.getfixturevalue(lake)
+    last_day = select("SELECT max(changed_at)::DATE FROM observation_changes", data_dir)[0][0].as_py()
+    for settled_on in (last_day, last_day - dt.timedelta(days=2)):
+        later = as_pandas(nowcast_recent_totals(spark, data_dir, recent_days=12, settle_days=1, as_of=settled_on))
+        found = nowcast_recent_totals(spark, data_dir, settle_days=5, as_of=settled_on - dt.timedelta(days=5))
+        found = as_pandas(found).merge(later, on=["country", "report_day"], suffixes=("", "_later"))
+        outcome = found["reported_later"]
+        assert (found["nowcast"] - outcome).abs().mean() < error_ratio * (found["reported"] - outcome).abs().mean()
+        assert outcome.between(found["nowcast_low"], found["nowcast_high"]).mean() > 0.8
