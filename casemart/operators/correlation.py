@@ -25,9 +25,8 @@ def correlated_series(
 
     ``shared`` counts the periods that both have, and ``pearson_r`` is taken over those.
     """
-    series = materialize(
-        points.groupBy("key").agg(F.collect_list(F.struct("period", "value")).alias("points"))
-    )
+    gathered = points.groupBy("key").agg(F.collect_list(F.struct("period", "value")).alias("points"))
+    series = materialize(gathered.where(F.size("points") >= min_shared))
     blocks = max(1, math.ceil(series.count() / block_size))
     dealt = series.select(
         "key",

@@ -43,8 +43,7 @@ def describe_numbers(table: DataFrame) -> DataFrame:
         for column_no, (field, number) in enumerate(zip(fields, numbers))
     ]
     moments = table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-    values = table.select(F.posexplode(F.array(*numbers)).alias("column_no", "value")).dropna()
-    quartiles = exact_quantiles(values, QUARTILES)
+    quartiles = exact_quantiles(table, numbers, QUARTILES)
     return moments.join(quartiles, "column_no", "left").select(
         "column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
     )

@@ -5,7 +5,7 @@ instead: a pass counts values into bins and keeps only the bin that holds the wa
 bin pins the value down. Only bin counts are shuffled, and two or three passes are usual.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +18,23 @@ _BINS_PER_PASS = 65_536
 _LOG_OFFSET = 1075
 
 
-def exact_quantiles(values: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
-    """Per ``column_no`` of the non-null doubles ``value``: one linearly interpolated quantile per name.
+def exact_quantiles(table: DataFrame, columns: Sequence[Column], fractions: Mapping[str, float]) -> DataFrame:
+    """Per ``column_no`` of the double ``columns`` that has values: one linearly interpolated quantile per name.
 
     A search is the ``rank``-th value, from 0, of those between ``low`` and ``high``. There are two for each
     column and fraction, whatever the table's size, which is why they can be broadcast.
+    Later passes read only the columns that still have an open search.
     """
-    searches = materialize(_first_pass(values, fractions))
+
+    def values(numbers: Sequence[int]) -> DataFrame:
+        exploded = table.select(F.posexplode(F.array(*[columns[number] for number in numbers])).alias("at", "value"))
+        return exploded.select(F.lit(list(numbers))[F.col("at")].alias("column_no"), "value").dropna(subset="value")
+
+    searches = materialize(_first_pass(values(range(len(columns))), fractions))
     is_open = F.col("low") < F.col("high")
-    while not searches.where(is_open).isEmpty():
-        searches = materialize(searches.where(~is_open).unionByName(_narrow(values, searches.where(is_open))))
+    while unsettled := sorted({number for number, in searches.where(is_open).select("column_no").collect()}):
+        narrowed = _narrow(values(unsettled), searches.where(is_open))
+        searches = materialize(searches.where(~is_open).unionByName(narrowed))
 
     ends = searches.groupBy("column_no", "name", "weight").agg(
         F.min("low").alias("below"), F.max("low").alias("above")

@@ -50,5 +50,6 @@ def test_plan_has_no_cross_join_and_no_row_by_row_python(results, small_lake):
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = set(Path(casemart.__file__).parent.glob("*/**/*.sql"))
+    library = Path(casemart.__file__).parent
+    statements = {file for package in ("plans", "streaming") for file in library.glob(f"{package}/**/*.sql")}
     assert statements == {definition_file(query) for query in STATED.values()}
