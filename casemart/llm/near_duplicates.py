@@ -28,7 +28,8 @@ def group_near_duplicates(docs: DataFrame, scheme: MinHash | None = None, block_
     exactly the threshold links. Rows that share an id are one document with the links of all its texts. A row with
     a null id is linked with nothing and kept. Other columns are ignored, and no rows give no rows.
     """
-    return materialize_result(lambda: _group(docs.select("doc_id", "text"), scheme or MinHash(), block_docs))
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    return materialize_result(lambda: _group(texts, scheme or MinHash(), block_docs))
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None, block_docs: int = 256) -> DataFrame:

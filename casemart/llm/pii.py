@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm.arrays import bind, find_all, running
 from casemart.llm.logistic_loss import fit_logistic, sigmoid
-from casemart.llm.pii_labelers import CANDIDATES, CERTAIN_FORMATS, LABELERS, TRAITS
+from casemart.llm.pii_labelers import ANY_CANDIDATE, CANDIDATES, CERTAIN_FORMATS, LABELERS, TRAITS
 
 KINDS = list(CANDIDATES)
 
@@ -48,7 +48,8 @@ class SpanClassifier:
 
         def of_format(kind: str) -> Column:
             form = CERTAIN_FORMATS[kind]
-            valid = F.filter(find_all(text, form.pattern), lambda match: form.is_valid(match["value"]))
+            matches = find_all(F.when(text.contains(form.sign), text), form.pattern)
+            valid = F.filter(matches, lambda match: form.is_valid(match["value"]))
             return F.transform(valid, lambda match: span(match, F.lit(KINDS.index(kind)), False))
 
         def without_repeats(spans: Column) -> Column:
@@ -124,7 +125,6 @@ def mask_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
 def _candidates(text: Column) -> Column:
     """An array of ``start``, ``end``, ``kind_no``, ``votes`` and ``traits``."""
-    pattern = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(CANDIDATES.values())})(?![\p{{L}}\p{{N}}_])"
 
     def with_kind(match: Column) -> Column:
         kinds = [F.when(match["value"].rlike(f"^(?:{shape})$"), kind) for kind, shape in CANDIDATES.items()]
@@ -139,7 +139,7 @@ def _candidates(text: Column) -> Column:
             F.array(*[trait(span).cast("int") for trait in TRAITS.values()]).alias("traits"),
         )
 
-    spans = F.filter(F.transform(find_all(text, pattern), with_kind), lambda span: span["kind"].isNotNull())
+    spans = F.filter(F.transform(find_all(text, ANY_CANDIDATE), with_kind), lambda span: span["kind"].isNotNull())
     return F.transform(spans, judged)
 
 

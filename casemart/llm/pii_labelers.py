@@ -39,21 +39,27 @@ def _has_byte_parts(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Format:
-    """A pattern whose matches are personal data whenever they are valid, whatever the labelers say."""
+    """A pattern whose matches are personal data whenever they are valid, whatever the labelers say.
+
+    Every match contains ``sign``, so a text without it need not be searched.
+    """
 
     pattern: str
     is_valid: Callable[[Column], Column]
+    sign: str = ""
 
 
 CERTAIN_FORMATS = {
     "email": Format(
-        r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda _: F.lit(True)
+        r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        lambda _: F.lit(True),
+        "@",
     ),
     "ip": Format(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _has_byte_parts),
     "card": Format(
         r"[0-9](?:[ -]?[0-9])++", lambda value: F.length(_digits(value)).between(14, 19) & _passes_luhn(value)
     ),
-    "phone": Format(r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15)),
+    "phone": Format(r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15), "+"),
 }
 
 # What may be personal data, by kind. Where several fit one place, the first counts.
@@ -68,6 +74,11 @@ CANDIDATES = {
     "name": r"\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++(?! \p{Lu}\p{Ll})",
 }
 
+# A candidate stands apart from letters and digits. Most words are plain lower case and are ruled out at once.
+ANY_CANDIDATE = (
+    r"(?<![\p{L}\p{N}_])(?!\p{Ll}++[,.]?\s(?![\[(]at))" + f"(?:{'|'.join(CANDIDATES.values())})" + r"(?![\p{L}\p{N}_])"
+)
+
 # The shape that each kind has when it is written properly.
 _STRICT_SHAPES = {
     "email": r"(?i)^[a-z0-9][^@]*(@|\Wat\W).*(\.|\Wdot\W+)[a-z]{2,}$",

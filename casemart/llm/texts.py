@@ -161,7 +161,7 @@ def measure_texts(text: ColumnOrName, measure: Callable[[pa.Array], Mapping[str,
     def measured(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_struct(measure(texts[chunk])) for chunk in chunks(byte_lengths(texts))])
 
-    return measured(text)
+    return measured(F.make_valid_utf8(text))
 
 
 def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
@@ -182,7 +182,8 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray])
         if tallies:
             yield pa.record_batch(list(_merge(tallies)), ["key", "count"])
 
-    partial_counts = rows.mapInArrow(count_partition, "key bigint, count bigint")
+    decodable = rows.withColumn("text", F.make_valid_utf8("text"))
+    partial_counts = decodable.mapInArrow(count_partition, "key bigint, count bigint")
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
