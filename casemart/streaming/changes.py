@@ -1,25 +1,34 @@
 """Jobs on the change feed, which repeats and reorders its messages.
 
 A change counts however late it comes, so no watermark could ever release what is remembered about earlier
-ones. That memory is therefore a Parquet table and not executor state, and a batch reads only the stretch
-of commit times that it can concern.
+ones. That memory is therefore a Parquet table and not executor state, kept by commit day, and a batch
+opens only the days that it can concern.
 """
 
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemart.functions.dates import calendar_day
 from casemart.functions.numbers import wide
 from casemart.operators.changes import ObservationTable, is_delete
+from casemart.sources import filesystem
 from casemart.sources.lake import Lake, read_observations
+from casemart.sources.literals import no_rows
 from casemart.sources.numbered import NumberedTable
 from casemart.streaming.runner import CATCH_UP, Pace
-from casemart.workspace import output_folder
+from casemart.workspace import lookup_table, materialize, output_folder
 
 _WINDOWS_SCHEMA = (
     "window_start timestamp_ntz, who_region string, changes bigint, deletes bigint, late bigint, max_delay_days int"
 )
 _ALERTS_SCHEMA = "uuid bigint, insert_id bigint, correction_id bigint, change_kind string, confirmed_change bigint"
+# A task compares at most about this many inserts of one uuid and day with this many of its corrections.
+_TILE_SIDE = 512
 
 
 def stream_change_upsert(
@@ -54,12 +63,17 @@ def stream_late_report_windows(
     feed = _change_feed(spark, data_dir, pace).select(
         "change_id", "changed_at", "change_kind", "report_date", "who_region"
     )
-    seen = NumberedTable(spark, f"{out_dir}/seen_changes", feed.schema)
+    seen = _SeenChanges(spark, f"{out_dir}/seen_changes", feed.schema)
     table = NumberedTable(spark, f"{out_dir}/change_windows", _WINDOWS_SCHEMA)
     delay = F.datediff(calendar_day("changed_at"), calendar_day("report_date"))
 
+    def summed(counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("changes", "deletes", "late")]
+        return counts.groupBy("window_start", "who_region").agg(*sums, F.max("max_delay_days").alias("max_delay_days"))
+
     def store(changes: DataFrame, number: int) -> None:
-        additions = _first_deliveries(changes, number, seen).select(
+        new, _ = seen.remember(changes, number)
+        additions = new.select(
             F.window("changed_at", window)["start"].alias("window_start"),
             "who_region",
             F.lit(1).alias("changes"),
@@ -67,12 +81,11 @@ def stream_late_report_windows(
             F.when(delay > late_after_days, 1).otherwise(0).alias("late"),
             delay.alias("max_delay_days"),
         )
-        windows = additions.unionByName(table.read_last(before=number)).groupBy("window_start", "who_region")
-        sums = [F.sum(name).alias(name) for name in ("changes", "deletes", "late")]
-        table.write(number, windows.agg(*sums, F.max("max_delay_days").alias("max_delay_days")))
+        table.fold(number, summed)
+        table.write(number, summed(additions))
 
     pace.run(feed, store, out_dir)
-    return table.read_last()
+    return summed(table.read_all())
 
 
 def stream_quick_corrections(
@@ -84,63 +97,89 @@ def stream_quick_corrections(
     """
     out_dir = output_folder(spark, out_dir)
     feed = _change_feed(spark, data_dir, pace).select("change_id", "changed_at", "change_kind", "uuid", "confirmed")
-    seen = NumberedTable(spark, f"{out_dir}/seen_changes", feed.schema)
+    seen = _SeenChanges(spark, f"{out_dir}/seen_changes", feed.schema)
     alerts = NumberedTable(spark, f"{out_dir}/quick_corrections", _ALERTS_SCHEMA)
 
     def store(changes: DataFrame, number: int) -> None:
-        new = _first_deliveries(changes, number, seen)
-        old = _earlier_changes(seen, number, near=new, hours=within_hours)
-        pairs = _pair_up(new, new.unionByName(old), within_hours).unionByName(_pair_up(old, new, within_hours))
-        alerts.write(number, pairs)
+        new, old = seen.remember(changes, number, days_around=math.ceil(within_hours / 24))
+        related = old.join(new, "uuid", "left_semi").withColumn("is_new", F.lit(False))
+        events = materialize(new.withColumn("is_new", F.lit(True)).unionByName(related))
+        alerts.write(number, quick_pairs(events, within_hours))
 
     pace.run(feed, store, out_dir)
     return alerts.read_all()
 
 
-def _change_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return Lake(spark, data_dir).stream("observation_changes", **pace.source_options())
+def quick_pairs(events: DataFrame, within_hours: int) -> DataFrame:
+    """Inserts with their quick corrections, where either of the two ``is_new``.
+
+    The commit day is part of the join key, so a uuid's changes meet only those of the next few days. A busy uuid
+    and day is salted into a grid of tiles: each insert goes to one row of it and each correction to one column.
+    """
+    deadline = F.col("changed_at") + F.make_dt_interval(hours=F.lit(within_hours))
+    inserts = events.where(F.col("change_kind") == "insert").select(
+        "uuid",
+        F.explode(F.sequence(_day_number("changed_at"), _day_number(deadline))).alias("day"),
+        F.struct("change_id", "changed_at", deadline.alias("deadline"), "confirmed", "is_new").alias("first"),
+    )
+    corrections = events.where(F.col("change_kind").isin("update", "delete"))
+    corrections = corrections.withColumn("day", _day_number("changed_at"))
+    group = ["uuid", "day"]
+    rows, columns = (
+        side.groupBy(*group).agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
+        for side, name in ((inserts, "rows"), (corrections, "columns"))
+    )
+    grids = lookup_table(rows.join(columns, group).where(F.col("rows") * F.col("columns") > 1))
+
+    def salted(side: DataFrame, change_id: str, own: str, other: str) -> DataFrame:
+        gridded = side.join(grids, group, "left").fillna(1, [own, other])
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return gridded.withColumn(own, F.pmod(F.xxhash64(change_id), F.col(own))).withColumn(other, every)
+
+    inserts = salted(inserts, "first.change_id", "rows", "columns")
+    corrections = salted(corrections, "change_id", "columns", "rows")
+    first = F.col("first")
+    follows = F.col("changed_at").between(first["changed_at"], first["deadline"])
+    is_alert = follows & (F.col("change_id") > first["change_id"]) & (F.col("is_new") | first["is_new"])
+    return inserts.hint("merge").join(corrections, [*group, "rows", "columns"]).where(is_alert).select(
+        "uuid",
+        first["change_id"].alias("insert_id"),
+        F.col("change_id").alias("correction_id"),
+        "change_kind",
+        F.when(~is_delete(), wide("confirmed") - first["confirmed"]).alias("confirmed_change"),
+    )
 
 
-def _hours(count: int) -> Column:
-    return F.make_dt_interval(hours=F.lit(count))
+@dataclass(frozen=True)
+class _SeenChanges:
+    """Every change once, in the folder ``day=<commit day>/batch=<the first that brought it>``."""
 
+    spark: SparkSession
+    path: str
+    schema: StructType
 
-def _earlier_changes(seen: NumberedTable, number: int, near: DataFrame, hours: int = 0) -> DataFrame:
-    """The changes of earlier batches that were committed within ``hours`` of the span of ``near``."""
-    first = near.select(F.min("changed_at") - _hours(hours)).scalar()
-    last = near.select(F.max("changed_at") + _hours(hours)).scalar()
-    return seen.read_all(before=number).where(F.col("changed_at").between(first, last))
+    def remember(self, changes: DataFrame, number: int, days_around: int = 0) -> tuple[DataFrame, DataFrame]:
+        """Store a batch. Returns its changes that no earlier batch had, and the earlier ones of nearby days."""
+        days = [day for day, in changes.select(_day_number("changed_at")).distinct().collect()]
+        old = self._read({day + shift for day in days for shift in range(-days_around, days_around + 1)}, number)
+        new = materialize(changes.distinct().join(old, "change_id", "left_anti"))
+        placed = new.withColumns({"day": _day_number("changed_at"), "batch": F.lit(number)}).hint("rebalance", "day")
+        writer = placed.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        writer.parquet(self.path, partitionBy=["day", "batch"])
+        return new, old
 
+    def _read(self, days: Iterable[int], before: int) -> DataFrame:
+        folders = [folder for day in days if filesystem.exists(self.spark, folder := f"{self.path}/day={day}")]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        with_folders = StructType(list(self.schema)).add("day", "integer").add("batch", "long")
+        stored = self.spark.read.schema(with_folders).option("basePath", self.path).parquet(*folders)
+        return stored.where(F.col("batch") < before).select(*self.schema.names)
 
-def _first_deliveries(changes: DataFrame, number: int, seen: NumberedTable) -> DataFrame:
-    """Remember and return, once each, the batch's changes that no earlier batch had."""
-    earlier = _earlier_changes(seen, number, near=changes)
-    seen.write(number, changes.distinct().join(earlier, "change_id", "left_anti"))
-    return seen.read([number])
 
+def _change_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return Lake(spark, data_dir).stream("observation_changes", **pace.source_options())
 
-def _pair_up(firsts: DataFrame, seconds: DataFrame, within_hours: int) -> DataFrame:
-    """Inserts among ``firsts`` with their quick corrections among ``seconds``.
 
-    The commit day is part of the join key, so a uuid's changes meet only those of the next few days.
-    """
-    deadline = F.col("changed_at") + _hours(within_hours)
-    inserts = firsts.where(F.col("change_kind") == "insert").select(
-        "uuid",
-        F.explode(F.sequence(*[F.unix_date(calendar_day(end)) for end in ("changed_at", deadline)])).alias("day"),
-        F.col("change_id").alias("insert_id"),
-        F.col("changed_at").alias("inserted_at"),
-        deadline.alias("deadline"),
-        F.col("confirmed").alias("inserted_count"),
-    )
-    corrections = seconds.where(F.col("change_kind").isin("update", "delete"))
-    corrections = corrections.withColumn("day", F.unix_date(calendar_day("changed_at")))
-    is_quick = F.col("changed_at").between(F.col("inserted_at"), F.col("deadline"))
-    pairs = inserts.join(corrections, ["uuid", "day"]).where(is_quick & (F.col("change_id") > F.col("insert_id")))
-    return pairs.select(
-        "uuid",
-        "insert_id",
-        F.col("change_id").alias("correction_id"),
-        "change_kind",
-        F.when(~is_delete(), wide("confirmed") - F.col("inserted_count")).alias("confirmed_change"),
-    )
+def _day_number(moment: Column | str) -> Column:
+    return F.unix_date(calendar_day(moment))

@@ -23,10 +23,13 @@ def _base_name(path: Column) -> Column:
 
 
 class FileLoader:
-    """Appends sound lines to ``reports`` and the rest to ``quarantine``. Each file must appear whole."""
+    """Appends sound lines to ``reports`` and the rest to ``quarantine``. Each file must appear whole.
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self._spark, self._out_dir = spark, out_dir
+    ``name_of`` gives the name under which a file's lines are stored, from its path. Lines count from 1.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, name_of: Callable[[Column], Column] = _base_name):
+        self._spark, self._out_dir, self._name_of = spark, out_dir, name_of
         report_schema = StructType([FILE_LINES["file_name"], *CLEANED_REPORT_FILE])
         self.reports = NumberedTable(spark, f"{out_dir}/observations.parquet", report_schema)
         self.quarantine = NumberedTable(spark, f"{out_dir}/quarantine", _QUARANTINE_SCHEMA)
@@ -36,12 +39,9 @@ class FileLoader:
         """Load the files in and below ``landing_dir`` that have not been loaded yet."""
         pace.run(stream_lines(self._spark, landing_dir, **pace.source_options()), self._store, self._out_dir)
 
-    def ledger(self, name_of: Callable[[Column], Column] = _base_name) -> DataFrame:
-        """Per file: its accepted and quarantined lines, and the days that the accepted ones span.
-
-        ``name_of`` names a file by its path. Files that share a name, such as parts of a delivery, are summed.
-        """
-        return self._ledger.read_all().groupBy(name_of(F.col("file_name")).alias("file_name")).agg(
+    def ledger(self) -> DataFrame:
+        """Per file name: its accepted and quarantined lines, and the days that the accepted ones span."""
+        return self._ledger.read_all().groupBy("file_name").agg(
             F.sum("accepted").alias("accepted"),
             F.sum("quarantined").alias("quarantined"),
             F.min("first_day").alias("first_day"),
@@ -49,7 +49,8 @@ class FileLoader:
         )
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        records = keyed_records(number_lines(batch), CLEANED_REPORT_FILE, "uuid")
+        lines = number_lines(batch).withColumn("file_name", self._name_of(F.col("file_name")))
+        records = keyed_records(lines, CLEANED_REPORT_FILE, "uuid")
         is_accepted = F.col("reason").isNull()
         day = F.when(is_accepted, calendar_day("report_date"))
         entries = records.rows.groupBy("file_name").agg(
@@ -63,4 +64,5 @@ class FileLoader:
             lambda: self.quarantine.write(number, records.rejected()),
         ]
         run_together(batch.sparkSession, writes)
+        self._ledger.fold(before=number)
         self._ledger.write(number, entries)

@@ -23,13 +23,11 @@ class Pace:
         """The options for a file source."""
         return {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
 
-    def run(
-        self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None], out_dir: str, mode: str = "append"
-    ) -> None:
+    def run(self, stream: DataFrame, store_batch: Callable[[DataFrame, int], None], out_dir: str) -> None:
         """Hand each batch and its number to ``store_batch``, resuming from the checkpoint in ``out_dir``."""
         handle = scratch_scope()(store_batch)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
         query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
         try:
             query.awaitTermination()

@@ -1,47 +1,53 @@
-"""Live views of the sites, held in Spark's state store.
+"""Live views of the sites.
 
-Both are streaming aggregations, which combine rows before the shuffle, so a very busy site adds no more
-state or traffic than any other. Each batch stores the whole current view as the next version of its table.
+What is known of each site is kept in a table to which a batch adds only the sites that it holds; folding keeps
+that table near one row per site, however long the history. Reports are combined before they are shuffled, so a
+very busy site costs no more than any other.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.numbers import total
+from casemart.functions.numbers import wide
 from casemart.operators.ordering import shared_places
 from casemart.operators.series import dated_reports
 from casemart.schemas import SITE
 from casemart.sources.lake import Lake
 from casemart.sources.numbered import NumberedTable
 from casemart.streaming.runner import CATCH_UP, Pace
-from casemart.workspace import output_folder
+from casemart.workspace import broadcast_if_small, materialize, output_folder
 
+_SITE_SCHEMA = "country string, lat_ float, long_ float"
+_REPORT_TYPE = "struct<report_day: date, uuid: bigint, confirmed: int, deaths: int>"
+_CURRENT_SCHEMA = f"{_SITE_SCHEMA}, current {_REPORT_TYPE}, previous {_REPORT_TYPE}"
 _TOTALS_SCHEMA = "country string, sites bigint, confirmed bigint, deaths bigint, latest_day date, place int"
-_SPELLS_SCHEMA = (
-    "country string, lat_ float, long_ float, first_day date, last_day date, reports bigint, max_confirmed int"
-)
-_SECONDS_PER_DAY = 86_400
+_SPELL_TYPE = "struct<first_day: date, last_day: date, reports: bigint, max_confirmed: int>"
+_SPELLS_SCHEMA = f"{_SITE_SCHEMA}, spells array<{_SPELL_TYPE}>, batch bigint"
 
 
 def stream_country_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the countries' current totals and places: the sums of each site's report for its latest day."""
+    """Keep the countries' current totals and places: the sums of each site's report for its latest day.
+
+    A batch moves the totals by the differences of the sites whose current report it replaces.
+    """
     out_dir = output_folder(spark, out_dir)
+    sites = NumberedTable(spark, f"{out_dir}/current_reports", _CURRENT_SCHEMA)
     table = NumberedTable(spark, f"{out_dir}/country_totals", _TOTALS_SCHEMA)
 
-    def store(sites: DataFrame, number: int) -> None:
-        totals = sites.groupBy("country").agg(
-            F.count("*").alias("sites"),
-            F.sum("current.confirmed").alias("confirmed"),
-            total("current.deaths").alias("deaths"),
-            F.max("current.report_day").alias("latest_day"),
-        )
+    def store(reports: DataFrame, number: int) -> None:
+        sites.fold(number, _latest_reports)
+        current = F.max(F.struct("report_day", "uuid", "confirmed", "deaths")).alias("current")
+        arrived = materialize(reports.groupBy(*SITE).agg(current))
+        held = _rows_of(sites, number, arrived).groupBy(*SITE).agg(F.max("current").alias("previous"))
+        is_newer = F.col("previous").isNull() | (F.col("current") > F.col("previous"))
+        sites.write(number, arrived.join(held, list(SITE), "left").where(is_newer))
+        totals = _moved_totals(table.read_last(before=number), sites.read([number]))
         table.write(number, shared_places(totals, "confirmed", key="country"))
+        table.expire(before=number - 1)
 
-    reports = _arriving_reports(spark, data_dir, pace).where(F.col("confirmed").isNotNull())
-    current = F.max(F.struct("report_day", "uuid", "confirmed", "deaths")).alias("current")
-    pace.run(reports.groupBy(*SITE).agg(current), store, out_dir, mode="complete")
+    pace.run(_arriving_reports(spark, data_dir, pace).where(F.col("confirmed").isNotNull()), store, out_dir)
     return table.read_last()
 
 
@@ -50,28 +56,61 @@ def stream_reporting_spells(
 ) -> DataFrame:
     """Keep each site's unbroken spells of reporting; a late report that closes a gap joins two into one."""
     out_dir = output_folder(spark, out_dir)
-    table = NumberedTable(spark, f"{out_dir}/reporting_spells", _SPELLS_SCHEMA)
-
-    def store(spells: DataFrame, number: int) -> None:
-        if number in table.numbers():
-            # A replayed batch must be computed even so, or the state store would not advance with it.
-            spells.write.format("noop").mode("overwrite").save()
-        table.write(number, spells)
-
-    # Days are laid on an even time line, so that no daylight saving change stretches a gap.
-    moment = F.timestamp_seconds(F.unix_date("report_day").cast("bigint") * _SECONDS_PER_DAY)
-    reports = _arriving_reports(spark, data_dir, pace).withColumn("moment", moment)
-    spells = reports.groupBy(*SITE, F.session_window("moment", f"{max_gap_days} days 1 hour")).agg(
-        F.min("report_day").alias("first_day"),
-        F.max("report_day").alias("last_day"),
-        F.count("*").alias("reports"),
-        F.max("confirmed").alias("max_confirmed"),
-    )
-    pace.run(spells.drop("session_window"), store, out_dir, mode="complete")
-    return table.read_last()
+    sites = NumberedTable(spark, f"{out_dir}/reporting_spells", _SPELLS_SCHEMA)
+
+    def store(reports: DataFrame, number: int) -> None:
+        sites.fold(number, _latest_spells)
+        days = reports.groupBy(*SITE, F.col("report_day").alias("first_day"), F.col("report_day").alias("last_day"))
+        arrived = materialize(days.agg(F.count("*").alias("reports"), F.max("confirmed").alias("max_confirmed")))
+        held = _latest_spells(_rows_of(sites, number, arrived)).select(*SITE, F.inline("spells"))
+        spells = _joined_spells(arrived.unionByName(held), max_gap_days)
+        sites.write(number, spells.withColumn("batch", F.lit(number).cast("bigint")))
+
+    pace.run(_arriving_reports(spark, data_dir, pace), store, out_dir)
+    return _latest_spells(sites.read_all()).select(*SITE, F.inline("spells"))
 
 
 def _arriving_reports(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    """State keys compare as bytes, so -0.0 is turned into 0.0 by adding zero."""
-    reports = dated_reports(Lake(spark, data_dir).stream("observations", **pace.source_options()))
-    return reports.withColumns({axis: F.col(axis) + F.lit(0).cast("float") for axis in ("lat_", "long_")})
+    return dated_reports(Lake(spark, data_dir).stream("observations", **pace.source_options()))
+
+
+def _rows_of(sites: NumberedTable, before: int, arrived: DataFrame) -> DataFrame:
+    """What earlier batches stored about the sites in the stored table ``arrived``."""
+    return sites.read_all(before).join(broadcast_if_small(arrived), list(SITE), "left_semi")
+
+
+def _latest_reports(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*SITE).agg(F.max("current").alias("current"), F.max("previous").alias("previous"))
+
+
+def _moved_totals(totals: DataFrame, replaced: DataFrame) -> DataFrame:
+    counts = ("confirmed", "deaths")
+    moves = replaced.select(
+        "country",
+        F.col("previous").isNull().cast("bigint").alias("sites"),
+        *[(F.zeroifnull(wide(f"current.{name}")) - F.zeroifnull(f"previous.{name}")).alias(name) for name in counts],
+        F.col("current.report_day").alias("latest_day"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("sites", *counts)]
+    countries = moves.unionByName(totals.drop("place")).groupBy("country")
+    return countries.agg(*sums, F.max("latest_day").alias("latest_day"))
+
+
+def _latest_spells(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*SITE).agg(F.max_by("spells", "batch").alias("spells"), F.max("batch").alias("batch"))
+
+
+def _joined_spells(stretches: DataFrame, max_gap_days: int) -> DataFrame:
+    """Per site, the array of ``spells`` that its stretches of days join into. The calendar bounds their number."""
+    timeline = Window.partitionBy(*SITE).orderBy("first_day")
+    reached = F.max("last_day").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    marked = stretches.withColumn("opens", F.datediff("first_day", reached) > max_gap_days)
+    spell = F.struct(
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.sum("reports").alias("reports"),
+        F.max("max_confirmed").alias("max_confirmed"),
+    )
+    runs = marked.withColumn("run", F.count_if("opens").over(timeline))
+    spells = runs.groupBy(*SITE, "run").agg(spell.alias("spell"))
+    return spells.groupBy(*SITE).agg(F.collect_list("spell").alias("spells"))

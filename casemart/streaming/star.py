@@ -15,7 +15,10 @@ from casemart.workspace import materialize, output_folder, run_together
 
 
 def star_tables(spark: SparkSession, out_dir: str) -> dict[str, NumberedTable]:
-    """The fact table and the four dimensions that ``stream_star_load`` keeps in ``out_dir``, by name."""
+    """The fact table and the four dimensions that ``stream_star_load`` keeps in ``out_dir``, by name.
+
+    The dimensions' parts get folded, so read them through these objects and not as plain folders.
+    """
     star, reports = Star(), matched_reports(no_rows(spark, OBSERVATIONS), no_rows(spark, COUNTRIES))
     layouts = {FACT_TABLE: FACT_COLUMNS} | {dimension.name: dimension.columns for dimension in DIMENSIONS}
     return {
@@ -43,4 +46,5 @@ def stream_star_load(
 
 
 def _add_unseen(table: NumberedTable, rows: DataFrame, number: int) -> None:
+    table.fold(before=number)
     table.write(number, join_null_safe(rows, table.read_all(before=number), rows.columns, "left_anti"))

@@ -4,11 +4,15 @@ import datetime as dt
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from casemart.sources.lake import Lake
 from casemart.sources.numbered import NumberedTable
+from casemart.streaming import changes
 from casemart.streaming.changes import stream_change_upsert, stream_late_report_windows, stream_quick_corrections
 from casemart.streaming.files import FileLoader
 from casemart.streaming.runner import Pace
@@ -16,7 +20,7 @@ from casemart.streaming.sites import stream_country_totals, stream_reporting_spe
 from casemart.streaming.star import star_tables, stream_star_load
 from tests.comparing import assert_same_rows, assert_star, select, stated_result
 from tests.failures import fail_on_call
-from tests.lakes import add_file, arrow_table, day, read_rows, report
+from tests.lakes import add_file, arrow_table, change, country, day, frame, read_rows, report
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 FEEDS = {
@@ -93,3 +97,59 @@ def test_each_landed_file_is_loaded_once_across_a_crash(spark, awkward_lake, tmp
     assert sum(ledger["accepted"]) == accepted.num_rows
     assert sum(ledger["quarantined"]) == loader.quarantine.read_all().count() == data_lines - accepted.num_rows
     assert max(ledger["last_day"]) == dt.date(2021, 3, 2)
+
+
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_cost_of_a_batch_does_not_grow_with_history(spark, tmp_path, monkeypatch, configure, job):
+    configure("spark.sql.shuffle.partitions", 1)
+    data_dir, out_dir = str(tmp_path / "lake"), tmp_path / "out"
+    add_file(data_dir, "countries", arrow_table("countries", [country()]))
+    for on in range(20):
+        reports = [report(5 * on + i, on, on + 1, lat_=float(5 * (on % 2) + i)) for i in range(5)]
+        log = [change(row["uuid"], "update", {**row, "uuid": i}, at=on) for i, row in enumerate(reports)]
+        add_file(data_dir, "observations", arrow_table("observations", reports))
+        add_file(data_dir, "observation_changes", arrow_table("observation_changes", log))
+
+    opened, written, known, run, read = [set()], [], set(), Pace.run, DataFrameReader.parquet
+
+    def noting_files(reader, *folders):
+        rows = read(reader, *folders)
+        opened[-1].update(file for file in rows.inputFiles() if str(out_dir) in file)
+        return rows
+
+    def measuring(pace, stream, store, folder):
+        def store_and_measure(batch, number):
+            store(batch, number)
+            new_files = set(out_dir.rglob("part-*.parquet")) - known
+            known.update(new_files)
+            written.append(sum(pq.read_metadata(file).num_rows for file in new_files))
+            opened.append(set())
+
+        run(pace, stream, store_and_measure, folder)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting_files)
+    monkeypatch.setattr(Pace, "run", measuring)
+    job(spark, data_dir, out_dir=str(out_dir), pace=FILE_BY_FILE)
+    assert len(written) == 20
+    assert max(map(len, opened[11:20])) <= max(map(len, opened[2:11]))
+    # Now and then a batch also folds small parts; the usual one does not.
+    assert sorted(written[11:])[4] <= sorted(written[2:11])[4]
+
+
+def test_uuid_with_a_third_of_the_log_is_paired_in_even_tasks(spark, monkeypatch, like_a_cluster):
+    dice = random.Random(5)
+    kinds = ["insert", "update", "delete"]
+    log = [change(i, dice.choice(kinds), report(i % 3 and i // 9), at=dice.uniform(0, 3)) for i in range(1500)]
+    expected = {
+        (first["change_id"], second["change_id"])
+        for first in log
+        for second in log[first["change_id"] :]
+        if first["change_kind"] == "insert" != second["change_kind"] and first["uuid"] == second["uuid"]
+        if dt.timedelta() <= second["changed_at"] - first["changed_at"] <= dt.timedelta(hours=48)
+    }
+    monkeypatch.setattr(changes, "_TILE_SIDE", 8)
+    events = frame(spark, "observation_changes", log).withColumn("is_new", F.lit(True))
+    pairs = changes.quick_pairs(events, 48).select("insert_id", "correction_id", F.spark_partition_id()).collect()
+    assert sorted(pair[:2] for pair in pairs) == sorted(expected)
+    tasks = [task for _, _, task in pairs]
+    assert max(map(tasks.count, set(tasks))) < 0.2 * len(pairs)
