@@ -90,21 +90,22 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of every ``text``, then learn from each text once, by distributed gradient updates.
 
-    Texts are dealt by hash into shards of about ``shard_tokens``, and the shards into ``rounds``. In a round each
+    Texts are dealt by hash into ``rounds``, and those into shards of about ``shard_tokens``. In a round each
     shard descends from the same weights, and Spark sums their gradients into one update of the ``2**table_bits``
     rows. At most ``frequent_words`` counts are collected. The model does not depend on how ``docs`` is partitioned.
     Rows that agree in id and text are all counted, but descended on once, so that they cannot overfill a shard.
     """
-    texts = docs.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    texts = docs.select(F.make_valid_utf8("text").alias("text"), draw.alias("draw"))
     counts = materialize(count_keys(texts.select("text"), _token_hashes))
     frequent, other_words, tokens, distinct = _split_counts(counts, frequent_words)
     common_mass = frequent.counts[:RARE] + 1
     rare_mass = tokens + distinct + 1 - int(common_mass.sum())
     maxent = MaxEnt.untrained(common_mass, rare_mass, table_bits)
-    shards = rounds * max(math.ceil(tokens / shard_tokens / rounds), 1)
-    dealt = texts.withColumn("shard", F.pmod("draw", F.lit(shards)))
+    shards = max(math.ceil(tokens / shard_tokens / rounds), 1)
+    common = FrequentWords(frequent.keys[:RARE], frequent.counts[:RARE])
     for turn in range(rounds):
-        maxent = _update(maxent, frequent, dealt.where(F.col("shard") % rounds == turn))
+        maxent = _update(maxent, common, texts.where(F.pmod(F.xxhash64("draw"), F.lit(rounds)) == turn), shards)
     return LanguageModel(frequent, other_words, maxent, tokens, distinct, rare_mass)
 
 
@@ -173,7 +174,7 @@ def _split_counts(counts: DataFrame, frequent_words: int) -> tuple[FrequentWords
     return frequent, counts.where(~is_frequent), int(tokens.sum()), int(words.sum())
 
 
-def _update(maxent: MaxEnt, frequent: FrequentWords, dealt: DataFrame) -> MaxEnt:
+def _update(maxent: MaxEnt, common: FrequentWords, drawn: DataFrame, shards: int) -> MaxEnt:
     """One round. A shard's gradient for a row is the way it moved the row, times the precision it ended with.
 
     Dividing the sum by the joint precision adds up the moves of seldom seen rows and averages those of common ones.
@@ -184,7 +185,7 @@ def _update(maxent: MaxEnt, frequent: FrequentWords, dealt: DataFrame) -> MaxEnt
         texts, order = shard["text"], np.argsort(shard["draw"].to_numpy())
         for chunk in chunks(byte_lengths(texts)[order]):
             shuffled = pa.array([texts[row].as_py() for row in order[chunk]], pa.string())
-            _, _, outcomes, features, _ = frequent.examples(shuffled)
+            _, _, outcomes, features, _ = common.examples(shuffled)
             local.learn(features, outcomes)
         rows = np.flatnonzero(local.visits > maxent.visits)
         columns = {"row": rows, "visits": (local.visits - maxent.visits)[rows]}
@@ -195,7 +196,8 @@ def _update(maxent: MaxEnt, frequent: FrequentWords, dealt: DataFrame) -> MaxEnt
         return pa.table(columns)
 
     fields = ", ".join(["row bigint", "visits bigint", *(f"{name} int" for name in _GRADIENTS)])
-    gradients = dealt.repartition("shard").distinct().groupBy("shard").applyInArrow(descend, fields)
+    dealt = drawn.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    gradients = dealt.distinct().groupBy("shard").applyInArrow(descend, fields)
     totals = [F.sum(name).cast("float").alias(name) for name in _GRADIENTS]
     summed = gradients.groupBy("row").agg(F.sum("visits").alias("visits"), *totals).toArrow()
     rows, weights, visits = summed["row"].to_numpy(), maxent.weights.copy(), maxent.visits.copy()

@@ -18,6 +18,11 @@ RARE = (FAN_OUT - 1) * FAN_OUT ** (_LEVELS - 1)
 # The features, as distances back from the token: bigram, trigram, and the bigrams that skip one and two words.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
+# By level and outcome: the number of the choice on its way, and the option taken there.
+_LEVEL, _OUTCOME = np.ogrid[:_LEVELS, : FAN_OUT**_LEVELS]
+_NODES = _OUTCOME // FAN_OUT ** (_LEVELS - _LEVEL) + (FAN_OUT**_LEVEL - 1) // (FAN_OUT - 1)
+_OPTIONS = _OUTCOME // FAN_OUT ** (_LEVELS - 1 - _LEVEL) % FAN_OUT
+
 _BATCH_TOKENS = 1024
 # A row's step size is 1 over its precision: this prior, plus this curvature for every example that it has seen.
 _PRIOR_PRECISION, _CURVATURE = 6.0, 0.25
@@ -52,34 +57,37 @@ class MaxEnt:
         found = np.zeros(len(outcomes))
         for start in range(0, len(outcomes), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            token, _, option, chances = self._choices(features[:, batch], outcomes[batch])
-            found[batch] = np.bincount(token, np.log(chances[np.arange(len(option)), option].clip(min=1e-37)))
+            token, _, right, odds, total = self._choices(features[:, batch], outcomes[batch])
+            found[batch] = np.bincount(token, np.log((odds.take(right) / total).clip(min=1e-37)))
         return found
 
     def learn(self, features: np.ndarray, outcomes: np.ndarray) -> None:
         """Take a gradient step, in place, for each batch. Batches interleave, so that each spans many texts."""
         batches = -(-len(outcomes) // _BATCH_TOKENS)
+        # NumPy scatters one number at a time, so two neighbouring weights go as one complex number.
+        paired_weights, pairs = self.weights.view(np.complex64).reshape(-1), FAN_OUT // 2
+        within_row = np.tile(np.arange(pairs), len(features) * _LEVELS * _BATCH_TOKENS)
         for first in range(batches):
-            _, rows, option, errors = self._choices(features[:, first::batches], outcomes[first::batches])
-            errors[np.arange(len(option)), option] -= 1
+            batch = features[:, first::batches].copy(), outcomes[first::batches].copy()
+            _, rows, right, odds, total = self._choices(*batch)
             np.add.at(self.visits, rows.ravel(), 1)
-            for used in rows:
-                steps = errors / precision(self.visits[used]).astype(np.float32)[:, None]
-                cells = used[:, None] * FAN_OUT + np.arange(FAN_OUT)
-                np.subtract.at(self.weights.reshape(-1), cells.ravel(), steps.ravel())
+            odds.reshape(-1)[right] -= total
+            step_sizes = (1 / (precision(self.visits.take(rows)) * total)).astype(np.float32)
+            steps = np.einsum("fc,co->fco", step_sizes, odds).reshape(-1).view(np.complex64)
+            np.subtract.at(paired_weights, np.repeat(rows * pairs, pairs) + within_row[: len(steps)], steps)
 
     def _choices(self, features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each choice on the way to an outcome: its token, its weight rows, the right option and all chances."""
+        """The choices on the way to the outcomes.
+
+        Each has its token, its weight rows, the flat index of its right option, all options' odds, and their sum.
+        """
         common = np.flatnonzero(outcomes != RARE)
-        tokens, nodes, options = [np.arange(len(outcomes)), *[common] * (_LEVELS - 1)], [], []
-        for level, chosen in enumerate(tokens):
-            node, option = np.divmod(outcomes[chosen] // FAN_OUT ** (_LEVELS - 1 - level), FAN_OUT)
-            nodes.append(node + (FAN_OUT**level - 1) // (FAN_OUT - 1))
-            options.append(option)
-        token, node, option = map(np.concatenate, (tokens, nodes, options))
-        rows = mix(features[:, token] + node.astype(np.uint64)).view(np.int64) & len(self.weights) - 1
+        tokens = [np.arange(len(outcomes)), *[common] * (_LEVELS - 1)]
+        token = np.concatenate(tokens)
+        node, option = (np.concatenate([by[outcomes[t]] for by, t in zip(path, tokens)]) for path in (_NODES, _OPTIONS))
+        rows = mix(features.take(token, axis=1) + node.view(np.uint64)).view(np.int64) & len(self.weights) - 1
         logits = self.bias.take(node, axis=0)
         for used in rows:
             logits += self.weights.take(used, axis=0)
-        odds = np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
-        return token, rows, option, odds / np.einsum("ij->i", odds)[:, None]
+        odds = np.exp(logits.clip(-np.inf, _MAX_LOGIT, out=logits), out=logits)
+        return token, rows, np.arange(len(token)) * FAN_OUT + option, odds, np.einsum("co->c", odds)
