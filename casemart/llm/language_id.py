@@ -67,7 +67,7 @@ def fit_language_filters(docs: DataFrame, min_rate: float = 2.0**-19, min_ratio:
     common in it as in any other. Rates, unlike mere presence, keep quotations and wrong labels from filling the
     filters as the corpus grows, and they bound a filter's members by ``1 / min_rate``.
     """
-    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    labelled = docs.select("text", "lang").dropna(subset="lang")
     ranked = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in ranked.take(MAX_LANGUAGES + 1)]
     if len(languages) > MAX_LANGUAGES:
@@ -79,7 +79,7 @@ def fit_language_filters(docs: DataFrame, min_rate: float = 2.0**-19, min_ratio:
         return grams | np.repeat(language << _GRAM_BITS, np.diff(bounds))
 
     with scratch_scope():
-        counts = materialize(count_keys(labelled, keyed_ngrams)).select(
+        counts = materialize(count_keys(labelled.where(_has_letter(F.col("text"))), keyed_ngrams)).select(
             F.shiftright("key", _GRAM_BITS).alias("language"), (F.col("key") % 2**_GRAM_BITS).alias("gram"), "count"
         )
         totals = F.broadcast(counts.groupBy("language").agg(F.sum("count").alias("total")))
@@ -87,7 +87,7 @@ def fit_language_filters(docs: DataFrame, min_rate: float = 2.0**-19, min_ratio:
         common = rates.where(F.col("rate") >= min_rate)
         compared = common.withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
         members = compared.where(F.col("rate") >= min_ratio * F.col("highest"))
-        return LanguageFilters(languages, _fill_cells(members, len(languages)))
+        return _fill_filters(members, languages)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -131,8 +131,8 @@ def _cells_of(grams: np.ndarray) -> list[np.ndarray]:
     return [hashed >> probe * _CELL_BITS & 2**_CELL_BITS - 1 for probe in range(_PROBES)]
 
 
-def _fill_cells(members: DataFrame, languages: int) -> np.ndarray:
-    """Spark sets the bits, 64 cells to a row; only the finished filters are collected."""
+def _fill_filters(members: DataFrame, languages: list[str]) -> LanguageFilters:
+    """Spark sets the bits, 64 cells to a row, and only those are collected. A language with none is not learned."""
 
     @F.arrow_udf("array<bigint>")
     def cells_of(grams: pa.Array) -> pa.Array:
@@ -142,9 +142,10 @@ def _fill_cells(members: DataFrame, languages: int) -> np.ndarray:
     set_cells = members.select("language", F.explode(cells_of("gram")).alias("cell"))
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("cell") % 64).cast("int")))
     packed = set_cells.groupBy("language", F.shiftright("cell", 6).alias("word")).agg(bits.alias("bits")).toArrow()
-    filters = np.zeros((languages, 2**_CELL_BITS // 64), "<i8")
-    filters[packed["language"].to_numpy(), packed["word"].to_numpy()] = packed["bits"].to_numpy()
-    cells = np.zeros(((languages + 7) // 8, 2**_CELL_BITS), np.uint8)
+    learned, row = np.unique(packed["language"].to_numpy(), return_inverse=True)
+    filters = np.zeros((len(learned), 2**_CELL_BITS // 64), "<i8")
+    filters[row, packed["word"].to_numpy()] = packed["bits"].to_numpy()
+    cells = np.zeros(((len(learned) + 7) // 8, 2**_CELL_BITS), np.uint8)
     for i, words in enumerate(filters):
         cells[i // 8] |= np.unpackbits(words.view(np.uint8), bitorder="little") << i % 8
-    return cells
+    return LanguageFilters([languages[i] for i in learned], cells)
