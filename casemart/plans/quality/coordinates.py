@@ -15,9 +15,9 @@ def misplaced_sites(spark: SparkSession, data_dir: str, near_km: float = 1000.0,
     """List the sites with suspect coordinates, with the ``fault`` and how many reports it affects.
 
     ``placeholder`` is (0, 0). A site is ``swapped`` if exchanging latitude and longitude puts it within ``near_km``
-    of another site of its country, and as given it is either out of range, or over ``near_km`` from that place and
-    ``ratio`` times as far from the country's nearest other site. Of just two such sites neither is more believable,
-    so both are listed. Other sites off the globe are ``out_of_range``.
+    of another site of its country, while as given it is out of range or lies apart: ``ratio`` times as far from the
+    country's nearest other site, and over half of ``near_km``. If a country has just two such sites, neither is more
+    believable and both are listed. Other sites off the globe are ``out_of_range``.
     """
     reports = at_sites(read_observations(spark, data_dir)).groupBy(*SITE)
     sites = materialize(reports.agg(F.min("uuid").alias("site_id"), F.count("*").alias("reports")))
@@ -34,8 +34,7 @@ def misplaced_sites(spark: SparkSession, data_dir: str, near_km: float = 1000.0,
     distances = found.groupBy("site_id").agg(
         F.min(F.when(as_given, nearest_km)).alias("given_km"), F.min(F.when(~as_given, nearest_km)).alias("swapped_km")
     )
-    moves_far = geo.great_circle_km("lat_", "long_", "long_", "lat_") > near_km
-    is_stray = ~in_range | (moves_far & (F.col("given_km") > ratio * F.col("swapped_km")))
+    is_stray = ~in_range | (F.col("given_km") > F.greatest(ratio * F.col("swapped_km"), F.lit(near_km / 2)))
     fault = (
         F.when(is_placeholder, "placeholder")
         .when(is_stray & (F.col("swapped_km") <= near_km), "swapped")

@@ -17,11 +17,9 @@ nearest AS (
 )
 SELECT country, lat_, long_, CASE
         WHEN is_placeholder THEN 'placeholder'
-        WHEN exchanged >= cos(1000 / 6371) AND (
-            NOT in_range
-            OR sin(a) * sin(b) + cos(a) * cos(b) * cos(a - b) < cos(1000 / 6371)
-               AND given < cos(5 * acos(greatest(least(exchanged, 1), -1))) - 1e-15
-        ) THEN 'swapped'
+        WHEN exchanged >= cos(1000 / 6371)
+             AND (NOT in_range OR given < cos(greatest(5 * acos(greatest(least(exchanged, 1), -1)), 500 / 6371)))
+            THEN 'swapped'
         WHEN NOT in_range THEN 'out_of_range'
     END AS fault, reports
 FROM sites LEFT JOIN nearest USING (site_id)

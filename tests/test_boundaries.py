@@ -130,6 +130,7 @@ def test_swapped_site_is_told_by_its_nearest_compatriot(run):
     sites = {
         "Small": [(48.0, 11.0), (48.5, 11.5), (47.5, 10.5), (11.25, 48.25), (0.0, 0.0), (95.0, 95.0), (-21.0, 55.5)],
         "Wide": [(33.75, 106.5), (52.25, 91.5), (60.0, 30.0), (45.0, 170.0), (106.75, 33.75), (120.0, -40.0)],
+        "Twins": [(18.75, -12.25), (17.0, -11.0), (-12.25, 18.5)],
         "Alone": [(11.0, 48.0)],
         "Diagonal": [(30.0, 31.0), (31.0, 30.0)],
     }
@@ -138,6 +139,7 @@ def test_swapped_site_is_told_by_its_nearest_compatriot(run):
         ("Small", 0.0, 0.0, "placeholder"),
         ("Small", 11.25, 48.25, "swapped"),
         ("Small", 95.0, 95.0, "out_of_range"),
+        ("Twins", -12.25, 18.5, "swapped"),
         ("Wide", 106.75, 33.75, "swapped"),
         ("Wide", 120.0, -40.0, "out_of_range"),
     ]
