@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from casemart.functions import geo
 from casemart.operators.ordering import first_per_group, number_rows
-from casemart.workspace import broadcast_if_small, lookup_table, materialize
+from casemart.workspace import lookup_table, materialize
 
 _FAN_OUT_BITS = 5
-# A level with no more boxes than this (about 100 bytes each) is broadcast; a larger one is shuffled.
+# A level with no more boxes or spots than this (about 100 bytes each) is broadcast; a larger one is shuffled.
 _BROADCAST_BOXES = 100_000
 # Absorbs rounding differences between chords, which prune, and great-circle distances, which decide.
 _SLACK_KM = 1e-7
@@ -52,14 +52,14 @@ def nearest_neighbours(
     spot_count = spots.count()
     depth = max(1, math.ceil((spot_count - 1).bit_length() / _FAN_OUT_BITS))
 
+    def of_level(rows: DataFrame, level: int) -> DataFrame:
+        return F.broadcast(rows) if spot_count >> (level * _FAN_OUT_BITS) <= _BROADCAST_BOXES else rows
+
     frontier = _with_first_radius(spots, count, may_take, geo.chord_km(within_km))
     frontier = frontier.withColumn("parent", _box_at(depth))
     for level in range(depth - 1, 0, -1):
-        boxes = _boxes(spots, level)
-        if spot_count >> (level * _FAN_OUT_BITS) <= _BROADCAST_BOXES:
-            boxes = F.broadcast(boxes)
-        frontier = _descend(frontier, boxes, count, may_take)
-    found = _closest_residents(frontier, spots, count, may_take, within_km)
+        frontier = _descend(frontier, of_level(_boxes(spots, level), level), count, may_take)
+    found = _closest_residents(frontier, of_level(spots, 0), count, may_take, within_km)
     return placed.join(lookup_table(found), list(_SPOT), "left").select(*sites.columns, "neighbours")
 
 
@@ -88,7 +88,7 @@ def _numbered_spots(
     residents = F.collect_list(F.when(F.col("_offered"), F.struct("site_id", *carry)))
     spots = leading.groupBy(*_SPOT).agg(residents.alias("residents"))
     spots = spots.withColumns({"point": geo.point_in_space("_lat", "_long"), "z": geo.z_order("_lat", "_long")})
-    return materialize(number_rows(spots, order, "spot_no").drop("z"))
+    return number_rows(spots, order, "spot_no").drop("z")
 
 
 def _box_at(level: int) -> Column:
@@ -141,7 +141,7 @@ def _closest_residents(
 ) -> DataFrame:
     """Open the smallest boxes, and rank the sites within the radius by their true distance."""
     there = F.struct(*_SPOT, "point", "residents").alias("there")
-    targets = broadcast_if_small(spots).where(_is_occupied()).select(_box_at(1).alias("parent"), there)
+    targets = spots.where(_is_occupied()).select(_box_at(1).alias("parent"), there)
     in_reach = geo.chord(F.col("point"), F.col("there.point")) <= F.col("radius")
     stage = F.col("there._stage")
     reached = frontier.join(targets, "parent").where(in_reach & may_take(stage, stage))
