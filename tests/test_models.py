@@ -309,3 +309,14 @@ def test_nowcast_is_closer_to_later_totals_than_the_reported_ones(spark, request
         outcome = found["reported_later"]
         assert (found["nowcast"] - outcome).abs().mean() < error_ratio * (found["reported"] - outcome).abs().mean()
         assert outcome.between(found["nowcast_low"], found["nowcast_high"]).mean() > 0.8
+
+
+def test_nowcast_of_a_long_log_is_closer_to_the_settled_totals(spark, medium_lake, tmp_path):
+    log = read_rows(medium_lake, "report_log")
+    data_dir, last_day = write_lake(tmp_path, observation_changes=log), max(row["changed_at"] for row in log).date()
+    later = as_pandas(nowcast_recent_totals(spark, data_dir, recent_days=21, settle_days=1))
+    found = as_pandas(nowcast_recent_totals(spark, data_dir, settle_days=14, as_of=last_day - dt.timedelta(days=14)))
+    found = found.merge(later, on=["country", "report_day"], suffixes=("", "_later"))
+    outcome = found["reported_later"]
+    assert (found["nowcast"] - outcome).abs().mean() < (found["reported"] - outcome).abs().mean()
+    assert outcome.between(found["nowcast_low"], found["nowcast_high"]).mean() > 0.8
