@@ -51,6 +51,15 @@ class MinHash:
         """A struct of the set's size ``n_shingles``, its 128-bit ``fingerprint`` and its ``signature``."""
         return measure_texts(text, self._sketch, "n_shingles bigint, fingerprint binary, signature binary")
 
+    def shingle_hashes(self, text: Column) -> Column:
+        """An array with a 64-bit hash of each shingle of the set."""
+
+        def measure(texts: pa.Array) -> dict[str, pa.Array]:
+            shingles, bounds = self._hashed_sets(texts)
+            return {"hashes": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
+
+        return measure_texts(text, measure, "hashes array<bigint>")["hashes"]
+
     def buckets(self, signature: Column) -> Column:
         """An array with a hash of each band."""
         width = self.band_rows * _VALUE.itemsize
@@ -102,7 +111,8 @@ class MinHash:
         shared = len(first & second)
         return shared > 0 and 100 * shared >= self.min_percent * (len(first) + len(second) - shared)
 
-    def _sketch(self, texts: pa.Array) -> dict[str, object]:
+    def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the texts' distinct shingles, and where each text's begin."""
         words = Texts.of(pc.ascii_lower(texts)).runs()
         windows, words_left = words.windows(self.shingle_words)
         rows = words.rows()
@@ -111,8 +121,10 @@ class MinHash:
         order = np.argsort(keys := windows + mix(rows.astype(np.uint64)))
         is_distinct = np.ones(len(keys), bool)
         is_distinct[order[1:][np.diff(keys[order]) == 0]] = False
-        shingles, bounds = windows[is_distinct], np.searchsorted(rows[is_distinct], np.arange(len(texts) + 1))
+        return windows[is_distinct], np.searchsorted(rows[is_distinct], np.arange(len(texts) + 1))
 
+    def _sketch(self, texts: pa.Array) -> dict[str, object]:
+        shingles, bounds = self._hashed_sets(texts)
         # Shingle hashes are already uniform, so multiplying by an odd number is permutation enough.
         multipliers = np.random.default_rng(self.seed).integers(2**32, size=self.hashes, dtype=np.uint32) | 1
         values, filled = shingles.astype(np.uint32) | 1, np.flatnonzero(np.diff(bounds))

@@ -1,12 +1,15 @@
 """Groups of near-duplicate documents, without ever listing the pairs of a bucket.
 
 1. Documents with the same shingle set are reduced to one.
-2. Those that share a band bucket with another are candidates. Each is at home with the lowest id in any of its
-   buckets, which keeps similar documents together, and homes are cut into blocks of bounded size.
+2. Those that share a band bucket with another are candidates. Each bucket has a pivot, and each candidate is at home
+   with the first of its buckets' pivots, which keeps similar documents together. Homes are cut into bounded blocks.
 3. Two blocks that meet in a bucket make a tile. A task verifies the tile's pairs and returns only enough links to
    connect them. Each candidate pair lies in exactly one tile, however many bands it shares.
-4. Before that, the blocks of every crowded home are compared with its first block alone. This merges a flood of near
-   copies in linear work, and blocks that are known to lie in one group make no tile.
+
+Two steps of linear cost keep a crowded bucket from making tiles of all its blocks, and neither loses a link.
+Documents with too many shingles of their own to resemble anyone there leave it, which clears away shared templates.
+And the blocks of a large home are first compared with its pivot's block alone, which merges a flood of near copies;
+blocks that are known to lie in one group make no tile.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +56,9 @@ def _group(texts: DataFrame, scheme: MinHash, block_docs: int) -> DataFrame:
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     sets = materialize(
         linkable.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.count("*").alias("copies")
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            *[F.first(name).alias(name) for name in ("n_shingles", "signature")],
         )
     )
     copied = lookup_table(sets.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("b")))
@@ -67,12 +72,16 @@ def _group(texts: DataFrame, scheme: MinHash, block_docs: int) -> DataFrame:
 
 def _near_links(texts: DataFrame, sets: DataFrame, scheme: MinHash, block_docs: int) -> DataFrame:
     """Links that connect all similar ``sets``."""
-    members = materialize(_shared_buckets(sets, scheme))
-    homes = lookup_table(members.groupBy("doc_id").agg(F.min("lowest").alias("home")))
-    wanted_texts = texts.join(homes, "doc_id", "left_semi").distinct()
-    candidates = materialize(sets.select("doc_id", "signature").join(homes, "doc_id").join(wanted_texts, "doc_id"))
-    load = F.greatest(F.octet_length("text"), F.lit(_USUAL_TEXT_BYTES))
-    residents = candidates.select("doc_id", "home", load.alias("load"), F.lit(False).alias("merged"))
+    members = materialize(_shared_buckets(sets, scheme, block_docs))
+    wanted = lookup_table(members.groupBy("doc_id").agg(F.max("crowded").alias("crowded")))
+    wanted_texts = texts.join(wanted, "doc_id", "left_semi").distinct()
+    candidates = materialize(sets.drop("fingerprint").join(wanted, "doc_id").join(wanted_texts, "doc_id"))
+    if not candidates.where("crowded").isEmpty():
+        thinned = _thin_out(members.where("crowded"), candidates.where("crowded"), scheme)
+        members = materialize(members.where(~F.col("crowded")).unionByName(thinned))
+    homes = members.groupBy("doc_id").agg(F.min(F.struct(~F.col("crowded"), "pivot"))["pivot"]["doc_id"].alias("home"))
+    load = F.greatest(F.octet_length("text"), F.lit(_USUAL_TEXT_BYTES)).alias("load")
+    residents = materialize(candidates.select("doc_id", load, F.lit(False).alias("merged")).join(homes, "doc_id"))
 
     def verify(placed: DataFrame) -> DataFrame:
         tiles = candidates.select("doc_id", "signature", "text").dropna().join(placed, "doc_id").groupBy("tile")
@@ -87,11 +96,31 @@ def _near_links(texts: DataFrame, sets: DataFrame, scheme: MinHash, block_docs:
     return verify(_tiles_of_buckets(members, blocks)).union(known)
 
 
-def _shared_buckets(sets: DataFrame, scheme: MinHash) -> DataFrame:
-    """Each ``doc_id`` of each ``bucket`` that has several, with the bucket's ``lowest``."""
+def _shared_buckets(sets: DataFrame, scheme: MinHash, block_docs: int) -> DataFrame:
+    """Each ``doc_id`` of each ``bucket`` that has several, whether that is ``crowded``, and its lowest as ``pivot``."""
     banded = sets.select("doc_id", F.explode(scheme.buckets(F.col("signature"))).alias("bucket"))
-    spans = banded.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
-    return banded.join(lookup_table(spans.where(F.col("lowest") < F.col("highest")).drop("highest")), "bucket")
+    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("size")).where("size > 1")
+    pivot = F.struct(F.lit(0).cast("bigint").alias("own"), "doc_id").alias("pivot")
+    crowded = (F.col("size") > block_docs).alias("crowded")
+    return banded.join(lookup_table(shared.select("bucket", crowded, pivot)), "bucket")
+
+
+def _thin_out(members: DataFrame, crowd: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members of crowded buckets that can have a link there; the ``pivot`` becomes the most ordinary of them.
+
+    A document's ``own`` shingles are those that no other document of the crowd has. They are in no intersection,
+    and add to every union, so x and y are at most (size of x - own of x) / (size of x + own of y) alike.
+    """
+    shingles = crowd.select("doc_id", F.explode(scheme.shingle_hashes(F.col("text"))).alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+    lone = holders.where("holders = 1").groupBy("doc_id").count()
+    sizes = crowd.groupBy("doc_id").agg(F.max("n_shingles").alias("size"), F.count("*").alias("texts"))
+    # An id with several texts is given the benefit of the doubt.
+    own = F.zeroifnull(F.when(F.col("texts") == 1, F.col("count"))).alias("own")
+    measured = members.join(lookup_table(sizes.join(lone, "doc_id", "left").select("doc_id", "size", own)), "doc_id")
+    pivots = lookup_table(measured.groupBy("bucket").agg(F.min(F.struct("own", "doc_id")).alias("pivot")))
+    may_link = 100 * (F.col("size") - F.col("own")) >= scheme.min_percent * (F.col("size") + F.col("pivot.own"))
+    return measured.drop("pivot").join(pivots, "bucket").where(may_link).select(*members.columns)
 
 
 def _cut_into_blocks(residents: DataFrame, block_docs: int) -> DataFrame:
@@ -99,7 +128,8 @@ def _cut_into_blocks(residents: DataFrame, block_docs: int) -> DataFrame:
     parts = F.ceil(F.sum("load") / (block_docs * _USUAL_TEXT_BYTES)).alias("parts")
     split = lookup_table(residents.groupBy("home", "merged").agg(parts).where(F.col("parts") > 1))
     sized = residents.join(split, ["home", "merged"], "left").fillna({"parts": 1}).drop("load")
-    return materialize(sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))))
+    zero_for_the_pivot = F.xxhash64("doc_id").bitwiseXOR(F.xxhash64("home"))
+    return materialize(sized.withColumn("part", F.pmod(zero_for_the_pivot, F.col("parts"))))
 
 
 def _tiles_with_first_block(crowds: DataFrame) -> DataFrame:

@@ -66,20 +66,35 @@ def test_crowds_split_over_many_blocks_lose_no_link(spark, monkeypatch, broadcas
     assert by_id(found) == compare_all_pairs(dict(enumerate(texts)))
 
 
-def test_flood_of_near_copies_is_settled_without_pairing_its_blocks(spark, monkeypatch):
-    placements, place = [], near_duplicates._tiles_of_buckets
+@pytest.fixture
+def placements(monkeypatch):
+    """The number of documents sent to tiles by each search of the buckets."""
+    counts, place = [], near_duplicates._tiles_of_buckets
 
     def counting(*tables):
         placed = place(*tables)
-        placements.append(placed.count())
+        counts.append(placed.count())
         return placed
 
     monkeypatch.setattr(near_duplicates, "_tiles_of_buckets", counting)
+    return counts
+
+
+def test_flood_of_near_copies_is_settled_without_pairing_its_blocks(spark, placements):
     dice, base = random.Random(2), prose(150)
     found = group_near_duplicates(table(spark, numbered(edited(base, 1, dice) for _ in range(600))), block_docs=16)
     assert {row.component_id for row in found.collect()} == {0} and placements == [0]
 
 
+@pytest.mark.parametrize(("bare_template", "groups"), [([], 600), ([prose(84)], 1)], ids=["unlinked", "linked by one"])
+def test_pages_of_one_template_are_settled_without_pairing_their_blocks(spark, placements, bare_template, groups):
+    pages = [f"{prose(84)} {prose(20, i)}" for i in range(1, 601)]
+    found = group_near_duplicates(table(spark, numbered(pages + bare_template)), block_docs=16)
+    assert len({row.component_id for row in found.collect()}) == groups
+    # Pairing the blocks would place every page about 38 times. A few pages also meet in small buckets.
+    assert placements[0] < len(pages) / 5
+
+
 def test_rows_without_an_id_stay_alone_and_rows_with_one_id_are_one_document(spark):
     first, second = prose(20, 1), prose(20, 2)
     rows = [document(*row) for row in [(None, first), (1, first), (5, first), (5, second), (9, second), (9, second)]]
