@@ -1,6 +1,8 @@
 """Cleaning published CSV files. Values pass through as text; only the shape of a line is checked."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,26 +35,30 @@ def clean_files(report_lines: DataFrame, country_lines: DataFrame, folder: str,
 
     Reports lose their province and gain a ``uuid`` from 1 in file order. Countries keep values and order.
     """
-    cleaned = CleanedFiles(f"{folder}/reports", f"{folder}/countries")
-
-    def well_formed(lines: DataFrame, layout: StructType, kind: str) -> DataFrame:
-        """Lines are stored with their verdict while being numbered, well-formed ones first, and parted after that."""
-        judged = data_lines(lines).withColumn("misshapen", ~fits_layout(layout))
-        numbered = number_rows(judged, ["misshapen", *LINE_ORDER], "uuid")
-        quarantine.replace(f"misshapen_{kind}", numbered.where("misshapen").drop("misshapen", "uuid"))
-        return numbered.where(~F.col("misshapen")).drop("misshapen")
-
-    def clean_reports() -> None:
-        numbered = well_formed(report_lines, RAW_REPORT_FILE, "reports")
-        reports = drop_columns(with_text_fields(numbered, RAW_REPORT_FILE), "province")
-        write_csv(reports.select(*CLEANED_REPORT_FILE.names), cleaned.reports, "overwrite")
-
-    def clean_countries() -> None:
-        in_order = well_formed(country_lines, COUNTRY_FILE, "countries").orderBy("uuid")
-        write_csv(with_text_fields(in_order, COUNTRY_FILE).select(*COUNTRY_FILE.names), cleaned.countries, "overwrite")
-
-    run_together(quarantine.spark, [clean_reports, clean_countries])
-    return cleaned
+
+    def clean(lines: DataFrame, layout: StructType, kind: str, finish: Callable[[DataFrame], DataFrame]) -> None:
+        """Lines are classified once, while being numbered with the well-formed ones first, and parted after that."""
+        classified = data_lines(lines).withColumn("misshapen", ~fits_layout(layout))
+        numbered = number_rows(classified, ["misshapen", *LINE_ORDER], "uuid")
+        records = with_text_fields(numbered.where(~F.col("misshapen")), layout)
+        writes = [
+            lambda: quarantine.replace(f"misshapen_{kind}", numbered.where("misshapen").drop("misshapen", "uuid")),
+            lambda: write_csv(finish(records), f"{folder}/{kind}", "overwrite"),
+        ]
+        run_together(quarantine.spark, writes)
+
+    def as_reports(records: DataFrame) -> DataFrame:
+        return drop_columns(records, "province").select(*CLEANED_REPORT_FILE.names)
+
+    def as_countries(records: DataFrame) -> DataFrame:
+        return records.orderBy("uuid").select(*COUNTRY_FILE.names)
+
+    jobs = [
+        partial(clean, report_lines, RAW_REPORT_FILE, "reports", as_reports),
+        partial(clean, country_lines, COUNTRY_FILE, "countries", as_countries),
+    ]
+    run_together(quarantine.spark, jobs)
+    return CleanedFiles(f"{folder}/reports", f"{folder}/countries")
 
 
 def clean_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
