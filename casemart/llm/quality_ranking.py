@@ -86,8 +86,7 @@ def fit_preferences(docs: DataFrame, preferences: DataFrame, max_pairs: int = 50
 
     Pairs that name a null or unknown id are left out. With no pairs, every text has strength 0.
     """
-    pairs = preferences.select("winner", "loser").dropna()
-    pairs = materialize(pairs.orderBy(F.xxhash64(F.lit(seed), "winner", "loser")).limit(max_pairs))
+    pairs = materialize(_seeded_sample(preferences.select("winner", "loser").dropna(), max_pairs, seed))
     named, features = _features_of(docs, pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct())
     ids = named["doc_id"].to_numpy()
     ends = np.column_stack([column.to_numpy() for column in pairs.toArrow().columns])
@@ -105,8 +104,7 @@ def fit_labels(
     """
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "quality").limit(max_labelled)
-    labelled, features = _features_of(docs, sample)
+    labelled, features = _features_of(docs, _seeded_sample(usable, max_labelled, seed))
     is_good = labelled["quality"].to_numpy() == 1
     good, poor = np.flatnonzero(is_good), np.flatnonzero(~is_good)
     n_pairs = rivals * len(is_good) if len(good) and len(poor) else 0
@@ -131,6 +129,13 @@ def rank_documents(docs: DataFrame, ranker: Ranker, drop_share: float = 0.1) ->
     return ranked.withColumns({"score": ranker.score(strength), "kept": strength >= F.lit(threshold).cast("double")})
 
 
+def _seeded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows with the lowest hashes. Rows without a chance go first, so that few meet in the last task."""
+    stored, draw = materialize(rows), F.xxhash64(F.lit(seed), *rows.columns)
+    has_a_chance = draw / 2.0**64 + 0.5 <= (2 * size + 100) / max(stored.count(), 1)
+    return stored.where(has_a_chance).orderBy(draw).limit(size)
+
+
 def _features_of(docs: DataFrame, sample: DataFrame) -> tuple[pa.Table, np.ndarray]:
     """Collect the rows of a bounded sample that name a document, by id, and one row of features for each."""
 
