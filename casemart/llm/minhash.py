@@ -6,16 +6,17 @@ the threshold is too small. Pairs that survive every batch are decided on their
 """
 
 import math
+from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.texts import Texts, measure_texts, mix, sums
+from casemart.llm.texts import Texts, byte_lengths, chunks, measure_texts, mix, sums
 
 # A signature keeps the low 16 bits of each minimum; chance agreement can only keep a pair, never prune it.
 _VALUE = np.dtype("<u2")
@@ -51,14 +52,19 @@ class MinHash:
         """A struct of the set's size ``n_shingles``, its 128-bit ``fingerprint`` and its ``signature``."""
         return measure_texts(text, self._sketch, "n_shingles bigint, fingerprint binary, signature binary")
 
-    def shingle_hashes(self, text: Column) -> Column:
-        """An array with a 64-bit hash of each shingle of the set."""
+    def lone_shingles(self, docs: DataFrame) -> DataFrame:
+        """Per ``doc_id`` that has any: the ``count`` of its shingles that no other row of ``docs`` has."""
 
-        def measure(texts: pa.Array) -> dict[str, pa.Array]:
-            shingles, bounds = self._hashed_sets(texts)
-            return {"hashes": pa.ListArray.from_arrays(bounds, shingles.view(np.int64))}
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (batch[chunk] for batch in batches for chunk in chunks(byte_lengths(batch["text"]))):
+                shingles, bounds = self._hashed_sets(rows["text"])
+                distinct, first, holders = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+                holder = rows["doc_id"].take(np.searchsorted(bounds, first, side="right") - 1)
+                yield pa.record_batch({"shingle": distinct, "doc_id": holder, "holders": holders})
 
-        return measure_texts(text, measure, "hashes array<bigint>")["hashes"]
+        tallies = docs.select("doc_id", "text").mapInArrow(tally, "shingle bigint, doc_id bigint, holders bigint")
+        totals = tallies.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+        return totals.where("holders = 1").groupBy("doc_id").count()
 
     def buckets(self, signature: Column) -> Column:
         """An array with a hash of each band."""

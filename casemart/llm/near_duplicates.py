@@ -12,7 +12,7 @@ And the blocks of a large home are first compared with its pivot's block alone,
 blocks that are known to lie in one group make no tile.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm.components import smallest_reachable
@@ -111,9 +111,7 @@ def _thin_out(members: DataFrame, crowd: DataFrame, scheme: MinHash) -> DataFram
     A document's ``own`` shingles are those that no other document of the crowd has. They are in no intersection,
     and add to every union, so x and y are at most (size of x - own of x) / (size of x + own of y) alike.
     """
-    shingles = crowd.select("doc_id", F.explode(scheme.shingle_hashes(F.col("text"))).alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-    lone = holders.where("holders = 1").groupBy("doc_id").count()
+    lone = scheme.lone_shingles(crowd)
     sizes = crowd.groupBy("doc_id").agg(F.max("n_shingles").alias("size"), F.count("*").alias("texts"))
     # An id with several texts is given the benefit of the doubt.
     own = F.zeroifnull(F.when(F.col("texts") == 1, F.col("count"))).alias("own")
@@ -154,28 +152,21 @@ def _move_merged(residents: DataFrame, known: DataFrame, block_docs: int) -> Dat
 def _tiles_of_buckets(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """Place each document in one tile for every block that it meets in a bucket.
 
-    Homes are paired first and their blocks only then, so that a merged home is never paired with its own blocks.
+    Only blocks are paired, each carrying the ids that it has in the bucket. They meet homes first and those homes'
+    blocks only then, so that a merged home is never paired with its own blocks.
     """
-    located = materialize(
-        members.join(broadcast_if_small(blocks), "doc_id").select(
-            "doc_id",
-            "bucket",
-            F.struct("home", "merged").alias("home"),
-            F.xxhash64("home", "merged", "part").alias("block"),
-        )
-    )
-    present = materialize(
-        located.groupBy("bucket", F.col("home").alias("other_home"), F.col("block").alias("other_block")).count()
-    )
-    other_homes = lookup_table(present.select("bucket", "other_home").distinct())
+    home, block = F.struct("home", "merged").alias("home"), F.xxhash64("home", "merged", "part").alias("block")
+    located = members.join(broadcast_if_small(blocks), "doc_id").select("bucket", home, block, "doc_id")
+    present = materialize(located.groupBy("bucket", "home", "block").agg(F.collect_set("doc_id").alias("ids")))
+    their_home, their_block = F.col("home").alias("other_home"), F.col("block").alias("other_block")
+    other_homes = lookup_table(present.select("bucket", their_home).distinct())
+    other_blocks = broadcast_if_small(present).select("bucket", their_home, their_block)
     is_settled = F.col("home.merged") & (F.col("home") == F.col("other_home"))
-    open_homes = located.join(other_homes, "bucket").where(~is_settled)
+    pairs = present.join(other_homes, "bucket").where(~is_settled).join(other_blocks, ["bucket", "other_home"])
+
     block, other = F.col("block"), F.col("other_block")
-    meetings = open_homes.join(broadcast_if_small(present), ["bucket", "other_home"])
-    meetings = meetings.where((block != other) | (F.col("count") > 1)).select("doc_id", block, other).distinct()
+    meetings = pairs.where((block != other) | (F.size("ids") > 1)).groupBy(block, other)
+    travellers = meetings.agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("ids"))
     tile = F.array(F.least(block, other), F.greatest(block, other))
-    return meetings.select("doc_id", tile.alias("tile"), _sign(block, other).alias("side"))
-
-
-def _sign(first: Column, second: Column) -> Column:
-    return (first > second).cast("int") - (first < second).cast("int")
+    side = (block > other).cast("int") - (block < other).cast("int")
+    return travellers.select(F.explode("ids").alias("doc_id"), tile.alias("tile"), side.alias("side"))
