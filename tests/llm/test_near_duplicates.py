@@ -3,15 +3,18 @@
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
 from casemart import workspace
+from casemart.definitions import sql_for
 from casemart.llm import near_duplicates
 from casemart.llm.components import smallest_reachable
 from casemart.llm.minhash import MinHash
 from casemart.llm.near_duplicates import group_near_duplicates
 from casemart.llm.queries import near_duplicate_groups
+from tests.comparing import assert_same_rows
 from tests.llm.documents import by_id, document, numbered, prose, table, words_of
 
 
@@ -42,8 +45,12 @@ def edited(text, edits, dice):
     return " ".join(words)
 
 
-def test_sample_and_odd_documents_match_all_pairs(spark, mixed_corpus, mixed_texts):
-    assert by_id(near_duplicate_groups(spark, mixed_corpus)) == compare_all_pairs(mixed_texts)
+def test_sample_and_odd_documents_match_all_pairs_and_the_statement(spark, mixed_corpus, mixed_texts):
+    found = near_duplicate_groups(spark, mixed_corpus)
+    assert by_id(found) == compare_all_pairs(mixed_texts)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{mixed_corpus}/documents.parquet/*.parquet").create_view("documents")
+        assert_same_rows(found, connection.sql(sql_for(near_duplicate_groups)).to_arrow_table())
 
 
 def test_exactly_the_threshold_links_and_links_chain(spark):
