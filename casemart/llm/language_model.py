@@ -82,7 +82,7 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    rounds: int = 2,
+    updates: int = 2,
     shard_tokens: int = 4_000_000,
     table_bits: int = 18,
     frequent_words: int = 2**19,
@@ -90,9 +90,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of every ``text``, then learn from each text once, by distributed gradient updates.
 
-    Texts are dealt by hash into ``rounds``, and those into shards of about ``shard_tokens``. In a round each
-    shard descends from the same weights, and Spark sums their gradients into one update of the ``2**table_bits``
-    rows. At most ``frequent_words`` counts are collected. The model does not depend on how ``docs`` is partitioned.
+    Texts are dealt by hash among the ``updates``, and then into shards of about ``shard_tokens``. The shards of one
+    update descend from the same weights, and Spark sums their gradients for each of the ``2**table_bits`` rows.
+    At most ``frequent_words`` counts are collected. The model does not depend on how ``docs`` is partitioned.
     Rows that agree in id and text are all counted, but descended on once, so that they cannot overfill a shard.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -102,10 +102,10 @@ def train_language_model(
     common_mass = frequent.counts[:RARE] + 1
     rare_mass = tokens + distinct + 1 - int(common_mass.sum())
     maxent = MaxEnt.untrained(common_mass, rare_mass, table_bits)
-    shards = max(math.ceil(tokens / shard_tokens / rounds), 1)
+    shards = max(math.ceil(tokens / shard_tokens / updates), 1)
     common = FrequentWords(frequent.keys[:RARE], frequent.counts[:RARE])
-    for turn in range(rounds):
-        maxent = _update(maxent, common, texts.where(F.pmod(F.xxhash64("draw"), F.lit(rounds)) == turn), shards)
+    for turn in range(updates):
+        maxent = _update(maxent, common, texts.where(F.pmod(F.xxhash64("draw"), F.lit(updates)) == turn), shards)
     return LanguageModel(frequent, other_words, maxent, tokens, distinct, rare_mass)
 
 
@@ -175,7 +175,7 @@ def _split_counts(counts: DataFrame, frequent_words: int) -> tuple[FrequentWords
 
 
 def _update(maxent: MaxEnt, common: FrequentWords, drawn: DataFrame, shards: int) -> MaxEnt:
-    """One round. A shard's gradient for a row is the way it moved the row, times the precision it ended with.
+    """A shard's gradient for a row is the way it moved the row, times the precision it ended with.
 
     Dividing the sum by the joint precision adds up the moves of seldom seen rows and averages those of common ones.
     """
