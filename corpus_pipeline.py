@@ -5,8 +5,6 @@ from those documents. Columns that a stage does not know pass through it unchang
 texts are processed whole, and no rows give no rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,8 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the lake's documents. Each result is written as Parquet and read back for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_result(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the lake's documents.
+
+    Each result is written as Parquet, read back for the next stage, and freed once that one's is written.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return materialize_result(lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
