@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from casemart.workspace import materialize, output_folder, run_together, scratch_scope, shared_root
+from casemart.workspace import materialize, materialize_result, output_folder, run_together, scratch_scope, shared_root
 
 
 def session_without_shared_folder(master):
@@ -23,10 +23,21 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert output_folder(spark) != output_folder(spark)
 
 
-def test_scope_removes_its_own_scratch_and_no_other(spark):
-    def is_on_disk(frame):
-        return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+def is_on_disk(frame):
+    return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+
+
+def test_stored_result_outlives_the_scratch_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
 
+    assert materialize_result(build).count() == 2 and not is_on_disk(steps[0])
+
+
+def test_scope_removes_its_own_scratch_and_no_other(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
         (inside,) = run_together(spark, [lambda: materialize(spark.range(3))])
