@@ -12,6 +12,7 @@ from casemart.llm.corpus import read_documents
 from casemart.llm.language_model import score_texts, train_language_model
 from casemart.llm.maxent import RARE, TEMPLATES, MaxEnt
 from casemart.llm.queries import language_model_scores
+from casemart.llm.texts import mix
 from tests.comparing import assert_same_rows
 from tests.llm.documents import by_id, numbered, table, words_of
 
@@ -64,10 +65,10 @@ def test_skip_features_learn_a_word_three_places_back(spark):
 def test_outcomes_sum_to_one_in_any_context_and_start_as_the_unigram_model():
     dice, mass = np.random.default_rng(0), np.arange(700, 0, -1)
     model, outcomes = MaxEnt.untrained(mass, 5000, table_bits=10), np.append(np.arange(700), RARE)
-    context = np.ones((len(TEMPLATES), len(outcomes)), np.uint64)
+    context = mix(np.ones((len(TEMPLATES), len(outcomes)), np.uint64))
     unigram = np.append(mass, 5000) / (mass.sum() + 5000)
     assert np.exp(model.log_probabilities(context, outcomes)) == pytest.approx(unigram, rel=1e-4)
-    model.learn(dice.integers(3, size=(len(TEMPLATES), 10**5), dtype=np.uint64), dice.choice(outcomes[::50], 10**5))
+    model.learn(mix(dice.integers(3, size=(len(TEMPLATES), 9000), dtype=np.uint64)), dice.choice(outcomes[::50], 9000))
     learned = np.exp(model.log_probabilities(context, outcomes))
     assert learned.sum() == pytest.approx(1, rel=1e-4) and learned[::50].sum() > 0.9
 
