@@ -68,7 +68,8 @@ def test_outcomes_sum_to_one_in_any_context_and_start_as_the_unigram_model():
     context = mix(np.ones((len(TEMPLATES), len(outcomes)), np.uint64))
     unigram = np.append(mass, 5000) / (mass.sum() + 5000)
     assert np.exp(model.log_probabilities(context, outcomes)) == pytest.approx(unigram, rel=1e-4)
-    model.learn(mix(dice.integers(3, size=(len(TEMPLATES), 9000), dtype=np.uint64)), dice.choice(outcomes[::50], 9000))
+    seen = dice.choice(outcomes[::50], 10**5)
+    model.learn(mix(dice.integers(3, size=(len(TEMPLATES), len(seen)), dtype=np.uint64)), seen)
     learned = np.exp(model.log_probabilities(context, outcomes))
     assert learned.sum() == pytest.approx(1, rel=1e-4) and learned[::50].sum() > 0.9
 
