@@ -64,7 +64,7 @@ def test_skip_features_learn_a_word_three_places_back(spark):
 
 def test_outcomes_sum_to_one_in_any_context_and_start_as_the_unigram_model():
     dice, mass = np.random.default_rng(0), np.arange(700, 0, -1)
-    model, outcomes = MaxEnt.untrained(mass, 5000, table_bits=10), np.append(np.arange(700), RARE)
+    model, outcomes = MaxEnt.untrained(mass, 5000, table_bits=16), np.append(np.arange(700), RARE)
     context = mix(np.ones((len(TEMPLATES), len(outcomes)), np.uint64))
     unigram = np.append(mass, 5000) / (mass.sum() + 5000)
     assert np.exp(model.log_probabilities(context, outcomes)) == pytest.approx(unigram, rel=1e-4)
