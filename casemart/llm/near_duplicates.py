@@ -8,8 +8,8 @@
 
 Two steps of linear cost keep a crowded bucket from making tiles of all its blocks, and neither loses a link.
 Documents with too many shingles of their own to resemble anyone there leave it, which clears away shared templates.
-And the blocks of a large home are first compared with its pivot's block alone, which merges a flood of near copies;
-blocks that are known to lie in one group make no tile.
+And each block of a crowd is first compared with just its home's pivot and first block, which merges a flood of near
+copies; blocks that are known to lie in one group make no tile.
 """
 
 from pyspark.sql import DataFrame
@@ -77,9 +77,9 @@ def _near_links(texts: DataFrame, sets: DataFrame, scheme: MinHash, block_docs:
     wanted_texts = texts.join(wanted, "doc_id", "left_semi").distinct()
     candidates = materialize(sets.drop("fingerprint").join(wanted, "doc_id").join(wanted_texts, "doc_id"))
     if not candidates.where("crowded").isEmpty():
-        thinned = _thin_out(members.where("crowded"), candidates.where("crowded"), scheme)
-        members = materialize(members.where(~F.col("crowded")).unionByName(thinned))
-    homes = members.groupBy("doc_id").agg(F.min(F.struct(~F.col("crowded"), "pivot"))["pivot"]["doc_id"].alias("home"))
+        members = materialize(_thin_out(members, candidates.where("crowded"), scheme))
+    home = F.min(F.struct(~F.col("crowded"), "pivot"))["pivot"]["doc_id"].alias("home")
+    homes = members.groupBy("doc_id").agg(home, F.max("crowded").alias("crowded"))
     load = F.greatest(F.octet_length("text"), F.lit(_USUAL_TEXT_BYTES)).alias("load")
     residents = materialize(candidates.select("doc_id", load, F.lit(False).alias("merged")).join(homes, "doc_id"))
 
@@ -88,7 +88,7 @@ def _near_links(texts: DataFrame, sets: DataFrame, scheme: MinHash, block_docs:
         return tiles.applyInArrow(lambda tile: scheme.link_tile(tile), "a bigint, b bigint")
 
     blocks = _cut_into_blocks(residents, block_docs)
-    crowds = blocks.where(F.col("parts") > 1)
+    crowds = blocks.where("crowded")
     if crowds.isEmpty():
         return verify(_tiles_of_buckets(members, blocks))
     known = smallest_reachable(verify(_tiles_with_first_block(crowds)))
@@ -97,28 +97,39 @@ def _near_links(texts: DataFrame, sets: DataFrame, scheme: MinHash, block_docs:
 
 
 def _shared_buckets(sets: DataFrame, scheme: MinHash, block_docs: int) -> DataFrame:
-    """Each ``doc_id`` of each ``bucket`` that has several, whether that is ``crowded``, and its lowest as ``pivot``."""
+    """Each ``doc_id`` of each ``bucket`` with several ``docs``, whether it is ``crowded``, and its ``pivot``."""
     banded = sets.select("doc_id", F.explode(scheme.buckets(F.col("signature"))).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("size")).where("size > 1")
+    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("docs")).where("docs > 1")
     pivot = F.struct(F.lit(0).cast("bigint").alias("own"), "doc_id").alias("pivot")
-    crowded = (F.col("size") > block_docs).alias("crowded")
-    return banded.join(lookup_table(shared.select("bucket", crowded, pivot)), "bucket")
+    crowded = (F.col("docs") > block_docs).alias("crowded")
+    return banded.join(lookup_table(shared.select("bucket", "docs", crowded, pivot)), "bucket")
 
 
 def _thin_out(members: DataFrame, crowd: DataFrame, scheme: MinHash) -> DataFrame:
-    """The members of crowded buckets that can have a link there; the ``pivot`` becomes the most ordinary of them.
+    """The ``members`` that can have a link in their bucket. The ``crowd`` are the documents of crowded buckets.
 
-    A document's ``own`` shingles are those that no other document of the crowd has. They are in no intersection,
-    and add to every union, so x and y are at most (size of x - own of x) / (size of x + own of y) alike.
+    A document's ``own`` shingles are those that no other of the crowd has. So x and y of the crowd share at most
+    size(x) - own(x), and their union is at least size(x) + own(y) and size(y) + own(x), which bounds their similarity.
+    This applies to every bucket that lies wholly in the crowd, whose ``pivot`` becomes its most ordinary member.
     """
     lone = scheme.lone_shingles(crowd)
-    sizes = crowd.groupBy("doc_id").agg(F.max("n_shingles").alias("size"), F.count("*").alias("texts"))
+    sizes = crowd.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("size"), F.min("n_shingles").alias("least_size"), F.count("*").alias("texts")
+    )
     # An id with several texts is given the benefit of the doubt.
     own = F.zeroifnull(F.when(F.col("texts") == 1, F.col("count"))).alias("own")
-    measured = members.join(lookup_table(sizes.join(lone, "doc_id", "left").select("doc_id", "size", own)), "doc_id")
-    pivots = lookup_table(measured.groupBy("bucket").agg(F.min(F.struct("own", "doc_id")).alias("pivot")))
-    may_link = 100 * (F.col("size") - F.col("own")) >= scheme.min_percent * (F.col("size") + F.col("pivot.own"))
-    return measured.drop("pivot").join(pivots, "bucket").where(may_link).select(*members.columns)
+    measures = lookup_table(sizes.join(lone, "doc_id", "left").select("doc_id", "size", "least_size", own))
+    measured = members.join(measures, "doc_id")
+    extremes = measured.groupBy("bucket").agg(
+        F.min(F.struct("own", "doc_id")).alias("ordinary"),
+        F.min("least_size").alias("smallest"),
+        (F.count("*") == F.max("docs")).alias("in_crowd"),
+    )
+    judged = measured.join(lookup_table(extremes.where("in_crowd")), "bucket", "left")
+    least_union = F.greatest(F.col("size") + F.col("ordinary.own"), F.col("smallest") + F.col("own"))
+    is_apart = 100 * (F.col("size") - F.col("own")) < scheme.min_percent * least_union
+    staying = judged.where(~is_apart.eqNullSafe(True)).withColumn("pivot", F.coalesce("ordinary", "pivot"))
+    return members.join(measures, "doc_id", "left_anti").unionByName(staying.select(*members.columns))
 
 
 def _cut_into_blocks(residents: DataFrame, block_docs: int) -> DataFrame:
@@ -126,15 +137,15 @@ def _cut_into_blocks(residents: DataFrame, block_docs: int) -> DataFrame:
     parts = F.ceil(F.sum("load") / (block_docs * _USUAL_TEXT_BYTES)).alias("parts")
     split = lookup_table(residents.groupBy("home", "merged").agg(parts).where(F.col("parts") > 1))
     sized = residents.join(split, ["home", "merged"], "left").fillna({"parts": 1}).drop("load")
-    zero_for_the_pivot = F.xxhash64("doc_id").bitwiseXOR(F.xxhash64("home"))
-    return materialize(sized.withColumn("part", F.pmod(zero_for_the_pivot, F.col("parts"))))
+    return materialize(sized.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts"))))
 
 
 def _tiles_with_first_block(crowds: DataFrame) -> DataFrame:
-    """One tile per later block of a home: that block and the first, with all their rows compared."""
-    tiles = F.when(F.col("part") == 0, F.sequence(F.lit(1), F.col("parts") - 1)).otherwise(F.array("part"))
-    placed = crowds.select("doc_id", "home", F.explode(tiles).alias("later"))
-    return placed.select("doc_id", F.array("home", "later").alias("tile"), F.lit(0).alias("side"))
+    """One tile per block: that block, its home's first block and its pivot, with all their rows compared."""
+    parts = F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    placed = crowds.select("doc_id", "home", F.explode(parts).alias("part"))
+    with_pivots = placed.select(F.explode(F.array("doc_id", "home")).alias("doc_id"), "home", "part").distinct()
+    return with_pivots.select("doc_id", F.array("home", "part").alias("tile"), F.lit(0).alias("side"))
 
 
 def _move_merged(residents: DataFrame, known: DataFrame, block_docs: int) -> DataFrame:

@@ -122,3 +122,12 @@ def test_components_of_a_long_shuffled_path_and_a_hub(spark):
     links = [*zip(path, path[1:]), *((2**62, leaf) for leaf in range(1000, 1100)), (5000, 5001), (5001, 5000)]
     found = smallest_reachable(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     assert sorted(found) == sorted(components({end for link in links for end in link}, links).items())
+
+
+def test_strays_at_the_edge_of_a_flood_do_not_meet_all_its_blocks(spark, placements):
+    dice, base = random.Random(4), prose(120)
+    texts = [edited(base, dice.randint(1, 7), dice) for _ in range(800)]
+    found = group_near_duplicates(table(spark, numbered(texts)), block_docs=16)
+    assert by_id(found) == compare_all_pairs(dict(enumerate(texts)))
+    # Pairing the blocks would place every text about 50 times.
+    assert placements[0] < 5 * len(texts)
