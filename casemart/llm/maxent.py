@@ -53,7 +53,7 @@ class MaxEnt:
         return cls(bias, np.zeros((2**table_bits, FAN_OUT), np.float32), np.zeros(2**table_bits, np.int64))
 
     def log_probabilities(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-        """The natural log-probability of each outcome, given its column of ``features``."""
+        """The natural log-probability of each outcome, given its column of ``features``, which are 64-bit hashes."""
         found = np.zeros(len(outcomes))
         for start in range(0, len(outcomes), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
@@ -67,12 +67,14 @@ class MaxEnt:
         # NumPy scatters one number at a time, so two neighbouring weights go as one complex number.
         paired_weights, pairs = self.weights.view(np.complex64).reshape(-1), FAN_OUT // 2
         within_row = np.tile(np.arange(pairs), len(features) * _LEVELS * _BATCH_TOKENS)
+        # An unpickled array has its own copy of its type, with which NumPy scatters many times slower.
+        visits = self.visits.view(np.int64)
         for first in range(batches):
             batch = features[:, first::batches].copy(), outcomes[first::batches].copy()
             _, rows, right, odds, total = self._choices(*batch)
-            np.add.at(self.visits, rows.ravel(), 1)
+            np.add.at(visits, rows.ravel(), 1)
             odds.reshape(-1)[right] -= total
-            step_sizes = (1 / (precision(self.visits.take(rows)) * total)).astype(np.float32)
+            step_sizes = (1 / (precision(visits.take(rows)) * total)).astype(np.float32)
             steps = np.einsum("fc,co->fco", step_sizes, odds).reshape(-1).view(np.complex64)
             np.subtract.at(paired_weights, np.repeat(rows * pairs, pairs) + within_row[: len(steps)], steps)
 
