@@ -1,10 +1,12 @@
 """Quality rules from tokeniser fertility: text that public vocabularies find unusual for its language is rejected.
 
-Each vocabulary gives three measures of a text: characters per token, the share of tokens that fall back to raw
-bytes, and the entropy of its tokens. What is usual differs by language and script, so each pair of those has its
-own bands, taken from the quartiles of all its documents.
+Each vocabulary gives four measures of a text: characters per token, the share of tokens that fall back to raw
+bytes, and the Shannon and collision entropies of its tokens. The last falls sharply when a few tokens take over, as
+separators do in menus and keyword lists. What is usual differs by language and script, so each pair of those has
+its own bands, taken from the quartiles of all its documents.
 """
 
+import math
 import unicodedata
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -35,7 +37,10 @@ _STRETCH_CHARS = 256
 
 @dataclass(frozen=True)
 class Band:
-    """A measure's bounds where none can be fitted, and the least distance of fitted bounds from the median."""
+    """A measure's bounds where none can be fitted, and the least distance of fitted bounds from the median.
+
+    A measure whose ``high`` is infinite gets no fitted upper bound either.
+    """
 
     low: float
     high: float
@@ -46,6 +51,7 @@ BANDS = {
     "chars_per_token": Band(0.5, 8.0, 0.35),
     "fallback_share": Band(0.0, 0.5, 0.05),
     "token_entropy": Band(0.5, 2.0, 0.1),
+    "collision_entropy": Band(3.0, math.inf, 1.0),
 }
 
 
@@ -79,7 +85,9 @@ def measure_fertility(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -
             n_tokens = np.maximum(np.diff(bounds), 1)
             columns[f"{name}_chars_per_token"] = columns["word_chars"] / n_tokens
             columns[f"{name}_fallback_share"] = sums(vocabulary.is_fallback[tokens], bounds) / n_tokens
-            columns[f"{name}_token_entropy"] = _entropy(tokens, bounds) / np.log2(np.clip(n_tokens, 2, _ENTROPY_TOKENS))
+            shannon, collision = _entropies(tokens, bounds)
+            columns[f"{name}_token_entropy"] = shannon / np.log2(np.clip(n_tokens, 2, _ENTROPY_TOKENS))
+            columns[f"{name}_collision_entropy"] = collision
         return columns
 
     measures = [f"{name}_{kind} double" for name in vocabularies for kind in BANDS]
@@ -129,7 +137,8 @@ def _fit_bands(measured: DataFrame, bands: Mapping[str, Band], spread: float, mi
         lower, median, upper = (F.col(name)[i] for i in range(3))
         reach = spread * (upper - lower)
         bounds.append(F.least(lower - reach, median - band.min_margin).alias(f"low_{name}"))
-        bounds.append(F.greatest(upper + reach, median + band.min_margin).alias(f"high_{name}"))
+        high = F.greatest(upper + reach, median + band.min_margin) if math.isfinite(band.high) else F.lit(band.high)
+        bounds.append(high.alias(f"high_{name}"))
     return groups.where(F.col("texts") >= min_group).select("lang", "script", *bounds)
 
 
@@ -159,11 +168,17 @@ def _tokens(encoded: list[bytes], which: np.ndarray, words: Spans) -> tuple[np.n
     return tokens, bounds_of(sizes[which])[words.bounds]
 
 
-def _entropy(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _entropies(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, in bits: the Shannon entropy, and the surprise that two of its tokens are the same.
+
+    The latter does not drift with the text's length. A text without two equal tokens is taken to have one such pair.
+    """
     sizes = np.diff(bounds)
     keys, counts = np.unique(np.repeat(np.arange(len(sizes)) << 32, sizes) | tokens, return_counts=True)
     shares = counts / sizes[keys >> 32]
-    return np.bincount(keys >> 32, shares * np.log2(1 / shares), len(sizes))
+    shannon = np.bincount(keys >> 32, shares * np.log2(1 / shares), len(sizes))
+    equal_pairs = np.bincount(keys >> 32, counts * (counts - 1) / 2, len(sizes))
+    return shannon, np.log2(np.maximum(sizes * (sizes - 1) / 2, 1) / np.maximum(equal_pairs, 1))
 
 
 def _script_table() -> tuple[np.ndarray, np.ndarray]:

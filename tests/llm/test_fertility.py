@@ -40,6 +40,8 @@ def test_measures_match_the_tokeniser_on_whole_texts(verdicts, mixed_texts):
             assert row.piece_chars_per_token == pytest.approx(len("".join(words)) / len(tokens))
             assert row.piece_fallback_share == pytest.approx(sum(map(model.is_byte, tokens)) / len(tokens))
             assert row.piece_token_entropy == pytest.approx(entropy / math.log2(min(max(len(tokens), 2), 256)))
+            pairs, equal_pairs = math.comb(len(tokens), 2), sum(math.comb(n, 2) for n in Counter(tokens).values())
+            assert row.piece_collision_entropy == pytest.approx(math.log2(max(pairs, 1) / max(equal_pairs, 1)))
 
 
 def test_good_sample_documents_are_kept(verdicts, mixed_corpus):
@@ -47,6 +49,12 @@ def test_good_sample_documents_are_kept(verdicts, mixed_corpus):
     assert all(row.kept or row.base_failed for row in good)
 
 
+def test_poor_sample_documents_are_rejected_even_if_they_pass_the_base_rules(spark, medium_lake):
+    rows = by_id(quality_verdicts(spark, medium_lake))
+    poor = [rows[label["doc_id"]] for label in read_rows(medium_lake, "labels") if label["quality"] == 0]
+    assert sum(row.kept for row in poor) < 0.1 * sum(not row.base_failed for row in poor)
+
+
 def test_each_language_has_its_own_bands_and_a_rare_one_the_wide_defaults(spark, tmp_path):
     def spelled_out(seed):
         return " ".join(prose(400, seed).replace(" ", "")[i : i + 2] + "qxzj"[i % 4] for i in range(0, 600, 3))
@@ -59,10 +67,12 @@ def test_each_language_has_its_own_bands_and_a_rare_one_the_wide_defaults(spark,
         document(61, prose(200, 61).replace(" ", " \U0001fae0 ", 30)),
         document(62, " ".join(f"{word} the the" for word in prose(100, 62).split())),
         document(63, " ".join(chr(0x13000 + i) for i in range(100))),
-        document(64, prose(200, 64, "ru"), "ru"),
+        document(64, " / ".join(prose(200, 64).split())),
+        document(65, prose(200, 65, "ru"), "ru"),
     ]
     rows = by_id(quality_verdicts(spark, write_corpus(tmp_path, documents=usual + unusual)))
-    assert sorted(i for i, row in rows.items() if not row.kept) == [60, 61, 62, 63]
+    assert sorted(i for i, row in rows.items() if not row.kept) == [60, 61, 62, 63, 64]
+    assert "collision_entropy" in rows[64].out_of_band
     for doc_id, measure in {60: "chars_per_token", 61: "fallback", 62: "entropy", 63: "fallback"}.items():
         assert measure in rows[doc_id].out_of_band
-    assert [rows[i].script for i in (0, 63, 64)] == ["latin", None, "cyrillic"]
+    assert [rows[i].script for i in (0, 63, 65)] == ["latin", None, "cyrillic"]
