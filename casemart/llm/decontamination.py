@@ -36,8 +36,11 @@ _OPENERS = """
 
 # Windows first pass a bitmap of the benchmark's hashes. It has at most 2**22 rows of 64 bits, so it is broadcast.
 _BITMAP_ROW_BITS = 22
+# A window that more items share than this belongs to a stock phrase. This changes the plan, never the result.
+_STOCK_ITEMS = 16
 _DOCUMENT = ["doc_id", "text_hash"]
-_ITEM = ["item_id", "item_hash", "item_tokens"]
+_ITEM_KEY = ["item_hash", "item_tokens"]
+_ITEM = ["item_id", "n_items", *_ITEM_KEY]
 
 
 def canonicalise(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,16 +66,20 @@ def find_leaks(
     min_item_tokens: int = 5,
     min_consistency: float = 0.75,
 ) -> DataFrame:
-    """A row for each document (``doc_id`` and ``text_hash``) and each benchmark item (``item_id``) that it leaks.
+    """A row for each document (``doc_id`` and ``text_hash``) and each benchmark item that it leaks.
 
+    Items with the same text are searched as one, under their lowest ``item_id`` and with their number as ``n_items``.
     An item leaks if consistent alignments cover ``min_tokens`` of its tokens, or all of a shorter one; items under
     ``min_item_tokens`` prove nothing and match nothing. An alignment's consistency is 1 less the share of its slots
     that give a value a second replacement, or two names the same one. The row tells the ``matched_tokens``, their
     share of the item as ``coverage``, the document's ``first_token`` that matches, and whether any value differs,
     as ``reparameterised``. Case and punctuation never matter.
     """
-    items = benchmark.select(
+    ids = F.min("item_id").alias("item_id"), F.count_distinct(F.struct("item_id")).alias("n_items")
+    different = benchmark.groupBy("text").agg(*ids)
+    items = different.select(
         "item_id",
+        "n_items",
         F.xxhash64("text").alias("item_hash"),
         # A copy in one case has no capitals to tell its names by, so items are also indexed without theirs.
         F.explode(F.array("text", F.lower("text"))).alias("text"),
@@ -81,7 +88,8 @@ def find_leaks(
     sizes = sorted(row.size for row in index.select("size").distinct().collect()) or [window]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     windows = _possibly_in(_document_windows(canonicalise(texts, _DOCUMENT), sizes), index)
-    alignments = _alignments(windows.join(broadcast_if_small(index), "window_hash"))
+    needed = F.least(F.lit(min_tokens), "item_tokens")
+    alignments = _alignments(_matches(windows, index, needed))
     consistent = alignments.where(F.col("conflicts") <= (1 - min_consistency) * F.col("slots"))
     leaks = consistent.groupBy(*_DOCUMENT, *_ITEM).agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("matched_tokens"),
@@ -90,8 +98,8 @@ def find_leaks(
     )
     matched = F.col("matched_tokens")
     coverage = (matched / F.col("item_tokens")).alias("coverage")
-    long_enough = leaks.where(matched >= F.least(F.lit(min_tokens), "item_tokens"))
-    return long_enough.select(*_DOCUMENT, "item_id", matched, coverage, "first_token", "reparameterised")
+    long_enough = leaks.where(matched >= needed)
+    return long_enough.select(*_DOCUMENT, "item_id", "n_items", matched, coverage, "first_token", "reparameterised")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -103,7 +111,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     """
     details = F.struct("item_id", "matched_tokens", "coverage", "first_token", "reparameterised")
     longest = F.min_by(details, F.struct(-F.col("matched_tokens"), details)).alias("longest")
-    leaks = find_leaks(docs, benchmark, **settings).groupBy(*_DOCUMENT).agg(F.count("*").alias("n_items"), longest)
+    n_items = F.sum("n_items").alias("n_items")
+    leaks = find_leaks(docs, benchmark, **settings).groupBy(*_DOCUMENT).agg(n_items, longest)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
     return join_null_safe(rows, lookup_table(leaks), _DOCUMENT, "left").select(
         "doc_id",
@@ -115,7 +124,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """The rows, unchanged and with all their columns, that ``flag_contaminated`` calls clean."""
-    leaks = lookup_table(find_leaks(docs, benchmark, **settings).select(*_DOCUMENT))
+    leaks = lookup_table(find_leaks(docs, benchmark, **settings).select(*_DOCUMENT).distinct())
     is_leak = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_hash"])
     return docs.join(leaks, is_leak, "left_anti")
 
@@ -135,7 +144,7 @@ def _positions(size: Column | int) -> Column:
 
 def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
     """An item that is shorter than the window is one window."""
-    templates = canonicalise(items, ["item_id", "item_hash"]).withColumn("item_tokens", F.size("words"))
+    templates = canonicalise(items, ["item_id", "n_items", "item_hash"]).withColumn("item_tokens", F.size("words"))
     sized = templates.where(F.col("item_tokens") >= min_item_tokens)
     windows = sized.withColumn("size", F.least("item_tokens", F.lit(window))).select("*", _positions(F.col("size")))
     sizes = range(min(min_item_tokens, window), window + 1)
@@ -165,6 +174,32 @@ def _possibly_in(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(bitmap, (row == F.col("row")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
 
 
+def _matches(windows: DataFrame, index: DataFrame, needed: Column) -> DataFrame:
+    """The equal windows of all documents and items that can have ``needed`` tokens in common.
+
+    A stock phrase, such as the opening of a multiple-choice question, would pair every document that has it with
+    every item that has it. So it is looked up only for the pairs that share another window as well.
+    """
+    stock = materialize(_stock_windows(index, needed))
+    if stock.isEmpty():
+        return windows.join(broadcast_if_small(index), "window_hash")
+    telling = lookup_table(index.join(stock, [*_ITEM_KEY, "window_hash"], "left_anti"))
+    stored = materialize(windows)
+    matches = stored.join(telling, "window_hash")
+    wanted = matches.select(*_DOCUMENT, *_ITEM_KEY).distinct().join(broadcast_if_small(stock), _ITEM_KEY)
+    return matches.unionByName(join_null_safe(stored, lookup_table(wanted), [*_DOCUMENT, "window_hash"]))
+
+
+def _stock_windows(index: DataFrame, needed: Column) -> DataFrame:
+    """The rows of windows that many items share, for the items in which those cover fewer tokens than ``needed``."""
+    sharers = index.groupBy("window_hash").agg(F.count_distinct("item_hash").alias("items"))
+    shared = index.join(sharers.where(F.col("items") > _STOCK_ITEMS), "window_hash", "left_semi")
+    start = F.col("item_position")
+    places = shared.select(*_ITEM_KEY, F.explode(F.sequence(start, start + F.col("size") - 1)).alias("place"))
+    covers = places.groupBy(*_ITEM_KEY).agg(F.count_distinct("place").alias("covered"))
+    return shared.join(covers.where(F.col("covered") < needed), _ITEM_KEY, "left_semi")
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Per document, item and offset. Its sets hold no more entries than the item has tokens."""
     tokens = matches.select("*", F.posexplode("template").alias("step", "slot"))

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from casemart import workspace
+from casemart.llm import decontamination
 from casemart.llm.decontamination import canonicalise, find_leaks, flag_contaminated
 from casemart.llm.queries import benchmark_contamination
 from tests.lakes import read_rows
-from tests.llm.documents import by_id, numbered, prose, table
+from tests.llm.documents import by_id, document, numbered, prose, table
 from tests.plans import physical_plan
 
 STORY = "{} carries {} {} of flour to the market where {} buys {} sacks from {}. How much does {} bring back to {}?"
@@ -69,6 +70,26 @@ def test_tie_between_items_goes_to_the_lowest_id(spark):
     assert (found.n_items, found.item_id) == (2, 5)
 
 
+def test_stock_phrase_pairs_no_clean_document_but_still_counts_towards_a_leak(spark, monkeypatch):
+    opening, instruction = "which of the following statements is true of the given", prose(14, 500)
+    texts = [f"{opening} {prose(6, i)}" for i in range(40)] + [f"{instruction} {prose(6, i)}" for i in range(40, 60)]
+    items = table(spark, [{"item_id": i, "text": text} for i, text in enumerate(texts)], "benchmark")
+    clean = [document(100 + i, f"{opening} puzzle {prose(20, 100 + i)}") for i in range(30)]
+    cut_short = [document(words, " ".join(texts[5].split()[:words])) for words in (12, 13)]
+    docs = table(spark, [*clean, *cut_short, document(None, texts[3]), document(1, instruction)])
+    paired, align = set(), decontamination._alignments
+
+    def recording(matches):
+        paired.update(row.doc_id for row in matches.collect())
+        return align(matches)
+
+    monkeypatch.setattr(decontamination, "_alignments", recording)
+    rows = by_id(flag_contaminated(docs, items))
+    leaks = {i: (row.item_id, row.n_items, row.matched_tokens) for i, row in rows.items() if row.contaminated}
+    assert leaks == {None: (3, 1, 16), 13: (5, 1, 13), 1: (40, 20, 14)}
+    assert paired == {None, 1, 12, 13}
+
+
 def test_flags_match_a_plain_search_for_thirteen_words(spark, mixed_corpus, mixed_texts):
     def runs(text):
         words = re.findall(r"\w+", (text or "").casefold())
