@@ -41,8 +41,7 @@ def plan_mix(
     reruns agree under any partitioning. Null ids and repeated rows are rows like any other, other columns are
     ignored, and no rows give no rows.
     """
-    size = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("bigint")
-    sized = materialize(docs.select("doc_id", "source", size.alias("size"), _draw(seed).alias("draw")))
+    sized = materialize(docs.select(*_size_and_draw(seed)))
     lengths = materialize(sized.groupBy("source", "size").count())
     sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     targets = lookup_table(_share_budget(sources, weights, budget_share, max_epochs))
@@ -71,13 +70,22 @@ def mix_documents(
     """The mixed corpus of ``plan_mix``: each row once per copy, with all its columns and the ``copy`` number from 1.
 
     Rows that agree in id, source and text are numbered through as one document. A column ``copy`` is replaced.
+    Any other row finds its copies from where the draw stopped for its source and length. That table grows with the
+    lengths and not with the documents, so while it and the list of repeated rows are small, texts stay in place.
     """
-    key = F.struct(F.col("draw"), F.zeroifnull("doc_id").alias("id")).alias("key")
-    plan = plan_mix(docs, weights, budget_share, max_epochs, seed)
-    copies = materialize(plan.groupBy(key).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0))
-    rows = docs.drop("copy").select(F.struct("*").alias("row"), "doc_id", _draw(seed).alias("draw")).select("row", key)
-    taken = rows.join(broadcast_if_small(copies), "key").dropDuplicates(["key"])
-    return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    plan = materialize(plan_mix(docs, weights, budget_share, max_epochs, seed))
+    key = F.struct("draw", "size", F.zeroifnull("doc_id").alias("id")).alias("key")
+    totals = plan.groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    repeated = materialize(totals.where(F.col("rows") > 1))
+    rows = docs.drop("copy").select(F.struct("*").alias("row"), *_size_and_draw(seed)).select("*", key)
+    if repeated.isEmpty():
+        taken = _copies_by_cut(rows, plan)
+    else:
+        single = rows.join(broadcast_if_small(repeated), "key", "left_anti")
+        merged = rows.join(broadcast_if_small(repeated), "key").dropDuplicates(["key"])
+        taken = _copies_by_cut(single, plan).union(merged.select("row", "copies"))
+    copies = F.col("copies").cast("int")
+    return taken.select("row.*", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias("copy"))
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
@@ -124,8 +132,20 @@ def _nearest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int, seed:
     return taken
 
 
-def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+def _size_and_draw(seed: int) -> list[Column]:
+    """A row's ``doc_id`` and ``source``, its ``size`` in words, and the ``draw`` that orders the rows of one size."""
+    size = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("bigint")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+    return [F.col("doc_id"), F.col("source"), size.alias("size"), draw.alias("draw")]
+
+
+def _copies_by_cut(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each ``row`` and its ``copies``. Of one source and size, those up to the last drawn have one more copy."""
+    turn = F.struct("draw", "doc_id")
+    last = F.max(F.struct("copies", turn.alias("turn"))).alias("last")
+    cuts = lookup_table(plan.groupBy("source", "size").agg(last, F.min("copies").alias("fewest")))
+    copies = F.when(turn <= F.col("last.turn"), F.col("last.copies")).otherwise(F.col("fewest"))
+    return join_null_safe(rows, cuts, ["source", "size"]).select("row", copies.alias("copies"))
 
 
 def _share_budget(sources: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:

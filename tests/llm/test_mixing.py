@@ -1,5 +1,6 @@
 """Targets against repeated resharing, and budgets against all subsets."""
 
+from collections import Counter
 from itertools import cycle, product
 
 import numpy as np
@@ -7,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casemart.llm.mixing import fit_budget, mix_documents, plan_mix
+from casemart.llm.mixing import cycled_weights, fit_budget, mix_documents, plan_mix
 from casemart.llm.queries import source_mix
 from tests.comparing import assert_same_rows
 from tests.lakes import read_rows
-from tests.llm.documents import by_id, document, table, words_of
+from tests.llm.documents import by_id, document, odd_documents, table, words_of
+from tests.plans import physical_plan
 
 
 def reshared(sizes):
@@ -77,3 +79,16 @@ def test_repeated_rows_are_copied_just_as_often_as_the_budget_asks(spark):
     weights = spark.createDataFrame([("web", 1.0)], "source string, weight double")
     mixed = mix_documents(table(spark, [document(None, "a b")] * 10), weights, 1.5)
     assert sorted(row["copy"] for row in mixed.collect()) == list(range(1, 16))
+
+
+@pytest.mark.parametrize("repeats", [0, 30])
+def test_mix_follows_the_plan_and_shuffles_texts_only_for_repeated_rows(spark, like_a_cluster, repeats):
+    tied = [document(None if i % 3 else 100 + i, f"a b {i}") for i in range(60)]
+    docs = table(spark, odd_documents() + tied + tied[:repeats])
+    weights = cycled_weights(docs, (5, 2, 1))
+    planned = Counter()
+    for row in plan_mix(docs, weights, 0.8).collect():
+        planned[row.doc_id, row.source, row.size] += row.copies
+    mixed = mix_documents(docs, weights, 0.8)
+    assert ("hashpartitioning" in physical_plan(mixed)) == (repeats > 0)
+    assert Counter((row.doc_id, row.source, len(words_of(row.text))) for row in mixed.collect()) == planned
