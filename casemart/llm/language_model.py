@@ -1,9 +1,10 @@
 """Training a hashed maximum-entropy language model on a whole corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text; they are known by their
-64-bit hashes. The model gives each common word a probability from its context. All other words share one outcome,
-which they split by their add-one counts, with one share for unknown words. Its probabilities therefore sum to 1 over
-the same outcomes as those of the add-one unigram model, and the two scores can be compared.
+64-bit hashes. The model predicts every word from its context. Each frequent word is an outcome of its own. Any other
+word is predicted as the bucket of its hash, and words that collide there split it by their add-one counts. Unknown
+words are one more outcome. The probabilities therefore sum to 1 over the same words as those of the add-one unigram
+model, and the two scores can be compared.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm.maxent import FAN_OUT, RARE, TEMPLATES, MaxEnt, precision
+from casemart.llm.maxent import FAN_OUT, TEMPLATES, MaxEnt, precision
 from casemart.llm.texts import (
     Spans,
     Texts,
@@ -32,8 +33,9 @@ from casemart.llm.texts import (
 from casemart.workspace import materialize
 
 _END = 0
-# In a context, a word that is no outcome of its own stands for all words with these last bytes.
+# The last bytes of the word before are a feature too, which carries over to words that were seldom or never seen.
 _SUFFIX_BYTES = 3
+_BUCKET_MASK = 2**20 - 1
 # Gradients are sent as whole multiples of this, so that their sums do not depend on the order of adding.
 _GRADIENT_UNIT = 1 / 32
 _GRADIENTS = [f"gradient_{option}" for option in range(FAN_OUT)]
@@ -42,42 +44,53 @@ _STEPS_PER_DOUBLING = 64
 
 
 @dataclass(frozen=True)
-class FrequentWords:
-    """The hashes of the most frequent tokens, commonest first, and their counts."""
+class Outcomes:
+    """The hashes of the ``frequent`` tokens, the ``buckets`` that hold all others, and last the unknown word.
 
-    keys: pd.Index
-    counts: np.ndarray
+    ``mass`` has, in that order, the sum of the add-one counts of each outcome's words.
+    """
+
+    frequent: pd.Index
+    buckets: pd.Index
+    mass: np.ndarray
+
+    @property
+    def unknown(self) -> int:
+        """The outcome of words that were not seen in training."""
+        return len(self.mass) - 1
 
     def examples(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Per token its hash, its rank (-1 if not frequent), its outcome and features; and where each text begins."""
+        """Per token its hash, outcome and features; and where each text begins. An unknown word may hit a bucket."""
         words = _words(texts)
         tokens, bounds = _with_ends(words.hashes(), words), words.bounds + np.arange(len(words.bounds))
-        ranks = self.keys.get_indexer(tokens.view(np.int64))
-        outcomes = np.where((ranks >= 0) & (ranks < RARE), ranks, RARE)
+        outcomes = self.frequent.get_indexer(tokens.view(np.int64))
+        others = np.flatnonzero(outcomes < 0)
+        buckets = self.buckets.get_indexer((tokens[others] & _BUCKET_MASK).astype(np.int32))
+        outcomes[others] = np.where(buckets < 0, self.unknown, len(self.frequent) + buckets)
         size = np.minimum(words.ends - words.starts, _SUFFIX_BYTES)
         suffixes = _with_ends(read_bytes(words.data, words.ends - size, size), words)
-        context, (_, place) = np.where(outcomes == RARE, suffixes, tokens), expand(np.diff(bounds))
-        features = np.empty((len(TEMPLATES), len(tokens)), np.uint64)
-        for number, distances in enumerate(TEMPLATES):
+        _, place = expand(np.diff(bounds))
+        templates = [*((tokens, distances) for distances in TEMPLATES), (suffixes, (1,))]
+        features = np.empty((len(templates), len(tokens)), np.uint64)
+        for number, (context, distances) in enumerate(templates):
             features[number] = (number + 1) << 56
             for distance in distances:
                 features[number] = mix(features[number] + np.where(place >= distance, np.roll(context, distance), _END))
-        return tokens, ranks, outcomes, features, bounds
+        return tokens, outcomes, features, bounds
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Only ``frequent`` and ``maxent``, both of bounded size, are sent to tasks.
+    """A trained model. Only ``outcomes`` and ``maxent``, both of bounded size, are sent to tasks.
 
     The counts of all ``other_words`` stay a table, which grows with the corpus and is joined.
     """
 
-    frequent: FrequentWords
+    outcomes: Outcomes
     other_words: DataFrame
     maxent: MaxEnt
     tokens: int
     distinct_tokens: int
-    rare_mass: int
 
 
 def train_language_model(
@@ -92,21 +105,19 @@ def train_language_model(
 
     Texts are dealt by hash among the ``updates``, and then into shards of about ``shard_tokens``. The shards of one
     update descend from the same weights, and Spark sums their gradients for each of the ``2**table_bits`` rows.
-    At most ``frequent_words`` counts are collected. The model does not depend on how ``docs`` is partitioned.
+    At most ``frequent_words`` counts are collected, and one sum for each bucket of the other words.
+    The model does not depend on how ``docs`` is partitioned.
     Rows that agree in id and text are all counted, but descended on once, so that they cannot overfill a shard.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     texts = docs.select(F.make_valid_utf8("text").alias("text"), draw.alias("draw"))
     counts = materialize(count_keys(texts.select("text"), _token_hashes))
-    frequent, other_words, tokens, distinct = _split_counts(counts, frequent_words)
-    common_mass = frequent.counts[:RARE] + 1
-    rare_mass = tokens + distinct + 1 - int(common_mass.sum())
-    maxent = MaxEnt.untrained(common_mass, rare_mass, table_bits)
+    known, other_words, tokens, distinct = _split_counts(counts, frequent_words)
+    maxent = MaxEnt.untrained(known.mass, table_bits)
     shards = max(math.ceil(tokens / shard_tokens / updates), 1)
-    common = FrequentWords(frequent.keys[:RARE], frequent.counts[:RARE])
     for turn in range(updates):
-        maxent = _update(maxent, common, texts.where(F.pmod(F.xxhash64("draw"), F.lit(updates)) == turn), shards)
-    return LanguageModel(frequent, other_words, maxent, tokens, distinct, rare_mass)
+        maxent = _update(maxent, known, texts.where(F.pmod(F.xxhash64("draw"), F.lit(updates)) == turn), shards)
+    return LanguageModel(known, other_words, maxent, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -116,28 +127,40 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A model trained on nothing gives every text 0. Null ids and repeated rows are carried through, other columns are
     ignored, and no rows give no rows. Frequent words are scored where they stand, so the join has no hot keys.
     """
-    frequent, maxent, log_rare_mass = model.frequent, model.maxent, math.log10(model.rare_mass)
-    log_counts = np.append(np.log10(frequent.counts + 1), 0.0)
+    known, maxent = model.outcomes, model.maxent
 
     def score_frequent(texts: pa.Array) -> dict[str, object]:
-        tokens, ranks, outcomes, features, bounds = frequent.examples(texts)
-        within_rare = np.where(outcomes == RARE, log_counts[ranks] - log_rare_mass, 0)
-        others = np.flatnonzero(ranks < 0)
+        tokens, outcomes, features, bounds = known.examples(texts)
+        scores, log_mass = maxent.log_probabilities(features, outcomes) / math.log(10), np.log10(known.mass[outcomes])
+        is_frequent = outcomes < len(known.frequent)
+        others = np.flatnonzero(~is_frequent & (outcomes != known.unknown))
+        # A word in a bucket is scored as unknown here, and gains the difference if the join finds its count.
+        as_unknown = maxent.log_probabilities(features[:, others], np.full(len(others), known.unknown)) / math.log(10)
+        gains = (scores[others] - log_mass[others] - as_unknown).astype(np.float32)
+        scores[others] = as_unknown
+        to_join = pa.StructArray.from_arrays([tokens[others].view(np.int64), gains], ["key", "gain"])
         return {
             "n_tokens": np.diff(bounds),
-            "n_known": sums(ranks >= 0, bounds),
-            "log_counts": sums(log_counts[ranks], bounds, float),
-            "score": sums(maxent.log_probabilities(features, outcomes) / math.log(10) + within_rare, bounds, float),
-            "others": pa.ListArray.from_arrays(np.searchsorted(others, bounds), tokens[others].view(np.int64)),
+            "n_known": sums(is_frequent, bounds),
+            "log_counts": sums(log_mass * is_frequent, bounds, float),
+            "score": sums(scores, bounds, float),
+            "others": pa.ListArray.from_arrays(np.searchsorted(others, bounds), to_join),
         }
 
-    fields = "n_tokens bigint, n_known bigint, log_counts double, score double, others array<bigint>"
+    fields = (
+        "n_tokens bigint, n_known bigint, log_counts double, score double, "
+        "others array<struct<key: bigint, gain: float>>"
+    )
     scored = docs.select("doc_id", measure_texts("text", score_frequent, fields).alias("part"))
     scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "part.*"))
-    known_others = scored.select("row", F.explode("others").alias("key")).join(model.other_words, "key")
+    known_others = scored.select("row", F.inline("others")).join(model.other_words, "key")
     # Decimals add up to the same sum in any order.
     log_count = F.log10(F.col("count") + 1).cast("decimal(18, 15)")
-    rest = known_others.groupBy("row").agg(F.count("*").alias("n_rest"), F.sum(log_count).alias("log_rest"))
+    rest = known_others.groupBy("row").agg(
+        F.count("*").alias("n_rest"),
+        F.sum(log_count).alias("log_rest"),
+        F.sum(F.col("gain").cast("decimal(18, 9)")).alias("gain"),
+    )
     log_rest = F.zeroifnull(F.col("log_rest").cast("double"))
     log_all = math.log10(model.tokens + model.distinct_tokens + 1)
     return scored.join(rest, "row", "left").select(
@@ -145,7 +168,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("n_rest")).alias("n_known"),
         (F.col("log_counts") + log_rest - F.col("n_tokens") * log_all).alias("unigram_score"),
-        (F.col("score") + log_rest).alias("score"),
+        (F.col("score") + log_rest + F.zeroifnull(F.col("gain").cast("double"))).alias("score"),
     )
 
 
@@ -162,19 +185,23 @@ def _token_hashes(rows: pa.RecordBatch) -> np.ndarray:
     return _with_ends(words.hashes(), words)
 
 
-def _split_counts(counts: DataFrame, frequent_words: int) -> tuple[FrequentWords, DataFrame, int, int]:
-    """The frequent words, the others, and the numbers of tokens and of distinct ones. A histogram finds the cut."""
+def _split_counts(counts: DataFrame, frequent_words: int) -> tuple[Outcomes, DataFrame, int, int]:
+    """The outcomes, the other words, and the numbers of tokens and of distinct ones. A histogram finds the cut."""
     step = F.floor(F.log2("count") * _STEPS_PER_DOUBLING)
     histogram = counts.groupBy(step.alias("step")).agg(F.count("*"), F.sum("count")).collect()
     steps, words, tokens = np.array(sorted(histogram, reverse=True), np.int64).reshape(-1, 3).T
     too_many = steps[np.cumsum(words) > frequent_words]
     is_frequent = step > int(too_many.max(initial=-1))
     found = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    frequent = FrequentWords(pd.Index(found["key"].to_numpy()), found["count"].to_numpy())
-    return frequent, counts.where(~is_frequent), int(tokens.sum()), int(words.sum())
+    others = counts.where(~is_frequent)
+    bucket = F.col("key").bitwiseAND(_BUCKET_MASK).cast("int").alias("bucket")
+    buckets = others.groupBy(bucket).agg(F.sum(F.col("count") + 1).alias("mass")).toArrow().sort_by("bucket")
+    mass = np.concatenate([found["count"].to_numpy() + 1, buckets["mass"].to_numpy(), [1]])
+    known = Outcomes(pd.Index(found["key"].to_numpy()), pd.Index(buckets["bucket"].to_numpy()), mass)
+    return known, others, int(tokens.sum()), int(words.sum())
 
 
-def _update(maxent: MaxEnt, common: FrequentWords, drawn: DataFrame, shards: int) -> MaxEnt:
+def _update(maxent: MaxEnt, known: Outcomes, drawn: DataFrame, shards: int) -> MaxEnt:
     """A shard's gradient for a row is the way it moved the row, times the precision it ended with.
 
     Dividing the sum by the joint precision adds up the moves of seldom seen rows and averages those of common ones.
@@ -185,7 +212,7 @@ def _update(maxent: MaxEnt, common: FrequentWords, drawn: DataFrame, shards: int
         texts, order = shard["text"], np.argsort(shard["draw"].to_numpy())
         for chunk in chunks(byte_lengths(texts)[order]):
             shuffled = pa.array([texts[row].as_py() for row in order[chunk]], pa.string())
-            _, _, outcomes, features, _ = common.examples(shuffled)
+            _, outcomes, features, _ = known.examples(shuffled)
             local.learn(features, outcomes)
         rows = np.flatnonzero(local.visits > maxent.visits)
         columns = {"row": rows, "visits": (local.visits - maxent.visits)[rows]}

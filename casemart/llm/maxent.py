@@ -1,7 +1,8 @@
 """A hashed maximum-entropy model with a class-factored softmax: the arithmetic that a task does on a batch of tokens.
 
-A word is predicted by choosing its class, its subclass and its place there (Goodman, "Classes for Fast Maximum
-Entropy Training", 2001). Each choice is a softmax over ``FAN_OUT`` options, whose logits are the unigram
+A word is predicted by choosing ever narrower classes until it alone is left (Goodman, "Classes for Fast Maximum
+Entropy Training", 2001). The classes form a Huffman tree, so the tree deepens with the vocabulary while common words
+take few choices. Each choice is a softmax over ``FAN_OUT`` options, whose logits are the unigram
 log-probabilities plus one row of a hash table per feature of the context (Mikolov et al., "Strategies for Training
 Large Scale Neural Network Language Models", 2011). With all weights at zero it is the unigram model.
 """
@@ -12,17 +13,10 @@ import numpy as np
 
 from casemart.llm.texts import mix
 
-FAN_OUT, _LEVELS = 16, 3
-# The commonest words are outcomes of their own, in order. The last class is a single outcome for all other words.
-RARE = (FAN_OUT - 1) * FAN_OUT ** (_LEVELS - 1)
+FAN_OUT = 16
 # The features, as distances back from the token: bigram, trigram, and the bigrams that skip one and two words.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
-# By level and outcome: the number of the choice on its way, and the option taken there.
-_LEVEL, _OUTCOME = np.ogrid[:_LEVELS, : FAN_OUT**_LEVELS]
-_NODES = _OUTCOME // FAN_OUT ** (_LEVELS - _LEVEL) + (FAN_OUT**_LEVEL - 1) // (FAN_OUT - 1)
-_OPTIONS = _OUTCOME // FAN_OUT ** (_LEVELS - 1 - _LEVEL) % FAN_OUT
-
 _BATCH_TOKENS = 1024
 # A row's step size is 1 over its precision: this prior, plus this curvature for every example that it has seen.
 _PRIOR_PRECISION, _CURVATURE = 6.0, 0.25
@@ -36,28 +30,33 @@ def precision(visits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The unigram ``bias`` of every choice, the hashed ``weights``, and the ``visits`` of each of their rows."""
+    """The unigram ``bias`` of every choice, the hashed ``weights``, and the ``visits`` of each of their rows.
+
+    Options are numbered through, ``FAN_OUT`` to a choice. ``leaves`` has the option that leads to each outcome, and
+    ``branches`` the one that leads to each choice but the last, which is the root.
+    """
 
+    leaves: np.ndarray
+    branches: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, common_mass: np.ndarray, rare_mass: float, table_bits: int) -> "MaxEnt":
-        """The unigram model in which the first outcomes, and ``RARE``, have probabilities in these proportions."""
-        mass = np.zeros(FAN_OUT**_LEVELS)
-        mass[: len(common_mass)], mass[RARE] = common_mass, rare_mass
-        choices = np.concatenate([mass.reshape(FAN_OUT**level, FAN_OUT, -1).sum(axis=2) for level in range(_LEVELS)])
-        shares = choices / np.maximum(choices.sum(axis=1, keepdims=True), 1)
-        bias = np.log(shares, out=np.full(shares.shape, -np.inf), where=shares > 0).astype(np.float32)
-        return cls(bias, np.zeros((2**table_bits, FAN_OUT), np.float32), np.zeros(2**table_bits, np.int64))
+    def untrained(cls, mass: np.ndarray, table_bits: int) -> "MaxEnt":
+        """The unigram model whose outcomes have probabilities in these proportions, all positive."""
+        options, choices = _huffman_tree(mass)
+        shares = choices / choices.sum(axis=1, keepdims=True)
+        bias = np.log(shares, out=np.full(shares.shape, -np.inf, np.float32), where=shares > 0)
+        weights, visits = np.zeros((2**table_bits, FAN_OUT), np.float32), np.zeros(2**table_bits, np.int64)
+        return cls(options[: len(mass)], options[len(mass) :], bias, weights, visits)
 
     def log_probabilities(self, features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
         """The natural log-probability of each outcome, given its column of ``features``, which are 64-bit hashes."""
         found = np.zeros(len(outcomes))
         for start in range(0, len(outcomes), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            token, _, right, odds, total = self._choices(features[:, batch], outcomes[batch])
+            token, _, _, right, odds, total = self._choices(features[:, batch], outcomes[batch])
             found[batch] = np.bincount(token, np.log((odds.take(right) / total).clip(min=1e-37)))
         return found
 
@@ -66,30 +65,64 @@ class MaxEnt:
         batches = -(-len(outcomes) // _BATCH_TOKENS)
         # NumPy scatters one number at a time, so two neighbouring weights go as one complex number.
         paired_weights, pairs = self.weights.view(np.complex64).reshape(-1), FAN_OUT // 2
-        within_row = np.tile(np.arange(pairs), len(features) * _LEVELS * _BATCH_TOKENS)
+        whole_rows = self.weights.view(f"V{self.weights[0].nbytes}").reshape(-1)
+        within_row, last_use = np.arange(0), np.empty(len(whole_rows), np.int32)
         # An unpickled array has its own copy of its type, with which NumPy scatters many times slower.
         visits = self.visits.view(np.int64)
         for first in range(batches):
             batch = features[:, first::batches].copy(), outcomes[first::batches].copy()
-            _, rows, right, odds, total = self._choices(*batch)
+            _, rows, weights, right, odds, total = self._choices(*batch)
             np.add.at(visits, rows.ravel(), 1)
             odds.reshape(-1)[right] -= total
             step_sizes = (1 / (precision(visits.take(rows)) * total)).astype(np.float32)
-            steps = np.einsum("fc,co->fco", step_sizes, odds).reshape(-1).view(np.complex64)
-            np.subtract.at(paired_weights, np.repeat(rows * pairs, pairs) + within_row[: len(steps)], steps)
+            steps = np.einsum("fc,co->fco", step_sizes, odds)
+            # The last step of each row is written with the whole row, which leaves only the earlier ones to scatter.
+            rows, uses = rows.ravel(), np.arange(rows.size, dtype=np.int32)
+            weights -= steps
+            whole_rows.put(rows, weights.view(whole_rows.dtype))
+            last_use.put(rows, uses)
+            earlier = np.flatnonzero(last_use.take(rows) != uses)
+            left = steps.reshape(-1, FAN_OUT).take(earlier, axis=0).reshape(-1).view(np.complex64)
+            if len(left) > len(within_row):
+                within_row = np.tile(np.arange(pairs), len(rows))
+            np.subtract.at(paired_weights, np.repeat(rows[earlier] * pairs, pairs) + within_row[: len(left)], left)
 
     def _choices(self, features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The choices on the way to the outcomes.
 
-        Each has its token, its weight rows, the flat index of its right option, all options' odds, and their sum.
+        Each has its token, its rows and their weights, the flat index of its right option, all odds, and their sum.
         """
-        common = np.flatnonzero(outcomes != RARE)
-        tokens = [np.arange(len(outcomes)), *[common] * (_LEVELS - 1)]
-        token = np.concatenate(tokens)
-        node, option = (np.concatenate([by[outcomes[t]] for by, t in zip(path, tokens)]) for path in (_NODES, _OPTIONS))
+        tokens, options = [np.arange(len(outcomes))], [self.leaves.take(outcomes)]
+        while len(below_root := np.flatnonzero(options[-1] < len(self.branches) * FAN_OUT)):
+            tokens.append(tokens[-1].take(below_root))
+            options.append(self.branches.take(options[-1].take(below_root) // FAN_OUT))
+        token, taken = np.concatenate(tokens), np.concatenate(options, dtype=np.int64)
+        node = taken // FAN_OUT
         rows = mix(features.take(token, axis=1) + node.view(np.uint64)).view(np.int64) & len(self.weights) - 1
-        logits = self.bias.take(node, axis=0)
-        for used in rows:
-            logits += self.weights.take(used, axis=0)
+        logits, weights = self.bias.take(node, axis=0), self.weights.take(rows, axis=0)
+        for of_feature in weights:
+            logits += of_feature
         odds = np.exp(logits.clip(-np.inf, _MAX_LOGIT, out=logits), out=logits)
-        return token, rows, np.arange(len(token)) * FAN_OUT + option, odds, np.einsum("co->c", odds)
+        right = (np.arange(len(token)) - node) * FAN_OUT + taken
+        return token, rows, weights, right, odds, np.einsum("co->c", odds)
+
+
+def _huffman_tree(mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The option that leads to each outcome and then to each choice but the root; and each choice's options' mass."""
+    choices = max(-(-(len(mass) - 1) // (FAN_OUT - 1)), 1)
+    options = np.empty(choices * FAN_OUT, np.int32)
+    # Options without mass, numbered from the end, fill up the first choice.
+    unused = len(options) - (len(mass) + choices - 1)
+    members, weights = np.arange(-unused, len(mass), dtype=np.int32), np.pad(mass, (unused, 0))
+    grouped, made = np.empty((choices, FAN_OUT), mass.dtype), 0
+    while made < choices:
+        order = np.argsort(weights, kind="stable")
+        members, weights = members[order], weights[order]
+        # All members that are no heavier than the lightest new class can be grouped at once.
+        new = np.searchsorted(weights, weights[:FAN_OUT].sum(), side="right") // FAN_OUT
+        options[members[: new * FAN_OUT]] = np.arange(made * FAN_OUT, (made + new) * FAN_OUT)
+        grouped[made : made + new] = weights[: new * FAN_OUT].reshape(new, FAN_OUT)
+        members = np.append(members[new * FAN_OUT :], len(mass) + np.arange(made, made + new))
+        weights = np.append(weights[new * FAN_OUT :], grouped[made : made + new].sum(axis=1))
+        made += new
+    return options[: len(options) - unused], grouped

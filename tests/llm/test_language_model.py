@@ -6,11 +6,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from casemart.llm import language_model
 from casemart.llm.corpus import read_documents
 from casemart.llm.language_model import score_texts, train_language_model
-from casemart.llm.maxent import RARE, TEMPLATES, MaxEnt
+from casemart.llm.maxent import TEMPLATES, MaxEnt
 from casemart.llm.queries import language_model_scores
 from casemart.llm.texts import mix
 from tests.comparing import assert_same_rows
@@ -62,9 +64,34 @@ def test_skip_features_learn_a_word_three_places_back(spark):
     assert rows[0].score > rows[1].score + 30 and rows[0].score > -1.25 * 30 * math.log10(6 * 9 * 9)
 
 
+@pytest.mark.parametrize("frequent_words", [2**19, 4001], ids=["own outcomes", "buckets"])
+def test_bigram_is_learned_between_words_ranked_beyond_four_thousand(spark, frequent_words):
+    common = [f"common{i}" for i in range(4000)] * 60
+    random.Random(0).shuffle(common)
+    texts = [" ".join(common[i : i + 100]) for i in range(0, len(common), 100)]
+    # The first words end alike, so only the whole word tells which one follows.
+    pairs, crossed = ([f"{i}opening {(i + shift) % 20}closing" for i in range(20)] for shift in (0, 1))
+    model = train_language_model(table(spark, numbered(texts + pairs * 40)), frequent_words=frequent_words)
+    rows = by_id(score_texts(table(spark, numbered(pairs + crossed)), model))
+    assert min(rows[i].score - rows[20 + i].score for i in range(20)) > 0.5
+
+
+def test_frequent_colliding_and_unknown_words_sum_to_one(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_BUCKET_MASK", 3)
+    words = [f"word{i}" for i in range(30)]
+    texts = [f"{word} {words[i // 2]}" for i, word in enumerate(words) for _ in range(i + 1)]
+    model = train_language_model(table(spark, numbered(texts)), frequent_words=10)
+    alone = [*words, "unseen"]
+    rows = by_id(score_texts(table(spark, numbered([*alone, ""])), model))
+    _, outcomes, features, _ = model.outcomes.examples(pa.array(alone))
+    ends = np.exp(model.maxent.log_probabilities(features, outcomes))[1::2]
+    first_words = sum(10 ** rows[i].score / end for i, end in enumerate(ends))
+    assert first_words + 10 ** rows[len(alone)].score == pytest.approx(1, rel=1e-5)
+
+
 def test_outcomes_sum_to_one_in_any_context_and_start_as_the_unigram_model():
     dice, mass = np.random.default_rng(0), np.arange(700, 0, -1)
-    model, outcomes = MaxEnt.untrained(mass, 5000, table_bits=16), np.append(np.arange(700), RARE)
+    model, outcomes = MaxEnt.untrained(np.append(mass, 5000), table_bits=16), np.arange(701)
     context = mix(np.ones((len(TEMPLATES), len(outcomes)), np.uint64))
     unigram = np.append(mass, 5000) / (mass.sum() + 5000)
     assert np.exp(model.log_probabilities(context, outcomes)) == pytest.approx(unigram, rel=1e-4)
