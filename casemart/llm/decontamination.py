@@ -3,6 +3,9 @@
 Texts become templates in which those values are typed slots. Windows of the documents' templates are hash-joined
 to windows of the benchmark's. The matches of one item at one offset make an alignment, which counts only if it
 fills the slots consistently: where the item repeats a value, the document must repeat its replacement.
+
+A bare window, one with hardly a plain word, has a template that would fit any table. It matches by its values, or by
+its template where a window with words has aligned the item with the document.
 """
 
 from collections.abc import Sequence
@@ -38,6 +41,8 @@ _OPENERS = """
 _BITMAP_ROW_BITS = 22
 # A window that more items share than this belongs to a stock phrase. This changes the plan, never the result.
 _STOCK_ITEMS = 16
+# A window that is mostly slots is bare if it has fewer plain words than this.
+_MIN_PLAIN_WORDS = 2
 _DOCUMENT = ["doc_id", "text_hash"]
 _ITEM_KEY = ["item_hash", "item_tokens"]
 _ITEM = ["item_id", "n_items", *_ITEM_KEY]
@@ -129,12 +134,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     return docs.join(leaks, is_leak, "left_anti")
 
 
-def _window_hash(size: int) -> Column:
-    """Of the template at ``position``. A window that is mostly slots would fit any table, so it keeps its values."""
-    places = [F.col("position") + step for step in range(size)]
-    template, words = ([F.get(array, place) for place in places] for array in ("template", "words"))
+def _window(array: str, size: int) -> list[Column]:
+    return [F.get(array, F.col("position") + step) for step in range(size)]
+
+
+def _window_hashes(size: int) -> list[Column]:
+    """Of the template at ``position``, and of its words if it is mostly slots; otherwise the second is null."""
+    template, words = _window("template", size), _window("words", size)
     slots = sum(token.startswith("<").cast("int") for token in template)
-    return F.when(2 * slots > size, F.xxhash64(F.lit(size), *words)).otherwise(F.xxhash64(F.lit(size), *template))
+    return [F.xxhash64(F.lit(size), *template), F.when(2 * slots > size, F.xxhash64(F.lit(size), *words))]
 
 
 def _positions(size: Column | int) -> Column:
@@ -143,25 +151,35 @@ def _positions(size: Column | int) -> Column:
 
 
 def _item_windows(items: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """An item that is shorter than the window is one window."""
+    """A row for each hash of each window. An item that is shorter than the window is one window.
+
+    The hash of a template is either ``bare`` or ``worded``; that of a window's values is neither.
+    """
     templates = canonicalise(items, ["item_id", "n_items", "item_hash"]).withColumn("item_tokens", F.size("words"))
     sized = templates.where(F.col("item_tokens") >= min_item_tokens)
     windows = sized.withColumn("size", F.least("item_tokens", F.lit(window))).select("*", _positions(F.col("size")))
     sizes = range(min(min_item_tokens, window), window + 1)
-    return windows.select(
+    hashes = F.coalesce(*[F.when(F.col("size") == size, F.array(*_window_hashes(size))) for size in sizes])
+    hashed = windows.select("*", F.posexplode(hashes).alias("kind", "window_hash")).dropna(subset="window_hash")
+    template = F.slice("template", F.col("position") + 1, "size")
+    plain = F.size(F.filter(template, lambda token: ~token.startswith("<")))
+    of_template, is_bare = F.col("kind") == 0, (plain < _MIN_PLAIN_WORDS) & (2 * plain < F.col("size"))
+    return hashed.select(
         *_ITEM,
         "size",
-        F.coalesce(*[F.when(F.col("size") == size, _window_hash(size)) for size in sizes]).alias("window_hash"),
+        "window_hash",
+        (of_template & is_bare).alias("bare"),
+        (of_template & ~is_bare).alias("worded"),
         F.col("position").alias("item_position"),
         F.slice("words", F.col("position") + 1, "size").alias("item_words"),
-        F.slice("template", F.col("position") + 1, "size").alias("template"),
+        template.alias("template"),
     ).distinct()
 
 
 def _document_windows(templates: DataFrame, sizes: Sequence[int]) -> DataFrame:
     windows = templates.select("*", _positions(min(sizes)))
-    hashes = [_window_hash(size) for size in sizes]
-    hashed = windows.withColumn("window_hash", F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0])
+    hashes = F.array(*[value for size in sizes for value in _window_hashes(size)])
+    hashed = windows.withColumn("window_hash", F.explode(hashes)).where(F.col("window_hash").isNotNull())
     words = F.slice("words", F.col("position") + 1, max(sizes))
     return hashed.select(*_DOCUMENT, "position", "window_hash", words.alias("words"))
 
@@ -179,23 +197,38 @@ def _matches(windows: DataFrame, index: DataFrame, needed: Column) -> DataFrame:
 
     A stock phrase, such as the opening of a multiple-choice question, would pair every document that has it with
     every item that has it. So it is looked up only for the pairs that share another window as well.
+    The template of a bare window is looked up only at the offsets where a worded one matches.
     """
-    stock = materialize(_stock_windows(index, needed))
-    if stock.isEmpty():
+    stock, bare = materialize(_stock_windows(index, needed)), index.where("bare")
+    has_stock, has_bare = not stock.isEmpty(), not bare.isEmpty()
+    if not has_stock and not has_bare:
         return windows.join(broadcast_if_small(index), "window_hash")
-    telling = lookup_table(index.join(stock, [*_ITEM_KEY, "window_hash"], "left_anti"))
+    telling = lookup_table(index.where(~F.col("bare")).join(stock, [*_ITEM_KEY, "window_hash"], "left_anti"))
     stored = materialize(windows)
     matches = stored.join(telling, "window_hash")
-    wanted = matches.select(*_DOCUMENT, *_ITEM_KEY).distinct().join(broadcast_if_small(stock), _ITEM_KEY)
-    return matches.unionByName(join_null_safe(stored, lookup_table(wanted), [*_DOCUMENT, "window_hash"]))
+    if has_stock:
+        wanted = matches.select(*_DOCUMENT, *_ITEM_KEY).distinct().join(broadcast_if_small(stock), _ITEM_KEY)
+        matches = matches.unionByName(join_null_safe(stored, lookup_table(wanted), [*_DOCUMENT, "window_hash"]))
+    return matches.unionByName(_bare_matches(stored, bare, matches)) if has_bare else matches
+
+
+def _bare_matches(windows: DataFrame, bare: DataFrame, matches: DataFrame) -> DataFrame:
+    """The windows that have an item's ``bare`` template just where one of its worded ``matches`` puts it."""
+    offset = (F.col("position") - F.col("item_position")).alias("offset")
+    aligned = matches.where("worded").select(*_DOCUMENT, *_ITEM_KEY, offset).distinct()
+    wanted = aligned.join(lookup_table(bare), _ITEM_KEY)
+    placed = wanted.withColumn("position", F.col("offset") + F.col("item_position")).drop("offset")
+    return join_null_safe(windows, lookup_table(placed), [*_DOCUMENT, "position", "window_hash"])
 
 
 def _stock_windows(index: DataFrame, needed: Column) -> DataFrame:
-    """The rows of windows that many items share, for the items in which those cover fewer tokens than ``needed``."""
+    """The rows of windows that many items share, if with an item's bare ones they cover under ``needed`` tokens."""
+    bare, index = index.where("bare"), index.where(~F.col("bare"))
     sharers = index.groupBy("window_hash").agg(F.count_distinct("item_hash").alias("items"))
     shared = index.join(sharers.where(F.col("items") > _STOCK_ITEMS), "window_hash", "left_semi")
     start = F.col("item_position")
-    places = shared.select(*_ITEM_KEY, F.explode(F.sequence(start, start + F.col("size") - 1)).alias("place"))
+    place = F.explode(F.sequence(start, start + F.col("size") - 1)).alias("place")
+    places = shared.unionByName(bare).select(*_ITEM_KEY, place)
     covers = places.groupBy(*_ITEM_KEY).agg(F.count_distinct("place").alias("covered"))
     return shared.join(covers.where(F.col("covered") < needed), _ITEM_KEY, "left_semi")
 

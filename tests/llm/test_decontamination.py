@@ -58,6 +58,27 @@ def test_leaks_are_told_from_look_alikes(inputs, monkeypatch, like_a_cluster, br
     assert (rows[0].n_items, rows[0].coverage, rows[0].first_token) == (1, 1.0, 30)
 
 
+@pytest.mark.parametrize("stock_items", [16, 0])
+def test_questions_dense_in_slots_are_found_with_other_values(spark, monkeypatch, stock_items):
+    monkeypatch.setattr(decontamination, "_STOCK_ITEMS", stock_items)
+    race = "Tom runs {} km in {} minutes and Mary runs {} km in {} minutes. Who is faster?"
+    numbers, other_numbers = (", ".join(map(str, range(first, first + 20))) for first in (100, 300))
+    questions = [race.format(5, 20, 3, 15), f"Find the mean of {numbers}", f"{numbers} and 7"]
+    # A text, and the item that it leaks with the tokens matched and whether its values differ.
+    cases = [
+        (race.format(8, 30, 4, 25), (0, 18, True)),
+        (questions[0].title(), (0, 16, False)),
+        (f"Find the mean of {other_numbers}", (1, 24, True)),
+        (f"Find the mean of 1, 2, 3, 4 {prose(5)} {other_numbers}", (1, 19, True)),
+        (f"Find the mean of 1, 2, 3, 4 {prose(20)} {other_numbers}", None),
+        (f"{other_numbers} and 9", None),
+    ]
+    items = table(spark, [{"item_id": i, "text": text} for i, text in enumerate(questions)], "benchmark")
+    docs = table(spark, numbered(f"{prose(30, 1)} {text} {prose(30, 2)}" for text, _ in cases))
+    found = find_leaks(docs, items).select("doc_id", "item_id", "matched_tokens", "reparameterised").collect()
+    assert sorted(found) == [(i, *leak) for i, (_, leak) in enumerate(cases) if leak]
+
+
 def test_template_has_typed_slots(spark):
     docs = table(spark, numbered(["Then Zoë ran 3.5km in TWO hours for $20."]))
     template = "then <name> ran <number> <unit> in <number> <unit> for <unit> <number>"
