@@ -4,7 +4,7 @@ A source is first taken in as many full passes as its target holds. The rest of
 over the source's histogram of lengths, and its solution, a count per length, is filled by a seeded draw.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +92,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
     """How many documents of each length to take, out of ``counts``, to come as near ``budget`` as possible.
 
     All but the last ``_KNAPSACK_WORDS`` are filled in proportion to the counts, which keeps the mix of lengths.
-    A bounded knapsack then finds the reachable sum nearest to what is left; the lower, if two are as near.
+    A bounded knapsack fits what is left, and if it misses, documents that were taken are exchanged for others.
+    The result is the nearest of all reachable sums; the lower, if two are as near.
     """
     taken = np.zeros(len(lengths), np.int64)
     share = max(budget - _KNAPSACK_WORDS, 0) / max(int(lengths @ counts), 1)
@@ -101,18 +102,57 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
         owed += share * counts[i] * lengths[i]
         taken[i] = min(counts[i], owed // lengths[i])
         owed -= taken[i] * lengths[i]
-    return taken + _nearest_subset(lengths, counts - taken, budget - int(lengths @ taken), seed)
+    rest = budget - int(lengths @ taken)
+    totals, subset = _subset_sums(lengths, counts - taken, 2 * rest, seed, enough=rest)
+    return _exchange(lengths, counts, taken + subset(totals[np.abs(totals - rest).argmin()]), budget, seed)
+
+
+def _exchange(lengths: np.ndarray, counts: np.ndarray, taken: np.ndarray, budget: int, seed: int) -> np.ndarray:
+    """``taken`` after the exchange that brings it nearest ``budget``. Small exchanges are tried first."""
+    total = int(lengths @ taken)
+    gap, unit = budget - total, max(int(np.gcd.reduce(lengths)), 1)
+    ideal_gain = (gap + (unit - 1) // 2) // unit * unit
+    if ideal_gain == 0:
+        return taken
+    smaller_side = min(_exchange_bound(lengths, counts), total, int(lengths @ counts) - total)
+    reach, full_reach = _KNAPSACK_WORDS, smaller_side + 2 * abs(gap)
+    while True:
+        reach = min(2 * reach, full_reach)
+        returned, returned_subset = _subset_sums(lengths, taken, reach, seed)
+        added, added_subset = _subset_sums(lengths, counts - taken, reach, seed)
+        above = np.searchsorted(added, returned + gap)
+        gains = added.take(np.column_stack([above - 1, above]), mode="clip") - returned[:, None]
+        row, side = divmod((2 * np.abs(gains - gap) + (gains > gap)).argmin(), 2)
+        if gains[row, side] == ideal_gain or reach == full_reach:
+            return taken - returned_subset(returned[row]) + added_subset(returned[row] + gains[row, side])
+
+
+def _exchange_bound(lengths: np.ndarray, counts: np.ndarray) -> int:
+    """The most words that the smaller side of an exchange needs.
+
+    Two lists of n lengths, each of at most n units, have parts with equal sums, which need not be exchanged. So for
+    any n, one side has fewer than n documents of up to n units, and at most all the longer ones.
+    """
+    order = np.argsort(lengths)
+    sizes, words = lengths[order], (lengths * counts)[order]
+    units = np.maximum(np.gcd.accumulate(sizes), 1)
+    return int((sizes // units * sizes + words.sum() - words.cumsum()).min(initial=words.sum()))
+
 
+def _subset_sums(
+    lengths: np.ndarray, counts: np.ndarray, limit: int, seed: int, enough: int | None = None
+) -> tuple[np.ndarray, Callable[[int], np.ndarray]]:
+    """The reachable sums up to ``limit``, and a function from each to its counts. Reaching ``enough`` ends the search.
 
-def _nearest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """Counts are split into bundles of 1, 2, 4, ... documents; each sum remembers the bundle that first reached it."""
+    Counts are split into bundles of 1, 2, 4, ... documents; each sum remembers the bundle that first reached it.
+    """
     bundles = []
     for i in np.flatnonzero(lengths):
-        left, size = min(counts[i], 2 * budget // lengths[i]), 1
+        left, size = min(counts[i], limit // lengths[i]), 1
         while left:
             bundles.append((i, min(size, left)))
             left, size = left - min(size, left), 2 * size
-    reached = np.zeros(2 * budget + 1, bool)
+    reached = np.zeros(limit + 1, bool)
     reached[0] = True
     reached_by = np.zeros(len(reached), np.int32)
     for bundle in np.random.default_rng(seed).permutation(len(bundles)):
@@ -120,16 +160,18 @@ def _nearest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int, seed:
         words = size * lengths[i]
         new = words + np.flatnonzero(reached[:-words] & ~reached[words:])
         reached[new], reached_by[new] = True, bundle
-        if reached[budget]:
+        if enough is not None and reached[enough]:
             break
-    totals = np.flatnonzero(reached)
-    total = totals[np.abs(totals - budget).argmin()]
-    taken = np.zeros(len(lengths), np.int64)
-    while total:
-        i, size = bundles[reached_by[total]]
-        taken[i] += size
-        total -= size * lengths[i]
-    return taken
+
+    def subset(total: int) -> np.ndarray:
+        taken = np.zeros(len(lengths), np.int64)
+        while total:
+            i, size = bundles[reached_by[total]]
+            taken[i] += size
+            total -= size * lengths[i]
+        return taken
+
+    return np.flatnonzero(reached), subset
 
 
 def _size_and_draw(seed: int) -> list[Column]:

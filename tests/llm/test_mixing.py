@@ -57,6 +57,31 @@ def test_knapsack_finds_the_nearest_of_all_subsets(histogram, share):
     assert lengths @ taken == min(totals, key=lambda total: (abs(total - budget), total))
 
 
+@pytest.mark.parametrize(
+    "histogram, budget, nearest",
+    [
+        ({100: 500, 200_000: 1}, 210_000, 210_000),
+        ({999: 2000, 1000: 2000}, 999_000 + 7, 999_000 + 7),
+        ({100: 10**9, 200: 10**9, 200_001: 1}, 10**11 + 30, 10**11 + 1),
+    ],
+)
+def test_proportional_fill_is_undone_where_it_blocks_a_nearer_sum(histogram, budget, nearest):
+    lengths, counts = np.array(list(histogram.items())).T
+    taken = fit_budget(lengths, counts, budget)
+    assert lengths @ taken == nearest and ((0 <= taken) & (taken <= counts)).all()
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(0, 300_000), st.integers(1, 5), min_size=1, max_size=4), st.floats(0, 1))
+def test_long_documents_give_the_nearest_of_all_subsets(histogram, share):
+    lengths, counts = np.array(list(histogram.items())).T
+    budget = int(share * (lengths @ counts))
+    taken = fit_budget(lengths, counts, budget)
+    totals = [lengths @ choice for choice in product(*(range(count + 1) for count in counts))]
+    assert ((0 <= taken) & (taken <= counts)).all()
+    assert lengths @ taken == min(totals, key=lambda total: (abs(total - budget), total))
+
+
 def test_huge_budget_is_met_to_the_word_with_the_same_mix_of_lengths():
     lengths = np.arange(7, 20_000, 3)
     counts = 10**11 // lengths
