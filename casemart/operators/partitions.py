@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casemart.functions.columns import ColumnOrName
 from casemart.functions.dates import year_month
 from casemart.functions.numbers import total
+from casemart.operators.screening import without_keys
 from casemart.sources.warehouse import Warehouse
 from casemart.workspace import materialize
 
@@ -28,7 +29,7 @@ def swap_rows(store: Warehouse, table: str, key: str, outgoing: DataFrame, incom
     rows_after = dict(ledger.where("rewritten").select(MONTH, "rows_after").collect())
     refilled = F.col(MONTH).isin([month for month, rows in rows_after.items() if rows])
     if any(rows_after.values()):
-        kept = stored.where(refilled).join(outgoing.select(key), key, "left_anti")
+        kept = without_keys(stored.where(refilled), outgoing, key)
         store.replace_partitions(table, kept.unionByName(incoming.where(refilled)))
     for month in [month for month, rows in rows_after.items() if not rows]:
         store.empty_partition(table, MONTH, month)

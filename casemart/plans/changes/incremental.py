@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casemart.operators.changes import ChangeLedger, rows_set_by
 from casemart.operators.partitions import MONTH, swap_rows, with_month
 from casemart.operators.relational import union_all
+from casemart.operators.screening import with_keys
 from casemart.operators.star import FACT_COLUMNS, FACT_TABLE, PLACE, Star, matched_reports, tally_members
 from casemart.plans.warehouse.modelling import lake_reports
 from casemart.plans.warehouse.refresh import store_dimensions, warehouse_in
@@ -48,7 +49,7 @@ class IncrementalWarehouse:
         """
         warehouse, facts = self._warehouse, self._warehouse.read(STORED_FACTS)
         winners = ChangeLedger(warehouse).admit(changes)
-        outgoing = materialize(facts.join(winners, "uuid", "left_semi"))
+        outgoing = materialize(with_keys(facts, winners, "uuid"))
         incoming = self._stored_form(matched_reports(rows_set_by(winners), countries))
 
         standing = warehouse.read(TALLY) if warehouse.has(TALLY) else tally_members(facts)

@@ -7,6 +7,7 @@ from casemart.functions.dates import calendar_day
 from casemart.operators.changes import ChangeLedger, ObservationTable, rows_set_by
 from casemart.operators.csv_records import unique_records
 from casemart.operators.partitions import MONTH, swap_rows, with_month
+from casemart.operators.screening import with_keys
 from casemart.operators.star import has_cases
 from casemart.schemas import COUNTRY_FILE
 from casemart.sources.lake import Lake, output_lake, read_changes, read_countries, read_observations
@@ -41,7 +42,7 @@ def store_by_month(observations: DataFrame, store: Warehouse) -> None:
 def rewrite_changed_months(changes: DataFrame, store: Warehouse) -> DataFrame:
     """Apply changes, in any order of calls, to what ``store_by_month`` stored, and return the ledger of months."""
     winners = ChangeLedger(store).admit(changes)
-    outgoing = materialize(store.read(MONTHLY_OBSERVATIONS).join(winners, "uuid", "left_semi"))
+    outgoing = materialize(with_keys(store.read(MONTHLY_OBSERVATIONS), winners, "uuid"))
     incoming = with_month(rows_set_by(winners), calendar_day("report_date"))
     return swap_rows(store, MONTHLY_OBSERVATIONS, "uuid", outgoing, incoming)
 

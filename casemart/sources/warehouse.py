@@ -2,7 +2,8 @@
 
 import hashlib
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from casemart.workspace import unique_name
 
 # The current database belongs to the whole session, so only one thread at a time may switch it.
 _CURRENT_DATABASE = threading.Lock()
+# The same goes for the number of files that a writing task may hold open.
+_OPEN_FILES = threading.Lock()
+_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters", 32
 
 
 @dataclass(frozen=True)
@@ -58,12 +62,14 @@ class Warehouse:
             rows = rows.repartition(self.files_per_table)
         writer = rows.write.format(self.file_format)
         table, incoming = self._qualified(name), self._qualified(unique_name("incoming"))
+        unsorted = _unsorted_partition_writes(self.spark) if partition_by else nullcontext()
         if not self.location:
-            writer.saveAsTable(incoming, partitionBy=partition_by)
+            with unsorted:
+                writer.saveAsTable(incoming, partitionBy=partition_by)
             self.drop(name)
             self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
         else:
-            with replacing(self.spark, self._folder(), name) as folder:
+            with replacing(self.spark, self._folder(), name) as folder, unsorted:
                 writer.saveAsTable(incoming, partitionBy=partition_by, path=folder)
                 self.drop(name)
             self.spark.sql(f"CREATE TABLE {table} LIKE {incoming} LOCATION {_sql_text(f'{self._folder()}/{name}')}")
@@ -75,7 +81,8 @@ class Warehouse:
         """Overwrite only the partitions that ``rows`` fall in. They are swapped in once all are written."""
         table = self._qualified(name)
         self.spark.sql(f"ALTER TABLE {table} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
-        rows.select(*self.read(name).columns).write.insertInto(table, overwrite=True)
+        with _unsorted_partition_writes(self.spark):
+            rows.select(*self.read(name).columns).write.insertInto(table, overwrite=True)
 
     def empty_partition(self, name: str, column: str, value: str) -> None:
         """Overwrite one partition with no rows."""
@@ -121,6 +128,18 @@ class Warehouse:
         return f"{_sql_name(self.database)}.{_sql_name(name)}"
 
 
+@contextmanager
+def _unsorted_partition_writes(spark: SparkSession) -> Iterator[None]:
+    """Let each task fill one open file per partition. It sorts, and may spill, only once it meets too many."""
+    with _OPEN_FILES:
+        previous = spark.conf.get(_OPEN_FILES_SETTING)
+        spark.conf.set(_OPEN_FILES_SETTING, int(previous) or _OPEN_FILES_PER_TASK)
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_FILES_SETTING, previous)
+
+
 def _sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
