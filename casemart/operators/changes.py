@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemart.functions.columns import names_where
+from casemart.operators.screening import without_keys
 from casemart.schemas import CHANGES, OBSERVATIONS
 from casemart.sources.numbered import NumberedTable
 from casemart.sources.warehouse import Warehouse
@@ -34,8 +35,7 @@ def rows_set_by(winners: DataFrame) -> DataFrame:
 
 def apply_winners(observations: DataFrame, winners: DataFrame) -> DataFrame:
     """The observations after ``winning_changes``."""
-    untouched = observations.join(winners.select("uuid"), "uuid", "left_anti")
-    return untouched.unionByName(rows_set_by(winners))
+    return without_keys(observations, winners, "uuid").unionByName(rows_set_by(winners))
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from casemart.operators import screening
+from casemart.operators.changes import apply_winners, winning_changes
 from casemart.plans.changes.incremental import incremental_star_refresh
+from casemart.sources.lake import read_changes, read_observations
 from casemart.sources.warehouse import Warehouse
 from tests.lakes import change, country, report, write_lake
 from tests.plans import shuffle_sizes
@@ -50,3 +52,10 @@ def test_months_are_written_side_by_side_and_the_setting_is_put_back(spark, bare
     monkeypatch.setattr(DataFrameWriter, "saveAsTable", record)
     incremental_star_refresh(spark, barely_changed_lake)
     assert (seen, spark.conf.get(setting)) == (["32"], "0")
+
+
+def test_applying_changes_shuffles_only_the_changed_reports(spark, barely_changed_lake, like_a_cluster):
+    winners = winning_changes(read_changes(spark, barely_changed_lake))
+    changed = apply_winners(read_observations(spark, barely_changed_lake), winners)
+    assert max(size.rows for size in shuffle_sizes(changed)) == 3
+    assert changed.count() == 1999
