@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import calendar_day
 from casemart.operators.changes import is_delete, winning_changes
 from casemart.operators.ordering import running_sums
+from casemart.operators.screening import left_join_few, with_keys
 from casemart.schemas import OBSERVATIONS
 from casemart.workspace import materialize
 
@@ -14,16 +15,16 @@ def all_versions(observations: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every report: its columns, ``version_no``, ``valid_from`` and ``valid_to``.
 
     Only the log is sorted, and in ranges, so one uuid may hold any share of it. A changed report's original
-    takes its place there as a bare uuid, so the snapshot's other columns pass through just one join.
+    takes its place there as a bare uuid, and the reports that never changed are screened out of both joins.
     """
-    originals = observations.select("uuid").join(changes.select("uuid").distinct(), "uuid", "left_semi")
+    originals = with_keys(observations.select("uuid"), changes, "uuid")
     events = changes.distinct().unionByName(originals, allowMissingColumns=True)
     counters = {"event_no": F.lit(1), "version_no": (~is_delete()).cast("int")}
     numbered = running_sums(events, [F.asc_nulls_first("change_id")], counters, within=["uuid"])
     numbered = materialize(numbered.where(F.col("change_id").isNotNull()))
 
     ends = numbered.select("uuid", (F.col("event_no") - 1).alias("event_no"), F.col("changed_at").alias("valid_to"))
-    first = observations.join(ends.where(F.col("event_no") == 1), "uuid", "left").withColumn("version_no", F.lit(1))
+    first = left_join_few(observations, ends.where(F.col("event_no") == 1), "uuid").withColumn("version_no", F.lit(1))
     later = numbered.where(~is_delete()).join(ends, ["uuid", "event_no"], "left")
     return first.unionByName(later, allowMissingColumns=True).select(
         *OBSERVATIONS.names, F.col("version_no").cast("int"), F.col("changed_at").alias("valid_from"), "valid_to"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators import screening
 from casemart.operators.changes import apply_winners, winning_changes
+from casemart.operators.history import all_versions
 from casemart.plans.changes.incremental import incremental_star_refresh
 from casemart.sources.lake import read_changes, read_observations
 from casemart.sources.warehouse import Warehouse
@@ -59,3 +60,9 @@ def test_applying_changes_shuffles_only_the_changed_reports(spark, barely_change
     changed = apply_winners(read_observations(spark, barely_changed_lake), winners)
     assert max(size.rows for size in shuffle_sizes(changed)) == 3
     assert changed.count() == 1999
+
+
+def test_history_shuffles_only_the_changed_reports(spark, barely_changed_lake, like_a_cluster):
+    versions = all_versions(read_observations(spark, barely_changed_lake), read_changes(spark, barely_changed_lake))
+    assert max(size.rows for size in shuffle_sizes(versions)) == 3
+    assert versions.count() == 2002
