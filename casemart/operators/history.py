@@ -45,7 +45,7 @@ def end_of_day_versions(observations: DataFrame, changes: DataFrame) -> DataFram
         .select(*OBSERVATIONS.names, "change_kind", "known_from", "known_until")
     )
     first_change = effective.groupBy("uuid").agg(F.min("known_from").alias("known_until"))
-    originals = observations.join(first_change, "uuid", "left")
+    originals = left_join_few(observations, first_change, "uuid")
     return effective.where(~is_delete()).drop("change_kind").unionByName(originals, allowMissingColumns=True)
 
 

@@ -3,13 +3,23 @@
 Counts are cumulative, so a site's total is its maximum. That is not its latest value after a recount.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_day
 from casemart.functions.geo import is_on_globe
 from casemart.functions.numbers import is_number, total
 from casemart.schemas import COUNTS, SITE
+from casemart.workspace import materialize
+
+SITE_GROUP = "site_group"
+# Names a site as well as SITE does, and lets Spark see that the rows of ``aggregate_by_site`` need no new shuffle.
+GROUPED_SITE = (SITE_GROUP, *SITE)
+REPORTS_PER_TASK = 500_000
+_SITE_GROUPS = 2**16
 
 
 def at_sites(observations: DataFrame) -> DataFrame:
@@ -22,6 +32,28 @@ def on_globe(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("country").isNotNull() & is_on_globe("lat_", "long_"))
 
 
+def aggregate_by_site(reports: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per ``GROUPED_SITE`` and ``keys``, in partitions of whole sites and about ``REPORTS_PER_TASK`` reports.
+
+    It suits keys that leave about one report per row, where combining before the shuffle would hold all of a
+    reading task's rows in memory and save nothing. Only the groups of sites that would overfill a task are
+    combined first. There are fewer of those than tasks, so their list can be broadcast.
+    """
+    grouped = reports.withColumn(SITE_GROUP, F.pmod(F.hash(*SITE), F.lit(_SITE_GROUPS)))
+    sizes = materialize(grouped.groupBy(SITE_GROUP).count())
+    needed = math.ceil(sizes.agg(total("count")).first()[0] / REPORTS_PER_TASK)
+    tasks = max(needed, reports.sparkSession.sparkContext.defaultParallelism)
+    crowded = F.broadcast(sizes.where(F.col("count") > REPORTS_PER_TASK))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        columns = [*GROUPED_SITE, *keys]
+        return rows.groupBy(*columns).agg(*aggregates) if aggregates else rows.select(*columns).distinct()
+
+    combined_first = combine(grouped.join(crowded, SITE_GROUP, "left_semi")).repartition(tasks, SITE_GROUP)
+    shuffled_first = combine(grouped.join(crowded, SITE_GROUP, "left_anti").repartition(tasks, SITE_GROUP))
+    return combined_first.unionByName(shuffled_first)
+
+
 def site_peaks(observations: DataFrame) -> DataFrame:
     """One row per site, with the maximum of each count under the count's name."""
     return at_sites(observations).groupBy(*SITE).agg(*[F.max(count).alias(count) for count in COUNTS])

@@ -18,7 +18,7 @@ from casemart.functions.dates import calendar_day
 from casemart.functions.numbers import rate, wide
 from casemart.operators.history import end_of_day_versions
 from casemart.operators.series import counted_reports
-from casemart.schemas import SITE
+from casemart.operators.sites import GROUPED_SITE, aggregate_by_site
 from casemart.sources.lake import read_changes, read_observations
 from casemart.sources.literals import no_rows
 from casemart.workspace import materialize
@@ -59,13 +59,17 @@ def nowcast_recent_totals(
 
     versions = end_of_day_versions(read_observations(spark, data_dir), changes)
     triangle = reporting_triangle(versions, first_day, as_of, recent_days + settle_days)
-    sites = materialize(triangle.withColumn("settled", once_settled("reported", *SITE)))
-    totals = _estimate_sites(sites).groupBy("country", "report_day", "known_on", "age").agg(
-        F.sum("reported").alias("reported"),
-        F.sum("nowcast").alias("nowcast"),
-        F.count("*").alias("sites"),
-        F.percentile_approx("reported", _TYPICAL_SITES).alias("site_counts"),
+    sites = materialize(triangle.withColumn("settled", once_settled("reported", *GROUPED_SITE)))
+    sums = _estimate_sites(sites).groupBy("country", "report_day", "known_on", "age").agg(
+        F.sum("reported").alias("reported"), F.sum("nowcast").alias("nowcast"), F.count("*").alias("sites")
     )
+    # Quantiles make Spark sort the sites, so only today's totals and their precedents get them.
+    is_used = (F.col("known_on") == as_of) | (F.date_add("known_on", settle_days) <= as_of)
+    cell = ["country", "known_on", "age"]
+    quantiles = sites.where(is_used & (F.col("age") < recent_days)).groupBy(*cell).agg(
+        F.percentile_approx("reported", _TYPICAL_SITES).alias("site_counts")
+    )
+    totals = sums.join(quantiles, cell, "left")
     outcomes = {"settled": once_settled("reported", "country"), "settled_sites": once_settled("sites", "country")}
     recent = _add_newcomers(materialize(totals.withColumns(outcomes).where(F.col("age") < recent_days))).withColumns(
         {"miss": rate("settled", "nowcast"), "size_class": F.floor(F.log(_SIZE_CLASS_RATIO, "sites"))}
@@ -112,7 +116,7 @@ def reporting_triangle(versions: DataFrame, first_known: dt.date, last_known: dt
     )
     overdue = F.floor(F.datediff("report_day", "last.day") / F.col("rhythm"))
     return aged.where(readings[0]["day"] <= F.col("report_day")).select(
-        *SITE,
+        *GROUPED_SITE,
         "report_day",
         "known_on",
         "age",
@@ -128,9 +132,9 @@ def _known_readings(versions: DataFrame, first_known: dt.date, last_known: dt.da
     A version is replayed only until a later day's report, never changed since, has itself grown that old.
     """
     latest = F.max(F.struct("uuid", wide("confirmed").alias("confirmed"))).alias("latest")
-    reports = counted_reports(versions).groupBy(*SITE, "report_day", "known_from", "known_until").agg(latest)
+    reports = aggregate_by_site(counted_reports(versions), ["report_day", "known_from", "known_until"], latest)
     grown_old = F.when(F.col("known_until").isNull(), F.greatest("known_from", F.date_add("report_day", ages)))
-    newest_first = Window.partitionBy(*SITE).orderBy(-F.unix_date("report_day"))
+    newest_first = Window.partitionBy(*GROUPED_SITE).orderBy(-F.unix_date("report_day"))
     outdated = F.min(grown_old).over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
     periods = reports.withColumns(
         {
@@ -139,9 +143,10 @@ def _known_readings(versions: DataFrame, first_known: dt.date, last_known: dt.da
         }
     )
     replayed = periods.where("first <= last").withColumn("known_on", F.explode(F.sequence("first", "last")))
-    daily = replayed.groupBy(*SITE, "known_on", "report_day").agg(F.max("latest")["confirmed"].alias("confirmed"))
+    confirmed = F.max("latest")["confirmed"].alias("confirmed")
+    daily = replayed.groupBy(*GROUPED_SITE, "known_on", "report_day").agg(confirmed)
     reading = F.struct(F.col("report_day").alias("day"), "confirmed")
-    return daily.groupBy(*SITE, "known_on").agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+    return daily.groupBy(*GROUPED_SITE, "known_on").agg(F.sort_array(F.collect_list(reading)).alias("readings"))
 
 
 def _estimate_sites(sites: DataFrame) -> DataFrame:

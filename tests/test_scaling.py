@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from casemart.operators import screening
+from casemart.operators import screening, sites
 from casemart.operators.changes import apply_winners, winning_changes
-from casemart.operators.history import all_versions
+from casemart.operators.history import all_versions, end_of_day_versions
 from casemart.plans.changes.incremental import incremental_star_refresh
+from casemart.plans.models.nowcast import reporting_triangle
+from casemart.schemas import SITE
 from casemart.sources.lake import read_changes, read_observations
 from casemart.sources.warehouse import Warehouse
-from tests.lakes import change, country, report, write_lake
+from tests.lakes import change, country, day, frame, report, write_lake
 from tests.plans import shuffle_sizes
 
 
@@ -66,3 +68,22 @@ def test_history_shuffles_only_the_changed_reports(spark, barely_changed_lake, l
     versions = all_versions(read_observations(spark, barely_changed_lake), read_changes(spark, barely_changed_lake))
     assert max(size.rows for size in shuffle_sizes(versions)) == 3
     assert versions.count() == 2002
+
+
+def test_reporting_triangle_shuffles_the_reports_once(spark, barely_changed_lake, like_a_cluster):
+    changes = read_changes(spark, barely_changed_lake)
+    versions = end_of_day_versions(read_observations(spark, barely_changed_lake), changes)
+    triangle = reporting_triangle(versions, day(100).date(), day(101).date(), ages=14)
+    assert [size.rows for size in shuffle_sizes(triangle) if size.rows > 3] == [2002]
+
+
+def test_crowded_site_is_combined_before_the_shuffle_and_no_site_is_split(spark, monkeypatch):
+    monkeypatch.setattr(sites, "REPORTS_PER_TASK", 100)
+    crowd = [report(uuid, uuid % 2, lat_=-0.0 if uuid % 3 else 0.0) for uuid in range(1000)]
+    others = [report(1000 + i, i % 3, lat_=1.0 + i % 10) for i in range(60)]
+    reports = frame(spark, "observations", crowd + others).coalesce(2)
+    latest, sums = F.max("uuid").alias("uuid"), [F.count("*"), F.sum("uuid")]
+    found = sites.aggregate_by_site(reports, ["report_date"], latest).groupBy(*sites.GROUPED_SITE).agg(*sums)
+    expected = reports.groupBy(*SITE, "report_date").agg(latest).groupBy(*SITE).agg(*sums)
+    assert max(size.rows for size in shuffle_sizes(found)) == len(others)
+    assert sorted(found.drop(sites.SITE_GROUP).collect()) == sorted(expected.collect())
