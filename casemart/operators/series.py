@@ -1,7 +1,8 @@
 """Time series of sites and of groups of sites.
 
-Reports are first reduced to one reading per site and day by an aggregation that combines before the
-shuffle. Every later window then holds at most one row per calendar day, however often a site reports.
+Reports are first reduced to one reading per site and day in partitions of whole sites, whose number grows with
+the table. Every later window then holds at most one row per calendar day, however often a site reports, and
+steps that go by ``GROUPED_SITE`` need no further shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.dates import report_day
 from casemart.functions.numbers import total, wide
-from casemart.operators.sites import at_sites
+from casemart.operators.sites import GROUPED_SITE, aggregate_by_site, at_sites
 from casemart.schemas import COUNTS, SITE
 
 
@@ -28,7 +29,7 @@ def counted_reports(observations: DataFrame) -> DataFrame:
 def latest_per_day(reports: DataFrame, *extras: Column) -> DataFrame:
     """Per site and day, the ``uuid`` and counts of the report with the highest uuid, plus aggregates ``extras``."""
     latest = [F.max_by(count, "uuid").alias(count) for count in COUNTS]
-    return reports.groupBy(*SITE, "report_day").agg(F.max("uuid").alias("uuid"), *latest, *extras)
+    return aggregate_by_site(reports, ["report_day"], F.max("uuid").alias("uuid"), *latest, *extras)
 
 
 def daily_readings(observations: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def last_reading_day(observations: DataFrame) -> Column:
 
 
 def site_timeline() -> WindowSpec:
-    """A site's daily rows in time order."""
-    return Window.partitionBy(*SITE).orderBy("report_day")
+    """A site's daily rows, as ``aggregate_by_site`` gives them, in time order."""
+    return Window.partitionBy(*GROUPED_SITE).orderBy("report_day")
 
 
 def daily_increments(observations: DataFrame) -> DataFrame:

@@ -6,17 +6,23 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from casemart import workspace
 from casemart.operators import screening, sites
 from casemart.operators.changes import apply_winners, winning_changes
 from casemart.operators.history import all_versions, end_of_day_versions
 from casemart.plans.changes.incremental import incremental_star_refresh
 from casemart.plans.models.nowcast import reporting_triangle
+from casemart.queries import all_queries
 from casemart.schemas import SITE
 from casemart.sources.lake import read_changes, read_observations
 from casemart.sources.warehouse import Warehouse
 from tests.lakes import change, country, day, frame, report, write_lake
 from tests.plans import shuffle_sizes
 
+SERIES_QUERIES = [
+    "case_spikes",
+]
+
 
 @pytest.fixture(scope="module")
 def barely_changed_lake(tmp_path_factory) -> str:
@@ -87,3 +93,18 @@ def test_crowded_site_is_combined_before_the_shuffle_and_no_site_is_split(spark,
     expected = reports.groupBy(*SITE, "report_date").agg(latest).groupBy(*SITE).agg(*sums)
     assert max(size.rows for size in shuffle_sizes(found)) == len(others)
     assert sorted(found.drop(sites.SITE_GROUP).collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("name", SERIES_QUERIES)
+def test_reports_are_shuffled_once_into_as_many_tasks_as_they_need(spark, barely_changed_lake, monkeypatch, name):
+    sizes, store = [], workspace._store
+
+    def record(rows, scope):
+        sizes.extend(shuffle_sizes(rows))
+        return store(rows, scope)
+
+    monkeypatch.setattr(workspace, "_store", record)
+    monkeypatch.setattr(sites, "REPORTS_PER_TASK", 200)
+    result = all_queries()[name](spark, barely_changed_lake)
+    sizes.extend(shuffle_sizes(result))
+    assert [size for size in sizes if size.rows > 1000] == [(2000, max(10, spark.sparkContext.defaultParallelism))]
