@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.functions.columns import any_of, names_where
 from casemart.functions.numbers import is_number, wide
 from casemart.operators.series import daily_increments, daily_readings, dated_reports, latest_per_day, site_timeline
-from casemart.operators.sites import SITE_GROUP
+from casemart.operators.sites import GROUPED_SITE, SITE_GROUP
 from casemart.schemas import COUNTS, SITE
 from casemart.sources.lake import read_observations
 
@@ -56,7 +56,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str, min_silent_days: int = 7)
 
 def repair_falling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry downward corrections back in time, so that no site's cumulative count ever falls."""
-    newest_first = Window.partitionBy(*SITE).orderBy(F.desc("report_day"))
+    newest_first = Window.partitionBy(*GROUPED_SITE).orderBy(F.desc("report_day"))
     fell = F.col("confirmed") < F.lead("confirmed").over(newest_first)
     return daily_readings(read_observations(spark, data_dir)).select(
         "uuid",
