@@ -22,6 +22,7 @@ from tests.plans import shuffle_sizes
 SERIES_QUERIES = [
     "case_spikes",
     "repair_falling_counts",
+    "latest_site_reports",
 ]
 
 
