@@ -23,6 +23,7 @@ SERIES_QUERIES = [
     "case_spikes",
     "repair_falling_counts",
     "latest_site_reports",
+    "growth_curve_fit",
 ]
 
 
