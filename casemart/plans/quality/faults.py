@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.functions.columns import any_of, names_where
 from casemart.functions.numbers import is_number, wide
 from casemart.operators.series import daily_increments, daily_readings, dated_reports, latest_per_day, site_timeline
-from casemart.operators.sites import GROUPED_SITE, SITE_GROUP
+from casemart.operators.sites import GROUPED_SITE, SITE_GROUP, aggregate_by_site
 from casemart.schemas import COUNTS, SITE
 from casemart.sources.lake import read_observations
 
@@ -47,9 +47,10 @@ def reporting_gaps(spark: SparkSession, data_dir: str, min_silent_days: int = 7)
     """Find the stretches in which a site sent nothing for a week or more, including those that never ended."""
     reports = dated_reports(read_observations(spark, data_dir))
     after_horizon = F.date_add(reports.select(F.max("report_day")).scalar(), 1)
-    days = reports.select(*SITE, "report_day").distinct()
-    next_day = F.lead("report_day").over(Window.partitionBy(*SITE).orderBy("report_day"))
-    steps = days.select(*SITE, F.col("report_day").alias("last_day"), next_day.alias("next_day"))
+    days = aggregate_by_site(reports, ["report_day"])
+    steps = days.select(
+        *SITE, F.col("report_day").alias("last_day"), F.lead("report_day").over(site_timeline()).alias("next_day")
+    )
     silent_days = F.datediff(F.coalesce("next_day", after_horizon), "last_day") - 1
     return steps.withColumn("silent_days", silent_days).where(F.col("silent_days") >= min_silent_days)
 

@@ -24,6 +24,7 @@ SERIES_QUERIES = [
     "repair_falling_counts",
     "latest_site_reports",
     "growth_curve_fit",
+    "reporting_gaps",
 ]
 
 
