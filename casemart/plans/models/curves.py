@@ -7,6 +7,7 @@ from casemart.functions.dates import month_start
 from casemart.operators.kmeans import cluster_vectors
 from casemart.operators.logistic import logistic_fit
 from casemart.operators.series import daily_increments, daily_readings
+from casemart.operators.sites import GROUPED_SITE
 from casemart.schemas import SITE
 from casemart.sources.lake import read_observations
 from casemart.workspace import materialize
@@ -27,7 +28,8 @@ def growth_curve_fit(spark: SparkSession, data_dir: str, min_readings: int = 10,
 def curve_shape_clusters(spark: SparkSession, data_dir: str, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Group sites by shape: the share of their new cases that fell in each calendar month."""
     rises = daily_increments(read_observations(spark, data_dir)).where(F.col("new_confirmed") > 0)
-    monthly = rises.groupBy(*SITE, month_start("report_day").alias("month")).agg(F.sum("new_confirmed").alias("cases"))
+    site_months = rises.groupBy(*GROUPED_SITE, month_start("report_day").alias("month"))
+    monthly = site_months.agg(F.sum("new_confirmed").alias("cases"))
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "cases")))
     sites = materialize(monthly.groupBy(*SITE).agg(F.sum("cases").alias("cases"), by_month.alias("by_month")))
 

@@ -25,6 +25,7 @@ SERIES_QUERIES = [
     "latest_site_reports",
     "growth_curve_fit",
     "reporting_gaps",
+    "curve_shape_clusters",
 ]
 
 
