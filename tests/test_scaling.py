@@ -26,6 +26,7 @@ SERIES_QUERIES = [
     "growth_curve_fit",
     "reporting_gaps",
     "curve_shape_clusters",
+    "national_monthly_ranking",
 ]
 
 
