@@ -27,6 +27,7 @@ SERIES_QUERIES = [
     "reporting_gaps",
     "curve_shape_clusters",
     "national_monthly_ranking",
+    "similar_country_curves",
 ]
 
 
