@@ -78,7 +78,7 @@ def standing_totals(readings: DataFrame, group: Sequence[str], period: str = "re
     Gives ``confirmed``, ``deaths``, the number of ``sites`` heard from yet, and the period's ``readings``.
     Each reading contributes only its change from the one before, so no site is expanded to a full calendar.
     """
-    site = [*SITE, *[column for column in group if column not in SITE]]
+    site = [*GROUPED_SITE, *[column for column in group if column not in SITE]]
     timeline = Window.partitionBy(*site).orderBy("report_day")
     levels = {"confirmed": wide("confirmed"), "deaths": F.zeroifnull(wide("deaths")), "sites": F.lit(1)}
     changes = [(level - F.lag(level, 1, 0).over(timeline)).alias(name) for name, level in levels.items()]

@@ -28,6 +28,7 @@ SERIES_QUERIES = [
     "curve_shape_clusters",
     "national_monthly_ranking",
     "similar_country_curves",
+    "doubling_times",
 ]
 
 
