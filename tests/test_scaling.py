@@ -29,6 +29,7 @@ SERIES_QUERIES = [
     "national_monthly_ranking",
     "similar_country_curves",
     "doubling_times",
+    "outbreak_milestones",
 ]
 
 
