@@ -13,7 +13,7 @@ from casemart.operators.series import (
     last_reading_day,
     standing_totals,
 )
-from casemart.operators.sites import on_globe
+from casemart.operators.sites import GROUPED_SITE, on_globe
 from casemart.schemas import SITE
 from casemart.sources.lake import read_countries, read_observations
 
@@ -51,7 +51,8 @@ def case_centre_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the centre of each week's new cases. Sites are averaged as vectors, so longitude 180 is no seam."""
     cases = F.col("new_confirmed")
     rises = daily_increments(on_globe(read_observations(spark, data_dir))).where(cases > 0)
-    site_weeks = rises.groupBy(*SITE, week_start("report_day").alias("week_start")).agg(F.sum(cases).alias("weight"))
+    week = week_start("report_day").alias("week_start")
+    site_weeks = rises.groupBy(*GROUPED_SITE, week).agg(F.sum(cases).alias("weight"))
     weeks = site_weeks.groupBy("week_start").agg(
         F.sum("weight").alias("new_cases"), mean_position("lat_", "long_", F.col("weight")).alias("centre")
     )

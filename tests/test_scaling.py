@@ -30,6 +30,7 @@ SERIES_QUERIES = [
     "similar_country_curves",
     "doubling_times",
     "outbreak_milestones",
+    "case_centre_track",
 ]
 
 
