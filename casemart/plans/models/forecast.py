@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import week_start
 from casemart.operators.regression import least_squares
 from casemart.operators.series import daily_increments
+from casemart.operators.sites import GROUPED_SITE
 from casemart.schemas import SITE
 from casemart.sources.lake import read_observations
 from casemart.workspace import lookup_table, materialize
@@ -45,14 +46,14 @@ def weekly_case_forecast(spark: SparkSession, data_dir: str, held_out_weeks: int
 def _site_weeks(observations: DataFrame) -> DataFrame:
     """Per site and week: the ``actual`` new cases, at least 0, and the number of ``days`` that they cover."""
     increments = daily_increments(observations).where(F.col("new_confirmed").isNotNull())
-    return increments.groupBy(*SITE, week_start("report_day").alias("week_start")).agg(
+    return increments.groupBy(*GROUPED_SITE, week_start("report_day").alias("week_start")).agg(
         F.greatest(F.sum("new_confirmed"), F.lit(0)).alias("actual"), F.sum("days_since").alias("days")
     )
 
 
 def _examples(site_weeks: DataFrame) -> DataFrame:
     """Each week with its ``change`` in log cases, and the log cases per seven days of the weeks before it."""
-    timeline = Window.partitionBy(*SITE).orderBy("week_start")
+    timeline = Window.partitionBy(*GROUPED_SITE).orderBy("week_start")
     follows_directly = F.lag("week_start").over(timeline) == F.date_sub("week_start", 7)
     pace = F.log1p(F.col("actual") * 7 / F.col("days"))
     return site_weeks.select(

@@ -31,6 +31,7 @@ SERIES_QUERIES = [
     "doubling_times",
     "outbreak_milestones",
     "case_centre_track",
+    "weekly_case_forecast",
 ]
 
 
