@@ -77,11 +77,11 @@ def frozen_counts(spark: SparkSession, data_dir: str, min_readings: int = 4, min
             "next_rise": F.lead("new_confirmed").over(timeline),
         }
     )
-    runs = readings.groupBy(*SITE, "confirmed", "run").agg(
+    runs = readings.groupBy(*GROUPED_SITE, "confirmed", "run").agg(
         F.min("report_day").alias("first_day"),
         F.max("report_day").alias("last_day"),
         F.count("*").alias("readings"),
         F.max_by("next_rise", "report_day").alias("catch_up"),
     )
     is_frozen = (F.col("confirmed") > 0) & (F.col("readings") >= min_readings) & (F.col("catch_up") >= min_catch_up)
-    return runs.where(is_frozen).drop("run")
+    return runs.where(is_frozen).drop("run", SITE_GROUP)

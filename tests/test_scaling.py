@@ -32,6 +32,7 @@ SERIES_QUERIES = [
     "outbreak_milestones",
     "case_centre_track",
     "weekly_case_forecast",
+    "frozen_counts",
 ]
 
 
