@@ -33,6 +33,7 @@ SERIES_QUERIES = [
     "case_centre_track",
     "weekly_case_forecast",
     "frozen_counts",
+    "site_new_cases",
 ]
 
 
