@@ -15,7 +15,7 @@ from casemart.workspace import materialize
 
 def growth_curve_fit(spark: SparkSession, data_dir: str, min_readings: int = 10, min_peak: int = 100) -> DataFrame:
     """Fit a logistic curve to each site's cases; ``midpoint`` counts days from the site's first reading."""
-    sites = daily_readings(read_observations(spark, data_dir)).groupBy(*SITE).agg(
+    sites = daily_readings(read_observations(spark, data_dir)).groupBy(*GROUPED_SITE).agg(
         F.count("*").alias("readings"),
         F.max("confirmed").alias("peak_confirmed"),
         F.sort_array(F.collect_list(F.struct(F.unix_date("report_day").alias("day"), "confirmed"))).alias("series"),

@@ -11,6 +11,7 @@ from casemart.operators import screening, sites
 from casemart.operators.changes import apply_winners, winning_changes
 from casemart.operators.history import all_versions, end_of_day_versions
 from casemart.plans.changes.incremental import incremental_star_refresh
+from casemart.plans.models.curves import growth_curve_fit
 from casemart.plans.models.nowcast import reporting_triangle
 from casemart.queries import all_queries
 from casemart.schemas import SITE
@@ -121,3 +122,13 @@ def test_reports_are_shuffled_once_into_as_many_tasks_as_they_need(spark, barely
     result = all_queries()[name](spark, barely_changed_lake)
     sizes.extend(shuffle_sizes(result))
     assert [size for size in sizes if size.rows > 1000] == [(2000, max(10, spark.sparkContext.defaultParallelism))]
+
+
+def test_curves_are_fitted_in_the_tasks_that_find_their_readings(spark, barely_changed_lake, monkeypatch):
+    monkeypatch.setattr(sites, "REPORTS_PER_TASK", 200)
+    tasks = max(10, spark.sparkContext.defaultParallelism)
+    fits = growth_curve_fit(spark, barely_changed_lake)
+    assert [size for size in shuffle_sizes(fits) if size.rows] == [(2000, tasks)]
+    assert fits.rdd.getNumPartitions() == tasks
+    found = sorted(fits.select("lat_", "readings", "peak_confirmed").collect())
+    assert found == [(site, 100, 1981 + site) for site in range(20)]
